@@ -21,3 +21,12 @@ def or_zero(value: ColumnOrName) -> Column:
 def one_if(condition: ColumnOrName) -> Column:
     """1 where ``condition`` is true, 0 where it is false or null."""
     return F.when(column(condition), 1).otherwise(0)
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a column of a ``select`` that later steps read instead of computing it again.
+
+    Spark copies an ordinary column's expression into each filter that it pushes below it. It
+    does not do so for the output of a generator, even of one that yields a single row.
+    """
+    return F.explode(F.array(value))

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from devpulse.functions.columns import ColumnOrName, column, one_if, or_zero
+from devpulse.functions.columns import ColumnOrName, column, one_if
 from devpulse.schemas import DECIMAL_2, DECIMAL_4
 
 # Weights of the activity score.
@@ -41,6 +41,11 @@ def guarded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, kind: Deci
     return F.when(column(denominator) > 0, ratio).otherwise(F.lit(0).cast(kind))
 
 
+def is_popular() -> Column:
+    """Whether a repository has enough stars to count as popular; null if they are unknown."""
+    return F.col("stars") > POPULAR_STARS
+
+
 def stars_forks_ratio(stars: ColumnOrName = "stars", forks: ColumnOrName = "forks") -> Column:
     """Stars per fork. A repository without forks is treated as having one."""
     forks = column(forks)
@@ -52,12 +57,6 @@ def answers_per_view() -> Column:
     return guarded_ratio("answer_count", "view_count", DECIMAL_4)
 
 
-def total_commits(weeks: ColumnOrName) -> Column:
-    """The sum over an array of weekly commit entries; missing totals and a null array give 0."""
-    start = F.lit(0).cast("bigint")
-    return or_zero(F.aggregate(weeks, start, lambda total, week: total + or_zero(week["total"])))
-
-
 def activity_score(avg_weekly_commits: ColumnOrName, open_issues: ColumnOrName) -> Column:
     """The weighted sum of weekly commits and open issues; null if it does not fit its type."""
     commits = column(avg_weekly_commits) * F.lit(COMMIT_WEIGHT)

@@ -30,6 +30,11 @@ def normalize_key(text: ColumnOrName) -> Column:
     return strip(F.lower(text))
 
 
+def language_key() -> Column:
+    """The column ``language`` in its normalized form, under the same name."""
+    return normalize_key("language").alias("language")
+
+
 def join_tags(tags: ColumnOrName) -> Column:
     """The stored form of a tag array: its non-null tags joined with commas, '' without any."""
     return F.coalesce(F.array_join(tags, ","), F.lit(""))
@@ -41,6 +46,16 @@ def tag_set(tags: ColumnOrName) -> Column:
     return F.array_distinct(pieces)
 
 
+def has_tags(tags: ColumnOrName) -> Column:
+    """Whether a stored tag text holds any tag; null for null."""
+    return column(tags).rlike(f"[^,{WHITE_SPACE}]")
+
+
+def distinct_tags(tags: ColumnOrName) -> Column:
+    """The distinct non-null elements of a tag array, exactly as polled."""
+    return F.array_except(tags, F.array(F.lit(None).cast("string")))
+
+
 def literal_pieces(text: ColumnOrName, separator: str) -> Column:
     """The distinct pieces between separators, untouched; null for null or empty text."""
     text = column(text)

@@ -26,6 +26,8 @@ def require_unique_key(rows: DataFrame, key: str) -> None:
         raise ConstraintViolation(f"{key} is null or repeated, for example: {values}")
 
 
-def missing_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
-    """The ``required`` names that ``rows`` has no column of exactly that name for."""
-    return [name for name in required if name not in rows.columns]
+def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
+    """Raise ``ConstraintViolation`` unless ``rows`` has columns of exactly these names."""
+    missing = [name for name in required if name not in rows.columns]
+    if missing:
+        raise ConstraintViolation(f"Required columns are missing: {missing}")

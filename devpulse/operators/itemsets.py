@@ -8,22 +8,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.functions.columns import computed_once
 from devpulse.session import materialize_and_measure
 
 
-def _items_after(items: str, position: str) -> Column:
-    return F.slice(items, F.col(position) + 2, F.size(items))
+def _items_after(items: str, position: Column) -> Column:
+    return F.slice(items, position + 2, F.size(items))
 
 
-def item_pairs(rows: DataFrame, items: str, *carried: str) -> DataFrame:
+def item_pairs(rows: DataFrame, items: Column, with_self: bool = False) -> DataFrame:
     """The pairs ``a`` < ``b`` in each row's array of distinct non-null ``items``.
 
     Pairs never span rows, and they are streamed rather than built as an array, so an aggregate
-    that follows reduces them before anything is shuffled.
+    that follows reduces them before anything is shuffled. ``with_self`` also pairs each item with
+    itself, so that one aggregate can count items and pairs.
     """
-    baskets = rows.select(F.explode(F.array(F.sort_array(items))).alias("basket"), *carried)
-    firsts = baskets.select("*", F.posexplode("basket").alias("position", "a"))
-    return firsts.select("a", F.explode(_items_after("basket", "position")).alias("b"), *carried)
+    baskets = rows.select(computed_once(F.sort_array(items)).alias("basket"))
+    firsts = baskets.select("basket", F.posexplode("basket").alias("position", "a"))
+    partners = _items_after("basket", F.col("position") - int(with_self))
+    return firsts.select("a", F.explode(partners).alias("b"))
 
 
 def frequent_itemsets(
@@ -42,7 +45,7 @@ def frequent_itemsets(
     while True:
         grown = growing.select("*", F.posexplode("rest").alias("position", "item")).select(
             F.concat("itemset", F.array("item")).alias("itemset"),
-            _items_after("rest", "position").alias("rest"),
+            _items_after("rest", F.col("position")).alias("rest"),
             *weights,
         )
         sums = grown.groupBy("itemset").agg(

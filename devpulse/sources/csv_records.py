@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from devpulse.functions.columns import computed_once
 from devpulse.functions.text import strip
 
 # An RFC 4180 field and the comma behind it, starting where the previous field ended.
@@ -66,10 +67,8 @@ def parse_records(records: DataFrame, text_column: str, schema: StructType) -> D
     """
     text = F.col(text_column)
     found = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    # Exploding a one-element array keeps Spark from copying the split into every later filter.
-    split = records.where(~text.eqNullSafe(",".join(schema.names))).withColumn(
-        "fields", F.explode(F.array(found))
-    )
+    is_header = text.eqNullSafe(",".join(schema.names))
+    split = records.where(~is_header).withColumn("fields", computed_once(found))
     complete = (F.size("fields") == len(schema)) & (F.array_join("fields", ",") == text)
     texts = [_unquote(F.get("fields", at)).alias(name) for at, name in enumerate(schema.names)]
     values = [parse_value(F.col(f.name), f.dataType).alias(f.name) for f in schema]

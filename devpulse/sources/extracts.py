@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.functions import metrics
+from devpulse.functions.arrays import array_sum
 from devpulse.functions.columns import or_zero
 from devpulse.functions.dates import epoch_date, parse_instant
 from devpulse.functions.text import join_tags
@@ -108,7 +109,7 @@ def commit_documents(commits: DataFrame) -> DataFrame:
         F.when(~has_root("array"), fault(COMMITS)),
         F.col("doc").alias("weeks"),
         or_zero(F.array_size("doc")).alias("week_count"),
-        metrics.total_commits("doc").alias("total_commits"),
+        array_sum("doc.total").alias("total_commits"),
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from devpulse import schemas
+from devpulse.functions.columns import computed_once
 
 HTTP_OK = 200
 HTTP_PENDING = 202
@@ -41,6 +43,14 @@ _STRICT_JSON = {
 }
 
 
+def _frame(document: DataType) -> StructType:
+    return schemas.record(docs=ArrayType(document), closed=schemas.BOOLEAN, misfit=schemas.TEXT)
+
+
+def _holds_one_value(frame: Column) -> Column:
+    return (frame["closed"] & (F.array_size(frame["docs"]) == 1)).eqNullSafe(True)
+
+
 def parse_bodies(responses: DataFrame, document: DataType) -> DataFrame:
     """Add ``root`` and ``doc`` to rows that have a JSON ``body``.
 
@@ -52,22 +62,20 @@ def parse_bodies(responses: DataFrame, document: DataType) -> DataFrame:
     well formed. A body that fits is parsed once; only the others get a second look.
     """
     expected = "array" if isinstance(document, ArrayType) else "object"
-    frame = schemas.record(docs=ArrayType(document), closed=schemas.BOOLEAN, misfit=schemas.TEXT)
-    body = F.col("body")
+    body, frame = F.col("body"), _frame(document)
     framed = F.concat(F.lit('{"docs":['), body, F.lit('],"closed":true}'))
-    # Exploding a one-element array keeps Spark from copying the parse into every later filter.
-    parsed = responses.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
+    parsed = responses.withColumn("frame", computed_once(F.from_json(framed, frame, _STRICT_JSON)))
 
-    doc = F.get("docs", 0)
-    fits = F.col("closed") & F.isnull("misfit") & (F.size("docs") == 1) & doc.isNotNull()
+    doc = F.get("frame.docs", 0)
+    fits = _holds_one_value(F.col("frame")) & F.isnull("frame.misfit") & doc.isNotNull()
     root = (
         F.when(fits, expected)
-        .when(F.try_parse_json(body).isNull() | F.try_parse_json(framed).isNull(), None)
+        .when(~_holds_one_value(F.from_json(framed, _frame(schemas.TEXT), _STRICT_JSON)), None)
         .when(body.rlike(r"\A\s*\{"), "object")
         .when(body.rlike(r"\A\s*\["), "array")
         .otherwise("scalar")
     )
-    return parsed.select("*", F.explode(F.array(root)).alias("root")).select(
+    return parsed.withColumn("root", computed_once(root)).select(
         *responses.columns, "root", F.when(F.col("root") == expected, doc).alias("doc")
     )
 
@@ -90,6 +98,20 @@ def parse_responses(responses: DataFrame, source: Source) -> DataFrame:
     )
 
 
+def across_sources(rows_of: Callable[[Source], DataFrame]) -> DataFrame:
+    """The rows that ``rows_of`` gives for each of the four tables, together."""
+    return reduce(DataFrame.unionByName, map(rows_of, SOURCES))
+
+
+def request_log(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The table, id, time and status of every response. ``read`` gives a table by its name."""
+    return across_sources(
+        lambda source: read(source.table).select(
+            F.lit(source.table).alias("source_table"), *RESPONSE_ORDER, "status"
+        )
+    )
+
+
 def has_root(kind: str) -> Column:
     """Whether a parsed body is valid JSON of this kind; never null."""
     return F.col("root").eqNullSafe(kind)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from devpulse.operators.constraints import require_unique_key
 from devpulse.sources import files
 from devpulse.sources.versions import Load, VersionedFolder
 
+# Appends gather in this many folders before the small ones are rewritten as one.
+MAX_FOLDERS = 16
+
 
 class TableNotReady(RuntimeError):
     """An input table is missing, or is still being written."""
@@ -20,7 +23,7 @@ class TableNotReady(RuntimeError):
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the declared column types."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class Table(VersionedFolder):
@@ -40,7 +43,7 @@ class Table(VersionedFolder):
         seed: str | None = None,
     ):
         super().__init__(spark, path)
-        self.schema = schema
+        self.schema = schema.toNullable()
         self.key = key
         self.seed = seed
 
@@ -64,6 +67,11 @@ class Table(VersionedFolder):
             raise TableNotReady(f"A write to {self.seed} has not finished")
         return self.read()
 
+    def read_as_written(self) -> DataFrame:
+        """The rows with the columns that the files really have, instead of the declared ones."""
+        declared, folders = self.read_ready(), self.version.folders
+        return self.spark.read.parquet(*folders, mergeSchema=True) if folders else declared
+
     def read_seed(self) -> DataFrame:
         """The rows that the table started with."""
         return self._read(self.initial_folders())
@@ -72,6 +80,11 @@ class Table(VersionedFolder):
         """The rows that ``load`` wrote."""
         return self._read(self.version.loads[load.writer]["folders"])
 
+    def read_without(self, load: Load) -> DataFrame:
+        """The rows that ``load`` did not write."""
+        written = self.version.loads[load.writer]["folders"]
+        return self._read([folder for folder in self.version.folders if folder not in written])
+
     def create(self) -> None:
         """Create the table, without rows, unless it exists."""
         if not self.exists():
@@ -100,6 +113,20 @@ class Table(VersionedFolder):
         kept = [stored for stored in self.version.folders if stored.split("/")[-1] not in names]
         self.publish(kept, [f"{folder}/{name}" for name in names])
 
+    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once many appends have gathered, rewrite the newest as one folder, through ``arrange``.
+
+        A folder is left alone while it is larger than all later ones together, so a row is
+        rewritten only a few times however long the table grows.
+        """
+        folders = self.version.folders
+        if len(folders) < MAX_FOLDERS:
+            return
+        sizes = [files.size(self.spark, folder) for folder in folders]
+        small = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        start = next(small, len(folders) - 2)
+        self._write(arrange(self._read(folders[start:])), folders[:start], [])
+
     def _write(self, rows: DataFrame, kept: Sequence[str], loads: Sequence[Load]) -> None:
         if loads and all(self.has(load) for load in loads):
             return
@@ -115,6 +142,11 @@ class Table(VersionedFolder):
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+def source_path(data_dir: str, name: str) -> str:
+    """Where ``data_dir`` holds a table as plain Parquet, in one file or in a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def open_table(
     spark: SparkSession,
     data_dir: str,
@@ -131,7 +163,7 @@ def open_table(
         f"{out_dir or data_dir}/{name}",
         schema or schemas.TABLES[name],
         key=schemas.KEYS.get(name),
-        seed=f"{data_dir}/{name}.parquet",
+        seed=source_path(data_dir, name),
     )
 
 
