@@ -65,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and compute the given aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
