@@ -17,9 +17,9 @@ from devpulse.plans import (
     run_all,
 )
 from devpulse.plans import questions as question_loads
-from devpulse.quality import landed, rejects, stored
+from devpulse.quality import landed, polling, rejects, stored
 from devpulse.reports import commits, estimates, languages, questions, repos, selections, tags
-from devpulse.streaming import alerts
+from devpulse.streaming import alerts, scores
 from devpulse.streaming import questions as question_streams
 from devpulse.streaming import repos as repo_streams
 
@@ -50,7 +50,11 @@ GROUPS = {
         landed.payload_field_drift,
         landed.request_outages,
         stored.check_required_columns,
+        stored.check_table_keys,
+        stored.check_derived_columns,
         stored.language_map_coverage,
+        polling.landing_delays,
+        polling.detail_poll_agreement,
     ),
     "Reports": (
         selections.top_repos_per_language,
@@ -65,6 +69,7 @@ GROUPS = {
         languages.repo_language_moves,
         repos.activity_rank_in_language,
         repos.stale_popular_repos,
+        repos.popular_list_turnover,
         repos.weekly_star_gainers,
         repos.owner_rollup,
         commits.weekly_commit_series,
@@ -74,9 +79,11 @@ GROUPS = {
         commits.commit_question_lag_correlation,
         questions.question_cube,
         questions.time_to_first_answer,
+        questions.answer_survival,
         questions.unanswered_backlog,
         tags.tag_statistics,
         tags.trending_tags,
+        tags.question_retagging,
         tags.tag_pair_lift,
         tags.frequent_tag_sets,
     ),
@@ -93,6 +100,7 @@ GROUPS = {
         tag_graph.tag_language_roots,
         tag_graph.tag_communities,
         renames.repo_rename_chains,
+        renames.repos_by_current_name,
     ),
     "Models": (
         classifiers.predict_question_answered,
@@ -105,7 +113,7 @@ GROUPS = {
     "Streams": (
         repo_streams.stream_popular_insert,
         repo_streams.stream_repo_upsert,
-        repo_streams.stream_activity_scores,
+        scores.stream_activity_scores,
         repo_streams.stream_language_totals,
         question_streams.stream_new_questions,
         question_streams.stream_daily_tag_counts,

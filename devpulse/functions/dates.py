@@ -10,9 +10,10 @@ from devpulse.functions.columns import ColumnOrName, column
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # The one form in which the code host sends times, such as 2025-01-31T23:59:59Z.
-_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
 def parse_instant(text: ColumnOrName) -> Column:
@@ -53,4 +54,4 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def landed_late() -> Column:
     """Whether a snapshot arrived more than 24 hours after it was fetched."""
-    return micros_between("fetched_at", "landed_at") > 24 * MICROS_PER_HOUR
+    return micros_between("fetched_at", "landed_at") > MICROS_PER_DAY

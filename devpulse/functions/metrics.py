@@ -52,9 +52,16 @@ def stars_forks_ratio(stars: ColumnOrName = "stars", forks: ColumnOrName = "fork
     return rounded_ratio(stars, F.when(forks == 0, 1).otherwise(forks), DECIMAL_2)
 
 
-def answers_per_view() -> Column:
+def answers_per_view(
+    answers: ColumnOrName = "answer_count", views: ColumnOrName = "view_count"
+) -> Column:
     """A question's answers per view, 0 while it has no views."""
-    return guarded_ratio("answer_count", "view_count", DECIMAL_4)
+    return guarded_ratio(answers, views, DECIMAL_4)
+
+
+def commits_per_star(total_commits: ColumnOrName, stars: ColumnOrName) -> Column:
+    """A repository's commits of the last year per star, 0 while it has no stars."""
+    return guarded_ratio(total_commits, stars, DECIMAL_4)
 
 
 def activity_score(avg_weekly_commits: ColumnOrName, open_issues: ColumnOrName) -> Column:

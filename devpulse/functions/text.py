@@ -14,7 +14,8 @@ WHITE_SPACE = (
 )
 
 # A piece of a comma-separated list, from its first to its last visible character.
-_LIST_PIECE = f"[^,{WHITE_SPACE}](?:[^,]*[^,{WHITE_SPACE}])?"
+_VISIBLE = r"[^,\p{IsWhite_Space}]"
+_LIST_PIECE = f"{_VISIBLE}(?:[^,]*{_VISIBLE})?"
 
 # Words keep the signs that tell languages apart, as in "c++" and "c#".
 _WORD = r"[\p{L}\p{M}\p{N}_]+[+#]*"
@@ -48,7 +49,7 @@ def tag_set(tags: ColumnOrName) -> Column:
 
 def has_tags(tags: ColumnOrName) -> Column:
     """Whether a stored tag text holds any tag; null for null."""
-    return column(tags).rlike(f"[^,{WHITE_SPACE}]")
+    return column(tags).rlike(_VISIBLE)
 
 
 def distinct_tags(tags: ColumnOrName) -> Column:

@@ -7,10 +7,7 @@ rank on in proportion to its links' weights. Because links run both ways, Chebys
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.operators.joins import lookup
@@ -19,51 +16,60 @@ from devpulse.session import materialize_and_measure
 # Steps between two writes. More would save writes, but make the plan longer.
 _STEPS_PER_WRITE = 4
 
+_STATE = ("degree", "rank", "earlier", "stride")
 
-def _step_sizes(damping: float) -> Iterator[float]:
-    yield 1.0
-    size = 2.0
-    while True:
-        size = 1 / (1 - damping**2 * size / 4)
-        yield size
 
+def _received(damping: float) -> list[Column]:
+    """Aggregates over the links into a node. Its link to itself carries its own state over."""
+    inflow = F.sum(F.col("rank") * F.col("weight") / F.col("degree"))
+    is_own = F.col("node") == F.col("target")
+    own_state = [F.max(F.when(is_own, F.col(name))).alias(name) for name in _STATE]
+    return [(1 + damping * inflow).alias("result"), *own_state]
 
-def _step(ranks: DataFrame, links: DataFrame, damping: float, size: float) -> DataFrame:
-    """Send every rank along its links. A node's link to itself carries its own state over."""
-    sent = lookup(links, ranks.withColumnRenamed("node", "source"), ["source"])
-    is_own = F.col("source") == F.col("target")
-    received = sent.groupBy(F.col("target").alias("node")).agg(
-        (1 + damping * F.sum(F.col("rank") * F.col("weight") / F.col("degree"))).alias("result"),
-        *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("degree", "rank", "earlier")),
-    )
-    result, rank, earlier = F.col("result"), F.col("rank"), F.col("earlier")
-    return received.select(
-        "node",
-        "degree",
-        (earlier + size * (result - earlier)).alias("rank"),
+
+def _next_state(damping: float) -> list[Column]:
+    """Overshoot a step's ``result`` by Chebyshev's ``stride``.
+
+    The stride is a column and not a constant, so that all steps share their generated code.
+    """
+    result, rank, earlier, stride = map(F.col, ("result", "rank", "earlier", "stride"))
+    next_stride = 1 / (1 - damping**2 * F.when(stride == 1, 2).otherwise(stride) / 4)
+    return [
+        F.col("target").alias("node"),
+        F.col("degree"),
+        (earlier + stride * (result - earlier)).alias("rank"),
         rank.alias("earlier"),
+        next_stride.alias("stride"),
         result,
         F.abs(result - rank).alias("residual"),
-    )
+    ]
 
 
 def relative_ranks(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The ``rank`` of each linked ``node``, on a scale on which a node without links has 1.
 
-    ``links`` holds every edge in both directions. The largest residual bounds the relative error
-    of every rank, so scaled to any sum they are within ``tolerance`` of the exact ones.
+    ``links`` holds every edge in both directions. Scaled to any sum, the ranks are within the
+    relative ``tolerance`` of the exact ones: if no residual exceeds ``a + b * degree``, then no
+    rank is off by more than ``a * rank + b * degree * damping / (1 - damping)``.
     """
+    links = links.select(F.col("source").alias("node"), "target", "weight")
     degrees, graph = materialize_and_measure(
-        links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")),
-        mean_degree=F.avg("degree"),
+        links.groupBy("node").agg(F.sum("weight").alias("degree")), mean_degree=F.avg("degree")
     )
     links = links.union(degrees.select("node", "node", F.lit(0)))
-    guess = 1 + damping / (1 - damping) * F.col("degree") / (graph["mean_degree"] or 1)
-    ranks = degrees.withColumns({"rank": guess, "earlier": guess})
-    sizes = _step_sizes(damping)
+    size = F.col("degree") / (graph["mean_degree"] or 1)
+    expected_inflow = size * damping / (1 - damping)
+    ranks = degrees.withColumns(
+        {"rank": 1 + expected_inflow, "earlier": 1 + expected_inflow, "stride": F.lit(1.0)}
+    )
+    worst_residual = F.max(F.col("residual") / (1 + size))
+    error = worst_residual * (1 + F.max(expected_inflow / F.greatest("result", F.lit(1.0))))
+    received, next_state = _received(damping), _next_state(damping)
     while True:
-        for size in islice(sizes, _STEPS_PER_WRITE):
-            ranks = _step(ranks, links, damping, size)
-        ranks, worst = materialize_and_measure(ranks, residual=F.max("residual"))
-        if (worst["residual"] or 0) <= tolerance / (2 + tolerance):
+        for _ in range(_STEPS_PER_WRITE):
+            ranks = lookup(links, ranks, ["node"]).groupBy("target").agg(*received)
+            ranks = ranks.select(*next_state)
+        ranks, measured = materialize_and_measure(ranks, error=error)
+        # A rank and the sum that scales it may err in opposite directions.
+        if (measured["error"] or 0) <= tolerance / (2 + 2 * tolerance):
             return ranks.select("node", F.col("result").alias("rank"))

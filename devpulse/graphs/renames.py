@@ -30,3 +30,26 @@ def repo_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("hops").cast("int"),
         F.isnull("end").alias("in_loop"),
     )
+
+
+def repos_by_current_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored repositories with one row each, however often they have been renamed.
+
+    The figures come from the row that was analysed last, and ``first_id`` is the oldest of the
+    rows' ids. A name whose renames run in a loop stands for itself.
+    """
+    chains = repo_rename_chains(spark, data_dir).select("repository", "current_name")
+    repos = read_table(spark, data_dir, "stored_repos").join(chains, "repository", "left")
+    figures = F.struct(
+        F.col("repository").alias("newest_stored_name"),
+        "language",
+        "stars",
+        "activity_score",
+        "analysis_date",
+    )
+    merged = repos.groupBy(F.coalesce("current_name", "repository").alias("current_name")).agg(
+        F.count("*").alias("stored_names"),
+        F.min("id").alias("first_id"),
+        F.max_by(figures, F.struct("analysis_date", "id")).alias("newest"),
+    )
+    return merged.select("current_name", "stored_names", "first_id", "newest.*")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from devpulse.functions.columns import computed_once
 from devpulse.functions.text import tag_set, word_set
 from devpulse.models.holdout import is_held_out
+from devpulse.models.storage import ModelFolder
 from devpulse.operators.languages import with_languages
+from devpulse.plans.run import Run
 from devpulse.session import cached
 from devpulse.sources.tables import read_table
 
@@ -26,31 +28,54 @@ RIDGE_PENALTY = 20.0
 _ANY_TITLE = "<title>"
 
 
-def answer_probabilities(training: DataFrame, questions: DataFrame) -> DataFrame:
-    """Add to ``questions`` the ``probability`` of being answered, by logistic regression."""
-    tags = F.transform(tag_set("tags"), lambda tag: F.concat(F.lit("tag:"), tag))
+def with_features(questions: DataFrame) -> DataFrame:
+    """Add ``features``: the hashed title words, tags and number of tags."""
+    tags = F.transform("tag_list", lambda tag: F.concat(F.lit("tag:"), tag))
+    tag_count = F.concat(F.lit("tags:"), F.size("tag_list").cast("string"))
+    terms = questions.withColumn("tag_list", tag_set("tags")).withColumn(
+        "terms", F.concat(word_set("title"), tags, F.array(tag_count))
+    )
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(terms)
 
-    def with_features(rows: DataFrame) -> DataFrame:
-        return hasher.transform(rows.withColumn("terms", F.concat(word_set("title"), tags)))
 
-    examples, answered = training.agg(F.count("*"), F.count_if("is_answered")).first()
-    if answered in (0, examples):
-        return questions.withColumn("probability", F.lit((answered + 1) / (examples + 2)))
+def fit_answer_model(training: DataFrame, examples: int) -> LogisticRegressionModel:
+    """Logistic regression of ``is_answered`` on that many ``examples`` in ``training``."""
     regression = LogisticRegression(
         family="binomial", regParam=RIDGE_PENALTY / examples, standardization=False, tol=1e-3
     )
-    labelled = training.withColumn("label", F.col("is_answered").cast("double"))
-    scored = regression.fit(with_features(labelled)).transform(with_features(questions))
+    label = F.col("is_answered").cast("double").alias("label")
+    with cached(with_features(training).select(label, "features")) as labelled:
+        return regression.fit(labelled)
+
+
+def with_answer_probability(questions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add to rows with a ``title`` and ``tags`` their ``probability`` of being answered."""
     # Rounding removes the traces of the order in which the gradients were added up.
     probability = F.round(vector_to_array("probability")[1], 4)
+    scored = model.transform(with_features(questions))
     return scored.select(*questions.columns, probability.alias("probability"))
 
 
-def predict_question_answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each held-out question's chance of being answered, learned from titles and tags alone."""
+def predict_question_answered(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each held-out question's chance of being answered, learned from titles and tags alone.
+
+    The model is kept as ``answer_model``. If all training questions have the same outcome there is
+    nothing to learn, and every question gets their smoothed share.
+    """
     questions = read_table(spark, data_dir, "stored_questions").where(F.isnotnull("is_answered"))
-    scored = answer_probabilities(questions.where(~is_held_out()), questions.where(is_held_out()))
+    training, held_out = questions.where(~is_held_out()), questions.where(is_held_out())
+    examples, answered = training.agg(F.count("*"), F.count_if("is_answered")).first()
+    if answered in (0, examples):
+        scored = held_out.withColumn("probability", F.lit((answered + 1) / (examples + 2)))
+    else:
+        # Scoring uses the saved model. A freshly fitted one holds on to the session through its
+        # training summary, and a session that has observed metrics cannot be sent to executors.
+        saved = ModelFolder(spark, f"{Run.start(spark, data_dir, out_dir).out_dir}/answer_model")
+        saved.replace(fit_answer_model(training, examples))
+        scored = with_answer_probability(held_out, saved.read(LogisticRegressionModel))
     return scored.select("question_id", "is_answered", "probability")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.text import normalize_key, tag_set
@@ -27,13 +27,16 @@ def _languages_by_tag(language_tags: DataFrame) -> dict[str, list[str]] | None:
     return languages
 
 
+def _as_map(languages: dict[str, list[str]]) -> Column:
+    return F.map_from_arrays(F.lit(list(languages)), F.lit(list(languages.values())))
+
+
 def with_languages(questions: DataFrame, language_tags: DataFrame) -> DataFrame:
     """Add ``languages``: the mapped languages whose tag is among a question's ``tags``."""
     inline = _languages_by_tag(language_tags)
     if inline is not None:
-        tags = F.lit(list(inline))
-        languages = F.map_from_arrays(tags, F.lit(list(inline.values())))
-        found = F.transform(F.array_intersect(tag_set("tags"), tags), lambda tag: languages[tag])
+        mapped_tags = F.array_intersect(tag_set("tags"), F.lit(list(inline)))
+        found = F.transform(mapped_tags, lambda tag: _as_map(inline)[tag])
         return questions.withColumn("languages", F.flatten(found))
     tagged = questions.select("question_id", F.explode(tag_set("tags")).alias("tag"))
     found = tagged.join(language_tags, "tag").groupBy("question_id")
@@ -44,8 +47,12 @@ def with_languages(questions: DataFrame, language_tags: DataFrame) -> DataFrame:
 
 def by_language(questions: DataFrame, language_tags: DataFrame) -> DataFrame:
     """One row per question and mapped ``language`` whose tag it carries."""
-    found = with_languages(questions, language_tags)
-    return found.select(*questions.columns, F.explode("languages").alias("language"))
+    tagged = questions.withColumn("tag", F.explode(tag_set("tags")))
+    inline = _languages_by_tag(language_tags)
+    if inline is None:
+        return tagged.join(language_tags, "tag").drop("tag")
+    mapped = tagged.where(F.col("tag").isin(list(inline)))
+    return mapped.withColumn("language", F.explode(_as_map(inline)[F.col("tag")])).drop("tag")
 
 
 def tagged_with_language_only(questions: DataFrame, language_tags: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def median(value: str) -> Column:
 
 
 def with_serial_ids(rows: DataFrame, order: Sequence[ColumnOrName], last_id: Column) -> DataFrame:
-    """Add an ``id`` that counts up from ``last_id`` (null: 0) without gaps, following ``order``.
+    """Add an ``id`` that counts up from ``last_id`` without gaps, following ``order``.
 
     The rows are sorted into even ranges, and each range is numbered by its own task. They are
     written once, so that a retried task cannot draw other ranges than the offsets were taken from.
@@ -78,10 +78,10 @@ def with_serial_ids(rows: DataFrame, order: Sequence[ColumnOrName], last_id: Col
     offset = F.sum("size").over(Window.orderBy("range")) - F.col("last")
     # One row per shuffle partition, whatever the size of the data.
     offsets = F.broadcast(sizes.select("range", offset.alias("offset")))
-    serial = or_zero(last_id) + F.col("offset") + F.col("slot")
+    serial = last_id + F.col("offset") + F.col("slot")
     return ranges.join(offsets, "range").select(*rows.columns, serial.alias("id"))
 
 
 def highest_id(rows: DataFrame) -> Column:
-    """The highest ``id`` of ``rows`` as a scalar subquery; null if there are none."""
-    return rows.agg(F.max("id")).scalar()
+    """The highest ``id`` of ``rows`` as a scalar subquery; 0 if there are none."""
+    return rows.agg(or_zero(F.max("id"))).scalar()

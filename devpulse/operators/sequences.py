@@ -39,6 +39,39 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -
     return marked.select(*rows.columns, previous.alias("previous"))
 
 
+def with_state_as_of(
+    rows: DataFrame, history: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
+    """Add ``state``: the key's last ``history`` row up to and including the time of each row.
+
+    ``order`` sorts the history and starts with a non-null timestamp that ``rows`` has too. The
+    state is null before a key's history begins. Rows are sorted in among the history, never paired
+    with it, and one marker per span brings in the state that the earlier spans left.
+    """
+    time = order[0]
+    values = [name for name in history.columns if name not in (key, *order)]
+    states = history.select(key, time, F.struct(*order, *values).alias("state"))
+    asking = rows.select(key, time, F.struct(*rows.columns).alias("row"))
+    events = states.unionByName(asking, allowMissingColumns=True)
+    events = events.withColumn("span", epoch_hour(time))
+
+    newest = F.max("state")
+    earlier = Window.partitionBy(key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    markers = (
+        events.groupBy(key, "span")
+        .agg(newest.alias("state"), F.count("row").alias("asked"))
+        .withColumn("state", newest.over(earlier))
+        .where(F.col("asked") > 0)
+    )
+    so_far = Window.partitionBy(key, "span").orderBy(F.asc_nulls_first(time))
+    return (
+        events.unionByName(markers.drop("asked"), allowMissingColumns=True)
+        .withColumn("state", newest.over(so_far))
+        .where(F.isnotnull("row"))
+        .select("row.*", "state")
+    )
+
+
 def _merge_periods(periods: DataFrame, key: str) -> DataFrame:
     """Within each key and span, close open periods at the next one, merging equal neighbours."""
     ordered = Window.partitionBy(key, "span").orderBy("valid_from")

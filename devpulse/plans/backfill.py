@@ -7,6 +7,7 @@ Only lists of dates are collected, and the calendar bounds those.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -108,10 +109,10 @@ def question_sums_by_run(
 def backfill_correlation(run: Run) -> Outcome:
     """Append the rows of all unfinished weekly runs, and bring the repository table up to date.
 
-    The history records its finished runs in the same step that adds their rows.
+    The history records its finished runs in the same step that adds their rows. A ``first_day``
+    leaves out the rows of earlier runs, but not their effect on the repository table.
     """
-    searches = run.landed("search_responses")
-    runs = _days(searches.where(F.isnull("language")))
+    runs = _days(run.landed("search_responses").where(F.isnull("language")))
     if not runs:
         return Outcome.SKIPPED
     history, repos = run.table("correlation_history", _DATED_HISTORY), run.table("stored_repos")
@@ -119,15 +120,17 @@ def backfill_correlation(run: Run) -> Outcome:
     if not unfinished:
         return Outcome.LOADED
 
-    answers = run.landed("detail_responses"), run.landed("commit_responses")
-    analysed = materialize(analyse(match_responses(listed_items(searches), *answers)))
+    landed = replace(run, first_day=None).landed
+    listed = listed_items(landed("search_responses"))
+    matched = match_responses(listed, landed("detail_responses"), landed("commit_responses"))
+    analysed = materialize(analyse(matched))
     upsert_repos(repos, latest_analysis(analysed), *map(_load_of, unfinished))
 
     language_tags = run.table("language_tags").read_ready()
     by_language = repo_sums_by_run(repos.read_seed(), analysed, unfinished)
     by_tags = question_sums_by_run(
         run.table("stored_questions").read_seed(),
-        run.landed("question_responses"),
+        landed("question_responses"),
         language_tags,
         unfinished,
     )

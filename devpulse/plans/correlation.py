@@ -6,14 +6,14 @@ a language give two rows. ``reports.languages.correlation_by_any_tag`` merges th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.functions.metrics import WIDE_INTEGER, rounded_ratio
 from devpulse.functions.text import normalize_key
 from devpulse.operators.languages import tagged_with_language_only
-from devpulse.operators.ranking import highest_id, with_serial_ids
+from devpulse.operators.ranking import highest_id
 from devpulse.plans.run import Outcome, Run
 from devpulse.schemas import DECIMAL_2, DECIMAL_4
 
@@ -75,10 +75,11 @@ def with_history_ids(rows: DataFrame, history: DataFrame, *periods: str) -> Data
     """Number correlation rows after the history's last id.
 
     Within a period and language the row with most questions and commits comes last, so a reader
-    who takes the newest row gets the main spelling.
+    who takes the newest row gets the main spelling. There is one row per pair of spellings,
+    however large the tables are, so a single window can number them.
     """
-    order = [*periods, "language", "question_count", "total_commits", "avg_stars"]
-    return with_serial_ids(rows, order, highest_id(history))
+    order = Window.orderBy(*periods, "language", "question_count", "total_commits", "avg_stars")
+    return rows.withColumn("id", F.row_number().over(order) + highest_id(history))
 
 
 def append_correlation(run: Run) -> Outcome:

@@ -17,8 +17,6 @@ from devpulse.sources.json_files import SearchFiles
 from devpulse.sources.responses import parse_bodies
 from devpulse.sources.tables import read_table
 
-_ARCHIVE = schemas.record(schemas.QUESTION_SNAPSHOTS, fetch_date=schemas.DATE)
-
 
 def search_items(responses: DataFrame) -> DataFrame:
     """Every item of every search body that has items, with its position. No item is dropped."""
@@ -37,7 +35,9 @@ def search_items_from_files(
     return search_items(landing.read())
 
 
-def question_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def question_csv_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replace the CSV export of the question table, and return what its files hold.
 
     Most tools cannot tell empty text from null in CSV, so both are written as an empty field.
@@ -59,14 +59,15 @@ def archive_snapshots_by_day(
 
     With ``days``, only those days are written again and the other folders stay as they are.
     """
-    archive = Run.start(spark, data_dir, out_dir).output("question_archive", _ARCHIVE)
-    snapshots = read_table(spark, data_dir, "question_snapshots")
-    snapshots = snapshots.withColumn("fetch_date", utc_date("fetched_at"))
+    run = Run.start(spark, data_dir, out_dir)
+    archive = run.output("question_archive", schemas.QUESTION_SNAPSHOTS)
+    fetch_date = utc_date("fetched_at").alias("fetch_date")
+    snapshots = read_table(spark, data_dir, "question_snapshots").select("*", fetch_date)
     chosen = snapshots if days is None else snapshots.where(F.col("fetch_date").isin(list(days)))
     archive.replace_partitions(chosen.distinct(), "fetch_date")
 
     read = snapshots.groupBy("fetch_date").agg(F.count("*").alias("rows_read"))
-    written = archive.read().groupBy("fetch_date")
+    written = archive.read().groupBy(fetch_date)
     return read.join(
         written.agg(
             F.count("*").alias("rows_written"),

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse import schemas
-from devpulse.functions.metrics import activity_score, guarded_ratio
+from devpulse.functions.metrics import activity_score, commits_per_star, guarded_ratio
 from devpulse.operators.merge import upsert_keeping_ids
 from devpulse.operators.selection import latest_per_key
 from devpulse.plans.run import Outcome, Run
 from devpulse.session import cached
-from devpulse.sources.extracts import commit_documents, listed_items, repo_details
+from devpulse.sources.extracts import DETAIL_FIELDS, commit_documents, listed_items, repo_details
 from devpulse.sources.responses import (
     COMMITS,
     DETAILS,
@@ -30,7 +30,6 @@ from devpulse.sources.versions import Load
 JOB = "repo_activity"
 
 _REQUEST = ("run_date", "repository")
-_DETAIL_FIELDS = ("stars", "forks", "open_issues", "language", "last_updated")
 
 
 def _latest_answer(responses: DataFrame, name: str, *fields: str) -> DataFrame:
@@ -58,7 +57,7 @@ def match_responses(listed: DataFrame, details: DataFrame, commits: DataFrame) -
     commit_fields = ("status", "reason", "payload", "total_commits", "week_count")
     return _with_skip_reason(
         listed,
-        _latest_answer(repo_details(details), "detail", "reason", "payload", *_DETAIL_FIELDS),
+        _latest_answer(repo_details(details), "detail", "reason", "payload", *DETAIL_FIELDS),
         _latest_answer(commit_documents(commits), "commits", *commit_fields),
     )
 
@@ -77,11 +76,11 @@ def analyse(matched: DataFrame) -> DataFrame:
     total = F.col("commits.total_commits")
     rows = accepted(matched).select(
         "repository",
-        *(f"detail.{name}" for name in _DETAIL_FIELDS),
+        *(f"detail.{name}" for name in DETAIL_FIELDS),
         F.col("run_date").alias("analysis_date"),
         total.try_cast("int").alias("total_commits_last_year"),
         guarded_ratio(total, "commits.week_count", schemas.DECIMAL_2).alias("avg_weekly_commits"),
-        guarded_ratio(total, "detail.stars", schemas.DECIMAL_4).alias("commits_per_star"),
+        commits_per_star(total, "detail.stars").alias("commits_per_star"),
     )
     return rows.withColumn("activity_score", activity_score("avg_weekly_commits", "open_issues"))
 

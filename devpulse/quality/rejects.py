@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from devpulse.functions.documents import is_filled_array
 from devpulse.plans.questions import CSV_REJECTS, parse_question_records
 from devpulse.plans.repo_activity import skip_reasons
 from devpulse.plans.run import Run
 from devpulse.schemas import BIGINT, INT, TEXT, record
 from devpulse.sources.extracts import listed_items
-from devpulse.sources.responses import Source, across_sources, fault, parse_responses
+from devpulse.sources.responses import (
+    COMMITS,
+    Source,
+    across_sources,
+    fault,
+    is_ok,
+    parse_responses,
+)
 from devpulse.sources.tables import read_table
 
 _REJECTED_RESPONSES = record(
@@ -26,6 +34,9 @@ _REJECTED_RESPONSES = record(
 
 def faulty_responses(responses: DataFrame, source: Source) -> DataFrame:
     """The responses of one table that have a fault, with the service's own message if any."""
+    if source is COMMITS:
+        # Nothing inside a commit array can be at fault, so the entries need no parsing.
+        responses = responses.where(~(is_ok() & is_filled_array("body")))
     judged = parse_responses(responses, source).withColumns(
         {"reason": fault(source), "message": F.coalesce("message", "error_message")}
     )

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse import schemas
+from devpulse.functions import metrics
 from devpulse.functions.text import language_key, normalize_key
 from devpulse.operators.constraints import ConstraintViolation, require_columns
+from devpulse.operators.languages import tagged_with_language_only
 from devpulse.sources.tables import open_table, read_table
 
 logger = logging.getLogger(__name__)
@@ -17,6 +22,37 @@ logger = logging.getLogger(__name__)
 # The columns of the repository table that its readers cannot do without.
 REQUIRED_REPO_COLUMNS = ("repository", "stars", "language")
 
+UNIQUE_COLUMNS = (*schemas.KEYS.items(), ("stored_repos", "id"))
+
+
+class Derived(NamedTuple):
+    """A stored column that ``formula`` computes from the columns ``inputs`` of the same row."""
+
+    table: str
+    column: str
+    formula: Callable[..., Column]
+    inputs: tuple[str, ...]
+
+
+DERIVED_COLUMNS = (
+    Derived("stored_popular", "stars_forks_ratio", metrics.stars_forks_ratio, ("stars", "forks")),
+    Derived(
+        "stored_repos",
+        "commits_per_star",
+        metrics.commits_per_star,
+        ("total_commits_last_year", "stars"),
+    ),
+    Derived(
+        "stored_repos",
+        "activity_score",
+        metrics.activity_score,
+        ("avg_weekly_commits", "open_issues"),
+    ),
+    Derived(
+        "stored_questions", "answer_ratio", metrics.answers_per_view, ("answer_count", "view_count")
+    ),
+)
+
 
 def column_report(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """For each required column, whether ``rows`` has it and how often it is null."""
@@ -50,6 +86,49 @@ def check_required_columns(spark: SparkSession, data_dir: str, strict: bool = Fa
     return column_report(repos, REQUIRED_REPO_COLUMNS)
 
 
+def check_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test that the keys and ids of the stored tables are unique and never null.
+
+    Loads enforce this for what they write. The check also covers tables that were brought in from
+    elsewhere. ``repeated_rows`` counts the rows beyond the first of each key.
+    """
+
+    def report(table: str, key: str) -> DataFrame:
+        rows, filled, distinct = F.count("*"), F.count(key), F.count_distinct(key)
+        return read_table(spark, data_dir, table).agg(
+            F.lit(table).alias("table_name"),
+            F.lit(key).alias("key_column"),
+            rows.alias("row_count"),
+            (rows - filled).alias("null_keys"),
+            (filled - distinct).alias("repeated_rows"),
+            (rows == distinct).alias("is_valid"),
+        )
+
+    return reduce(DataFrame.union, (report(table, key) for table, key in UNIQUE_COLUMNS))
+
+
+def check_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the stored ratios and scores again, and count the rows that hold something else.
+
+    This finds rows written with other weights or rounding, and rows that were changed in part.
+    Only rows whose inputs are all known are checked.
+    """
+
+    def report(derived: Derived) -> DataFrame:
+        stored, expected = F.col(derived.column), derived.formula(*derived.inputs)
+        rows = read_table(spark, data_dir, derived.table).dropna(subset=derived.inputs)
+        return rows.agg(
+            F.lit(derived.table).alias("table_name"),
+            F.lit(derived.column).alias("column_name"),
+            F.count("*").alias("checked_rows"),
+            F.count_if(stored.isNull() & expected.isNotNull()).alias("missing_values"),
+            F.count_if(stored.isNotNull() & ~stored.eqNullSafe(expected)).alias("wrong_values"),
+            F.max(F.abs(stored - expected)).cast("double").alias("largest_error"),
+        )
+
+    return reduce(DataFrame.union, map(report, DERIVED_COLUMNS))
+
+
 def language_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which languages the correlation loses, and how many repositories and questions that costs.
 
@@ -58,17 +137,20 @@ def language_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     repos = read_table(spark, data_dir, "stored_repos")
     by_language = repos.groupBy(language_key()).agg(F.count("*").alias("repo_count"))
+    questions = read_table(spark, data_dir, "stored_questions")
+    language_tags = read_table(spark, data_dir, "language_tags")
+    sole = (
+        tagged_with_language_only(questions, language_tags)
+        .groupBy(normalize_key("tags").alias("tag"))
+        .agg(F.count("*").alias("sole_questions"))
+    )
     pieces = F.array_distinct(F.transform(F.split("tags", ","), normalize_key))
-    by_tag = (
-        read_table(spark, data_dir, "stored_questions")
-        .select(F.explode(pieces).alias("tag"), F.col("tags").contains(",").alias("is_list"))
+    tagged = (
+        questions.select(F.explode(pieces).alias("tag"))
         .groupBy("tag")
-        .agg(
-            F.count_if(~F.col("is_list")).alias("sole_questions"),
-            F.count("*").alias("tagged_questions"),
-        )
+        .agg(F.count("*").alias("tagged_questions"))
     )
-    mapped = read_table(spark, data_dir, "language_tags").join(by_tag, "tag", "left")
+    mapped = language_tags.join(sole, "tag", "left").join(tagged, "tag", "left")
     coverage = (
         F.when(F.isnull("tag"), "unmapped")
         .when(F.col("repo_count") == 0, "no_repos")

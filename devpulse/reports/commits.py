@@ -15,6 +15,7 @@ from devpulse import schemas
 from devpulse.functions.arrays import array_sum, sorted_median, sum_by_key
 from devpulse.functions.columns import computed_once, or_zero
 from devpulse.functions.dates import epoch_date, week_start
+from devpulse.functions.documents import is_filled_array
 from devpulse.functions.metrics import pearson
 from devpulse.functions.text import language_key
 from devpulse.operators.selection import latest_per_key
@@ -23,26 +24,24 @@ from devpulse.sources.responses import RESPONSE_ORDER, is_ok, parse_bodies
 from devpulse.sources.tables import read_table
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "commit_responses").where(is_ok())
-    parsed = parse_bodies(responses, schemas.COMMIT_DOCUMENT)
-    return parsed.where(F.array_size("doc") > 0).select("repository", "doc", *RESPONSE_ORDER)
-
-
-def latest_weeks(documents: DataFrame, week_of: Callable[[Column], Column]) -> DataFrame:
-    """The ``weeks`` of each repository's latest document, as an array of (week, commits).
+def latest_weeks(responses: DataFrame, week_of: Callable[[Column], Column]) -> DataFrame:
+    """The ``weeks`` of each repository's latest non-empty document, as an array of (week, commits).
 
     ``week_of`` turns an entry's epoch seconds into its week. Entries of one week are added up.
+    Documents are only checked for validity at first, and the latest ones alone are parsed.
     """
 
     def as_week(entry: Column) -> Column:
         commits = or_zero(entry["total"]).cast("bigint")
         return F.struct(week_of(entry["week"]).alias("week"), commits.alias("commits"))
 
-    entries = F.transform(F.filter("doc", lambda entry: entry["week"].isNotNull()), as_week)
+    usable = responses.where(is_ok() & is_filled_array("body"))
+    bodies = usable.select("repository", "body", *RESPONSE_ORDER)
+    document = F.from_json("body", schemas.COMMIT_DOCUMENT)
+    entries = F.transform(F.filter(document, lambda entry: entry["week"].isNotNull()), as_week)
     weeks = sum_by_key("entries", "week", "commits")
     return (
-        latest_per_key(documents, ["repository"], RESPONSE_ORDER)
+        latest_per_key(bodies, ["repository"], RESPONSE_ORDER)
         .select("repository", computed_once(entries).alias("entries"))
         .where(F.size("entries") > 0)
         .select("repository", computed_once(weeks).alias("weeks"))
@@ -54,7 +53,8 @@ def weekly_commit_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each week has its newest figure. ``is_revised`` says whether it was ever reported otherwise.
     """
-    entries = _documents(spark, data_dir).select(
+    responses = read_table(spark, data_dir, "commit_responses").where(is_ok())
+    entries = parse_bodies(responses, schemas.COMMIT_DOCUMENT).select(
         "repository", *RESPONSE_ORDER, F.posexplode("doc").alias("position", "entry")
     )
     commits = or_zero("entry.total")
@@ -70,7 +70,7 @@ def weekly_commit_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_commit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's runs of active and idle weeks, which tell steady from abandoned ones."""
-    weeks = latest_weeks(_documents(spark, data_dir), lambda seconds: seconds)
+    weeks = latest_weeks(read_table(spark, data_dir, "commit_responses"), lambda seconds: seconds)
     marks = F.transform(
         F.sort_array("weeks"), lambda week: F.when(week["commits"] > 0, "x").otherwise("-")
     )
@@ -98,7 +98,7 @@ def commit_spikes(
     spark: SparkSession, data_dir: str, min_commits: int = 10, factor: float = 5
 ) -> DataFrame:
     """The weeks with many times the repository's median commits, which distort its score."""
-    weeks = latest_weeks(_documents(spark, data_dir), epoch_date)
+    weeks = latest_weeks(read_table(spark, data_dir, "commit_responses"), epoch_date)
     measured = weeks.withColumn("ascending", F.sort_array("weeks.commits")).withColumns(
         {"median_commits": sorted_median("ascending"), "all_commits": array_sum("ascending")}
     )
@@ -120,7 +120,8 @@ def weekly_commits_vs_questions(spark: SparkSession, data_dir: str) -> DataFrame
     """Each mapped language's commits beside its new questions, for the weeks that have both."""
     mapped = read_table(spark, data_dir, "language_tags")
     repos = read_table(spark, data_dir, "stored_repos").select("repository", language_key())
-    weeks = latest_weeks(_documents(spark, data_dir), lambda at: week_start(epoch_date(at)))
+    responses = read_table(spark, data_dir, "commit_responses")
+    weeks = latest_weeks(responses, lambda seconds: week_start(epoch_date(seconds)))
     commits = (
         weeks.join(repos.join(mapped, "language", "left_semi"), "repository")
         .select("language", F.inline("weeks"))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import one_if, or_zero
-from devpulse.functions.dates import MICROS_PER_HOUR, micros_between, utc_week, week_start
+from devpulse.functions.dates import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    micros_between,
+    utc_week,
+    week_start,
+)
 from devpulse.operators.languages import by_language, with_languages
 from devpulse.operators.ranking import median, value_positions
 from devpulse.operators.weekly import running_weekly_totals, state_changes
@@ -66,7 +72,7 @@ def watched_questions(snapshots: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_seen"),
     )
     age = micros_between("first.created_at", "first.fetched_at")
-    return questions.where(age.between(0, 24 * MICROS_PER_HOUR)).select(
+    return questions.where(age.between(0, MICROS_PER_DAY)).select(
         "first.tag",
         micros_between("first.created_at", "answered_at").alias("wait"),
         micros_between("first.created_at", "last_seen").alias("watched"),
@@ -90,6 +96,26 @@ def time_to_first_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each tag's questions that still has no answer at each age in whole days.
+
+    The mean wait leaves out the questions that polling lost sight of before any answer, and so
+    flatters slow tags. This estimate (Kaplan and Meier, 1958) counts them as ``waiting`` up to the
+    day on which they were ``lost``. Days on which nothing happened have no row.
+    """
+    questions = watched_questions(read_table(spark, data_dir, "question_snapshots"))
+    age_days = F.floor(F.coalesce("wait", "watched") / MICROS_PER_DAY).cast("int")
+    days = questions.groupBy("tag", age_days.alias("age_days")).agg(
+        F.count("wait").alias("answered"), F.count_if(F.isnull("wait")).alias("lost")
+    )
+    of_tag = Window.partitionBy("tag")
+    waiting = F.sum(F.col("answered") + F.col("lost")).over(of_tag.orderBy(F.desc("age_days")))
+    unanswered = F.product(1 - F.col("answered") / F.col("waiting"))
+    return days.select("tag", "age_days", waiting.alias("waiting"), "answered", "lost").withColumn(
+        "unanswered_share", unanswered.over(of_tag.orderBy("age_days"))
+    )
+
+
 def unanswered_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each tag's known questions were unanswered at the end of every polled week.
 

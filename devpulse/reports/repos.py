@@ -12,6 +12,8 @@ from devpulse.operators.joins import lookup
 from devpulse.operators.ranking import descending_rank, value_positions
 from devpulse.operators.selection import latest_per_key, top_per_group
 from devpulse.session import materialize
+from devpulse.sources.extracts import popular_items
+from devpulse.sources.responses import accepted
 from devpulse.sources.snapshots import SNAPSHOT_ORDER, latest_repos
 from devpulse.sources.tables import read_table
 
@@ -67,6 +69,37 @@ def stale_popular_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*compared.columns, "stored_rank", "current_rank")
 
 
+def popular_list_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each language's list of popular repositories changes from one run to the next.
+
+    The popular table only ever grows, so it cannot show this. A listed repository has ``stayed``
+    since the language's previous run with a usable listing, is ``first_listed``, or has
+    ``returned``. ``dropped`` counts those of the previous run that are gone.
+    """
+    items = accepted(popular_items(read_table(spark, data_dir, "search_responses")))
+    listings = items.select("language", "name", "run_date").distinct()
+    last_listed = F.lag("run_date").over(Window.partitionBy("language", "name").orderBy("run_date"))
+    cohorts = listings.withColumn("last_listed", last_listed)
+    cohorts = cohorts.groupBy("language", "run_date", "last_listed").count()
+    lists = cohorts.groupBy("language", "run_date").agg(
+        F.sum("count").alias("listed"),
+        F.sum(F.when(F.isnull("last_listed"), F.col("count")).otherwise(0)).alias("first_listed"),
+        F.max(F.struct("last_listed", "count")).alias("recent"),
+    )
+    runs = Window.partitionBy("language").orderBy("run_date")
+    is_previous_run = F.col("recent.last_listed") == F.lag("run_date").over(runs)
+    stayed = F.when(is_previous_run, F.col("recent.count")).otherwise(0)
+    return lists.select(
+        "language",
+        "run_date",
+        "listed",
+        stayed.alias("stayed"),
+        "first_listed",
+        (F.col("listed") - stayed - F.col("first_listed")).alias("returned"),
+        (F.lag("listed", 1, 0).over(runs) - stayed).alias("dropped"),
+    )
+
+
 def weekly_star_gainers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The repositories that gained the most stars in each week.
 

@@ -15,8 +15,9 @@ from devpulse.functions.text import distinct_tags, has_tags, tag_set
 from devpulse.graphs.network import TagNetwork
 from devpulse.operators.itemsets import frequent_itemsets
 from devpulse.operators.selection import top_per_group
+from devpulse.operators.sequences import with_previous
 from devpulse.session import materialize_and_measure
-from devpulse.sources.snapshots import latest_questions
+from devpulse.sources.snapshots import SNAPSHOT_ORDER, latest_questions
 from devpulse.sources.tables import read_table
 
 
@@ -63,6 +64,29 @@ def trending_tags(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
     return best.select("week_start", "place", "tag", "question_count", "previous_count", "rise")
 
 
+def question_retagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tag was added to or removed from a question between two of its snapshots.
+
+    The question table keeps the tags of a first sighting, so its figures are least reliable for
+    the tags that are edited most. Snapshots without a tag list are passed over.
+    """
+    snapshots = read_table(spark, data_dir, "question_snapshots").where(F.isnotnull("tags"))
+    sightings = snapshots.select("question_id", "tags", *SNAPSHOT_ORDER).distinct()
+    compared = with_previous(sightings, "question_id", SNAPSHOT_ORDER, "tags")
+    changed = F.concat(F.array_except("tags", "previous"), F.array_except("previous", "tags"))
+    is_added = F.array_contains(distinct_tags("tags"), F.col("tag"))
+    return (
+        compared.where(F.col("tags") != F.col("previous"))
+        .withColumn("tag", F.explode(distinct_tags(changed)))
+        .groupBy("tag")
+        .agg(
+            F.count_if(is_added).alias("times_added"),
+            F.count_if(~is_added).alias("times_removed"),
+            F.count_distinct("question_id").alias("question_count"),
+        )
+    )
+
+
 def tag_pair_lift(spark: SparkSession, data_dir: str, min_together: int = 2) -> DataFrame:
     """The pairs of tags that share questions, and how much more often than by chance."""
     questions = read_table(spark, data_dir, "stored_questions")

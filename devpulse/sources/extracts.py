@@ -32,6 +32,9 @@ from devpulse.sources.responses import (
 # The language stored for a repository whose document names none.
 UNKNOWN_LANGUAGE = "Unknown"
 
+# The columns of the repository table that come from the detail document.
+DETAIL_FIELDS = ("stars", "forks", "open_issues", "language", "last_updated")
+
 QUESTION_DEFAULTS = {
     "title": "",
     "view_count": 0,
@@ -100,14 +103,13 @@ def repo_details(details: DataFrame) -> DataFrame:
 
 
 def commit_documents(commits: DataFrame) -> DataFrame:
-    """One row per commit response, with its ``weeks`` array, ``week_count`` and ``total_commits``.
+    """One row per commit response, with its ``week_count`` and ``total_commits``.
 
     A body that is no JSON array has a ``reason``, and counts as no weeks and no commits.
     """
     return _whole_responses(
         parse_responses(commits, COMMITS),
         F.when(~has_root("array"), fault(COMMITS)),
-        F.col("doc").alias("weeks"),
         or_zero(F.array_size("doc")).alias("week_count"),
         array_sum("doc.total").alias("total_commits"),
     )

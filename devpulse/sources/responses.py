@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from devpulse import schemas
 from devpulse.functions.columns import computed_once
+from devpulse.functions.documents import STRICT_JSON, json_root
 
 HTTP_OK = 200
 HTTP_PENDING = 202
@@ -36,20 +37,6 @@ COMMITS = Source("commit_responses", "repository", schemas.COMMIT_DOCUMENT)
 QUESTIONS = Source("question_responses", "tag", schemas.QUESTION_DOCUMENT)
 SOURCES = (SEARCHES, DETAILS, COMMITS, QUESTIONS)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
-
-
-def _frame(document: DataType) -> StructType:
-    return schemas.record(docs=ArrayType(document), closed=schemas.BOOLEAN, misfit=schemas.TEXT)
-
-
-def _holds_one_value(frame: Column) -> Column:
-    return (frame["closed"] & (F.array_size(frame["docs"]) == 1)).eqNullSafe(True)
-
 
 def parse_bodies(responses: DataFrame, document: DataType) -> DataFrame:
     """Add ``root`` and ``doc`` to rows that have a JSON ``body``.
@@ -59,24 +46,22 @@ def parse_bodies(responses: DataFrame, document: DataType) -> DataFrame:
 
     ``from_json`` alone returns parts of a cut-off body and ignores whatever follows a complete
     one. The body is therefore parsed inside a frame whose last field is reached only if it is
-    well formed. A body that fits is parsed once; only the others get a second look.
+    well formed. A body that fits is read once; only the others get a second look.
     """
     expected = "array" if isinstance(document, ArrayType) else "object"
-    body, frame = F.col("body"), _frame(document)
-    framed = F.concat(F.lit('{"docs":['), body, F.lit('],"closed":true}'))
-    parsed = responses.withColumn("frame", computed_once(F.from_json(framed, frame, _STRICT_JSON)))
-
-    doc = F.get("frame.docs", 0)
-    fits = _holds_one_value(F.col("frame")) & F.isnull("frame.misfit") & doc.isNotNull()
-    root = (
-        F.when(fits, expected)
-        .when(~_holds_one_value(F.from_json(framed, _frame(schemas.TEXT), _STRICT_JSON)), None)
-        .when(body.rlike(r"\A\s*\{"), "object")
-        .when(body.rlike(r"\A\s*\["), "array")
-        .otherwise("scalar")
+    frame = F.from_json(
+        F.concat(F.lit('{"docs":['), "body", F.lit('],"closed":true}')),
+        schemas.record(docs=ArrayType(document), closed=schemas.BOOLEAN, misfit=schemas.TEXT),
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"},
     )
-    return parsed.withColumn("root", computed_once(root)).select(
-        *responses.columns, "root", F.when(F.col("root") == expected, doc).alias("doc")
+    doc = F.get("frame.docs", 0)
+    is_whole = F.col("frame.closed") & (F.array_size("frame.docs") == 1)
+    fits = is_whole & F.isnull("frame.misfit") & doc.isNotNull()
+    root = F.when(fits, expected).otherwise(json_root("body"))
+    return (
+        responses.withColumn("frame", computed_once(frame))
+        .withColumn("root", computed_once(root))
+        .select(*responses.columns, "root", F.when(has_root(expected), doc).alias("doc"))
     )
 
 
@@ -123,10 +108,12 @@ def has_items() -> Column:
 
 
 def is_ok() -> Column:
+    """Whether the service answered a request in full."""
     return F.col("status") == HTTP_OK
 
 
 def is_failure() -> Column:
+    """Whether the service refused a request or failed at it."""
     return F.col("status") >= HTTP_FIRST_FAILURE
 
 

@@ -104,11 +104,12 @@ class Table(VersionedFolder):
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Write one folder per value of ``column``, in place of the folders for those values.
 
-        Large values are spread over several tasks and files, and small ones share a task.
+        ``column`` only names the folders, and is not part of the table. Large values are spread
+        over several tasks and files, and small ones share a task.
         """
         folder = self.new_folder()
-        rows = rows.to(self.schema).withColumn("part", F.col(column)).hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(folder)
+        rows = rows.to(StructType([*self.schema, rows.schema[column]])).hint("rebalance", column)
+        rows.write.partitionBy(column).parquet(folder)
         names = files.list_names(self.spark, folder)
         kept = [stored for stored in self.version.folders if stored.split("/")[-1] not in names]
         self.publish(kept, [f"{folder}/{name}" for name in names])

@@ -1,6 +1,7 @@
 """Jobs that keep tables current as files land, built on Structured Streaming.
 
-A row counts however late it comes, so no watermark could ever clear Spark's state store. What a
-stream must remember is kept in Parquet tables instead, of which a batch reads only the part that
-concerns it. Every write is tied to its batch number, so a replayed batch changes nothing.
+A row counts however late it comes, and a row that lands twice counts once, so a stream has to
+remember what it has seen. The streams that must react within minutes, the alerts and the activity
+scores, keep a few bytes per response in Spark's state store. The others would need a state row
+for every snapshot or stored key, and look those up in Parquet tables instead.
 """

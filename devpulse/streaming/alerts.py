@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from devpulse.functions.columns import one_if
-from devpulse.functions.dates import utc_date
 from devpulse.schemas import BIGINT, TEXT, TIMESTAMP, record
 from devpulse.sources.responses import is_failure, request_log
 from devpulse.sources.versions import Load
 from devpulse.streaming.runner import Pace, Stream
-from devpulse.streaming.state import MergedTable, SeenRows
+from devpulse.streaming.state import MergedTable, once_each
 
 # Fewer failures than this in an hour raise no alert, whatever their share.
 MIN_FAILURES = 3
@@ -19,9 +18,42 @@ MIN_FAILURES = 3
 _WINDOWS = record(source_table=TEXT, window_start=TIMESTAMP, requests=BIGINT, failures=BIGINT)
 
 
-def _sum_windows(rows: DataFrame) -> DataFrame:
+def _newest_counts(rows: DataFrame) -> DataFrame:
+    """A window's counts only grow, so the highest ones are the newest."""
     windows = rows.groupBy("source_table", "window_start")
-    return windows.agg(F.sum("requests").alias("requests"), F.sum("failures").alias("failures"))
+    return windows.agg(F.max("requests").alias("requests"), F.max("failures").alias("failures"))
+
+
+class FailureAlerts(Stream):
+    """Counts requests in sliding windows, and writes the windows that each batch changes."""
+
+    name = "failure_alerts"
+
+    def _windows(self) -> MergedTable:
+        return MergedTable(self.table("windows", _WINDOWS), _newest_counts)
+
+    def writer(self) -> DataStreamWriter:
+        key = ["source_table", "response_id"]
+        requests = once_each(request_log(self.landed), key, self.pace.max_lateness)
+        counts = (
+            requests.groupBy("source_table", F.window("fetched_at", "60 minutes", "15 minutes"))
+            .agg(F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures"))
+            .withColumn("window_start", F.col("window.start"))
+        )
+        return self.each_batch(counts, self._write).outputMode("update")
+
+    def _write(self, changed: DataFrame, load: Load) -> None:
+        windows = self._windows()
+        if windows.table.has(load):
+            # Spark saves a batch's state only if the batch is computed, so a replay runs in full.
+            changed.write.format("noop").mode("overwrite").save()
+        else:
+            windows.update(changed, load)
+
+    def result(self) -> DataFrame:
+        failures = F.col("failures")
+        is_alert = (failures >= MIN_FAILURES) & (2 * failures > F.col("requests"))
+        return self._windows().read().withColumn("is_alert", is_alert)
 
 
 def stream_failure_alerts(
@@ -29,23 +61,7 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Requests and failures per service over an hour that slides by 15 minutes.
 
-    ``is_alert`` marks the hours in which several requests, and most of them, failed.
+    A request failed if its status is 400 or more. ``is_alert`` marks the hours in which at least
+    three requests, and most of them, failed.
     """
-    stream = Stream(spark, "failure_alerts", data_dir, out_dir, pace)
-    requests = request_log(stream.landed).withColumn("fetch_date", utc_date("fetched_at"))
-    seen = SeenRows(stream.table("seen", requests.schema))
-    windows = MergedTable(stream.table("windows", _WINDOWS), _sum_windows)
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        counted = seen.add(batch, load).select(
-            "source_table",
-            F.window("fetched_at", "60 minutes", "15 minutes")["start"].alias("window_start"),
-            F.lit(1).alias("requests"),
-            one_if(is_failure()).alias("failures"),
-        )
-        windows.update(counted, load)
-
-    stream.run(requests, apply)
-    failures = F.col("failures")
-    is_alert = (failures >= MIN_FAILURES) & (2 * failures > F.col("requests"))
-    return windows.read().withColumn("is_alert", is_alert)
+    return FailureAlerts(spark, data_dir, out_dir, pace).run()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from devpulse.functions.dates import landed_late, utc_date
 from devpulse.operators.merge import new_rows
 from devpulse.operators.selection import earliest_per_key
-from devpulse.schemas import BIGINT, DATE, TEXT, TIMESTAMP, record
+from devpulse.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, record
 from devpulse.session import cached
 from devpulse.sources.extracts import question_items
 from devpulse.sources.responses import ITEM_ORDER, accepted, rejected
@@ -16,9 +18,14 @@ from devpulse.sources.snapshots import SNAPSHOT_ORDER
 from devpulse.sources.tables import open_table
 from devpulse.sources.versions import Load
 from devpulse.streaming.runner import Pace, Stream
-from devpulse.streaming.state import MergedTable, SeenRows
+from devpulse.streaming.state import MergedTable, SeenSnapshots
 
 _FEED = record(question_id=BIGINT, creation_date=DATE, title=TEXT, tag=TEXT, fetched_at=TIMESTAMP)
+
+_SIGHTING = record(snapshot_id=BIGINT, fetch_date=DATE, question_id=BIGINT, is_answered=BOOLEAN)
+_TAG_SIGHTINGS = record(_SIGHTING, tag=TEXT, is_late=BOOLEAN)
+_VIEW_SIGHTINGS = record(_SIGHTING, fetched_at=TIMESTAMP, view_count=INT)
+
 _DAILY_COUNTS = record(
     tag=TEXT,
     fetch_date=DATE,
@@ -28,34 +35,57 @@ _DAILY_COUNTS = record(
     late_count=BIGINT,
 )
 
+# Values carry the place of their snapshot, so that a late one can be put before or after them.
+_SNAPSHOT_PLACE = record(fetched_at=TIMESTAMP, snapshot_id=BIGINT)
+_PROGRESS = record(
+    question_id=BIGINT,
+    sightings=BIGINT,
+    first_seen=TIMESTAMP,
+    answered_at=TIMESTAMP,
+    first_views=record(_SNAPSHOT_PLACE, view_count=INT),
+    last_views=record(_SNAPSHOT_PLACE, view_count=INT),
+    latest=record(_SNAPSHOT_PLACE, is_answered=BOOLEAN),
+)
 
-def stream_new_questions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """A feed that announces each question that is not stored, once, when it first lands."""
-    stream = Stream(spark, "new_questions", data_dir, out_dir, pace)
-    feed, quarantine = stream.table("feed", _FEED), stream.quarantine()
 
-    def apply(batch: DataFrame, load: Load) -> None:
+class NewQuestions(Stream):
+    """Appends the questions of a batch that are neither stored nor in the feed already."""
+
+    name = "new_questions"
+
+    def writer(self) -> DataStreamWriter:
+        items = question_items(self.landed("question_responses"))
+        unused = ("tags", "view_count", "answer_count", "score", "is_answered")
+        return self.each_batch(items.drop(*unused), self._write)
+
+    def _known_ids(self, items: DataFrame) -> DataFrame:
+        """The stored and announced ids in the range of ``items``.
+
+        Ids rise with time and the newest questions are asked for, so Parquet skips most others.
+        """
+        lowest, highest = items.agg(F.min("question_id"), F.max("question_id")).first()
+        stored = open_table(self.spark, self.data_dir, "stored_questions").read()
+        known = stored.select("question_id").union(self.result().select("question_id"))
+        return known.where(F.col("question_id").between(lowest, highest))
+
+    def _write(self, batch: DataFrame, load: Load) -> None:
+        feed = self.table("feed", _FEED)
         feed.compact()
-        stored = open_table(spark, data_dir, "stored_questions").read()
-        known = stored.select("question_id").union(feed.read().select("question_id"))
         with cached(batch):
-            quarantine.update(rejected(batch), load)
+            self.quarantine().update(rejected(batch), load)
             items = accepted(batch).withColumnRenamed("request_key", "tag").fillna({"title": ""})
             items = items.select("question_id", "creation_date", "title", "tag", *ITEM_ORDER)
             first = earliest_per_key(items, ["question_id"], ITEM_ORDER)
-            feed.append(new_rows(first, known, "question_id"), load)
+            feed.append(new_rows(first, self._known_ids(items), "question_id"), load)
 
-    unused = ("tags", "view_count", "answer_count", "score", "is_answered")
-    stream.run(question_items(stream.landed("question_responses")).drop(*unused), apply)
-    return feed.read()
+    def result(self) -> DataFrame:
+        return self.table("feed", _FEED).read()
 
 
-def _sightings(stream: Stream, *columns) -> DataFrame:
-    fetch_date = utc_date("fetched_at").alias("fetch_date")
+def _sightings(stream: Stream, schema: StructType) -> DataFrame:
     snapshots = stream.landed("question_snapshots").fillna({"is_answered": False})
-    return snapshots.select("snapshot_id", fetch_date, "question_id", "is_answered", *columns)
+    derived = {"fetch_date": utc_date("fetched_at"), "is_late": landed_late()}
+    return snapshots.withColumns(derived).select(*schema.names)
 
 
 def _count_days(sightings: DataFrame) -> DataFrame:
@@ -72,28 +102,30 @@ def _count_days(sightings: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_tag_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Count the snapshots and the distinct questions that polling sees per tag and day.
+def _newest_counts(rows: DataFrame) -> DataFrame:
+    """A day's counts only grow, so the highest ones are the newest."""
+    highest = [F.max(name).alias(name) for name in _DAILY_COUNTS.names[2:]]
+    return rows.groupBy("tag", "fetch_date").agg(*highest)
 
-    A batch recounts the days that it touches, so a late snapshot corrects the day of its fetch.
-    """
-    stream = Stream(spark, "daily_tag_counts", data_dir, out_dir, pace)
-    sightings = _sightings(stream, "tag", landed_late().alias("is_late"))
-    seen = SeenRows(stream.table("seen", sightings.schema))
-    # Counts only grow, so the highest ones are the newest.
-    counts = MergedTable(
-        stream.table("counts", _DAILY_COUNTS),
-        lambda rows: rows.groupBy("tag", "fetch_date").max().toDF(*_DAILY_COUNTS.names),
-    )
 
-    def apply(batch: DataFrame, load: Load) -> None:
-        new = seen.add(batch, load)
-        counts.update(_count_days(new.union(seen.before(load))), load)
+class DailyTagCounts(Stream):
+    """Recounts the days that a batch touches, so a late snapshot corrects the day of its fetch."""
 
-    stream.run(sightings, apply)
-    return counts.read()
+    name = "daily_tag_counts"
+
+    def _counts(self) -> MergedTable:
+        return MergedTable(self.table("counts", _DAILY_COUNTS), _newest_counts)
+
+    def writer(self) -> DataStreamWriter:
+        return self.each_batch(_sightings(self, _TAG_SIGHTINGS), self._write)
+
+    def _write(self, batch: DataFrame, load: Load) -> None:
+        seen = SeenSnapshots(self.table("seen", _TAG_SIGHTINGS))
+        seen.add(batch, load)
+        self._counts().update(_count_days(seen.on_days_touched_by(load)), load)
+
+    def result(self) -> DataFrame:
+        return self._counts().read()
 
 
 def _progress_of_each(sightings: DataFrame) -> DataFrame:
@@ -101,7 +133,7 @@ def _progress_of_each(sightings: DataFrame) -> DataFrame:
     views = F.when(F.isnotnull("view_count"), F.struct(*SNAPSHOT_ORDER, "view_count"))
     return sightings.select(
         "question_id",
-        F.lit(1).cast("bigint").alias("sightings"),
+        F.lit(1).alias("sightings"),
         fetched_at.alias("first_seen"),
         F.when(F.col("is_answered"), fetched_at).alias("answered_at"),
         views.alias("first_views"),
@@ -118,28 +150,54 @@ def _merge_progress(parts: DataFrame) -> DataFrame:
     )
 
 
-def stream_question_progress(
+class QuestionProgress(Stream):
+    """Sums up each batch's new snapshots per question, in a form that merges in any order."""
+
+    name = "question_progress"
+
+    def _progress(self) -> MergedTable:
+        return MergedTable(self.table("progress", _PROGRESS), _merge_progress)
+
+    def writer(self) -> DataStreamWriter:
+        return self.each_batch(_sightings(self, _VIEW_SIGHTINGS), self._write)
+
+    def _write(self, batch: DataFrame, load: Load) -> None:
+        new = SeenSnapshots(self.table("seen", _VIEW_SIGHTINGS)).add(batch, load)
+        self._progress().update(_progress_of_each(new), load)
+
+    def result(self) -> DataFrame:
+        progress = self._progress().read()
+        gained = F.col("last_views.view_count").cast("bigint") - F.col("first_views.view_count")
+        return progress.select(
+            "question_id",
+            "sightings",
+            "first_seen",
+            F.col("latest.fetched_at").alias("last_seen"),
+            "answered_at",
+            gained.alias("views_gained"),
+            "latest.is_answered",
+        )
+
+
+def stream_new_questions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Follow each question: when it was first and last seen, when answered, and its new views."""
-    stream = Stream(spark, "question_progress", data_dir, out_dir, pace)
-    sightings = _sightings(stream, "fetched_at", "view_count")
-    seen = SeenRows(stream.table("seen", sightings.schema))
-    progress = MergedTable(
-        stream.table("progress", _progress_of_each(sightings).schema), _merge_progress
-    )
+    """A feed that announces each question that is not stored, once, when it first lands."""
+    return NewQuestions(spark, data_dir, out_dir, pace).run()
 
-    def apply(batch: DataFrame, load: Load) -> None:
-        progress.update(_progress_of_each(seen.add(batch, load)), load)
 
-    stream.run(sightings, apply)
-    gained = F.col("last_views.view_count").cast("bigint") - F.col("first_views.view_count")
-    return progress.read().select(
-        "question_id",
-        "sightings",
-        "first_seen",
-        F.col("latest.fetched_at").alias("last_seen"),
-        "answered_at",
-        gained.alias("views_gained"),
-        "latest.is_answered",
-    )
+def stream_daily_tag_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Count the snapshots and the distinct questions that polling sees per tag and day.
+
+    ``late_count`` is the number of snapshots that landed more than 24 hours after their fetch.
+    """
+    return DailyTagCounts(spark, data_dir, out_dir, pace).run()
+
+
+def stream_question_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Follow each question: when it was first and last seen, when answered, and its new views."""
+    return QuestionProgress(spark, data_dir, out_dir, pace).run()

@@ -2,42 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from devpulse import schemas
 from devpulse.functions.columns import one_if, or_zero
-from devpulse.functions.dates import MICROS_PER_HOUR, utc_date
-from devpulse.functions.metrics import activity_score, guarded_ratio, is_popular, stars_forks_ratio
+from devpulse.functions.metrics import is_popular, stars_forks_ratio
 from devpulse.functions.text import language_key
 from devpulse.operators.selection import earliest_per_key, latest_per_key
-from devpulse.schemas import BIGINT, DECIMAL_2, INT, TEXT, TIMESTAMP, record
+from devpulse.schemas import BIGINT, INT, TEXT, TIMESTAMP, record, subset
 from devpulse.session import cached
-from devpulse.sources.extracts import commit_documents, popular_items, repo_details
-from devpulse.sources.responses import ITEM_ORDER, RESPONSE_ORDER, accepted, is_ok, rejected
+from devpulse.sources.extracts import DETAIL_FIELDS, popular_items, repo_details
+from devpulse.sources.responses import ITEM_ORDER, RESPONSE_ORDER, accepted, rejected
 from devpulse.sources.snapshots import SNAPSHOT_ORDER
 from devpulse.sources.versions import Load
 from devpulse.streaming.runner import Pace, Stream
-from devpulse.streaming.state import MergedTable, SeenRows
-
-# A detail and a commit response belong together if they were fetched at most this far apart.
-PAIRING_MICROS = MICROS_PER_HOUR // 4
+from devpulse.streaming.state import MergedTable
 
 # Rows keep the place of their response. Stored rows have none, which sorts before any response.
 _RESPONSE_PLACE = record(fetched_at=TIMESTAMP, response_id=BIGINT)
 _LISTINGS = record(schemas.POPULAR, _RESPONSE_PLACE, item_index=INT)
-_DETAILS = schemas.subset(
-    schemas.REPOS,
-    *("repository", "stars", "forks", "open_issues", "language", "last_updated", "analysis_date"),
-)
-_SCORES = record(
-    detail_id=BIGINT,
-    commit_id=BIGINT,
-    repository=TEXT,
-    stars=INT,
-    open_issues=INT,
-    total_commits=BIGINT,
-    activity_score=DECIMAL_2,
+_DETAILS = subset(schemas.REPOS, "repository", *DETAIL_FIELDS, "analysis_date")
+
+_REPO_STATES = subset(
+    schemas.REPO_SNAPSHOTS, "repository", "language", "stars", "open_issues", *SNAPSHOT_ORDER
 )
 _TOTALS = record(
     language=TEXT,
@@ -49,17 +38,99 @@ _TOTALS = record(
 )
 
 
-def _merge_accepted(stream: Stream, judged: DataFrame, target: MergedTable) -> DataFrame:
-    """Quarantine each batch's rejected rows, merge the others into ``target``, and read that."""
-    quarantine = stream.quarantine()
+def _merge_accepted(stream: Stream, judged: DataFrame, target: MergedTable) -> DataStreamWriter:
+    """Quarantine each batch's rejected rows, and merge the others into ``target``."""
 
-    def apply(batch: DataFrame, load: Load) -> None:
+    def write(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            quarantine.update(rejected(batch), load)
-            target.update(accepted(batch).select(*target.table.schema.names), load)
+            stream.quarantine().update(rejected(batch), load)
+            target.update(accepted(batch), load)
+
+    return stream.each_batch(judged, write)
+
+
+class PopularInsert(Stream):
+    """Keeps each name's earliest listing, starting from the stored popular table."""
+
+    name = "popular_insert"
+
+    def _popular(self) -> MergedTable:
+        table = self.table("popular", _LISTINGS, seed="stored_popular")
+        return MergedTable(table, lambda rows: earliest_per_key(rows, ["name"], ITEM_ORDER))
+
+    def writer(self) -> DataStreamWriter:
+        items = popular_items(self.landed("search_responses"))
+        listings = items.withColumn("stars_forks_ratio", stars_forks_ratio())
+        return _merge_accepted(self, listings, self._popular())
+
+    def result(self) -> DataFrame:
+        return self._popular().read().select(*schemas.POPULAR.names)
+
+
+class RepoUpsert(Stream):
+    """Keeps each repository's latest good details, starting from the stored repository table."""
+
+    name = "repo_upsert"
+
+    def _repos(self) -> MergedTable:
+        table = self.table("repos", record(_DETAILS, _RESPONSE_PLACE), seed="stored_repos")
+        return MergedTable(table, lambda rows: latest_per_key(rows, ["repository"], RESPONSE_ORDER))
+
+    def writer(self) -> DataStreamWriter:
+        details = repo_details(self.landed("detail_responses"))
+        dated = details.withColumn("analysis_date", F.col("run_date"))
+        return _merge_accepted(self, dated, self._repos())
+
+    def result(self) -> DataFrame:
+        return self._repos().read().select(*_DETAILS.names)
+
 
-    stream.run(judged, apply)
-    return target.read()
+def _latest_states(snapshots: DataFrame) -> DataFrame:
+    return latest_per_key(snapshots, ["repository"], SNAPSHOT_ORDER)
+
+
+def _contribution(states: DataFrame, sign: int) -> DataFrame:
+    """What each repository adds to its language's totals, or with sign -1 takes from them."""
+    parts = {
+        "repo_count": F.lit(1),
+        "popular_count": one_if(is_popular()),
+        "star_sum": or_zero("stars"),
+        "star_count": one_if(F.isnotnull("stars")),
+        "total_open_issues": or_zero("open_issues"),
+    }
+    signed = [(sign * part.cast("bigint")).alias(name) for name, part in parts.items()]
+    return states.select(language_key(), *signed)
+
+
+class LanguageTotals(Stream):
+    """Takes back what a batch's repositories contributed so far, and adds what they do now."""
+
+    name = "language_totals"
+
+    def writer(self) -> DataStreamWriter:
+        snapshots = self.landed("repo_snapshots").select(*_REPO_STATES.names)
+        return self.each_batch(snapshots, self._write)
+
+    def _write(self, batch: DataFrame, load: Load) -> None:
+        states, totals = self.table("repos", _REPO_STATES), self.table("totals", _TOTALS)
+        MergedTable(states, _latest_states).update(batch, load)
+        arrived = states.read_load(load)
+        before = _latest_states(states.read_without(load).join(arrived, "repository", "left_semi"))
+        after = _latest_states(before.unionByName(arrived))
+        changes = _contribution(before, -1).unionByName(_contribution(after, 1))
+        sums = [F.sum(name).alias(name) for name in _TOTALS.names[1:]]
+        updated = totals.read().unionByName(changes).groupBy("language").agg(*sums)
+        totals.replace(updated.where(F.col("repo_count") > 0), load)
+
+    def result(self) -> DataFrame:
+        totals = self.table("totals", _TOTALS).read()
+        return totals.select(
+            "language",
+            "repo_count",
+            "popular_count",
+            F.try_divide("star_sum", "star_count").alias("avg_stars"),
+            "total_open_issues",
+        )
 
 
 def stream_popular_insert(
@@ -69,14 +140,7 @@ def stream_popular_insert(
 
     Stored rows never change. For a new name the earliest listing wins, even if it lands last.
     """
-    stream = Stream(spark, "popular_insert", data_dir, out_dir, pace)
-    popular = MergedTable(
-        stream.table("popular", _LISTINGS, seed="stored_popular"),
-        lambda rows: earliest_per_key(rows, ["name"], ITEM_ORDER),
-    )
-    items = popular_items(stream.landed("search_responses"))
-    items = items.withColumn("stars_forks_ratio", stars_forks_ratio())
-    return _merge_accepted(stream, items, popular).select(*schemas.POPULAR.names)
+    return PopularInsert(spark, data_dir, out_dir, pace).run()
 
 
 def stream_repo_upsert(
@@ -86,80 +150,7 @@ def stream_repo_upsert(
 
     The latest good response wins, so one that lands late cannot overwrite newer values.
     """
-    stream = Stream(spark, "repo_upsert", data_dir, out_dir, pace)
-    repos = MergedTable(
-        stream.table("repos", record(_DETAILS, _RESPONSE_PLACE), seed="stored_repos"),
-        lambda rows: latest_per_key(rows, ["repository"], RESPONSE_ORDER),
-    )
-    details = repo_details(stream.landed("detail_responses"))
-    details = details.withColumn("analysis_date", F.col("run_date"))
-    return _merge_accepted(stream, details, repos).select(*_DETAILS.names)
-
-
-def score_pairs(details: DataFrame, commits: DataFrame) -> DataFrame:
-    """Score each detail response with every commit response fetched close to it.
-
-    Responses meet by repository and half hour, so a busy repository is spread over many tasks.
-    """
-    detail_at, commit_at = F.col("detail_at"), F.col("commit_at")
-    first_slot = F.floor((detail_at - PAIRING_MICROS) / (2 * PAIRING_MICROS))
-    details = details.where(F.isnotnull("detail")).select("repository", "detail.*")
-    commits = commits.where(F.isnotnull("commits")).select("repository", "commits.*")
-    pairs = details.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1))).join(
-        commits.withColumn("slot", F.floor(commit_at / (2 * PAIRING_MICROS))),
-        ["repository", "slot"],
-    )
-    average = guarded_ratio("total_commits", "week_count", DECIMAL_2)
-    close = pairs.where(F.abs(detail_at - commit_at) <= PAIRING_MICROS)
-    return close.withColumn("activity_score", activity_score(average, "open_issues"))
-
-
-def _side(responses: DataFrame, name: str, prefix: str, *fields: str) -> DataFrame:
-    place = (
-        F.col("response_id").alias(f"{prefix}_id"),
-        F.unix_micros("fetched_at").alias(f"{prefix}_at"),
-    )
-    fetch_date = utc_date("fetched_at").alias("fetch_date")
-    return accepted(responses).select("repository", fetch_date, F.struct(*place, *fields).alias(name))
-
-
-def stream_activity_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Score a repository once its detail and commit responses have both landed.
-
-    Responses pair up if they were fetched within 15 minutes of each other. A pair is written in
-    the batch that brings its second half, however long after the first that is.
-    """
-    stream = Stream(spark, "activity_scores", data_dir, out_dir, pace)
-    details = repo_details(stream.landed("detail_responses"))
-    commits = commit_documents(stream.landed("commit_responses").where(is_ok()))
-    responses = _side(details, "detail", "detail", "stars", "open_issues").unionByName(
-        _side(commits, "commits", "commit", "total_commits", "week_count"), allowMissingColumns=True
-    )
-    seen, scores = SeenRows(stream.table("seen", responses.schema)), stream.table("scores", _SCORES)
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        new = seen.add(batch, load)
-        old = seen.before(load, margin_days=1)
-        scores.compact()
-        scores.append(score_pairs(new, new.union(old)).union(score_pairs(old, new)), load)
-
-    stream.run(responses, apply)
-    return scores.read()
-
-
-def _contribution(repos: DataFrame, sign: int) -> DataFrame:
-    """What each repository adds to its language's totals, or with sign -1 takes from them."""
-    parts: list[Column] = [
-        F.lit(1),
-        one_if(is_popular()),
-        or_zero("stars"),
-        one_if(F.isnotnull("stars")),
-        or_zero("open_issues"),
-    ]
-    signed = (sign * part.cast("bigint") for part in parts)
-    return repos.select(language_key(), *signed).toDF(*_TOTALS.names)
+    return RepoUpsert(spark, data_dir, out_dir, pace).run()
 
 
 def stream_language_totals(
@@ -167,29 +158,6 @@ def stream_language_totals(
 ) -> DataFrame:
     """Live totals per language, in which each repository counts by its latest snapshot.
 
-    A batch takes back what its repositories contributed so far and adds what they contribute now.
+    A repository that changes its language moves, and a language that loses its last one goes.
     """
-    stream = Stream(spark, "language_totals", data_dir, out_dir, pace)
-    snapshots = stream.landed("repo_snapshots").select(
-        "repository", "language", "stars", "open_issues", *SNAPSHOT_ORDER
-    )
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["repository"], SNAPSHOT_ORDER)
-
-    repos = MergedTable(stream.table("repos", snapshots.schema), latest)
-    totals = stream.table("totals", _TOTALS)
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        repos.update(batch, load)
-        new = repos.table.read_load(load)
-        old = latest(repos.table.read_without(load).join(new, "repository", "left_semi"))
-        changes = _contribution(old, -1).union(_contribution(latest(old.unionByName(new)), 1))
-        sums = totals.read().union(changes).groupBy("language").sum().toDF(*_TOTALS.names)
-        totals.replace(sums.where(F.col("repo_count") > 0), load)
-
-    stream.run(snapshots, apply)
-    avg_stars = F.try_divide("star_sum", "star_count").alias("avg_stars")
-    return totals.read().select(
-        "language", "repo_count", "popular_count", avg_stars, "total_open_issues"
-    )
+    return LanguageTotals(spark, data_dir, out_dir, pace).run()

@@ -1,62 +1,108 @@
-"""Reading landed tables as streams, and running a function on each batch exactly once."""
+"""What all streams share: their sources, their checkpoint and their tables."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from devpulse import schemas
-from devpulse.session import scratch_folder
+from devpulse.session import scratch_folder, settings_by_default
 from devpulse.sources import files
 from devpulse.sources.tables import Table, source_path
 from devpulse.sources.versions import Load
 from devpulse.streaming.state import MergedTable
 
+# State lives on the executors' disks and in the checkpoint, so the heap does not limit it.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How much a batch takes, and when batches run.
+    """How much a batch takes, when batches run, and how long late rows are waited for.
 
     Without an ``interval`` such as '10 minutes', a stream works off what has landed and stops.
     ``files_per_batch`` takes the place of the limit in bytes.
+
+    ``max_lateness``, such as '14 days', sets a watermark for the streams that use the state
+    store. Their state then stops growing, at the price of ignoring responses that come later.
     """
 
     bytes_per_batch: int = 256 * 2**30
     files_per_batch: int | None = None
     interval: str | None = None
+    max_lateness: str | None = None
 
 
-class Stream:
+class Stream(ABC):
     """One named stream. Its checkpoint and its tables lie together in ``<out_dir>/<name>``.
 
-    Started again with the same ``out_dir``, it goes on where it stopped.
+    Started again with the same ``out_dir``, it goes on where it stopped. Any session can read its
+    ``result``, also while it runs.
     """
 
+    name: str
+
     def __init__(
-        self, spark: SparkSession, name: str, data_dir: str, out_dir: str | None, pace: Pace
+        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
     ):
         self.spark = spark
-        self.name = name
         self.data_dir = data_dir
-        self.folder = f"{out_dir or scratch_folder(spark, 'stream')}/{name}"
+        self.folder = f"{out_dir or scratch_folder(spark, 'stream')}/{self.name}"
         self.pace = pace
 
-    def landed(self, name: str) -> DataFrame:
-        """The files of a landed table as they arrive, with its declared schema."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
-        if self.pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+    @abstractmethod
+    def writer(self) -> DataStreamWriter:
+        """What the stream computes, and where that goes."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stream's table as of its last finished batch."""
+
+    def start(self) -> StreamingQuery:
+        """Start the stream in the background."""
+        writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+        if self.pace.interval:
+            writer = writer.trigger(processingTime=self.pace.interval)
         else:
-            reader = reader.option("maxBytesPerTrigger", self.pace.bytes_per_batch)
+            writer = writer.trigger(availableNow=True)
+        with settings_by_default(self.spark, _STATE_STORE):
+            return writer.start()
+
+    def run(self) -> DataFrame:
+        """Run the stream until it ends, and return its result."""
+        query = self.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return self.result()
+
+    def reader(self, schema: StructType) -> DataStreamReader:
+        """A reader of arriving files that keeps the stream's pace."""
         # By default Spark passes over a file that is a week older than the newest one.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        if self.pace.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        return reader.option("maxBytesPerTrigger", self.pace.bytes_per_batch)
+
+    def landed(self, name: str) -> DataFrame:
+        """The files of a landed table as they arrive, with its declared schema."""
         path = source_path(self.data_dir, name)
-        # Spark streams folders and patterns only, so a lone file is named by a pattern.
-        is_file = files.is_file(self.spark, path)
-        return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file else path)
+        if files.is_file(self.spark, path):
+            # Spark streams folders and patterns only, so a lone file is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return self.reader(schemas.TABLES[name]).parquet(path)
 
     def table(self, name: str, schema: StructType, seed: str | None = None) -> Table:
         """A table of this stream, which may start as the rows of the stored table ``seed``."""
@@ -67,17 +113,10 @@ class Stream:
         """The input that this stream rejected."""
         return MergedTable(self.table("rejects", schemas.QUARANTINE), lambda rows: rows.distinct())
 
-    def run(self, rows: DataFrame, apply: Callable[[DataFrame, Load], None]) -> None:
-        """Call ``apply`` with each batch of ``rows`` and the load that names its writes."""
-        writer = (
-            rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, number: apply(batch, Load(self.name, number)))
+    def each_batch(
+        self, rows: DataFrame, write: Callable[[DataFrame, Load], None]
+    ) -> DataStreamWriter:
+        """Hand ``write`` each batch, with a load that lets tables ignore the batch's replay."""
+        return rows.writeStream.foreachBatch(
+            lambda batch, number: write(batch, Load(self.name, number))
         )
-        if self.pace.interval:
-            query = writer.trigger(processingTime=self.pace.interval).start()
-        else:
-            query = writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()

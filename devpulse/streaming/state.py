@@ -1,10 +1,10 @@
-"""Tables that a stream adds to with each batch, without rewriting what is already there."""
+"""How streams remember: which rows they have seen, and what they have worked out so far."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +15,31 @@ from devpulse.sources.versions import Load
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def once_each(responses: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:
+    """Remove the copies from a stream of responses, by keeping their keys in the state store.
+
+    Unlike an aggregate, Spark's streaming deduplication shuffles every row. Each task first drops
+    the copies within its own Arrow batches, so that a flood of them does not reach one task.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    thinned = responses.mapInArrow(drop_copies, responses.schema.toNullable())
+    if max_lateness:
+        thinned = thinned.withWatermark("fetched_at", max_lateness)
+    return thinned.dropDuplicates([*key, "fetched_at"])
+
+
 class MergedTable:
     """A table that is upserted by appending, and whose rows ``merge`` reduces to one per key.
 
-    ``merge`` must give the same result however the rows are grouped and ordered. It is applied to
-    each batch, to neighbouring batches once many have gathered, and to what remains on reading.
+    A batch thus writes only its own keys. ``merge`` must give the same result however the rows
+    are grouped and ordered. It is applied to each batch, to neighbouring batches once many have
+    gathered, and to what remains on reading.
     """
 
     def __init__(self, table: Table, merge: Merge):
@@ -30,18 +50,19 @@ class MergedTable:
         """Merge in ``rows``, all or nothing, unless ``load`` has been applied before."""
         if not self.table.has(load):
             self.table.compact(self.merge)
-            self.table.append(self.merge(rows), load)
+            self.table.append(self.merge(rows.select(*self.table.schema.names)), load)
 
     def read(self) -> DataFrame:
+        """One row per key."""
         rows = self.table.read()
         return self.merge(rows) if len(self.table.version.folders) > 1 else rows
 
 
-class SeenRows:
-    """The distinct rows that a stream has taken in, ordered within files by their ``fetch_date``.
+class SeenSnapshots:
+    """The distinct snapshots that a stream has taken in, ordered within files by ``fetch_date``.
 
-    A copy of a row has the same date, so a batch is compared only with the days that it touches
-    and Parquet skips the others.
+    A copy of a snapshot has the same date, so a batch is compared only with the days that it
+    touches, and Parquet skips the others.
     """
 
     def __init__(self, table: Table):
@@ -54,25 +75,23 @@ class SeenRows:
         elif not self.table.has(load):
             self.table.compact(_by_day)
             with cached(rows.distinct()) as batch:
-                earlier = self.table.read().where(on_days_of(batch))
-                is_copy = [batch[name].eqNullSafe(earlier[name]) for name in batch.columns]
-                self.table.append(_by_day(batch.join(earlier, is_copy, "left_anti")), load)
+                earlier = self.table.read().where(_on_days_of(batch))
+                self.table.append(_by_day(batch.join(earlier, "snapshot_id", "left_anti")), load)
         return self.table.read_load(load)
 
-    def before(self, load: Load, margin_days: int = 0) -> DataFrame:
-        """The rows of earlier batches on the days that ``load`` added to, and on those around."""
-        earlier = self.table.read_without(load)
+    def on_days_touched_by(self, load: Load) -> DataFrame:
+        """All snapshots of the days that ``load``, the latest one, added to."""
+        rows = self.table.read()
         if len(self.table.version.folders) == 1:
-            return earlier
-        return earlier.where(on_days_of(self.table.read_load(load), margin_days))
+            return rows
+        return rows.where(_on_days_of(self.table.read_load(load)))
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("fetch_date")
 
 
-def on_days_of(rows: DataFrame, margin_days: int = 0) -> Column:
-    """A filter for the dates in ``rows``, whose number the calendar bounds, that Parquet can use."""
+def _on_days_of(rows: DataFrame) -> Column:
+    """A filter that Parquet can use for the dates in ``rows``. The calendar bounds their number."""
     days = [row.fetch_date for row in rows.select("fetch_date").distinct().collect()]
-    shifts = [timedelta(shift) for shift in range(-margin_days, margin_days + 1)]
-    return F.col("fetch_date").isin(sorted({day + shift for day in days for shift in shifts}))
+    return F.col("fetch_date").isin(days)

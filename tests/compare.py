@@ -34,7 +34,7 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(name)
-        return connection.execute(sql).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table().to_pylist()
 
 
 def _sort_key(row: dict) -> tuple:
