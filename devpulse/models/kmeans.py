@@ -1,29 +1,29 @@
 """K-means that passes over all points only a few times.
 
-Most iterations run on the weighted cells of a grid, whose number depends on the spread of the
-points and not on how many there are. Lloyd's steps over the points themselves finish the job.
+Each of Lloyd's steps is one aggregate over the points. They start from centres that were fitted to
+a histogram of fixed size, which saves the dozens of steps that a random start needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.session import cached
-
 Centre = list[float]
 
-# The side of a cell, in the units of the coordinates.
-CELL_WIDTH = 0.25
+# The histogram has this many bins per axis, over this range around 0. Points beyond the range
+# count in the outer bins, so four axes give at most 65,536 cells.
+HISTOGRAM_BINS = 16
+HISTOGRAM_RANGE = 3.0
 
 # The clusters are final once at most this share of the points would move in another step.
 SETTLED_SHARE = 0.008
 
-_CELLS_PER_TASK = 50_000
+_STARTS = 8
+_STEPS_PER_START = 100
 
 
 def _mean(axis: str) -> Column:
@@ -38,50 +38,65 @@ def _squared_distances(axes: Sequence[str], centres: Sequence[Centre]) -> Column
     return F.array(*map(to, centres))
 
 
-def _nearest(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
-    distances = _squared_distances(axes, centres)
+def _nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _fit_to_cells(
+    cells: np.ndarray, sizes: np.ndarray, count: int, seed: int
+) -> tuple[float, list[Centre]]:
+    """The cost and the centres of a weighted k-means from one random start."""
+    draw = np.random.default_rng(seed)
+    centres = draw.choice(cells, min(count, len(cells)), replace=False, p=sizes / sizes.sum())
+    for _ in range(_STEPS_PER_START):
+        distances = np.square(cells[:, None] - centres).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        weights = (np.unique(nearest)[:, None] == nearest) * sizes
+        before, centres = centres, weights @ cells / weights.sum(axis=1, keepdims=True)
+        if np.array_equal(before, centres):
+            break
+    return sizes @ distances.min(axis=1), centres.tolist()
+
+
 def _first_centres(points: DataFrame, axes: Sequence[str], count: int) -> list[Centre]:
-    """Cluster the cells. They are laid out in a fixed way, so the seed repeats the result."""
-    cell = F.array(*(F.floor(F.col(axis) / CELL_WIDTH) for axis in axes)).alias("cell")
-    grid = points.groupBy(cell).agg(array_to_vector(F.array(*map(_mean, axes))), F.count("*"))
-    with cached(grid.toDF("cell", "features", "weight")) as cells:
-        tasks = cells.count() // _CELLS_PER_TASK + 1
-        ordered = cells.repartition(tasks, "cell").sortWithinPartitions("cell")
-        model = KMeans(k=count, weightCol="weight", seed=1, tol=0.004, maxIter=100).fit(ordered)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    limits = F.lit(-HISTOGRAM_RANGE), F.lit(HISTOGRAM_RANGE)
+    bins = [F.width_bucket(axis, *limits, HISTOGRAM_BINS - 2) for axis in axes]
+    histogram = points.groupBy(*bins).agg(F.array(*map(_mean, axes), F.count("*")).alias("cell"))
+    cells = np.array(sorted(row.cell for row in histogram.select("cell").collect()))
+    return min(_fit_to_cells(cells[:, :-1], cells[:, -1], count, seed) for seed in range(_STARTS))[1]
+
+
+def _furthest_point(points: DataFrame, axes: Sequence[str], centres: list[Centre]) -> Centre | None:
+    """The point that is furthest from all centres; None if every point lies on one."""
+    gap = F.array_min(_squared_distances(axes, centres))
+    distance, point = points.agg(F.max(F.struct(gap, F.array(*axes)))).first()[0]
+    return point if distance > 1e-19 else None
 
 
 def with_clusters(points: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
     """Add each point's ``cluster`` and its ``distance`` to the mean of that cluster.
 
-    There must be a point. Clusters are numbered from 0 along the first axis. All ``count`` occur
-    if there are that many different points.
+    There must be a point, and the axes should be standardized. Clusters are numbered from 0 along
+    the first axis. All ``count`` occur if there are that many different points.
     """
-    centres, earlier = _first_centres(points, axes, count), None
+    centres = _first_centres(points, axes, count)
+    # The assignment of which ``centres`` are the means. There is none at first.
+    unassigned = cluster = F.lit(-1)
     while True:
-        nearest = _nearest(axes, centres)
-        moved = nearest != _nearest(axes, earlier) if earlier else F.lit(True)
-        clusters = points.groupBy(nearest.alias("cluster")).agg(
+        distances = _squared_distances(axes, centres)
+        nearest = _nearest(distances)
+        step = points.groupBy(nearest.alias("cluster")).agg(
             F.array(*map(_mean, axes)).alias("mean"),
             F.count("*").alias("size"),
-            F.count_if(moved).alias("moved"),
+            F.count_if(nearest != cluster).alias("moved"),
         )
-        found = sorted(clusters.collect())
+        found = sorted(step.collect())
+        none_empty = len(found) == len(centres)
         if sum(row.moved for row in found) <= SETTLED_SHARE * sum(row.size for row in found):
             break
-        earlier = centres if len(found) == len(centres) else None
-        centres = [row.mean for row in found]
-        if len(centres) < count:
-            # The point that is furthest out starts a cluster in place of an empty one.
-            gap = F.array_min(_squared_distances(axes, centres))
-            distance, point = points.agg(F.max(F.struct(gap, F.array(*axes)))).first()[0]
-            if distance > 1e-19:
-                centres, earlier = [*centres, point], None
-
-    cluster = _nearest(axes, earlier)
+        centres, cluster = [row.mean for row in found], nearest if none_empty else unassigned
+        if len(centres) < count and (outlier := _furthest_point(points, axes, centres)):
+            centres, cluster = [*centres, outlier], unassigned
+
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    distance = F.sqrt(_squared_distances(axes, centres)[cluster])
-    return points.withColumns({"cluster": numbers[cluster], "distance": distance})
+    return points.withColumns({"cluster": numbers[cluster], "distance": F.sqrt(distances[cluster])})

@@ -52,10 +52,10 @@ def frequent_itemsets(
             *(F.sum(name).alias(name) for name in weights), F.max(F.size("rest")).alias("room")
         )
         frequent, level = materialize_and_measure(
-            sums.where(F.col(weights[0]) >= min_support), growable=F.count_if(F.col("room") > 0)
+            sums.where(F.col(weights[0]) >= min_support), sets=F.count("*"), room=F.max("room")
         )
         levels.append(frequent.drop("room"))
-        # A larger set needs all its subsets of this size, and all but one of them can grow.
-        if level["growable"] < len(levels):
+        # A larger set has one subset of this size for each of its items, and all are frequent.
+        if level["sets"] <= len(levels) or not level["room"]:
             return reduce(DataFrame.unionByName, levels)
         growing = grown.join(frequent.select("itemset"), "itemset", "left_semi")

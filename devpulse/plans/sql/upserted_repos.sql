@@ -1,5 +1,5 @@
 -- The repository table after the activity job, without its ids.
-SELECT * FROM (
+SELECT * EXCLUDE (written) FROM (
     SELECT * EXCLUDE (reason), analysis_date AS written FROM {{analysed_runs}} WHERE reason IS NULL
     UNION ALL BY NAME
     SELECT * EXCLUDE (id) FROM stored_repos

@@ -58,17 +58,16 @@ class CsvFolder(VersionedFolder):
         super().__init__(spark, path)
         self.schema = schema
 
-    def is_written(self) -> bool:
-        """Whether a write has finished, even one without rows."""
-        return self.version.number > 0
-
     def is_empty(self) -> bool:
+        """Whether no write has finished yet, or the last one had no rows."""
         return not self.version.folders
 
     def replace(self, rows: DataFrame) -> None:
+        """Write the declared columns of ``rows`` in place of the current files."""
         folder = self.new_folder()
         row_count = write_csv(rows.to(self.schema), folder)
         self.publish([], [folder] if row_count else [])
 
     def read(self) -> DataFrame:
+        """The rows, with the declared types."""
         return read_csv(self.spark, self.version.folders, self.schema)
