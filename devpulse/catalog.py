@@ -123,4 +123,17 @@ GROUPS = {
 }
 
 QUERIES = {query.__name__: query for group in GROUPS.values() for query in group}
-STREAMS = {query.__name__: query for query in GROUPS["Streams"]}
+
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        repo_streams.PopularInsert,
+        repo_streams.RepoUpsert,
+        scores.ActivityScores,
+        repo_streams.LanguageTotals,
+        question_streams.NewQuestions,
+        question_streams.DailyTagCounts,
+        question_streams.QuestionProgress,
+        alerts.FailureAlerts,
+    )
+}

@@ -181,15 +181,18 @@ QUARANTINE = record(
     payload=TEXT,
 )
 
-TABLES = {
+# Tables that grow as files arrive, and are read as far as they have landed.
+LANDED_TABLES = {
     "search_responses": SEARCH_RESPONSES,
     "detail_responses": REPO_RESPONSES,
     "commit_responses": REPO_RESPONSES,
     "question_responses": QUESTION_RESPONSES,
     "repo_snapshots": REPO_SNAPSHOTS,
     "question_snapshots": QUESTION_SNAPSHOTS,
-    "question_csv": QUESTION_CSV,
-    "language_tags": LANGUAGE_TAGS,
+}
+
+# Tables that the jobs load.
+STORED_TABLES = {
     "stored_popular": POPULAR,
     "stored_repos": REPOS,
     "stored_questions": QUESTIONS,
@@ -198,6 +201,13 @@ TABLES = {
     "dashboard_by_tag": TAG_DASHBOARD,
 }
 
+TABLES = {
+    **LANDED_TABLES,
+    **STORED_TABLES,
+    "question_csv": QUESTION_CSV,
+    "language_tags": LANGUAGE_TAGS,
+}
+
 # Columns that every load keeps unique and free of nulls.
 KEYS = {
     "stored_popular": "name",

@@ -53,6 +53,7 @@ class Table(VersionedFolder):
         return []
 
     def exists(self) -> bool:
+        """Whether the table has a seed or has been written to."""
         return bool(self.version.number or self.version.folders)
 
     def read(self) -> DataFrame:
@@ -170,4 +171,5 @@ def open_table(
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current rows of a known table in ``data_dir``, with its declared schema."""
-    return open_table(spark, data_dir, name).read_ready()
+    table = open_table(spark, data_dir, name)
+    return table.read() if name in schemas.LANDED_TABLES and table.exists() else table.read_ready()
