@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from devpulse import schemas
@@ -25,6 +29,19 @@ def by_key(result: DataFrame | list[dict], key: str) -> dict:
     return keyed
 
 
+def values_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples of ``columns``, or of all columns, sorted with nulls first."""
+    rows = [tuple(row.values()) for row in rows_of(result.select(*columns or "*"))]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; the final one if ``result`` has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     """Run ``sql`` in DuckDB over the tables that ``data_dir`` holds."""
     with duckdb.connect() as connection:
@@ -37,6 +54,25 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """An input table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def normalized(text: str | None) -> str | None:
+    return text and text.lower().strip()
+
+
+def tags_of(question: dict) -> list[str]:
+    """The distinct normalized tags of a stored question, in their order."""
+    pieces = map(normalized, (question["tags"] or "").split(","))
+    return [tag for tag in dict.fromkeys(pieces) if tag]
+
+
+def sunday_of(day: date) -> date:
+    return day - timedelta(day.isoweekday() % 7)
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [str(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]
@@ -57,5 +93,5 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     assert len(rows) == len(expected), f"{len(rows)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_sql(result: DataFrame | list[dict], data_dir: str, name: str) -> None:
     assert_same_rows(result, sql_rows(data_dir, load_sql(name)))
