@@ -57,6 +57,8 @@ def run(args: Namespace) -> int:
     results = run_jobs(this_run, args.jobs or SCHEDULED_JOBS, args.retries, args.retry_delay)
     for name, result in results.items():
         print(f"{name}: {result.outcome}" + (f" ({result.error})" if result.error else ""))
+        for reason, count in this_run.reject_counts(name).items():
+            print(f"  rejected as {reason}: {count}")
     if args.publish_to:
         publish_views(spark, args.publish_to, args.data, out_dir)
     return 1 if any(result.error for result in results.values()) else 0

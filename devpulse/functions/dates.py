@@ -9,8 +9,9 @@ from devpulse.functions.columns import ColumnOrName, column
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 # The one form in which the code host sends times, such as 2025-01-31T23:59:59Z.
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"

@@ -13,6 +13,7 @@ from devpulse.graphs.components import connected_components
 from devpulse.graphs.network import TagNetwork
 from devpulse.graphs.pagerank import relative_ranks
 from devpulse.operators.joins import lookup
+from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.tables import read_table
 
 
@@ -66,7 +67,7 @@ def tag_language_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     no parent, so a chain of parents ends at a ``root`` that may name a ``language``.
     """
     network = TagNetwork(read_table(spark, data_dir, "stored_questions"))
-    mapped = read_table(spark, data_dir, "language_tags")
+    mapped = read_language_tags(spark, data_dir)
 
     # Tags are ranked by their questions, most first, and then by name.
     a, b = (F.struct((-F.col(f"count_{x}")).alias("rank"), F.col(x).alias("tag")) for x in "ab")

@@ -16,6 +16,7 @@ from devpulse.models.storage import ModelFolder
 from devpulse.operators.languages import with_languages
 from devpulse.plans.run import Run
 from devpulse.session import cached
+from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.tables import read_table
 
 # Words and tags are hashed to this many weights, so the model does not grow with the data.
@@ -100,7 +101,7 @@ def predict_question_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     questions = with_languages(
         read_table(spark, data_dir, "stored_questions"),
-        read_table(spark, data_dir, "language_tags"),
+        read_language_tags(spark, data_dir),
     ).withColumn("languages", computed_once(F.col("languages")))
     titles = questions.where(F.size("languages") <= 1).select(
         "question_id",

@@ -1,69 +1,107 @@
-"""Forecasting how many questions each mapped language will get."""
+"""Forecasting how many questions each mapped language will get.
+
+The baseline is the mean of the last eight weeks. A regression over the past of all languages learns
+how far later weeks follow the mean of the last two weeks instead, and how far that of half a year.
+Small, noisy counts thus come to lean on the long mean, and large ones on the short.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import or_zero
 from devpulse.functions.dates import week_start
 from devpulse.reports.questions import weekly_question_counts
-from devpulse.sources.tables import read_table
+from devpulse.schemas import BIGINT, DATE, DOUBLE, TEXT, record
+from devpulse.sources.language_map import read_language_tags
+from devpulse.sources.tables import empty_rows, read_table
 
+SHORT_WEEKS = 2
 BASELINE_WEEKS = 8
-TREND_WEEKS = 26
+LONG_WEEKS = 26
+
+# Keeps the regression solvable when there is little history.
+RIDGE_PENALTY = 1.0
+
+# Half of the learned correction brings most of its gain, at half the harm when it is wrong.
+CORRECTION_SHARE = 0.5
+
+_FORECASTS = record(language=TEXT, week_start=DATE, actual=BIGINT, baseline=DOUBLE, forecast=DOUBLE)
+
+
+def _outlooks(series: DataFrame, horizon: int) -> DataFrame:
+    """What was known at the end of each ``origin`` week, beside each of the weeks that followed."""
+    weeks = Window.partitionBy("language").orderBy("week_start")
 
-# Counts are noisy, so the forecast goes only this far from the recent mean towards the trend.
-TREND_WEIGHT = 0.5
+    def mean_of_last(count: int) -> Column:
+        return F.avg("question_count").over(weeks.rowsBetween(1 - count, 0))
 
+    baseline = mean_of_last(BASELINE_WEEKS)
+    following = [F.lead("question_count", ahead + 1).over(weeks) for ahead in range(horizon)]
+    origins = series.select(
+        "language",
+        F.col("week_start").alias("origin"),
+        F.row_number().over(weeks).alias("weeks_known"),
+        baseline.alias("baseline"),
+        (mean_of_last(SHORT_WEEKS) - baseline).alias("short"),
+        (mean_of_last(LONG_WEEKS) - baseline).alias("long"),
+        F.array(*following).alias("following"),
+    )
+    return (
+        origins.where(F.col("weeks_known") >= BASELINE_WEEKS)
+        .select("*", F.posexplode("following").alias("ahead", "actual"))
+        .withColumn("week_start", F.date_add("origin", 7 * (F.col("ahead") + 1)))
+    )
 
-def _sum_over_last(weeks: int, value: Column) -> Column:
-    return or_zero(F.sum(F.when(F.col("step").between(-weeks, -1), value)))
 
+def _fit_slopes(outlooks: DataFrame, last_known: date) -> DataFrame:
+    """The slopes of ``short`` and ``long`` for each distance ``ahead``, from known weeks only."""
 
-def _trend_line(weeks: int) -> list[Column]:
-    """Aggregates: the least-squares line through the last weeks. One without a row counts as 0."""
-    count, middle = F.col("question_count"), -(weeks + 1) / 2
-    spread = weeks * (weeks**2 - 1) / 12 or 1
-    slope = _sum_over_last(weeks, (F.col("step") - middle) * count) / spread
-    intercept = _sum_over_last(weeks, count) / weeks - slope * middle
-    return [intercept.alias("intercept"), slope.alias("slope")]
+    def moment(x: Column, y: Column) -> Column:
+        # The variance of a count grows with its mean, so busy languages are weighted down.
+        weighted = x * y / (F.col("baseline") + 1)
+        return or_zero(F.sum(F.when(F.col("week_start") <= last_known, weighted)))
+
+    short, long, miss = F.col("short"), F.col("long"), F.col("actual") - F.col("baseline")
+    short_spread, long_spread = (moment(x, x) + RIDGE_PENALTY for x in (short, long))
+    overlap, short_miss, long_miss = moment(short, long), moment(short, miss), moment(long, miss)
+    determinant = short_spread * long_spread - overlap * overlap
+    return outlooks.groupBy("ahead").agg(
+        ((short_miss * long_spread - long_miss * overlap) / determinant).alias("short_slope"),
+        ((long_miss * short_spread - short_miss * overlap) / determinant).alias("long_slope"),
+    )
 
 
 def forecast_weekly_questions(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
-    """Forecast the last ``horizon`` weeks from the ones before, beside what really happened.
+    """Forecast each mapped language's last weeks from the ones before, beside what happened.
 
-    ``baseline`` is the mean of the eight weeks before. The forecast blends it with a straight
-    line through up to half a year.
+    The last ``horizon`` weeks of the question table are held out. ``baseline`` is the mean of the
+    eight weeks before them, which the forecast should beat.
     """
     questions = read_table(spark, data_dir, "stored_questions")
-    mapped = read_table(spark, data_dir, "language_tags")
+    mapped = read_language_tags(spark, data_dir)
     week = week_start("creation_date")
     first_week, last_week = questions.agg(F.min(week), F.max(week)).first()
-    history = (last_week - first_week).days // 7 + 1 - horizon if last_week else 0
-
-    # Step 0 is the first held-out week.
-    origin = F.date_sub(F.lit(last_week).cast("date"), 7 * (horizon - 1))
-    step, count = F.col("step"), F.col("question_count")
-    counts = mapped.join(weekly_question_counts(questions, mapped), "language", "left")
-    actuals = (or_zero(F.sum(F.when(step == ahead, count))) for ahead in range(horizon))
-    models = (
-        counts.withColumn("step", F.datediff("week_start", origin) / 7)
-        .groupBy("language")
-        .agg(
-            F.array(*actuals).alias("actuals"),
-            (_sum_over_last(BASELINE_WEEKS, count) / BASELINE_WEEKS).alias("baseline"),
-            *_trend_line(min(max(history, 1), TREND_WEEKS)),
-        )
-    )
-    trend = F.greatest(F.col("intercept") + F.col("slope") * step, F.lit(0.0))
-    weeks = models.where(origin.isNotNull()).select(
-        "*", F.posexplode("actuals").alias("step", "actual")
+    if last_week is None:
+        return empty_rows(spark, _FORECASTS)
+    last_known = last_week - timedelta(weeks=horizon)
+    span = max((last_week - first_week).days // 7 + 1, BASELINE_WEEKS + horizon)
+    weeks_back = F.sequence(F.lit(0), F.lit(span - 1))
+    calendar = F.transform(weeks_back, lambda back: F.date_sub(F.lit(last_week), 7 * back))
+    series = (
+        mapped.select("language", F.explode(calendar).alias("week_start"))
+        .join(weekly_question_counts(questions, mapped), ["language", "week_start"], "left")
+        .fillna({"question_count": 0})
     )
-    return weeks.select(
-        "language",
-        F.date_add(origin, 7 * step).alias("week_start"),
-        "actual",
-        "baseline",
-        (TREND_WEIGHT * trend + (1 - TREND_WEIGHT) * F.col("baseline")).alias("forecast"),
+    outlooks = _outlooks(series, horizon)
+    correction = F.col("short") * F.col("short_slope") + F.col("long") * F.col("long_slope")
+    forecast = F.greatest(F.col("baseline") + CORRECTION_SHARE * correction, F.lit(0.0))
+    return (
+        outlooks.where(F.col("origin") == last_known)
+        .join(_fit_slopes(outlooks, last_known), "ahead")
+        .withColumn("forecast", F.round(forecast, 4))
+        .select(*_FORECASTS.names)
     )

@@ -19,11 +19,11 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 
 
 def require_unique_key(rows: DataFrame, key: str) -> None:
-    """Raise ``ConstraintViolation``, with some examples, if ``key`` is ever null or repeated."""
-    examples = key_violations(rows, key).take(5)
-    if examples:
-        values = [example[key] for example in examples]
-        raise ConstraintViolation(f"{key} is null or repeated, for example: {values}")
+    """Raise ``ConstraintViolation``, with an example, if ``key`` is ever null or repeated."""
+    worst = key_violations(rows, key).orderBy(F.desc("row_count")).first()
+    if worst:
+        problem = f"{worst['row_count']} rows have {key} = {worst[key]!r}"
+        raise ConstraintViolation(f"{problem}, but it must be unique and not null")
 
 
 def require_columns(rows: DataFrame, required: Iterable[str]) -> None:

@@ -11,25 +11,22 @@ from devpulse.functions.columns import ColumnOrName, or_zero
 from devpulse.operators.joins import lookup
 from devpulse.session import materialize
 
-# Values are ranked in buckets of this width. For whole numbers that is also the most rows that a
-# bucket can hold.
-BUCKET_WIDTH = 1024
-
 
 def value_positions(
-    rows: DataFrame, group: Sequence[str], value: str, bucket_width: float = BUCKET_WIDTH
+    rows: DataFrame, group: Sequence[str], value: str, unit: float = 1
 ) -> DataFrame:
-    """Where each distinct ``value`` stands within its group.
+    """Where each distinct ``value`` stands within its group. Values are about a ``unit`` apart.
 
     Returns the group, the value, ``tied`` (rows with that value), ``at_most`` (rows with that or
     a smaller value) and ``total`` (rows with any value). Rows with a null value are counted in
     the ``tied`` of their own result row only.
 
     Rows are counted per value first. The running count then runs inside each bucket of
-    neighbouring values, and separately over the buckets' totals, so no window sees a whole group.
+    neighbouring values, and separately over the buckets' totals. A bucket is the whole part of a
+    value's square root, so for 32-bit values neither window sees even 100,000 rows.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("tied"))
-    counts = counts.withColumn("bucket", F.floor(F.col(value) / bucket_width))
+    bucket = F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double")) / unit))
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("tied")).withColumn("bucket", bucket)
     ranked = F.sum(F.when(F.isnotnull(value), F.col("tied")).otherwise(0))
 
     size = F.col("size")

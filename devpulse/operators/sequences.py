@@ -50,7 +50,7 @@ def with_state_as_of(
     """
     time = order[0]
     values = [name for name in history.columns if name not in (key, *order)]
-    states = history.select(key, time, F.struct(*order, *values).alias("state"))
+    states = history.groupBy(key, time).agg(F.max(F.struct(*order, *values)).alias("state"))
     asking = rows.select(key, time, F.struct(*rows.columns).alias("row"))
     events = states.unionByName(asking, allowMissingColumns=True)
     events = events.withColumn("span", epoch_hour(time))

@@ -39,10 +39,11 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     A first pass keeps 1 / ``min_share`` counters (Misra and Gries, 1982), which such a value
     cannot miss. A second pass counts only the values that they end on.
     """
-    digest = F.xxhash64(key)
-    candidates = rows.select(digest.alias("digest")).freqItems(["digest"], min_share).first()[0]
+    hashed = rows.withColumn("digest", F.xxhash64(key))
+    candidates = hashed.freqItems(["digest"], min_share).first()[0]
+    is_candidate = F.expr(f"digest IN ({', '.join(map(str, candidates)) or 'NULL'})")
     counts, totals = materialize_and_measure(
-        rows.groupBy(F.when(digest.isin(candidates), F.col(key)).alias(key)).count(),
+        hashed.groupBy(F.when(is_candidate, F.col(key)).alias(key)).count(),
         rows=or_zero(F.sum("count")),
     )
     return counts.where(F.isnotnull(key) & (F.col("count") > min_share * totals["rows"]))

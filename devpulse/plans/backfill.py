@@ -17,12 +17,15 @@ from devpulse import schemas
 from devpulse.functions.text import join_tags
 from devpulse.operators.languages import tagged_with_language_only
 from devpulse.operators.selection import earliest_per_key
+from devpulse.plans.correlation import JOB as SCHEDULED_JOB
 from devpulse.plans.correlation import correlate_sums, question_sums, repo_sums, with_history_ids
 from devpulse.plans.repo_activity import analyse, latest_analysis, match_responses, upsert_repos
-from devpulse.plans.run import Outcome, Run
+from devpulse.plans.run import Outcome, Run, load_of
 from devpulse.session import materialize
 from devpulse.sources.extracts import QUESTION_DEFAULTS, listed_items, question_items
+from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.responses import ITEM_ORDER, accepted
+from devpulse.sources.tables import Table
 from devpulse.sources.versions import Load
 
 JOB = "weekly_backfill"
@@ -31,8 +34,13 @@ JOB = "weekly_backfill"
 _DATED_HISTORY = schemas.record(schemas.CORRELATION_HISTORY, run_date=schemas.DATE)
 
 
-def _load_of(run_date: date) -> Load:
-    return Load(f"{JOB}/{run_date}")
+def _load_of(run_date: date, job: str = JOB) -> Load:
+    return load_of(job, run_date.isoformat())
+
+
+def _is_finished(history: Table, run_date: date) -> bool:
+    """Whether the run was backfilled before, or loaded on schedule with its date as the run id."""
+    return any(history.has(_load_of(run_date, job)) for job in (JOB, SCHEDULED_JOB))
 
 
 def _days(rows: DataFrame) -> list[date]:
@@ -116,7 +124,7 @@ def backfill_correlation(run: Run) -> Outcome:
     if not runs:
         return Outcome.SKIPPED
     history, repos = run.table("correlation_history", _DATED_HISTORY), run.table("stored_repos")
-    unfinished = [run_date for run_date in runs if not history.has(_load_of(run_date))]
+    unfinished = [run_date for run_date in runs if not _is_finished(history, run_date)]
     if not unfinished:
         return Outcome.LOADED
 
@@ -126,7 +134,7 @@ def backfill_correlation(run: Run) -> Outcome:
     analysed = materialize(analyse(matched))
     upsert_repos(repos, latest_analysis(analysed), *map(_load_of, unfinished))
 
-    language_tags = run.table("language_tags").read_ready()
+    language_tags = read_language_tags(run.spark, run.data_dir)
     by_language = repo_sums_by_run(repos.read_seed(), analysed, unfinished)
     by_tags = question_sums_by_run(
         run.table("stored_questions").read_seed(),

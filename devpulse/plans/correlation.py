@@ -16,6 +16,7 @@ from devpulse.operators.languages import tagged_with_language_only
 from devpulse.operators.ranking import highest_id
 from devpulse.plans.run import Outcome, Run
 from devpulse.schemas import DECIMAL_2, DECIMAL_4
+from devpulse.sources.language_map import read_language_tags
 
 JOB = "language_correlation"
 
@@ -89,8 +90,9 @@ def append_correlation(run: Run) -> Outcome:
         return Outcome.LOADED
     extract = run.hand_off(JOB, schemas.CORRELATION)
     if extract.is_empty():
-        inputs = ("stored_repos", "stored_questions", "language_tags")
-        extract.replace(correlate(*(run.table(name).read_ready() for name in inputs)))
+        repos = run.table("stored_repos").read_ready()
+        questions = run.table("stored_questions").read_ready()
+        extract.replace(correlate(repos, questions, read_language_tags(run.spark, run.data_dir)))
     history.append(with_history_ids(extract.read(), history.read()), load)
     return Outcome.LOADED
 

@@ -28,7 +28,7 @@ def repo_history_versions(
     Of several snapshots from the same instant, the one with the highest id counts.
     """
     snapshots = read_table(spark, data_dir, "repo_snapshots")
-    instant = ["repository", "fetched_at"]
+    instant = ["fetched_at", "repository"]
     sightings = latest_per_key(
         snapshots.select(*instant, "snapshot_id", *_TRACKED), instant, ["snapshot_id"]
     )

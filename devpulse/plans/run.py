@@ -22,14 +22,21 @@ logger = logging.getLogger(__name__)
 
 
 class Outcome(StrEnum):
+    """How a job ended. It is skipped if it has no usable input, or if a job that it needs failed."""
+
     LOADED = "loaded"
     SKIPPED = "skipped"
     FAILED = "failed"
 
 
+def load_of(job: str, run_id: str) -> Load:
+    """The name under which a table records that ``job`` has loaded it in a run."""
+    return Load(f"{job}/{run_id}")
+
+
 @dataclass(frozen=True)
 class Run:
-    """The inputs in ``data_dir`` are only read; everything written goes below ``out_dir``.
+    """Reads the inputs in ``data_dir``, and writes below ``out_dir``, which may be the same.
 
     A job loads its table at most once per ``run_id``, so a stopped run is resumed by starting it
     again with the same id. ``first_day`` and ``last_day`` limit the landed responses by their
@@ -83,12 +90,18 @@ class Run:
         return Table(self.spark, f"{self.out_dir}/{name}", schema)
 
     def load(self, job: str) -> Load:
-        return Load(f"{job}/{self.run_id}")
+        """The name of the one load that ``job`` may make in this run."""
+        return load_of(job, self.run_id)
 
     def quarantine(self, job: str, schema: StructType = schemas.QUARANTINE) -> Table:
         """The input that ``job`` rejected in this run."""
         return self.output(f"runs/{self.run_id}/{job}/rejects", schema)
 
+    def reject_counts(self, job: str) -> dict[str, int]:
+        """How much ``job`` rejected in this run for each of its few reasons."""
+        reasons = self.quarantine(job, schemas.subset(schemas.QUARANTINE, "reason")).read()
+        return dict(sorted(reasons.groupBy("reason").count().collect()))
+
     def hand_off(self, job: str, schema: StructType) -> CsvFolder:
         """The CSV extract from which ``job`` loads its table in this run."""
         return CsvFolder(self.spark, f"{self.out_dir}/runs/{self.run_id}/{job}/extract", schema)

@@ -15,6 +15,7 @@ from devpulse.functions import metrics
 from devpulse.functions.text import language_key, normalize_key
 from devpulse.operators.constraints import ConstraintViolation, require_columns
 from devpulse.operators.languages import tagged_with_language_only
+from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.tables import open_table, read_table
 
 logger = logging.getLogger(__name__)
@@ -138,7 +139,7 @@ def language_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     repos = read_table(spark, data_dir, "stored_repos")
     by_language = repos.groupBy(language_key()).agg(F.count("*").alias("repo_count"))
     questions = read_table(spark, data_dir, "stored_questions")
-    language_tags = read_table(spark, data_dir, "language_tags")
+    language_tags = read_language_tags(spark, data_dir)
     sole = (
         tagged_with_language_only(questions, language_tags)
         .groupBy(normalize_key("tags").alias("tag"))

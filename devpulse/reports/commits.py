@@ -20,6 +20,7 @@ from devpulse.functions.metrics import pearson
 from devpulse.functions.text import language_key
 from devpulse.operators.selection import latest_per_key
 from devpulse.reports.questions import weekly_question_counts
+from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.responses import RESPONSE_ORDER, is_ok, parse_bodies
 from devpulse.sources.tables import read_table
 
@@ -118,12 +119,12 @@ def commit_spikes(
 
 def weekly_commits_vs_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mapped language's commits beside its new questions, for the weeks that have both."""
-    mapped = read_table(spark, data_dir, "language_tags")
+    mapped = read_language_tags(spark, data_dir)
     repos = read_table(spark, data_dir, "stored_repos").select("repository", language_key())
     responses = read_table(spark, data_dir, "commit_responses")
     weeks = latest_weeks(responses, lambda seconds: week_start(epoch_date(seconds)))
     commits = (
-        weeks.join(repos.join(mapped, "language", "left_semi"), "repository")
+        weeks.join(repos, "repository")
         .select("language", F.inline("weeks"))
         .groupBy("language", F.col("week").alias("week_start"))
         .agg(F.count("*").alias("repo_count"), F.sum("commits").alias("commits"))

@@ -18,6 +18,7 @@ from devpulse.operators.ranking import median, value_positions
 from devpulse.operators.selection import earliest_per_key, latest_per_key
 from devpulse.operators.sequences import with_previous
 from devpulse.operators.weekly import running_weekly_totals, state_changes
+from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.snapshots import SNAPSHOT_ORDER
 from devpulse.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def correlation_by_any_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     questions = by_language(
         read_table(spark, data_dir, "stored_questions"),
-        read_table(spark, data_dir, "language_tags"),
+        read_language_tags(spark, data_dir),
     )
     question_figures = questions.groupBy("language").agg(
         F.count("*").alias("question_count"),

@@ -9,6 +9,7 @@ from devpulse.functions.columns import one_if, or_zero
 from devpulse.functions.dates import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
     micros_between,
     utc_week,
     week_start,
@@ -16,11 +17,10 @@ from devpulse.functions.dates import (
 from devpulse.operators.languages import by_language, with_languages
 from devpulse.operators.ranking import median, value_positions
 from devpulse.operators.weekly import running_weekly_totals, state_changes
+from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.snapshots import SNAPSHOT_ORDER
 from devpulse.sources.tables import read_table
 
-_MICROS_PER_MINUTE = MICROS_PER_HOUR // 60
-
 
 def weekly_question_counts(questions: DataFrame, language_tags: DataFrame) -> DataFrame:
     """The number of questions created in each week that carry each mapped language's tag."""
@@ -36,7 +36,7 @@ def question_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     questions = with_languages(
         read_table(spark, data_dir, "stored_questions"),
-        read_table(spark, data_dir, "language_tags"),
+        read_language_tags(spark, data_dir),
     )
     cells = questions.groupBy("languages", F.trunc("creation_date", "month").alias("month")).agg(
         F.count("*").alias("questions"),
@@ -86,7 +86,7 @@ def time_to_first_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     upper bound. Only questions that were first seen within a day of being asked count.
     """
     questions = watched_questions(read_table(spark, data_dir, "question_snapshots"))
-    waits = value_positions(questions, ["tag"], "wait", bucket_width=_MICROS_PER_MINUTE)
+    waits = value_positions(questions, ["tag"], "wait", unit=MICROS_PER_SECOND)
     all_hours = F.sum(F.col("wait") / MICROS_PER_HOUR * F.col("tied"))
     return waits.groupBy("tag").agg(
         F.sum("tied").alias("question_count"),

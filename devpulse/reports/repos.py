@@ -26,13 +26,13 @@ def activity_rank_in_language(spark: SparkSession, data_dir: str) -> DataFrame:
     score = "activity_score"
     repos = read_table(spark, data_dir, "stored_repos").where(F.isnotnull(score))
     repos = repos.select("repository", language_key(), score)
-    in_language = value_positions(repos, ["language"], score).select(
+    in_language = value_positions(repos, ["language"], score, unit=0.01).select(
         "language",
         score,
         descending_rank(score).alias("language_rank"),
         (F.col("at_most") / F.col("total")).alias("language_percentile"),
     )
-    overall = value_positions(repos, [], score).select(
+    overall = value_positions(repos, [], score, unit=0.01).select(
         score, descending_rank(score).alias("overall_rank")
     )
     ranked = lookup(repos, lookup(in_language, overall, [score]), ["language", score])
@@ -55,8 +55,7 @@ def stale_popular_repos(spark: SparkSession, data_dir: str) -> DataFrame:
         "name", "language", F.col("stars").alias("stored_stars")
     )
     snapshots = read_table(spark, data_dir, "repo_snapshots").where(F.isnotnull("stars"))
-    listed = snapshots.join(stored, F.col("repository") == F.col("name"), "left_semi")
-    current = latest_repos(listed, "stars").select(
+    current = latest_repos(snapshots, "stars").select(
         F.col("repository").alias("name"),
         F.col("stars").alias("current_stars"),
         F.col("fetched_at").alias("seen_at"),

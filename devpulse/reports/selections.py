@@ -18,9 +18,27 @@ from devpulse.sources.snapshots import latest_questions, latest_repos
 from devpulse.sources.tables import read_table
 
 # The languages and the tags that the scheduled requests follow.
-TRACKED_LANGUAGES = tuple(
-    "python javascript java go typescript c++ c# ruby rust kotlin php swift scala dart shell r "
-    "elixir haskell objective-c perl".split()
+TRACKED_LANGUAGES = (
+    "python",
+    "javascript",
+    "java",
+    "go",
+    "typescript",
+    "c++",
+    "c#",
+    "ruby",
+    "rust",
+    "kotlin",
+    "php",
+    "swift",
+    "scala",
+    "dart",
+    "shell",
+    "r",
+    "elixir",
+    "haskell",
+    "objective-c",
+    "perl",
 )
 TRACKED_TAGS = ("python", "javascript", "java", "docker")
 

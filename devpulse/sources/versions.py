@@ -11,6 +11,7 @@ version file names it::
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ from pyspark.sql import SparkSession
 
 from devpulse.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 class Load(NamedTuple):
     """Names one write, so that repeating it can be detected.
@@ -73,7 +76,9 @@ class VersionedFolder:
         """An unused folder to write to. Nobody reads it until it is published."""
         return files.absolute(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
 
-    def publish(self, kept: Sequence[str], added: Sequence[str], loads: Iterable[Load] = ()) -> None:
+    def publish(
+        self, kept: Sequence[str], added: Sequence[str], loads: Iterable[Load] = ()
+    ) -> None:
         """Make ``kept`` and ``added`` the content, and record ``loads`` in the same step.
 
         Raises ``FileExistsError`` if another writer has published in the meantime.
@@ -83,6 +88,7 @@ class VersionedFolder:
         path = f"{self.path}/versions/{version.number:012d}.json"
         files.create_text(self.spark, path, json.dumps(vars(version), indent=1))
         self.version = version
+        logger.info("Published version %d of %s", version.number, self.path)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that this version does not use, for a retention policy to expire.

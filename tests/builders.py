@@ -67,6 +67,11 @@ def response(response_id: int, body: object, on: int = 0, **columns: object) ->
     } | columns
 
 
+def json_line(row: dict) -> str:
+    """A response as a fetcher writes it."""
+    return json.dumps(row, default=lambda time: time.isoformat()) + "\n"
+
+
 def snapshot(snapshot_id: int, fetched_at: datetime, **columns: object) -> dict:
     return {"snapshot_id": snapshot_id, "fetched_at": fetched_at, "landed_at": fetched_at} | columns
 

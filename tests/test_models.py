@@ -135,19 +135,33 @@ def test_forecast_keeps_up_with_the_recent_mean(spark, sample_dir):
 
 
 def test_forecast_follows_a_trend_and_ignores_the_held_out_weeks(spark, tmp_path):
-    weeks = [week for week in range(10) for _ in range(week + 1)] + [13] * 50
-    questions = [
-        {"question_id": number, "tags": "go", "creation_date": day(7 * week)}
-        for number, week in enumerate(weeks)
-    ]
-    data_dir = write_inputs(
-        tmp_path,
-        stored_questions=[*questions, {"question_id": -1, "tags": "go"}],
-        language_tags=[{"language": name, "tag": name} for name in ("go", "unasked")],
-    )
-    result = values_of(forecast_weekly_questions(spark, data_dir))
-    halfway_to_the_line = [(6.5 + on_line) / 2 for on_line in (11, 12, 13, 14)]
-    assert [row[-1] for row in result] == pytest.approx([*halfway_to_the_line, 0, 0, 0, 0])
+    def forecast_after_20_rising_weeks(held_out_questions: int) -> list[tuple]:
+        weeks = [week for week in range(20) for _ in range(week + 1)] + [23] * held_out_questions
+        questions = [
+            {"question_id": number, "tags": "go", "creation_date": day(7 * week)}
+            for number, week in enumerate(weeks)
+        ]
+        data_dir = write_inputs(
+            tmp_path / str(held_out_questions),
+            stored_questions=[*questions, {"question_id": -1, "tags": "go"}],
+            language_tags=[{"language": name, "tag": name} for name in ("go", "unasked")],
+        )
+        return values_of(forecast_weekly_questions(spark, data_dir).drop("actual"))
+
+    counts = np.arange(1.0, 21)
+    means = np.array([[counts[:end][-n:].mean() for n in (8, 2, 26)] for end in range(8, 21)])
+    baseline, gaps = means[:, 0], means[:, 1:] - means[:, :1]
+    expected = []
+    for ahead in range(1, 5):
+        known, misses = gaps[:-ahead], counts[7 + ahead :] - baseline[:-ahead]
+        weighted = known.T / (baseline[:-ahead] + 1)
+        slopes = np.linalg.solve(weighted @ known + np.eye(2), weighted @ misses)
+        expected.append(baseline[-1] + gaps[-1] @ slopes / 2)
+
+    result = forecast_after_20_rising_weeks(1)
+    assert [row[-1] for row in result] == pytest.approx([*expected, 0, 0, 0, 0], abs=1e-4)
+    assert baseline[-1] < expected[0] < expected[-1]
+    assert forecast_after_20_rising_weeks(500) == result
 
 
 def test_star_model_solves_the_ridge_equations(spark, any_dir):

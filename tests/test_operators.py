@@ -73,7 +73,7 @@ def test_ranks_and_medians_across_buckets(spark):
     draw = random.Random(5)
     groups = {key: [draw.randrange(-40, 40) for _ in range(n)] for key, n in ((1, 200), (None, 7))}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    positions = ranking.value_positions(frame(spark, "key int, x int", rows), ["key"], "x", 8)
+    positions = ranking.value_positions(frame(spark, "key int, x int", rows), ["key"], "x")
     ranks = positions.select("key", "x", ranking.descending_rank("x"))
     assert set(values_of(ranks)) == {
         (key, x, None if x is None else 1 + sum(other > x for other in groups[key]))

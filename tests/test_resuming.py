@@ -6,6 +6,7 @@ import pytest
 
 from devpulse.plans import run_all
 from devpulse.plans.backfill import backfill_correlation, job_weekly_backfill
+from devpulse.plans.correlation import job_language_correlation
 from devpulse.plans.run import Outcome, Run
 from devpulse.plans.run_all import RunFailed, job_run_all, run_jobs
 from tests.builders import Stopped, day, page, question_document, response, write_inputs
@@ -93,6 +94,18 @@ def test_a_stopped_backfill_appends_each_run_once(spark, messy_dir, out_dir, sto
     assert dates == sorted(dates) and dates[0] < day(13) < dates[-1]
 
 
+def test_a_backfill_passes_over_a_week_that_ran_on_schedule(spark, tmp_path, out_dir):
+    data_dir = write_inputs(
+        tmp_path,
+        search_responses=[response(on, page(), on=on) for on in (0, 7)],
+        stored_repos=[{"repository": "a/b", "id": 1, "language": "Go"}],
+        stored_questions=[{"question_id": 1, "tags": "go"}],
+        language_tags=None,
+    )
+    job_language_correlation(spark, data_dir, out_dir, run_id=day(0).isoformat())
+    assert values_of(job_weekly_backfill(spark, data_dir, out_dir), "run_date") == [(day(7),)]
+
+
 def test_a_backfilled_run_takes_the_last_day_with_usable_questions(spark, tmp_path):
     def asked(on: int, count: int) -> dict:
         return response(on, page(*map(question_document, range(count))), on=on, tag="python")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -23,6 +20,7 @@ from tests.builders import (
     at,
     commit_weeks,
     day,
+    json_line,
     land,
     page,
     repo_document,
@@ -138,8 +136,8 @@ def test_a_limit_on_lateness_lets_old_state_expire(spark, tmp_path, out_dir, kin
 
 def test_inbox_files_land_once_and_feed_the_streams(spark, tmp_path, out_dir):
     def line(number: int, body: object, **changes: object) -> str:
-        fields = response(number, None, on=number, repository=f"a/{number}") | {"body": body}
-        return json.dumps(fields | changes, default=lambda time: time.isoformat()) + "\n"
+        envelope = response(number, None, on=number, repository=f"a/{number}", **changes)
+        return json_line(envelope | {"body": body})
 
     inbox = tmp_path / "detail_responses"
     inbox.mkdir()
@@ -149,7 +147,7 @@ def test_inbox_files_land_once_and_feed_the_streams(spark, tmp_path, out_dir):
     landing = Landing(spark, str(tmp_path), out_dir, DETAILS, Pace())
 
     assert values_of(landing.run(), "response_id", "run_date", "fetched_at") == [
-        (number, day(number), at(days=number) + timedelta(seconds=number)) for number in (1, 2, 3)
+        (number, day(number), at(days=number, seconds=number)) for number in (1, 2, 3)
     ]
     assert values_of(landing.quarantine().read(), "reason") == [("missing_status",), ("unreadable",)]
     repos = stream_repo_upsert(spark, out_dir)
