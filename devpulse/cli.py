@@ -66,7 +66,11 @@ def run(args: Namespace) -> int:
 
 def stream(args: Namespace) -> int:
     """Run a stream over what has landed, or with --interval until it is stopped."""
-    pace = Pace(interval=args.interval, max_lateness=args.max_lateness)
+    pace = Pace(
+        interval=args.interval,
+        max_lateness=args.max_lateness,
+        state_partitions=args.state_partitions,
+    )
     chosen = catalog.STREAMS[args.name](_session(args), args.data, args.out or args.data, pace)
     result = chosen.result() if args.show_only else chosen.run()
     result.show(args.rows, truncate=False)
@@ -140,6 +144,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=catalog.STREAMS)
     options.add_argument("--interval", help="time between batches, such as '10 minutes'")
     options.add_argument("--max-lateness", help="let state expire, such as after '14 days'")
+    options.add_argument("--state-partitions", type=int, help="on first start (default: the cores)")
     options.add_argument("--show-only", action="store_true", help="show the result so far")
 
     options = add("query", query, data, rows)

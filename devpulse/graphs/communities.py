@@ -58,8 +58,8 @@ def _move_nodes(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
     ties = lookup(ties, _volumes(members, "option", "volume"), ["option"]).join(members, "node")
     stays = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    preference = F.struct(_surplus("degree", others, total), stays, "option")
-    return ties.groupBy("node", "degree").agg(F.max_by("option", preference).alias("community"))
+    merit = F.struct(_surplus("degree", others, total), stays, "option")
+    return ties.groupBy("node", "degree").agg(F.max_by("option", merit).alias("community"))
 
 
 def find_communities(links: DataFrame, min_gain: float = 0.005, max_sweeps: int = 20) -> DataFrame:

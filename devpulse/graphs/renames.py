@@ -9,7 +9,7 @@ from devpulse.graphs.chains import follow_pointers
 from devpulse.operators.selection import latest_per_key
 from devpulse.sources.extracts import repo_details
 from devpulse.sources.responses import RESPONSE_ORDER, accepted, is_ok
-from devpulse.sources.tables import read_table
+from devpulse.sources.tables import read_documents, read_table
 
 
 def repo_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,8 @@ def repo_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     A name is old if its latest good detail response gives another name. Where renames turn back
     on themselves there is no current name, and ``in_loop`` is true.
     """
-    details = accepted(repo_details(read_table(spark, data_dir, "detail_responses").where(is_ok())))
+    responses = read_documents(spark, data_dir, "detail_responses").where(is_ok())
+    details = accepted(repo_details(responses))
     named = details.where(F.isnotnull("name")).select(
         F.col("repository").alias("node"), F.col("name").alias("next"), *RESPONSE_ORDER
     )

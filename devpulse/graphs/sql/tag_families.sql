@@ -1,6 +1,7 @@
 WITH RECURSIVE tagged AS {{question_tags}},
 strong AS (
-    SELECT * FROM {{tag_links}} WHERE together >= 2 AND 10 * together >= count_a + count_b - together
+    SELECT * FROM {{tag_links}}
+    WHERE together >= 2 AND 10 * together >= count_a + count_b - together
 ), reached AS (
     SELECT tag, tag AS other FROM tagged
     UNION

@@ -1,4 +1,4 @@
-"""Classifiers that judge a question by what its asker wrote."""
+"""Classifiers that see only what the asker of a question wrote."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from devpulse.operators.languages import with_languages
 from devpulse.plans.run import Run
 from devpulse.session import cached
 from devpulse.sources.language_map import read_language_tags
-from devpulse.sources.tables import read_table
+from devpulse.sources.tables import read_documents
 
 # Words and tags are hashed to this many weights, so the model does not grow with the data.
 HASHED_FEATURES = 2**16
@@ -66,8 +66,9 @@ def predict_question_answered(
     The model is kept as ``answer_model``. If all training questions have the same outcome there is
     nothing to learn, and every question gets their smoothed share.
     """
-    questions = read_table(spark, data_dir, "stored_questions").where(F.isnotnull("is_answered"))
-    training, held_out = questions.where(~is_held_out()), questions.where(is_held_out())
+    questions = read_documents(spark, data_dir, "stored_questions")
+    labelled = questions.where(F.isnotnull("is_answered"))
+    training, held_out = labelled.where(~is_held_out()), labelled.where(is_held_out())
     examples, answered = training.agg(F.count("*"), F.count_if("is_answered")).first()
     if answered in (0, examples):
         scored = held_out.withColumn("probability", F.lit((answered + 1) / (examples + 2)))
@@ -100,7 +101,7 @@ def predict_question_language(spark: SparkSession, data_dir: str) -> DataFrame:
     ones among them, with their ``actual_language``, and all questions without a language.
     """
     questions = with_languages(
-        read_table(spark, data_dir, "stored_questions"),
+        read_documents(spark, data_dir, "stored_questions"),
         read_language_tags(spark, data_dir),
     ).withColumn("languages", computed_once(F.col("languages")))
     titles = questions.where(F.size("languages") <= 1).select(

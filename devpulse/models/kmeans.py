@@ -63,7 +63,9 @@ def _first_centres(points: DataFrame, axes: Sequence[str], count: int) -> list[C
     bins = [F.width_bucket(axis, *limits, HISTOGRAM_BINS - 2) for axis in axes]
     histogram = points.groupBy(*bins).agg(F.array(*map(_mean, axes), F.count("*")).alias("cell"))
     cells = np.array(sorted(row.cell for row in histogram.select("cell").collect()))
-    return min(_fit_to_cells(cells[:, :-1], cells[:, -1], count, seed) for seed in range(_STARTS))[1]
+    means, sizes = cells[:, :-1], cells[:, -1]
+    _, centres = min(_fit_to_cells(means, sizes, count, seed) for seed in range(_STARTS))
+    return centres
 
 
 def _furthest_point(points: DataFrame, axes: Sequence[str], centres: list[Centre]) -> Centre | None:

@@ -76,7 +76,11 @@ def fit_star_model(
     explained = sum(slope[x] * (F.col(_moment(x, "stars")) + penalty * slope[x]) for x in slope)
     r_squared = F.when(F.col("stars_vary"), explained / F.col(_moment("stars", "stars")))
     return languages.withColumns(slopes).select(
-        "language", "repo_count", intercept.alias("intercept"), *slopes, r_squared.alias("r_squared")
+        "language",
+        "repo_count",
+        intercept.alias("intercept"),
+        *slopes,
+        r_squared.alias("r_squared"),
     )
 
 

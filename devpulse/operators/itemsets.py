@@ -38,9 +38,8 @@ def frequent_itemsets(
     sets are grown further (Agrawal and Srikant, 1994), so a long basket does not unfold into all
     its subsets.
     """
-    growing = baskets.select(
-        F.array().cast("array<string>").alias("itemset"), F.sort_array(items).alias("rest"), *weights
-    )
+    no_items = F.array().cast("array<string>")
+    growing = baskets.select(no_items.alias("itemset"), F.sort_array(items).alias("rest"), *weights)
     levels = []
     while True:
         grown = growing.select("*", F.posexplode("rest").alias("position", "item")).select(

@@ -23,7 +23,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 def upsert_keeping_ids(
     stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
-    """Upsert into a table with serial ids: stored keys keep theirs, new ones follow in ``order``."""
+    """Upsert with serial ids: stored keys keep theirs, and new ones follow in ``order``."""
     updated = incoming.join(stored.select(key, "id"), key)
     added = with_serial_ids(new_rows(incoming, stored, key), order, highest_id(stored))
     return new_rows(stored, incoming, key).unionByName(updated).unionByName(added)

@@ -26,7 +26,8 @@ def value_positions(
     value's square root, so for 32-bit values neither window sees even 100,000 rows.
     """
     bucket = F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double")) / unit))
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("tied")).withColumn("bucket", bucket)
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("tied"))
+    counts = counts.withColumn("bucket", bucket)
     ranked = F.sum(F.when(F.isnotnull(value), F.col("tied")).otherwise(0))
 
     size = F.col("size")

@@ -21,9 +21,8 @@ def state_changes(
     steps = states.select(*group, *measures, F.array("week_start", ended).alias("weeks"))
     steps = steps.select("*", F.posexplode("weeks").alias("is_end", "week_start"))
     sign = 1 - 2 * F.col("is_end")
-    return steps.where(F.isnotnull("week_start")).select(
-        *group, "week_start", *((sign * F.col(name).cast("bigint")).alias(name) for name in measures)
-    )
+    signed = [(sign * F.col(name).cast("bigint")).alias(name) for name in measures]
+    return steps.where(F.isnotnull("week_start")).select(*group, "week_start", *signed)
 
 
 def running_weekly_totals(

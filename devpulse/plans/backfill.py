@@ -128,17 +128,17 @@ def backfill_correlation(run: Run) -> Outcome:
     if not unfinished:
         return Outcome.LOADED
 
-    landed = replace(run, first_day=None).landed
-    listed = listed_items(landed("search_responses"))
-    matched = match_responses(listed, landed("detail_responses"), landed("commit_responses"))
-    analysed = materialize(analyse(matched))
+    so_far = replace(run, first_day=None)
+    listed = listed_items(so_far.documents("search_responses"))
+    details, commits = so_far.documents("detail_responses"), so_far.documents("commit_responses")
+    analysed = materialize(analyse(match_responses(listed, details, commits)))
     upsert_repos(repos, latest_analysis(analysed), *map(_load_of, unfinished))
 
     language_tags = read_language_tags(run.spark, run.data_dir)
     by_language = repo_sums_by_run(repos.read_seed(), analysed, unfinished)
     by_tags = question_sums_by_run(
         run.table("stored_questions").read_seed(),
-        landed("question_responses"),
+        so_far.landed("question_responses"),
         language_tags,
         unfinished,
     )

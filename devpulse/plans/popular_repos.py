@@ -35,7 +35,7 @@ def load_popular_repos(run: Run) -> Outcome:
         return Outcome.LOADED
     extract = run.hand_off(JOB, schemas.POPULAR)
     if extract.is_empty():
-        with cached(popular_items(run.landed("search_responses"))) as items:
+        with cached(popular_items(run.documents("search_responses"))) as items:
             run.quarantine(JOB).replace(rejected(items))
             extract.replace(first_listings(items))
     if extract.is_empty():

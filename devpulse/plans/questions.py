@@ -15,6 +15,7 @@ from devpulse.sources.csv_records import parse_records
 from devpulse.sources.extracts import as_stored_questions, question_items
 from devpulse.sources.responses import ITEM_ORDER, accepted, rejected
 from devpulse.sources.snapshots import latest_questions
+from devpulse.sources.tables import open_table, read_documents
 
 REFRESH_JOB = "question_refresh"
 CSV_JOB = "question_csv"
@@ -37,7 +38,7 @@ def refresh_questions(run: Run) -> Outcome:
         return Outcome.LOADED
     extract = run.hand_off(REFRESH_JOB, schemas.QUESTIONS)
     if extract.is_empty():
-        with cached(question_items(run.landed("question_responses"))) as items:
+        with cached(question_items(run.documents("question_responses"))) as items:
             run.quarantine(REFRESH_JOB).replace(rejected(items))
             extract.replace(first_questions(items))
     if extract.is_empty():
@@ -56,10 +57,9 @@ def load_question_csv(run: Run) -> Outcome:
     table, load = run.table("stored_questions"), run.load(CSV_JOB)
     if table.has(load):
         return Outcome.LOADED
-    hand_off = run.table("question_csv")
-    if not hand_off.exists():
+    if not open_table(run.spark, run.data_dir, "question_csv").exists():
         return Outcome.SKIPPED
-    records = parse_question_records(hand_off.read_ready())
+    records = parse_question_records(read_documents(run.spark, run.data_dir, "question_csv"))
     bad_text = F.when(F.isnotnull("reason"), F.col("csv_text"))
     with cached(records.withColumn("csv_text", bad_text)) as records:
         run.quarantine(CSV_JOB, CSV_REJECTS).replace(records.where(F.isnotnull("reason")))

@@ -122,9 +122,9 @@ def load_repo_activity(run: Run) -> Outcome:
     table.create()
     extract = run.hand_off(JOB, schemas.REPO_ANALYSIS)
     if extract.is_empty():
-        details, commits = run.landed(DETAILS.table), run.landed(COMMITS.table)
+        details, commits = run.documents(DETAILS.table), run.documents(COMMITS.table)
         with (
-            cached(listed_items(run.landed("search_responses"))) as listed,
+            cached(listed_items(run.documents("search_responses"))) as listed,
             cached(match_responses(listed, details, commits)) as matched,
         ):
             run.quarantine(JOB).replace(activity_rejects(listed, matched))

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse import schemas
 from devpulse.operators.ranking import highest_id, with_serial_ids
 from devpulse.operators.selection import latest_per_key
 from devpulse.operators.sequences import constant_periods
 from devpulse.plans.run import Run
+from devpulse.schemas import BIGINT, REPO_SNAPSHOTS, TEXT, TIMESTAMP, record, subset
 from devpulse.sources.tables import read_table
 
 _TRACKED = ("language", "stars", "forks", "open_issues")
-_HISTORY = schemas.record(
-    schemas.record(repository=schemas.TEXT, valid_from=schemas.TIMESTAMP, valid_to=schemas.TIMESTAMP),
-    schemas.subset(schemas.REPO_SNAPSHOTS, *_TRACKED),
-    sightings=schemas.BIGINT,
+_HISTORY = record(
+    record(repository=TEXT, valid_from=TIMESTAMP, valid_to=TIMESTAMP),
+    subset(REPO_SNAPSHOTS, *_TRACKED),
+    sightings=BIGINT,
 )
 
 

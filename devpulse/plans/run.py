@@ -15,14 +15,14 @@ from pyspark.sql.types import StructType
 from devpulse import schemas
 from devpulse.session import scratch_folder
 from devpulse.sources.csv_files import CsvFolder
-from devpulse.sources.tables import Table, open_table
+from devpulse.sources.tables import Table, open_table, source_path, spread_for_parsing
 from devpulse.sources.versions import Load
 
 logger = logging.getLogger(__name__)
 
 
 class Outcome(StrEnum):
-    """How a job ended. It is skipped if it has no usable input, or if a job that it needs failed."""
+    """How a job ended. It is skipped without usable input, or if a job that it needs failed."""
 
     LOADED = "loaded"
     SKIPPED = "skipped"
@@ -81,6 +81,10 @@ class Run:
             rows = rows.where(F.col("run_date") <= self.last_day)
         return rows
 
+    def documents(self, name: str) -> DataFrame:
+        """Like ``landed``, for a job that parses every row's text."""
+        return spread_for_parsing(self.landed(name), source_path(self.data_dir, name))
+
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """A stored table, which starts as the rows that ``data_dir`` holds for it."""
         return open_table(self.spark, self.data_dir, name, self.out_dir, schema)

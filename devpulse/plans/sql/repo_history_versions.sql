@@ -3,7 +3,8 @@ WITH kept AS (
     QUALIFY row_number() OVER (PARTITION BY repository, fetched_at ORDER BY snapshot_id DESC) = 1
 ), marked AS (
     SELECT *,
-        state IS DISTINCT FROM lag(state) OVER (PARTITION BY repository ORDER BY fetched_at) AS starts
+        state IS DISTINCT FROM lag(state) OVER (PARTITION BY repository ORDER BY fetched_at)
+            AS starts
     FROM kept
 ), numbered AS (
     SELECT *, count_if(starts) OVER (PARTITION BY repository ORDER BY fetched_at) AS version

@@ -12,7 +12,7 @@ from devpulse import schemas
 from devpulse.functions.columns import or_zero
 from devpulse.functions.dates import SECONDS_PER_HOUR, epoch_hour
 from devpulse.sources.responses import has_root, is_failure, is_ok, parse_bodies, request_log
-from devpulse.sources.tables import read_table
+from devpulse.sources.tables import read_documents, read_table
 
 
 def _question_pages(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _question_pages(spark: SparkSession, data_dir: str, *fields: str) -> DataFra
     Copies are removed after parsing, so the shuffle carries those fields instead of the bodies.
     """
     document = schemas.record(items=ArrayType(schemas.subset(schemas.QUESTION_FIELDS, *fields)))
-    parsed = parse_bodies(read_table(spark, data_dir, "question_responses"), document)
+    parsed = parse_bodies(read_documents(spark, data_dir, "question_responses"), document)
     pages = parsed.select("response_id", "run_date", "tag", "doc.items")
     return pages.dropDuplicates(["response_id"])
 
@@ -88,7 +88,7 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The jobs fill in defaults for missing fields and ignore unknown ones, so a change in the
     service's documents would otherwise go unnoticed.
     """
-    details = read_table(spark, data_dir, "detail_responses").where(is_ok())
+    details = read_documents(spark, data_dir, "detail_responses").where(is_ok())
     parsed = parse_bodies(details, MapType(schemas.TEXT, schemas.TEXT)).where(has_root("object"))
     documents = parsed.select(
         "response_id",

@@ -11,7 +11,7 @@ from devpulse.operators.sequences import with_state_as_of
 from devpulse.sources.extracts import UNKNOWN_LANGUAGE, repo_details
 from devpulse.sources.responses import RESPONSE_ORDER, accepted
 from devpulse.sources.snapshots import SNAPSHOT_ORDER
-from devpulse.sources.tables import read_table
+from devpulse.sources.tables import read_documents, read_table
 
 
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def detail_poll_agreement(
     disagreements in one run point to a broken fetch that the status codes did not show.
     """
     figures = ("repository", "stars", "language")
-    details = accepted(repo_details(read_table(spark, data_dir, "detail_responses")))
+    details = accepted(repo_details(read_documents(spark, data_dir, "detail_responses")))
     compared = with_state_as_of(
         details.select("run_date", *figures, *RESPONSE_ORDER).distinct(),
         read_table(spark, data_dir, "repo_snapshots").select(*figures, *SNAPSHOT_ORDER),

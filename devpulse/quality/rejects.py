@@ -19,7 +19,7 @@ from devpulse.sources.responses import (
     is_ok,
     parse_responses,
 )
-from devpulse.sources.tables import read_table
+from devpulse.sources.tables import read_documents, read_table
 
 _REJECTED_RESPONSES = record(
     source_table=TEXT,
@@ -49,7 +49,7 @@ def rejected_responses(spark: SparkSession, data_dir: str, out_dir: str | None =
     The body is kept as received, so that the response can be examined or replayed.
     """
     run = Run.start(spark, data_dir, out_dir)
-    faulty = across_sources(lambda source: faulty_responses(run.landed(source.table), source))
+    faulty = across_sources(lambda source: faulty_responses(run.documents(source.table), source))
     quarantine = run.output("rejected_responses", _REJECTED_RESPONSES)
     quarantine.replace(faulty.distinct())
     return quarantine.read()
@@ -60,7 +60,7 @@ def question_csv_rejects(
 ) -> DataFrame:
     """Quarantine each hand-off record that cannot be loaded, naming its first bad field."""
     run = Run.start(spark, data_dir, out_dir)
-    records = parse_question_records(run.landed("question_csv"))
+    records = parse_question_records(run.documents("question_csv"))
     quarantine = run.output("question_csv_rejects", CSV_REJECTS)
     quarantine.replace(records.where(F.isnotnull("reason")))
     return quarantine.read()
@@ -72,8 +72,8 @@ def skipped_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     ``recovered_on`` is the next run that did analyse the repository.
     """
     requests = skip_reasons(
-        listed_items(read_table(spark, data_dir, "search_responses")),
-        read_table(spark, data_dir, "detail_responses"),
+        listed_items(read_documents(spark, data_dir, "search_responses")),
+        read_documents(spark, data_dir, "detail_responses"),
         read_table(spark, data_dir, "commit_responses"),
     )
     # A repository has one row per run.

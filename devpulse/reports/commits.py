@@ -22,7 +22,7 @@ from devpulse.operators.selection import latest_per_key
 from devpulse.reports.questions import weekly_question_counts
 from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.responses import RESPONSE_ORDER, is_ok, parse_bodies
-from devpulse.sources.tables import read_table
+from devpulse.sources.tables import read_documents, read_table
 
 
 def latest_weeks(responses: DataFrame, week_of: Callable[[Column], Column]) -> DataFrame:
@@ -54,7 +54,7 @@ def weekly_commit_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each week has its newest figure. ``is_revised`` says whether it was ever reported otherwise.
     """
-    responses = read_table(spark, data_dir, "commit_responses").where(is_ok())
+    responses = read_documents(spark, data_dir, "commit_responses").where(is_ok())
     entries = parse_bodies(responses, schemas.COMMIT_DOCUMENT).select(
         "repository", *RESPONSE_ORDER, F.posexplode("doc").alias("position", "entry")
     )

@@ -15,7 +15,7 @@ from devpulse.session import materialize
 from devpulse.sources.extracts import popular_items
 from devpulse.sources.responses import accepted
 from devpulse.sources.snapshots import SNAPSHOT_ORDER, latest_repos
-from devpulse.sources.tables import read_table
+from devpulse.sources.tables import read_documents, read_table
 
 
 def activity_rank_in_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def popular_list_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     since the language's previous run with a usable listing, is ``first_listed``, or has
     ``returned``. ``dropped`` counts those of the previous run that are gone.
     """
-    items = accepted(popular_items(read_table(spark, data_dir, "search_responses")))
+    items = accepted(popular_items(read_documents(spark, data_dir, "search_responses")))
     listings = items.select("language", "name", "run_date").distinct()
     last_listed = F.lag("run_date").over(Window.partitionBy("language", "name").orderBy("run_date"))
     cohorts = listings.withColumn("last_listed", last_listed)

@@ -11,6 +11,7 @@ WITH weekly AS (
         a.question_count - previous_count AS rise
     FROM weekly a LEFT JOIN weekly b ON b.tag = a.tag AND b.week_start = a.week_start - 7
 )
-SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY rise DESC, tag)::INT AS place,
+SELECT week_start,
+    row_number() OVER (PARTITION BY week_start ORDER BY rise DESC, tag)::INT AS place,
     tag, question_count, previous_count, rise
 FROM rises WHERE rise > 0 QUALIFY place <= 10

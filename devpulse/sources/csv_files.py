@@ -34,7 +34,10 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     """
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.options(
-        **_DIALECT, timestampFormat=_TIME_FORMAT, timeZone="UTC", maxRecordsPerFile=_RECORDS_PER_FILE
+        **_DIALECT,
+        timestampFormat=_TIME_FORMAT,
+        timeZone="UTC",
+        maxRecordsPerFile=_RECORDS_PER_FILE,
     ).csv(folder)
     return written.get["rows"]
 

@@ -16,11 +16,13 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, and neither a folder nor missing."""
     system, location = _resolve(spark, path)
     return system.isFile(location)
 
@@ -46,7 +48,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The greatest name in ``folder`` that ends in ``suffix``, without fetching all the others."""
+    system, pattern = _resolve(spark, f"{folder}/*{suffix}")
+    in_order = system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:

@@ -3,7 +3,8 @@ WITH split AS (
     SELECT record_id, csv_text,
         regexp_full_match(csv_text || ',', '(("([^"]|"")*"|[^",\r\n]*),){9}') AS is_complete,
         [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
-            FOR field IN regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS texts,
+            FOR field IN regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+            AS texts,
         [trim(field, {{white_space}}) FOR field IN texts] AS numbers,
         [CASE WHEN regexp_full_match(field, '[+-]?\d+') THEN field END FOR field IN numbers]
             AS integers

@@ -16,6 +16,11 @@ from devpulse.sources.versions import Load, VersionedFolder
 # Appends gather in this many folders before the small ones are rewritten as one.
 MAX_FOLDERS = 16
 
+# A lone file of documents is spread over the cores from this size on, until each core has its own
+# block of the file to read.
+SPREAD_FROM_BYTES = 2**20
+_BLOCK_BYTES = 128 * 2**20
+
 
 class TableNotReady(RuntimeError):
     """An input table is missing, or is still being written."""
@@ -173,3 +178,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current rows of a known table in ``data_dir``, with its declared schema."""
     table = open_table(spark, data_dir, name)
     return table.read() if name in schemas.LANDED_TABLES and table.exists() else table.read_ready()
+
+
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` read from ``path``, shuffled only if most cores would otherwise have none to parse.
+
+    Documents compress well and a task reads whole row groups, so a lone file can leave gigabytes
+    of text to a single task.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = files.size(spark, path) if files.is_file(spark, path) else 0
+    return rows.repartition(cores) if SPREAD_FROM_BYTES <= size < cores * _BLOCK_BYTES else rows
+
+
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for a reader that parses every row's text."""
+    return spread_for_parsing(read_table(spark, data_dir, name), source_path(data_dir, name))

@@ -57,10 +57,11 @@ class VersionedFolder:
 
     @cached_property
     def version(self) -> Version:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        if not names:
+        """The newest version at the time of first asking."""
+        newest = files.last_name(self.spark, f"{self.path}/versions", ".json")
+        if newest is None:
             return Version(folders=self.initial_folders())
-        text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
+        text = files.read_text(self.spark, f"{self.path}/versions/{newest}")
         return Version(**json.loads(text))
 
     def initial_folders(self) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from devpulse.schemas import BIGINT, TEXT, TIMESTAMP, record
 from devpulse.sources.responses import is_failure, request_log
 from devpulse.sources.versions import Load
-from devpulse.streaming.runner import Pace, Stream
+from devpulse.streaming.runner import Pace, StatefulStream
 from devpulse.streaming.state import MergedTable, once_each
 
 # Fewer failures than this in an hour raise no alert, whatever their share.
@@ -24,7 +24,7 @@ def _newest_counts(rows: DataFrame) -> DataFrame:
     return windows.agg(F.max("requests").alias("requests"), F.max("failures").alias("failures"))
 
 
-class FailureAlerts(Stream):
+class FailureAlerts(StatefulStream):
     """Counts requests in sliding windows, and writes the windows that each batch changes."""
 
     name = "failure_alerts"

@@ -54,7 +54,7 @@ class NewQuestions(Stream):
     name = "new_questions"
 
     def writer(self) -> DataStreamWriter:
-        items = question_items(self.landed("question_responses"))
+        items = question_items(self.documents("question_responses"))
         unused = ("tags", "view_count", "answer_count", "score", "is_answered")
         return self.each_batch(items.drop(*unused), self._write)
 

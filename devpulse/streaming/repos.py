@@ -59,7 +59,7 @@ class PopularInsert(Stream):
         return MergedTable(table, lambda rows: earliest_per_key(rows, ["name"], ITEM_ORDER))
 
     def writer(self) -> DataStreamWriter:
-        items = popular_items(self.landed("search_responses"))
+        items = popular_items(self.documents("search_responses"))
         listings = items.withColumn("stars_forks_ratio", stars_forks_ratio())
         return _merge_accepted(self, listings, self._popular())
 
@@ -77,7 +77,7 @@ class RepoUpsert(Stream):
         return MergedTable(table, lambda rows: latest_per_key(rows, ["repository"], RESPONSE_ORDER))
 
     def writer(self) -> DataStreamWriter:
-        details = repo_details(self.landed("detail_responses"))
+        details = repo_details(self.documents("detail_responses"))
         dated = details.withColumn("analysis_date", F.col("run_date"))
         return _merge_accepted(self, dated, self._repos())
 

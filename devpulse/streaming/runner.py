@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from devpulse import schemas
-from devpulse.session import scratch_folder, settings_by_default
+from devpulse.session import scratch_folder, temporary_settings
 from devpulse.sources import files
-from devpulse.sources.tables import Table, source_path
+from devpulse.sources.tables import Table, source_path, spread_for_parsing
 from devpulse.sources.versions import Load
 from devpulse.streaming.state import MergedTable
 
@@ -34,14 +34,16 @@ class Pace:
     Without an ``interval`` such as '10 minutes', a stream works off what has landed and stops.
     ``files_per_batch`` takes the place of the limit in bytes.
 
-    ``max_lateness``, such as '14 days', sets a watermark for the streams that use the state
-    store. Their state then stops growing, at the price of ignoring responses that come later.
+    The last two concern streams that use the state store. ``max_lateness``, such as '14 days',
+    sets a watermark: state stops growing, at the price of ignoring responses that come later.
+    ``state_partitions`` is fixed by a stream's first start, and defaults to one per core.
     """
 
     bytes_per_batch: int = 256 * 2**30
     files_per_batch: int | None = None
     interval: str | None = None
     max_lateness: str | None = None
+    state_partitions: int | None = None
 
 
 class Stream(ABC):
@@ -69,6 +71,10 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """The stream's table as of its last finished batch."""
 
+    def settings(self) -> dict[str, str]:
+        """The session settings that this stream runs with."""
+        return {}
+
     def start(self) -> StreamingQuery:
         """Start the stream in the background."""
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -76,7 +82,7 @@ class Stream(ABC):
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with settings_by_default(self.spark, _STATE_STORE):
+        with temporary_settings(self.spark, self.settings()):
             return writer.start()
 
     def run(self) -> DataFrame:
@@ -104,6 +110,10 @@ class Stream(ABC):
             path = f"{path[:-1]}[{path[-1]}]"
         return self.reader(schemas.TABLES[name]).parquet(path)
 
+    def documents(self, name: str) -> DataFrame:
+        """Like ``landed``, for a stream that parses every row's text."""
+        return spread_for_parsing(self.landed(name), source_path(self.data_dir, name))
+
     def table(self, name: str, schema: StructType, seed: str | None = None) -> Table:
         """A table of this stream, which may start as the rows of the stored table ``seed``."""
         seed_path = seed and source_path(self.data_dir, seed)
@@ -120,3 +130,13 @@ class Stream(ABC):
         return rows.writeStream.foreachBatch(
             lambda batch, number: write(batch, Load(self.name, number))
         )
+
+
+class StatefulStream(Stream):
+    """A stream that uses Spark's state store."""
+
+    def settings(self) -> dict[str, str]:
+        store = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+        # Every batch commits every partition, so the many that suit a large job would slow it.
+        partitions = self.pace.state_partitions or self.spark.sparkContext.defaultParallelism
+        return {**store, "spark.sql.shuffle.partitions": str(partitions)}

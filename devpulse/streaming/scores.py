@@ -14,7 +14,7 @@ from devpulse.sources import files
 from devpulse.sources.extracts import commit_documents, repo_details
 from devpulse.sources.responses import RESPONSE_ORDER, accepted, is_ok
 from devpulse.sources.tables import empty_rows
-from devpulse.streaming.runner import Pace, Stream
+from devpulse.streaming.runner import Pace, StatefulStream
 from devpulse.streaming.state import once_each
 
 # A detail and a commit response belong together if they were fetched at most this far apart.
@@ -63,7 +63,7 @@ def score_pairs(details: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-class ActivityScores(Stream):
+class ActivityScores(StatefulStream):
     """Joins the detail and commit streams. Only their figures enter the state, not their bodies."""
 
     name = "activity_scores"
@@ -73,8 +73,8 @@ class ActivityScores(Stream):
         return once_each(figures, ["response_id"], self.pace.max_lateness)
 
     def writer(self) -> DataStreamWriter:
-        details = repo_details(self.landed("detail_responses"))
-        commits = commit_documents(self.landed("commit_responses").where(is_ok()))
+        details = repo_details(self.documents("detail_responses"))
+        commits = commit_documents(self.documents("commit_responses").where(is_ok()))
         scores = score_pairs(
             self._figures(details, "stars", "open_issues"),
             self._figures(commits, "total_commits", "week_count"),

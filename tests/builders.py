@@ -80,7 +80,7 @@ def page(*items: dict | None) -> dict:
     return {"items": list(items)}
 
 
-def repo_document(name: str | None, stars: int | None = 10, forks: int | None = 4, **fields) -> dict:
+def repo_document(name: str | None, stars: int = 10, forks: int | None = 4, **fields) -> dict:
     return {
         "full_name": name,
         "stargazers_count": stars,

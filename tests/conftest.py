@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The sample tables, which are large enough to train and judge the models."""
+    """The sample tables, which are large enough to train and score the models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -72,7 +72,7 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def stop_around_commits(monkeypatch: pytest.MonkeyPatch) -> Callable[[], Counter]:
-    """Once called, each table stops the program just before its next commit, and then just after."""
+    """Once called, each table stops the program just before its next commit, then just after."""
     attempts, commit = Counter(), files.create_text
 
     def unreliable_commit(spark: SparkSession, path: str, text: str) -> None:

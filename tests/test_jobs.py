@@ -167,7 +167,8 @@ def test_a_run_id_cannot_leave_its_folder(spark):
 
 def test_correlation_keeps_spellings_apart_and_appends_once_per_run(spark, start):
     repos = [("Python", 1), ("Python", 2), ("python\t", 0), ("C#", 5), ("Dart", 5), (None, 5)]
-    asked = [("python", True), ("python", False), ("python", None), ("python,c#", True), ("c#", True)]
+    asked = [("python", answered) for answered in (True, False, None)]
+    asked += [("python,c#", True), ("c#", True), ("dart", True)]
     run = start(
         stored_repos=[
             {"repository": f"a/{n}", "language": name, "stars": stars, "total_commits_last_year": 2}
@@ -177,7 +178,10 @@ def test_correlation_keeps_spellings_apart_and_appends_once_per_run(spark, start
             {"question_id": n, "tags": tags, "answer_count": n, "is_answered": answered}
             for n, (tags, answered) in enumerate(asked)
         ],
-        language_tags=[{"language": "python", "tag": "python"}, {"language": "c#", "tag": "c-sharp"}],
+        language_tags=[
+            {"language": "python", "tag": "python"},
+            {"language": "c#", "tag": "c-sharp"},
+        ],
         correlation_history=[{"id": 10, "language": "go"}],
     )
     for run_id in ("first", "second", "first"):

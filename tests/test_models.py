@@ -44,7 +44,8 @@ def log_counts(repos: list[dict]) -> np.ndarray:
 def test_answer_model_is_accurate_and_blind_to_held_out_outcomes(spark, sample_dir, tmp_path):
     questions = table_rows(sample_dir, "stored_questions")
     known = [row for row in questions if row["is_answered"] is not None]
-    ids, answered, chance = map(np.array, zip(*values_of(predict_question_answered(spark, sample_dir))))
+    result = values_of(predict_question_answered(spark, sample_dir))
+    ids, answered, chance = map(np.array, zip(*result))
     assert list(ids) == sorted(row["question_id"] for row in known if is_held_out(row))
     area_under_curve = (1 + np.sign(chance[answered, None] - chance[~answered]).mean()) / 2
     assert area_under_curve > 0.7
@@ -59,7 +60,7 @@ def test_answer_model_is_accurate_and_blind_to_held_out_outcomes(spark, sample_d
 
 def test_answer_model_scores_every_messy_question(spark, messy_dir):
     chances = values_of(predict_question_answered(spark, messy_dir), "probability")
-    assert chances and all(0 <= chance <= 1 for chance, in chances)
+    assert chances and all(0 <= chance <= 1 for (chance,) in chances)
 
 
 def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
@@ -67,7 +68,8 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     mapped = [{"language": "go", "tag": "go"}]
     data_dir = write_inputs(tmp_path, stored_questions=questions, language_tags=mapped)
     assert values_of(predict_question_answered(spark, data_dir)) == [(5, True, 0.5)]
-    assert values_of(predict_question_language(spark, data_dir)) == [(5, "go", None), (6, None, None)]
+    languages = predict_question_language(spark, data_dir)
+    assert values_of(languages) == [(5, "go", None), (6, None, None)]
     assert values_of(suggest_question_tags(spark, data_dir)) == [(5, "web", [])]
 
 
@@ -89,7 +91,7 @@ def test_language_model_is_accurate_and_blind_to_held_out_tags(spark, sample_dir
     assert np.mean([actual == predicted for _, actual, predicted in result if actual]) > 0.7
 
     changed = with_held_out_changed(sample_dir, tmp_path, lambda row: {"tags": "rust"})
-    again = values_of(predict_question_language(spark, changed), "question_id", "predicted_language")
+    again = values_of(predict_question_language(spark, changed).drop("actual_language"))
     assert {(question_id, predicted) for question_id, _, predicted in result} <= set(again)
 
 
@@ -120,7 +122,9 @@ def test_suggestions_often_hold_the_hidden_tag(spark, sample_dir):
 
 def test_forecast_keeps_up_with_the_recent_mean(spark, sample_dir):
     questions = [row for row in table_rows(sample_dir, "stored_questions") if row["creation_date"]]
-    counts = Counter((t, sunday_of(row["creation_date"])) for row in questions for t in tags_of(row))
+    counts = Counter(
+        (tag, sunday_of(row["creation_date"])) for row in questions for tag in tags_of(row)
+    )
     last = sunday_of(max(row["creation_date"] for row in questions))
     weeks = [last - timedelta(weeks=back) for back in range(12)]
     result = values_of(forecast_weekly_questions(spark, sample_dir))
@@ -175,7 +179,9 @@ def test_star_model_solves_the_ridge_equations(spark, any_dir):
         weights = np.linalg.solve(design.T @ design + np.diag([0, 1, 1, 1]), design.T @ stars)
         return [len(repos), *weights, 1 - np.mean((stars - design @ weights) ** 2) / stars.var()]
 
-    expected = {key: pytest.approx(solve(rows)) for key, rows in languages.items() if len(rows) >= 10}
+    expected = {
+        key: pytest.approx(solve(rows)) for key, rows in languages.items() if len(rows) >= 10
+    }
     assert expected
     assert {key: fit for key, *fit in values_of(fit_star_model(spark, any_dir))} == expected
 

@@ -21,17 +21,19 @@ HISTORY_COLUMNS = "key string, time timestamp, id int, value int"
 
 def random_history(seed: int, size: int) -> list[tuple]:
     """Sorted rows with tied times, several rows in most hours, and hours without any."""
-    draw = random.Random(seed)
+    draw, values = random.Random(seed), [1, 1, 2, None]
     return sorted(
-        (draw.choice("aaabcd"), at(minutes=10 * draw.randrange(99)), n, draw.choice([1, 1, 2, None]))
+        (draw.choice("aaabcd"), at(minutes=10 * draw.randrange(99)), n, draw.choice(values))
         for n in range(size)
     )
 
 
 def test_latest_and_earliest_keep_the_nulls_of_the_chosen_row(spark):
     rows = frame(spark, "key int, at int, value int", [(1, 1, 5), (1, 2, None), (None, 1, 7)] * 2)
-    assert values_of(selection.latest_per_key(rows, ["key"], ["at"])) == [(None, 1, 7), (1, 2, None)]
-    assert values_of(selection.earliest_per_key(rows, ["key"], ["at"])) == [(None, 1, 7), (1, 1, 5)]
+    latest = selection.latest_per_key(rows, ["key"], ["at"])
+    earliest = selection.earliest_per_key(rows, ["key"], ["at"])
+    assert values_of(latest) == [(None, 1, 7), (1, 2, None)]
+    assert values_of(earliest) == [(None, 1, 7), (1, 1, 5)]
 
 
 def test_previous_values_carry_across_hours(spark):
@@ -59,7 +61,8 @@ def test_state_as_of_is_the_last_one_not_after_the_row(spark):
 
 
 def test_constant_periods_merge_across_hours(spark):
-    sightings = sorted({(key, time): value for key, time, _, value in random_history(4, 300)}.items())
+    history = random_history(4, 300)
+    sightings = sorted({(key, time): value for key, time, _, value in history}.items())
     runs = [list(run) for _, run in groupby(sightings, key=lambda row: (row[0][0], row[1]))]
     expected = []
     for run, following in zip(runs, [*runs[1:], [((None, None), None)]]):
@@ -114,7 +117,8 @@ def test_upsert_keeps_ids_and_is_idempotent(spark):
 def test_lookup_matches_null_keys(spark):
     rows = frame(spark, "key int", [(1,), (None,), (2,)])
     table = frame(spark, "key int, name string", [(1, "one"), (None, "none")])
-    assert values_of(lookup(rows, table, ["key"], "left")) == [(None, "none"), (1, "one"), (2, None)]
+    joined = lookup(rows, table, ["key"], "left")
+    assert values_of(joined) == [(None, "none"), (1, "one"), (2, None)]
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, set_conf):
@@ -153,7 +157,8 @@ def test_frequent_itemsets_of_any_size_without_unfolding_a_long_basket(spark):
 def test_a_language_map_of_any_length_gives_the_same_matches(spark, monkeypatch, inline_entries):
     monkeypatch.setattr(languages, "MAX_INLINE_ENTRIES", inline_entries)
     mapped = frame(spark, "language string, tag string", [("go", "go"), ("golang", "go")])
-    questions = frame(spark, "question_id int, tags string", [(1, " Go"), (2, "go,go,r"), (3, None)])
+    tags = [(1, " Go"), (2, "go,go,r"), (3, None)]
+    questions = frame(spark, "question_id int, tags string", tags)
     listed = languages.with_languages(questions, mapped)
     assert values_of(listed.select("question_id", F.sort_array("languages"))) == [
         (1, ["go", "golang"]),

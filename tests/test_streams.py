@@ -149,7 +149,8 @@ def test_inbox_files_land_once_and_feed_the_streams(spark, tmp_path, out_dir):
     assert values_of(landing.run(), "response_id", "run_date", "fetched_at") == [
         (number, day(number), at(days=number, seconds=number)) for number in (1, 2, 3)
     ]
-    assert values_of(landing.quarantine().read(), "reason") == [("missing_status",), ("unreadable",)]
+    rejects = landing.quarantine().read()
+    assert values_of(rejects, "reason") == [("missing_status",), ("unreadable",)]
     repos = stream_repo_upsert(spark, out_dir)
     assert values_of(repos, "repository", "stars", "analysis_date") == [
         ("a/1", 7, day(1)),

@@ -14,7 +14,7 @@ from devpulse.sources import tables
 from devpulse.sources.tables import Table, TableNotReady, read_table
 from devpulse.sources.versions import Load
 from tests.builders import frame, write_inputs
-from tests.compare import values_of
+from tests.compare import plan_of, values_of
 
 SCHEMA = schemas.record(key=schemas.INT)
 
@@ -61,6 +61,12 @@ def test_a_load_is_applied_once(reopen, keys):
     assert values_of(reopen().read()) == [(1,), (2,)]
 
 
+def test_the_newest_of_many_versions_is_found(reopen):
+    for number in range(12):
+        reopen().publish([], [], [Load("stream", number)])
+    assert reopen().has(Load("stream", 11)) and not reopen().has(Load("stream", 12))
+
+
 def test_a_table_can_be_replaced_from_itself_while_it_is_read(reopen, keys):
     reopen().replace(keys(1))
     old_folders, reader = reopen().version.folders, reopen().read()
@@ -111,8 +117,17 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_default_settings_yield_to_the_session_and_do_not_stay(spark):
-    defaults = {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "5"}
-    with session.settings_by_default(spark, defaults):
-        assert [spark.conf.get(name) for name in defaults] == ["8", "5"]
-    assert [spark.conf.get(name) for name in defaults] == ["8", "0"]
+def test_temporary_settings_leave_the_session_as_it_was(spark):
+    settings = {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "5"}
+    with session.temporary_settings(spark, settings):
+        assert [spark.conf.get(name) for name in settings] == ["99", "5"]
+    assert [spark.conf.get(name, None) for name in settings] == ["8", None]
+
+
+def test_only_a_large_lone_file_is_spread_over_the_cores(spark, sample_dir, messy_dir, monkeypatch):
+    def is_shuffled(data_dir: str) -> bool:
+        return "Exchange" in plan_of(tables.read_documents(spark, data_dir, "commit_responses"))
+
+    assert not is_shuffled(sample_dir)
+    monkeypatch.setattr(tables, "SPREAD_FROM_BYTES", 1)
+    assert is_shuffled(sample_dir) and not is_shuffled(messy_dir)
