@@ -49,6 +49,7 @@ GROUPS = {
         landed.question_run_audit,
         landed.payload_field_drift,
         landed.request_outages,
+        landed.request_retries,
         stored.check_required_columns,
         stored.check_table_keys,
         stored.check_derived_columns,
@@ -68,11 +69,13 @@ GROUPS = {
         languages.weekly_language_stars,
         languages.repo_language_moves,
         repos.activity_rank_in_language,
+        repos.repo_activity_trend,
         repos.stale_popular_repos,
         repos.popular_list_turnover,
         repos.weekly_star_gainers,
         repos.owner_rollup,
         commits.weekly_commit_series,
+        commits.commit_revisions,
         commits.repo_commit_streaks,
         commits.commit_spikes,
         commits.weekly_commits_vs_questions,

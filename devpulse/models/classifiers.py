@@ -25,6 +25,9 @@ HASHED_FEATURES = 2**16
 # The ridge penalty against the summed loss. It fades as the training questions grow in number.
 RIDGE_PENALTY = 20.0
 
+# Each iteration is a pass over the training questions. Held-out accuracy levels off before this.
+MAX_ITERATIONS = 15
+
 # A word that every title is given, so that a vocabulary exists even if all titles are empty.
 _ANY_TITLE = "<title>"
 
@@ -43,7 +46,10 @@ def with_features(questions: DataFrame) -> DataFrame:
 def fit_answer_model(training: DataFrame, examples: int) -> LogisticRegressionModel:
     """Logistic regression of ``is_answered`` on that many ``examples`` in ``training``."""
     regression = LogisticRegression(
-        family="binomial", regParam=RIDGE_PENALTY / examples, standardization=False, tol=1e-3
+        family="binomial",
+        regParam=RIDGE_PENALTY / examples,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
     )
     label = F.col("is_answered").cast("double").alias("label")
     with cached(with_features(training).select(label, "features")) as labelled:

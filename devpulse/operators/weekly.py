@@ -44,6 +44,7 @@ def running_weekly_totals(
         *(F.sum(f"{name}_change").over(in_order).alias(name) for name in measures),
     ).withColumn("calendar", calendar)
 
+    # A total holds from its own week up to, but without, the week of the group's next change.
     start = F.array_position("calendar", F.col("since"))
     stop = F.coalesce(F.array_position("calendar", F.col("until")), F.size("calendar") + 1)
     filled = totals.withColumn("week_start", F.explode(F.slice("calendar", start, stop - start)))

@@ -1,5 +1,8 @@
 """Catch up on the schedule: append the correlation rows that each landed weekly run would give.
 
+A weekly run is a day with a global search. It sees the repository table as the activity job would
+have left it on that day, and the questions of the last daily refresh that found any.
+
 Replaying the runs would rewrite the repository table once per week. Instead every version of a
 repository gets the span of runs in which it was current, and all runs are aggregated together.
 Only lists of dates are collected, and the calendar bounds those.

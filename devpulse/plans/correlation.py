@@ -2,6 +2,10 @@
 
 Both sides are grouped by their text as stored and normalized only afterwards, so two spellings of
 a language give two rows. ``reports.languages.correlation_by_any_tag`` merges them instead.
+
+Here ``answer_ratio`` is the share of the questions that are answered, whereas in the question table
+it is answers per view. Means skip nulls, and a ratio that has no value or does not fit its column
+is null. The history is only ever appended to, so that it shows how the figures develop.
 """
 
 from __future__ import annotations

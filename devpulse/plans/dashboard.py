@@ -40,7 +40,8 @@ def _repos_with_questions(
 def literal_dashboard(repos: DataFrame, questions: DataFrame, history: DataFrame) -> DataFrame:
     """One row per stored spelling and ratio in its history. Texts must match exactly.
 
-    ``question_count`` counts combinations, and is null if their number exceeds 64 bits.
+    ``question_count`` counts combinations: two repositories, three questions and two history rows
+    with the same ratio give 12. It is null if that number exceeds 64 bits.
     """
     tags = literal_pieces("tags", LITERAL_SEPARATOR)
     ratios = history.groupBy("language", "questions_per_star").agg(F.count("*").alias("loads"))

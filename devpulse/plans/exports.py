@@ -28,7 +28,11 @@ def search_items(responses: DataFrame) -> DataFrame:
 def search_items_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the search responses as JSON files by language, and read back their items."""
+    """Land the search responses as JSON files by language, and read back their items.
+
+    The files let other tools take one language's raw responses. ``language`` is the one that was
+    asked for, and null for the global search.
+    """
     run = Run.start(spark, data_dir, out_dir)
     landing = SearchFiles(spark, f"{run.out_dir}/search_files")
     landing.replace(run.landed("search_responses"))
@@ -57,7 +61,8 @@ def archive_snapshots_by_day(
 ) -> DataFrame:
     """Archive question snapshots in one folder per day of their fetch, and audit each folder.
 
-    With ``days``, only those days are written again and the other folders stay as they are.
+    A snapshot is kept once, under the UTC day of its fetch however late it landed. With ``days``,
+    only those days are written again and the other folders stay as they are.
     """
     run = Run.start(spark, data_dir, out_dir)
     archive = run.output("question_archive", schemas.QUESTION_SNAPSHOTS)

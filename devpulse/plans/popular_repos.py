@@ -1,6 +1,11 @@
 """Weekly job: collect the popular repositories of each language.
 
 The table records a repository as it was when a search first listed it, and never refreshes it.
+The service has already filtered and ranked, so every item of a successful search by language
+counts, unless it lacks its name or one of its three counts.
+
+The job has two steps. It extracts the first listings to CSV and sets the rejects aside, and then
+it loads from that CSV. A retry that finds the extract goes straight to the load.
 """
 
 from __future__ import annotations

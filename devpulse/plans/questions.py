@@ -1,4 +1,10 @@
-"""Three ways to load the question table: from responses, from a CSV hand-off, from snapshots."""
+"""Three ways to load the question table: from responses, from a CSV hand-off, from snapshots.
+
+The daily refresh and the CSV load rebuild the table, and of several rows for one question the first
+wins. The merge keeps what is stored, and lets the latest snapshot win. Missing text becomes empty,
+missing counts become 0, and a question is unanswered unless it is known to be answered. Only the
+CSV load fills in no numbers, and rejects such a record instead.
+"""
 
 from __future__ import annotations
 
@@ -32,7 +38,10 @@ def first_questions(items: DataFrame) -> DataFrame:
 
 
 def refresh_questions(run: Run) -> Outcome:
-    """Rebuild the table from the landed responses. Without a usable item the old table stays."""
+    """Rebuild the table from the landed responses, by way of a CSV extract.
+
+    An item needs an id and a creation date. Without any such item the old table stays.
+    """
     table, load = run.table("stored_questions"), run.load(REFRESH_JOB)
     if table.has(load):
         return Outcome.LOADED

@@ -2,6 +2,10 @@
 
 A run lists repositories, then asks for each one's details and weekly commits. The three kinds of
 responses land separately and are brought back together here.
+
+Within a run the latest answer to a request counts. A repository is skipped if an answer is missing,
+if its details are an error, or if its commits are still being computed. Any other unusable commit
+body counts as no commits. A repository's latest run that was not skipped gives its row.
 """
 
 from __future__ import annotations

@@ -38,7 +38,11 @@ def repo_history_versions(
 
 
 def assign_repo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every known repository with its id. New ones are numbered in the order first seen."""
+    """Every known repository with its id. New ones are numbered in the order first seen.
+
+    New ids follow the highest stored one without gaps, and ties go by name, so that a rerun gives
+    the same ids however the snapshots arrived.
+    """
     stored = read_table(spark, data_dir, "stored_repos").select("repository", "id")
     snapshots = read_table(spark, data_dir, "repo_snapshots")
     seen = snapshots.groupBy("repository").agg(F.min("fetched_at").alias("first_seen"))

@@ -10,8 +10,16 @@ from pyspark.sql.types import ArrayType, MapType
 
 from devpulse import schemas
 from devpulse.functions.columns import or_zero
-from devpulse.functions.dates import SECONDS_PER_HOUR, epoch_hour
-from devpulse.sources.responses import has_root, is_failure, is_ok, parse_bodies, request_log
+from devpulse.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_hour, micros_between
+from devpulse.sources.responses import (
+    HTTP_OK,
+    RESPONSE_ORDER,
+    has_root,
+    is_failure,
+    is_ok,
+    parse_bodies,
+    request_log,
+)
 from devpulse.sources.tables import read_documents, read_table
 
 
@@ -58,6 +66,7 @@ def question_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.posexplode_outer("items").alias("position", "item"),
     )
     accepted_id = F.when(F.isnotnull("item.creation_date"), F.col("item.question_id"))
+    # A response is counted at its first item, or at its only row if it has no items.
     opens_response = or_zero("position") == 0
     by_question = items.groupBy("run_date", accepted_id.alias("question_id")).agg(
         F.count_if(opens_response).alias("responses"),
@@ -96,6 +105,7 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_distinct(F.map_keys("doc")).alias("names"),
         F.map_keys(F.map_filter("doc", lambda _, value: value.isNull())).alias("null_names"),
     )
+    # Documents come in few shapes, so they are counted before their fields are unfolded.
     shapes = documents.distinct().groupBy("run_date", "names", "null_names").count()
     runs = shapes.groupBy("run_date").agg(F.sum("count").alias("documents"))
 
@@ -130,12 +140,14 @@ def request_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They explain gaps in the loaded data. ``main_status`` is the most frequent failure.
     """
-    requests = request_log(partial(read_table, spark, data_dir)).distinct()
+    landed = request_log(partial(read_table, spark, data_dir))
+    requests = landed.drop("run_date", "request_key").distinct()
     hour, count = F.col("hour"), F.col("count")
     by_status = requests.groupBy("source_table", epoch_hour("fetched_at").alias("hour"), "status")
     failed = F.when(is_failure(), count).otherwise(0)
 
-    # The windows hold one row per hour and status, however many requests there were.
+    # The windows hold one row per hour and status, however many requests there were. Consecutive
+    # bad hours keep the same distance from their rank, which so names their outage.
     in_hour = Window.partitionBy("source_table", "hour")
     in_order = Window.partitionBy("source_table").orderBy("hour")
     bad_hours = (
@@ -157,3 +169,28 @@ def request_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .drop("outage")
     )
+
+
+def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a request that did not succeed at once was repeated in its run, and to what end.
+
+    One row per service and first status tells which failures are worth retrying, and how long to
+    wait. A request has ``recovered`` if a later answer in the same run had status 200.
+    """
+    responses = request_log(partial(read_table, spark, data_dir))
+    succeeded_at = F.min(F.when(is_ok(), F.col("fetched_at")))
+    requests = responses.groupBy("source_table", "run_date", "request_key").agg(
+        F.min_by("status", F.struct(*RESPONSE_ORDER)).alias("first_status"),
+        (F.min("response_id") < F.max("response_id")).alias("was_retried"),
+        micros_between(F.min("fetched_at"), succeeded_at).alias("wait"),
+    )
+    return (
+        requests.where(F.col("first_status") != HTTP_OK)
+        .groupBy("source_table", "first_status")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("was_retried").alias("retried"),
+            F.count("wait").alias("recovered"),
+            (F.avg("wait") / (60 * MICROS_PER_SECOND)).alias("mean_minutes_to_recover"),
+        )
+    )

@@ -21,7 +21,7 @@ from devpulse.functions.text import language_key
 from devpulse.operators.selection import latest_per_key
 from devpulse.reports.questions import weekly_question_counts
 from devpulse.sources.language_map import read_language_tags
-from devpulse.sources.responses import RESPONSE_ORDER, is_ok, parse_bodies
+from devpulse.sources.responses import ITEM_ORDER, RESPONSE_ORDER, is_ok, parse_bodies
 from devpulse.sources.tables import read_documents, read_table
 
 
@@ -49,28 +49,65 @@ def latest_weeks(responses: DataFrame, week_of: Callable[[Column], Column]) -> D
     )
 
 
+def all_entries(responses: DataFrame) -> DataFrame:
+    """One row per dated entry of every document, with its ``week_start`` and ``commits``."""
+    documents = parse_bodies(responses.where(is_ok()), schemas.COMMIT_DOCUMENT)
+    entries = documents.select("*", F.posexplode("doc").alias("item_index", "entry"))
+    return entries.where(F.isnotnull("entry.week")).select(
+        "repository",
+        "run_date",
+        *ITEM_ORDER,
+        epoch_date("entry.week").alias("week_start"),
+        or_zero("entry.total").alias("commits"),
+    )
+
+
 def weekly_commit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weekly series per repository, stitched from the overlapping documents of all runs.
 
-    Each week has its newest figure. ``is_revised`` says whether it was ever reported otherwise.
+    Each week has its newest figure, and missing weeks are not filled in. ``is_revised`` says
+    whether the week was ever reported otherwise.
     """
-    responses = read_documents(spark, data_dir, "commit_responses").where(is_ok())
-    entries = parse_bodies(responses, schemas.COMMIT_DOCUMENT).select(
-        "repository", *RESPONSE_ORDER, F.posexplode("doc").alias("position", "entry")
+    entries = all_entries(read_documents(spark, data_dir, "commit_responses"))
+    return entries.groupBy("repository", "week_start").agg(
+        F.max_by("commits", F.struct(*ITEM_ORDER)).alias("commits"),
+        (F.min("commits") != F.max("commits")).alias("is_revised"),
     )
-    commits = or_zero("entry.total")
+
+
+def commit_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later runs correct a week's commits, by the week's age when it was first reported.
+
+    It tells how old a week must be before its figure can be trusted. Only weeks that several runs
+    reported count. ``relative_error`` is the size of all corrections over the final commits.
+    """
+    entries = all_entries(read_documents(spark, data_dir, "commit_responses"))
+    order = F.struct(*ITEM_ORDER)
+    weeks = entries.groupBy("repository", "week_start").agg(
+        F.min_by(F.struct("run_date", "commits"), order).alias("first"),
+        F.max_by("commits", order).cast("bigint").alias("final"),
+        (F.min("run_date") < F.max("run_date")).alias("was_repeated"),
+    )
+    age_weeks = F.floor(F.datediff("first.run_date", "week_start") / 7).cast("int")
+    change = F.col("final") - F.col("first.commits")
     return (
-        entries.where(F.isnotnull("entry.week"))
-        .groupBy("repository", epoch_date("entry.week").alias("week_start"))
+        weeks.where("was_repeated")
+        .groupBy(age_weeks.alias("age_weeks"))
         .agg(
-            F.max_by(commits, F.struct(*RESPONSE_ORDER, "position")).alias("commits"),
-            (F.min(commits) != F.max(commits)).alias("is_revised"),
+            F.count("*").alias("week_count"),
+            F.count_if(change != 0).alias("revised_count"),
+            F.sum(change).alias("net_change"),
+            F.try_divide(F.sum(F.abs(change)), F.sum("final")).alias("relative_error"),
         )
     )
 
 
 def repo_commit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's runs of active and idle weeks, which tell steady from abandoned ones."""
+    """Each repository's runs of active and idle weeks, which tell steady from abandoned ones.
+
+    The weeks of its latest document are charted as text such as 'xx--x-', in which the runs of one
+    mark are the pieces between the other. ``trailing_idle`` counts the idle weeks at the end.
+    """
     weeks = latest_weeks(read_table(spark, data_dir, "commit_responses"), lambda seconds: seconds)
     marks = F.transform(
         F.sort_array("weeks"), lambda week: F.when(week["commits"] > 0, "x").otherwise("-")
@@ -98,7 +135,11 @@ def repo_commit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_spikes(
     spark: SparkSession, data_dir: str, min_commits: int = 10, factor: float = 5
 ) -> DataFrame:
-    """The weeks with many times the repository's median commits, which distort its score."""
+    """The weeks with many times the repository's median commits, which distort its score.
+
+    A spike has at least ``min_commits``, and more than ``factor`` times the median of all weeks in
+    the latest document. ``year_share`` is its part of that document's commits.
+    """
     weeks = latest_weeks(read_table(spark, data_dir, "commit_responses"), epoch_date)
     measured = weeks.withColumn("ascending", F.sort_array("weeks.commits")).withColumns(
         {"median_commits": sorted_median("ascending"), "all_commits": array_sum("ascending")}
@@ -118,7 +159,10 @@ def commit_spikes(
 
 
 def weekly_commits_vs_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mapped language's commits beside its new questions, for the weeks that have both."""
+    """Each mapped language's commits beside its new questions, for the weeks that have both.
+
+    Commits come from each stored repository's latest document, and count for its stored language.
+    """
     mapped = read_language_tags(spark, data_dir)
     repos = read_table(spark, data_dir, "stored_repos").select("repository", language_key())
     responses = read_table(spark, data_dir, "commit_responses")

@@ -66,7 +66,11 @@ def _mean_rank(value: str) -> Column:
 
 
 def stars_questions_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely a mapped language's mean stars go with its number of questions."""
+    """How closely a mapped language's mean stars go with its number of questions.
+
+    Each language with both gives one point. ``spearman`` compares ranks, so that one very large
+    language cannot decide it as it can ``pearson``.
+    """
     points = correlation_by_any_tag(spark, data_dir).where(F.isnotnull("avg_stars"))
     ranks = {"star_rank": _mean_rank("avg_stars"), "question_rank": _mean_rank("question_count")}
     return points.withColumns(ranks).agg(

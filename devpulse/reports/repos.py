@@ -11,8 +11,9 @@ from devpulse.functions.text import language_key
 from devpulse.operators.joins import lookup
 from devpulse.operators.ranking import descending_rank, value_positions
 from devpulse.operators.selection import latest_per_key, top_per_group
+from devpulse.plans.repo_activity import analyse, match_responses
 from devpulse.session import materialize
-from devpulse.sources.extracts import popular_items
+from devpulse.sources.extracts import listed_items, popular_items
 from devpulse.sources.responses import accepted
 from devpulse.sources.snapshots import SNAPSHOT_ORDER, latest_repos
 from devpulse.sources.tables import read_documents, read_table
@@ -39,6 +40,31 @@ def activity_rank_in_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*repos.columns, "language_rank", "overall_rank", "language_percentile")
 
 
+def repo_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's activity score in every weekly run that analysed it, and its change.
+
+    The repository table keeps only the latest score, and so cannot show who speeds up or fades.
+    """
+    matched = match_responses(
+        listed_items(read_documents(spark, data_dir, "search_responses")),
+        read_documents(spark, data_dir, "detail_responses"),
+        read_documents(spark, data_dir, "commit_responses"),
+    )
+    # A repository has one row per run.
+    runs, score = Window.partitionBy("repository").orderBy("analysis_date"), F.col("activity_score")
+    return analyse(matched).select(
+        "repository",
+        F.col("analysis_date").alias("run_date"),
+        "language",
+        "stars",
+        "avg_weekly_commits",
+        "open_issues",
+        score,
+        F.lag("analysis_date").over(runs).alias("previous_run"),
+        (score - F.lag(score).over(runs)).alias("score_change"),
+    )
+
+
 def _with_rank_in_language(rows: DataFrame, value: str, name: str, among: DataFrame) -> DataFrame:
     positions = value_positions(among, ["language"], value)
     ranks = positions.select("language", value, descending_rank(value).cast("int").alias(name))
@@ -123,7 +149,10 @@ def weekly_star_gainers(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 
 def owner_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each owner's repositories summed up, with the most starred one and the main language."""
+    """Each owner's repositories summed up, with the most starred one and the main language.
+
+    The owner is the part of the name before the slash. Ties go to the first name.
+    """
     owner = F.substring_index("repository", "/", 1).alias("owner")
     most_stars_first = F.struct(F.isnull("stars"), -F.col("stars").cast("bigint"), "repository")
     by_language = (

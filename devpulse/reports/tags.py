@@ -43,7 +43,10 @@ def tag_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_tags(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The tags whose number of new questions rose most against the calendar week before."""
+    """The tags whose number of new questions rose most against the calendar week before.
+
+    A question counts in the week in which it was asked, under the tags of its latest snapshot.
+    """
     snapshots = read_table(spark, data_dir, "question_snapshots")
     questions = latest_questions(snapshots, "tags", "created_at").where(F.isnotnull("created_at"))
     weekly = (
@@ -88,7 +91,10 @@ def question_retagging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_pair_lift(spark: SparkSession, data_dir: str, min_together: int = 2) -> DataFrame:
-    """The pairs of tags that share questions, and how much more often than by chance."""
+    """The pairs of tags that share questions, and how much more often than by chance.
+
+    ``lift`` is 1 for independent tags. ``jaccard`` is the shared part of the questions with either.
+    """
     questions = read_table(spark, data_dir, "stored_questions")
     tagged = questions.agg(F.count_if(has_tags("tags"))).scalar()
     together, count_a, count_b = F.col("together"), F.col("count_a"), F.col("count_b")

@@ -89,10 +89,14 @@ def across_sources(rows_of: Callable[[Source], DataFrame]) -> DataFrame:
 
 
 def request_log(read: Callable[[str], DataFrame]) -> DataFrame:
-    """The table, id, time and status of every response. ``read`` gives a table by its name."""
+    """Every response of the four tables without its body. ``read`` gives a table by its name."""
     return across_sources(
         lambda source: read(source.table).select(
-            F.lit(source.table).alias("source_table"), *RESPONSE_ORDER, "status"
+            F.lit(source.table).alias("source_table"),
+            "run_date",
+            F.col(source.request_column).alias("request_key"),
+            *RESPONSE_ORDER,
+            "status",
         )
     )
 

@@ -33,8 +33,8 @@ class FailureAlerts(StatefulStream):
         return MergedTable(self.table("windows", _WINDOWS), _newest_counts)
 
     def writer(self) -> DataStreamWriter:
-        key = ["source_table", "response_id"]
-        requests = once_each(request_log(self.landed), key, self.pace.max_lateness)
+        landed = request_log(self.landed).drop("run_date", "request_key")
+        requests = once_each(landed, ["source_table", "response_id"], self.pace.max_lateness)
         counts = (
             requests.groupBy("source_table", F.window("fetched_at", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures"))

@@ -143,6 +143,7 @@ def test_inbox_files_land_once_and_feed_the_streams(spark, tmp_path, out_dir):
     inbox.mkdir()
     (inbox / "1.json").write_text(line(1, repo_document("a/1", 7)) + line(2, "<html>", status=502))
     land_responses(spark, str(tmp_path), out_dir)
+    # The incomplete and the cut-off line are made up for the test.
     (inbox / "2.json").write_text(line(3, "{}") + line(4, {}, status=None) + line(5, {})[:-9])
     landing = Landing(spark, str(tmp_path), out_dir, DETAILS, Pace())
 
