@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -15,6 +16,7 @@ from devpulse.plans.run import Run
 from devpulse.plans.run_all import JOBS, SCHEDULED_JOBS, run_jobs
 from devpulse.quality.stored import check_required_columns, check_table_keys
 from devpulse.session import build_session, cached
+from devpulse.sources.tables import TableNotReady
 from devpulse.sources.views import publish_views, register_views
 from devpulse.streaming.landing import land_responses
 from devpulse.streaming.runner import Pace
@@ -158,4 +160,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("devpulse").setLevel(logging.INFO)
-    return args.command(args)
+    try:
+        return args.command(args)
+    except TableNotReady as error:
+        print(f"devpulse: {error}", file=sys.stderr)
+        return 1

@@ -10,6 +10,7 @@ from devpulse.operators.selection import latest_per_key
 from devpulse.operators.sequences import constant_periods
 from devpulse.plans.run import Run
 from devpulse.schemas import BIGINT, REPO_SNAPSHOTS, TEXT, TIMESTAMP, record, subset
+from devpulse.session import materialize
 from devpulse.sources.tables import read_table
 
 _TRACKED = ("language", "stars", "forks", "open_issues")
@@ -46,8 +47,9 @@ def assign_repo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_repos").select("repository", "id")
     snapshots = read_table(spark, data_dir, "repo_snapshots")
     seen = snapshots.groupBy("repository").agg(F.min("fetched_at").alias("first_seen"))
-    unstored = seen.join(stored, "repository", "left_anti")
+    repos = materialize(seen.join(stored, "repository", "full"))
+    unstored = repos.where(F.isnull("id")).drop("id")
     new = with_serial_ids(unstored, ["first_seen", "repository"], highest_id(stored))
-    known = stored.join(seen, "repository", "left").withColumn("is_new", F.lit(False))
+    known = repos.where(F.isnotnull("id")).withColumn("is_new", F.lit(False))
     rows = known.unionByName(new.withColumn("is_new", F.lit(True)))
     return rows.select("repository", "id", "is_new", "first_seen")

@@ -6,6 +6,9 @@ version file names it::
 
     <path>/data/<id>/part-*         written by Spark, never changed afterwards
     <path>/versions/<number>.json   the folders that are current, and the loads applied so far
+
+Version files name folders relative to the parent of ``<path>`` where they can, so that a copied or
+restored set of tables reads its own files.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from devpulse.sources import files
 
 logger = logging.getLogger(__name__)
 
+_RELATIVE = "./"
+
 
 class Load(NamedTuple):
     """Names one write, so that repeating it can be detected.
@@ -44,6 +49,18 @@ class Version:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, dict] = field(default_factory=dict)
 
+    def rebased(self, old: str, new: str) -> Version:
+        """The same version, with the folders that start with ``old`` starting with ``new``."""
+
+        def rebase(folders: list[str]) -> list[str]:
+            return [new + path[len(old) :] if path.startswith(old) else path for path in folders]
+
+        loads = {
+            writer: load | {"folders": rebase(load["folders"])}
+            for writer, load in self.loads.items()
+        }
+        return Version(self.number, rebase(self.folders), loads)
+
 
 class VersionedFolder:
     """A location whose content changes only by publishing a new version.
@@ -53,7 +70,8 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = files.absolute(spark, path)
+        self._parent = f"{self.path.rpartition('/')[0]}/"
 
     @cached_property
     def version(self) -> Version:
@@ -62,7 +80,7 @@ class VersionedFolder:
         if newest is None:
             return Version(folders=self.initial_folders())
         text = files.read_text(self.spark, f"{self.path}/versions/{newest}")
-        return Version(**json.loads(text))
+        return Version(**json.loads(text)).rebased(_RELATIVE, self._parent)
 
     def initial_folders(self) -> list[str]:
         """The content before anything has been published."""
@@ -75,7 +93,7 @@ class VersionedFolder:
 
     def new_folder(self) -> str:
         """An unused folder to write to. Nobody reads it until it is published."""
-        return files.absolute(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
+        return f"{self.path}/data/{uuid.uuid4().hex}"
 
     def publish(
         self, kept: Sequence[str], added: Sequence[str], loads: Iterable[Load] = ()
@@ -86,8 +104,8 @@ class VersionedFolder:
         """
         applied = {load.writer: {"number": load.number, "folders": list(added)} for load in loads}
         version = Version(self.version.number + 1, [*kept, *added], self.version.loads | applied)
-        path = f"{self.path}/versions/{version.number:012d}.json"
-        files.create_text(self.spark, path, json.dumps(vars(version), indent=1))
+        text = json.dumps(vars(version.rebased(self._parent, _RELATIVE)), indent=1)
+        files.create_text(self.spark, f"{self.path}/versions/{version.number:012d}.json", text)
         self.version = version
         logger.info("Published version %d of %s", version.number, self.path)
 
@@ -96,6 +114,6 @@ class VersionedFolder:
 
         The folder of a write that is still running is among them.
         """
-        data = files.absolute(self.spark, f"{self.path}/data")
+        data = f"{self.path}/data"
         used = {folder.removeprefix(f"{data}/").split("/")[0] for folder in self.version.folders}
         return [f"{data}/{name}" for name in files.list_names(self.spark, data) if name not in used]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -95,6 +96,16 @@ def test_compacting_keeps_the_rows_and_spares_a_large_folder(reopen, keys, monke
     assert values_of(reopen().read()) == [(value,) for value in range(-2, 20_000)]
 
 
+def test_a_copied_data_folder_reads_its_own_files(spark, tmp_path):
+    original = write_inputs(tmp_path / "the original", correlation_history=[{"id": 1}])
+    history = tables.open_table(spark, original, "correlation_history")
+    history.append(history.read().withColumn("id", F.lit(2)))
+    copy = shutil.copytree(original, tmp_path / "restored")
+    rows = read_table(spark, str(copy), "correlation_history")
+    assert values_of(rows, "id") == [(1,), (2,)]
+    assert all("/restored/" in path for path in rows.inputFiles())
+
+
 def test_only_landed_tables_may_be_read_while_files_are_added(spark, tmp_path):
     data_dir = write_inputs(tmp_path)
     for name in ("stored_repos", "repo_snapshots"):
