@@ -13,6 +13,7 @@ from devpulse.graphs.components import connected_components
 from devpulse.graphs.network import TagNetwork
 from devpulse.graphs.pagerank import relative_ranks
 from devpulse.operators.joins import lookup
+from devpulse.session import materialize
 from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.tables import read_table
 
@@ -50,9 +51,8 @@ def tag_families(spark: SparkSession, data_dir: str) -> DataFrame:
     together = F.col("together")
     either = F.col("count_a") + F.col("count_b") - together
     strong = network.pairs_with_counts().where((together >= 2) & (10 * together >= either))
-    members = _all_tags_with(network, connected_components(strong)).select(
-        "tag", F.coalesce("component", "tag").alias("family")
-    )
+    tags = _all_tags_with(network, connected_components(strong))
+    members = materialize(tags.select("tag", F.coalesce("component", "tag").alias("family")))
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     tagged = questions.select("question_id", F.explode(tag_set("tags")).alias("tag"))
     reach = lookup(tagged, members, ["tag"]).groupBy("family")

@@ -11,6 +11,7 @@ from devpulse.graphs.network import TagNetwork
 from devpulse.models.holdout import is_held_out
 from devpulse.operators.joins import lookup
 from devpulse.operators.selection import top, top_per_group
+from devpulse.session import materialize
 from devpulse.sources.tables import read_table
 
 # Added to a tag's number of questions, so that one shared question of a rare tag counts little.
@@ -39,7 +40,7 @@ def suggest_tags(network: TagNetwork, questions: DataFrame, count: int) -> DataF
     common = common.agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]).scalar()
 
     by_tag = questions.withColumn("tag", F.explode_outer("known"))
-    offers = lookup(by_tag, _companions(network, depth), ["tag"], "left")
+    offers = lookup(by_tag, materialize(_companions(network, depth)), ["tag"], "left")
     needed = F.slice("companions", 1, F.size("known") + count)
     ranked = offers.groupBy(*questions.columns).agg(
         F.sort_array(F.flatten(F.collect_list(needed)))["target"].alias("candidates")

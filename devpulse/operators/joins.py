@@ -15,6 +15,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     partitions of hot keys over many tasks. It can split them only if both sides come straight
     from a shuffle, which a table that was just aggregated by the same keys does not. Joining on
     the keys packed into a struct gives the table a shuffle of its own.
+
+    Where ``rows`` are very many, materialize the table first. Its size is then known in advance,
+    and if it is small the rows are not shuffled at all.
     """
     packed = F.struct(*keys)
     table = table.withColumn("lookup_key", packed).drop(*keys)

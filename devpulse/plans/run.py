@@ -69,6 +69,11 @@ class Run:
         run_id = run_id or datetime.now(UTC).date().isoformat()
         return cls(spark, data_dir, out_dir, run_id, first_day, last_day)
 
+    @property
+    def folder(self) -> str:
+        """Where the run keeps its extracts, rejects and reports."""
+        return f"{self.out_dir}/runs/{self.run_id}"
+
     def landed(self, name: str) -> DataFrame:
         """A landed table within the run's days. If nothing has landed, it is empty."""
         table = open_table(self.spark, self.data_dir, name)
@@ -99,7 +104,7 @@ class Run:
 
     def quarantine(self, job: str, schema: StructType = schemas.QUARANTINE) -> Table:
         """The input that ``job`` rejected in this run."""
-        return self.output(f"runs/{self.run_id}/{job}/rejects", schema)
+        return Table(self.spark, f"{self.folder}/{job}/rejects", schema)
 
     def reject_counts(self, job: str) -> dict[str, int]:
         """How much ``job`` rejected in this run for each of its few reasons."""
@@ -108,4 +113,4 @@ class Run:
 
     def hand_off(self, job: str, schema: StructType) -> CsvFolder:
         """The CSV extract from which ``job`` loads its table in this run."""
-        return CsvFolder(self.spark, f"{self.out_dir}/runs/{self.run_id}/{job}/extract", schema)
+        return CsvFolder(self.spark, f"{self.folder}/{job}/extract", schema)

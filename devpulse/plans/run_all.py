@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devpulse.plans import backfill, correlation, dashboard, popular_repos, questions, repo_activity
 from devpulse.plans.run import Outcome, Run
+from devpulse.sources import files
 
 logger = logging.getLogger(__name__)
 
@@ -74,6 +77,16 @@ def _attempt(run: Run, name: str, retries: int, retry_delay: float) -> JobResult
     return JobResult(Outcome.FAILED, failure)
 
 
+def _report(run: Run, results: dict[str, JobResult]) -> None:
+    """Log how each job ended, and keep that in a new file of the run's folder ``reports``."""
+    report = {}
+    for name, (outcome, error) in results.items():
+        logger.info("Run %s, job %s: %s", run.run_id, name, outcome)
+        report[name] = {"outcome": outcome, "error": str(error) if error else None}
+    path = f"{run.folder}/reports/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json"
+    files.create_text(run.spark, path, json.dumps(report, indent=1))
+
+
 def run_jobs(
     run: Run, names: Iterable[str] = SCHEDULED_JOBS, retries: int = 3, retry_delay: float = 0
 ) -> dict[str, JobResult]:
@@ -95,8 +108,7 @@ def run_jobs(
         for name in ordered:
             started[name] = pool.submit(inheritable_thread_target(run.spark)(run_when_ready), name)
     results = {name: future.result() for name, future in started.items()}
-    for name, result in results.items():
-        logger.info("Run %s, job %s: %s", run.run_id, name, result.outcome)
+    _report(run, results)
     return results
 
 

@@ -36,7 +36,7 @@ def activity_rank_in_language(spark: SparkSession, data_dir: str) -> DataFrame:
     overall = value_positions(repos, [], score, unit=0.01).select(
         score, descending_rank(score).alias("overall_rank")
     )
-    ranked = lookup(repos, lookup(in_language, overall, [score]), ["language", score])
+    ranked = lookup(repos, materialize(lookup(in_language, overall, [score])), ["language", score])
     return ranked.select(*repos.columns, "language_rank", "overall_rank", "language_percentile")
 
 

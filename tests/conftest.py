@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from devpulse.session import CHECKPOINT_SETTING, build_session
-from devpulse.sources import files
+from devpulse.sources.versions import VersionedFolder
 from tests.builders import Stopped, write_inputs
 from tests.messy import messy_tables
 
@@ -73,18 +73,17 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def stop_around_commits(monkeypatch: pytest.MonkeyPatch) -> Callable[[], Counter]:
     """Once called, each table stops the program just before its next commit, then just after."""
-    attempts, commit = Counter(), files.create_text
+    attempts, commit = Counter(), VersionedFolder.publish
 
-    def unreliable_commit(spark: SparkSession, path: str, text: str) -> None:
-        table = os.path.dirname(path)
-        attempts[table] += 1
-        if attempts[table] > 1:
-            commit(spark, path, text)
-        if attempts[table] <= 2:
-            raise Stopped(table)
+    def unreliable_commit(table: VersionedFolder, *content: object) -> None:
+        attempts[table.path] += 1
+        if attempts[table.path] > 1:
+            commit(table, *content)
+        if attempts[table.path] <= 2:
+            raise Stopped(table.path)
 
     def begin() -> Counter:
-        monkeypatch.setattr(files, "create_text", unreliable_commit)
+        monkeypatch.setattr(VersionedFolder, "publish", unreliable_commit)
         return attempts
 
     return begin

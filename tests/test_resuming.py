@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
 
 from devpulse.plans import run_all
@@ -44,9 +47,9 @@ def test_a_failed_job_is_retried_before_those_that_need_it_start(spark, scripted
     ]
 
 
-def test_a_job_that_keeps_failing_stops_only_those_that_need_it(spark, scripted_jobs):
+def test_a_job_that_keeps_failing_stops_only_those_that_need_it(spark, scripted_jobs, out_dir):
     calls = scripted_jobs(question_refresh=99)
-    results = run_jobs(Run.start(spark, "unused"), retries=1)
+    results = run_jobs(Run.start(spark, "unused", out_dir, "weekly"), retries=1)
     assert {name: result.outcome for name, result in results.items()} == {
         "popular_repos": Outcome.LOADED,
         "repo_activity": Outcome.LOADED,
@@ -55,6 +58,9 @@ def test_a_job_that_keeps_failing_stops_only_those_that_need_it(spark, scripted_
         "dashboard": Outcome.SKIPPED,
     }
     assert not {"language_correlation", "dashboard"} & set(calls)
+    (report,) = Path(out_dir).glob("runs/weekly/reports/*.json")
+    failure = {"outcome": "failed", "error": "storage is away"}
+    assert json.loads(report.read_text())["question_refresh"] == failure
     with pytest.raises(RunFailed, match="question_refresh"):
         job_run_all(spark, "unused")
 
