@@ -16,6 +16,8 @@ from devpulse.sources.versions import VersionedFolder
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # By default this is the NUL character, which would then be lost from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
