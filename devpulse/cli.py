@@ -9,13 +9,16 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from devpulse import catalog
+from devpulse import catalog, schemas
+from devpulse.operators.constraints import ConstraintViolation
+from devpulse.plans.imports import import_table
 from devpulse.plans.run import Run
 from devpulse.plans.run_all import JOBS, SCHEDULED_JOBS, run_jobs
 from devpulse.quality.stored import check_required_columns, check_table_keys
 from devpulse.session import build_session, cached
+from devpulse.sources.csv_files import write_csv
 from devpulse.sources.tables import TableNotReady
 from devpulse.sources.views import publish_views, register_views
 from devpulse.streaming.landing import land_responses
@@ -37,6 +40,15 @@ def _session(args: Namespace) -> SparkSession:
     return build_session(args.master, dict(args.conf))
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if not args.save:
+        result.show(args.rows, truncate=False)
+    elif args.format == "csv":
+        write_csv(result, args.save)
+    else:
+        result.write.save(args.save, args.format)
+
+
 def list_queries(args: Namespace) -> int:
     """Name every query and say what it is for."""
     for title, queries in catalog.GROUPS.items():
@@ -52,6 +64,12 @@ def land(args: Namespace) -> int:
     return 0
 
 
+def import_dump(args: Namespace) -> int:
+    """Create a stored table or the language map from a CSV dump with a header."""
+    import_table(_session(args), args.data, args.table, args.csv)
+    return 0
+
+
 def run(args: Namespace) -> int:
     """Run the named jobs, or the five scheduled ones, in dependency order."""
     spark, out_dir = _session(args), args.out or args.data
@@ -74,18 +92,13 @@ def stream(args: Namespace) -> int:
         state_partitions=args.state_partitions,
     )
     chosen = catalog.STREAMS[args.name](_session(args), args.data, args.out or args.data, pace)
-    result = chosen.result() if args.show_only else chosen.run()
-    result.show(args.rows, truncate=False)
+    _deliver(chosen.result() if args.show_only else chosen.run(), args)
     return 0
 
 
 def query(args: Namespace) -> int:
     """Show the result of a query, or save it. The stored tables stay as they are."""
-    result = catalog.QUERIES[args.name](_session(args), args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=False)
+    _deliver(catalog.QUERIES[args.name](_session(args), args.data), args)
     return 0
 
 
@@ -93,7 +106,7 @@ def sql(args: Namespace) -> int:
     """Run a Spark SQL statement over the tables."""
     spark = _session(args)
     register_views(spark, args.data, args.out)
-    spark.sql(args.statement).show(args.rows, truncate=False)
+    _deliver(spark.sql(args.statement), args)
     return 0
 
 
@@ -118,6 +131,8 @@ def build_parser() -> ArgumentParser:
     out.add_argument("--out", help="folder of the tables that jobs write (default: --data)")
     rows = ArgumentParser(add_help=False)
     rows.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    rows.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder instead")
+    rows.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
     parser = ArgumentParser(prog="devpulse", description="Jobs and reports on developer activity.")
     commands = parser.add_subparsers(required=True)
@@ -133,6 +148,10 @@ def build_parser() -> ArgumentParser:
     add("land", land, data).add_argument("inbox", help="folder with one folder per response table")
     add("sql", sql, data, out, rows).add_argument("statement")
 
+    options = add("import", import_dump, data)
+    options.add_argument("table", choices=[*schemas.KEYS, "language_tags"])
+    options.add_argument("csv", help="a file, or a folder of files")
+
     options = add("run", run, data, out)
     options.add_argument("jobs", nargs="*", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     options.add_argument("--run-id", help="give it again to resume the run (default: today)")
@@ -151,7 +170,6 @@ def build_parser() -> ArgumentParser:
 
     options = add("query", query, data, rows)
     options.add_argument("name", choices=catalog.QUERIES, metavar="NAME", help="see 'list'")
-    options.add_argument("--save", metavar="FOLDER", help="write Parquet to this new folder")
     return parser
 
 
@@ -162,6 +180,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("devpulse").setLevel(logging.INFO)
     try:
         return args.command(args)
-    except TableNotReady as error:
+    except (TableNotReady, ConstraintViolation, FileExistsError) as error:
         print(f"devpulse: {error}", file=sys.stderr)
         return 1

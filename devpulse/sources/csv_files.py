@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from devpulse.operators.constraints import require_columns
 from devpulse.sources.tables import empty_rows
 from devpulse.sources.versions import VersionedFolder
 
@@ -56,6 +57,28 @@ def read_csv(spark: SparkSession, folders: list[str], schema: StructType) -> Dat
     return reader.csv(folders)
 
 
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        return text
+    problem = F.concat(F.lit(f"Column {field.name} cannot hold "), text)
+    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(problem))
+    return F.when(F.lower(text) != "nan", value).alias(field.name)
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read another tool's CSV files, whose header names the columns in any order.
+
+    An empty field is null, and so is NaN outside of text. Any other value that does not fit its
+    column fails the read. Times without a zone are in the zone of the session.
+    """
+    dialect = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
+    reader = spark.read.options(**dialect, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    texts = reader.csv(path)
+    require_columns(texts, schema.names)
+    return texts.select(*map(_typed, schema))
+
+
 class CsvFolder(VersionedFolder):
     """CSV files under ``path`` that are replaced as a whole, or not at all."""
 
