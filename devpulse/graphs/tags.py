@@ -12,8 +12,8 @@ from devpulse.graphs.communities import find_communities
 from devpulse.graphs.components import connected_components
 from devpulse.graphs.network import TagNetwork
 from devpulse.graphs.pagerank import relative_ranks
-from devpulse.operators.joins import lookup
-from devpulse.session import materialize
+from devpulse.operators.joins import balanced_lookup, lookup, uncompressed_bytes
+from devpulse.session import materialize_and_measure
 from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.tables import read_table
 
@@ -51,13 +51,18 @@ def tag_families(spark: SparkSession, data_dir: str) -> DataFrame:
     together = F.col("together")
     either = F.col("count_a") + F.col("count_b") - together
     strong = network.pairs_with_counts().where((together >= 2) & (10 * together >= either))
-    tags = _all_tags_with(network, connected_components(strong))
-    members = materialize(tags.select("tag", F.coalesce("component", "tag").alias("family")))
+    families = _all_tags_with(network, connected_components(strong)).select(
+        "tag", F.coalesce("component", "tag").alias("family"), "question_count"
+    )
+    members, measured = materialize_and_measure(families, size=uncompressed_bytes())
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     tagged = questions.select("question_id", F.explode(tag_set("tags")).alias("tag"))
-    reach = lookup(tagged, members, ["tag"]).groupBy("family")
-    reach = reach.agg(F.count_distinct("question_id").alias("family_questions"))
-    return lookup(members, sizes.join(reach, "family"), ["family"])
+    reach = (
+        balanced_lookup(tagged, members, ["tag"], "question_count", size=measured["size"])
+        .groupBy("family")
+        .agg(F.count_distinct("question_id").alias("family_questions"))
+    )
+    return lookup(members.select("tag", "family"), sizes.join(reach, "family"), ["family"])
 
 
 def tag_language_roots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from devpulse.functions.columns import computed_once, or_zero
 from devpulse.functions.text import tag_set
 from devpulse.graphs.network import TagNetwork
 from devpulse.models.holdout import is_held_out
-from devpulse.operators.joins import lookup
+from devpulse.operators.joins import balanced_lookup
 from devpulse.operators.selection import top, top_per_group
-from devpulse.session import materialize
 from devpulse.sources.tables import read_table
 
 # Added to a tag's number of questions, so that one shared question of a rare tag counts little.
@@ -24,7 +23,7 @@ def _companions(network: TagNetwork, depth: int) -> DataFrame:
     miss = 1 - F.col("weight") / (F.col("question_count") + SHRINKAGE)
     companions = F.sort_array(F.collect_list(F.struct(miss.alias("miss"), "target")))
     counted = best.join(network.tags, F.col("source") == F.col("tag"))
-    return counted.groupBy("tag").agg(companions.alias("companions"))
+    return counted.groupBy("tag", "question_count").agg(companions.alias("companions"))
 
 
 def suggest_tags(network: TagNetwork, questions: DataFrame, count: int) -> DataFrame:
@@ -40,7 +39,7 @@ def suggest_tags(network: TagNetwork, questions: DataFrame, count: int) -> DataF
     common = common.agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]).scalar()
 
     by_tag = questions.withColumn("tag", F.explode_outer("known"))
-    offers = lookup(by_tag, materialize(_companions(network, depth)), ["tag"], "left")
+    offers = balanced_lookup(by_tag, _companions(network, depth), ["tag"], "question_count", "left")
     needed = F.slice("companions", 1, F.size("known") + count)
     ranked = offers.groupBy(*questions.columns).agg(
         F.sort_array(F.flatten(F.collect_list(needed)))["target"].alias("candidates")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import computed_once
+from devpulse.operators.joins import balanced_lookup, uncompressed_bytes
 from devpulse.session import materialize_and_measure
 
 
@@ -40,7 +41,7 @@ def frequent_itemsets(
     """
     no_items = F.array().cast("array<string>")
     growing = baskets.select(no_items.alias("itemset"), F.sort_array(items).alias("rest"), *weights)
-    levels = []
+    support, levels = F.col(weights[0]), []
     while True:
         grown = growing.select("*", F.posexplode("rest").alias("position", "item")).select(
             F.concat("itemset", F.array("item")).alias("itemset"),
@@ -51,10 +52,14 @@ def frequent_itemsets(
             *(F.sum(name).alias(name) for name in weights), F.max(F.size("rest")).alias("room")
         )
         frequent, level = materialize_and_measure(
-            sums.where(F.col(weights[0]) >= min_support), sets=F.count("*"), room=F.max("room")
+            sums.where(support >= min_support),
+            sets=F.count("*"),
+            room=F.max("room"),
+            size=uncompressed_bytes(),
         )
         levels.append(frequent.drop("room"))
         # A larger set has one subset of this size for each of its items, and all are frequent.
         if level["sets"] <= len(levels) or not level["room"]:
             return reduce(DataFrame.unionByName, levels)
-        growing = grown.join(frequent.select("itemset"), "itemset", "left_semi")
+        kept = frequent.select("itemset", support.alias("support"))
+        growing = balanced_lookup(grown, kept, ["itemset"], "support", size=level["size"])

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.functions.columns import or_zero
+from devpulse.session import materialize_and_measure
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A key is split into as many parts as it has shares of this size in the rows. Fewer than 4,096 keys
+# can have more than one.
+SALT_SHARE = 1 / 4096
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null matches null.
@@ -15,10 +24,41 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     partitions of hot keys over many tasks. It can split them only if both sides come straight
     from a shuffle, which a table that was just aggregated by the same keys does not. Joining on
     the keys packed into a struct gives the table a shuffle of its own.
-
-    Where ``rows`` are very many, materialize the table first. Its size is then known in advance,
-    and if it is small the rows are not shuffled at all.
     """
     packed = F.struct(*keys)
     table = table.withColumn("lookup_key", packed).drop(*keys)
     return rows.withColumn("lookup_key", packed).join(table, "lookup_key", how).drop("lookup_key")
+
+
+def uncompressed_bytes() -> Column:
+    """Aggregate: the size of all rows as JSON text, which is near their size in memory."""
+    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
+def balanced_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    how: str = "inner",
+    size: int | None = None,
+) -> DataFrame:
+    """Like ``lookup``, for very many distinct ``rows`` whose share per key is known.
+
+    The table's column ``weight`` is in proportion to the rows with that key, and is dropped. A
+    small table is broadcast, so that the rows are not shuffled at all. Against a larger one the hot
+    keys are salted. Pass the ``size`` of a table that has already been materialized and measured.
+    """
+    if size is None:
+        table, measured = materialize_and_measure(table, size=uncompressed_bytes())
+        size = measured["size"]
+    if size <= MAX_BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(table.drop(weight)), keys, how)
+
+    share = F.col(weight) / table.agg(F.sum(weight)).first()[0]
+    table = table.withColumn("salts", F.ceil(share / SALT_SHARE)).drop(weight)
+    hot_keys = F.broadcast(table.where(F.col("salts") > 1).select(*keys, "salts"))
+    salt = or_zero(F.pmod(F.xxhash64(*rows.columns), "salts")).alias("salt")
+    salted = lookup(rows, hot_keys, keys, "left").select(*rows.columns, salt)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return lookup(salted, copies, [*keys, "salt"], how).drop("salt", "salts")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from devpulse.functions.columns import or_zero
 from devpulse.functions.dates import utc_week
 from devpulse.functions.text import language_key
-from devpulse.operators.joins import lookup
+from devpulse.operators.joins import balanced_lookup, lookup
 from devpulse.operators.ranking import descending_rank, value_positions
 from devpulse.operators.selection import latest_per_key, top_per_group
 from devpulse.plans.repo_activity import analyse, match_responses
@@ -30,13 +30,15 @@ def activity_rank_in_language(spark: SparkSession, data_dir: str) -> DataFrame:
     in_language = value_positions(repos, ["language"], score, unit=0.01).select(
         "language",
         score,
+        "tied",
         descending_rank(score).alias("language_rank"),
         (F.col("at_most") / F.col("total")).alias("language_percentile"),
     )
     overall = value_positions(repos, [], score, unit=0.01).select(
         score, descending_rank(score).alias("overall_rank")
     )
-    ranked = lookup(repos, materialize(lookup(in_language, overall, [score])), ["language", score])
+    ranks = lookup(in_language, overall, [score])
+    ranked = balanced_lookup(repos, ranks, ["language", score], weight="tied")
     return ranked.select(*repos.columns, "language_rank", "overall_rank", "language_percentile")
 
 
@@ -67,8 +69,9 @@ def repo_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_rank_in_language(rows: DataFrame, value: str, name: str, among: DataFrame) -> DataFrame:
     positions = value_positions(among, ["language"], value)
-    ranks = positions.select("language", value, descending_rank(value).cast("int").alias(name))
-    return lookup(rows, ranks, ["language", value])
+    rank = descending_rank(value).cast("int").alias(name)
+    ranks = positions.select("language", value, "tied", rank)
+    return balanced_lookup(rows, ranks, ["language", value], weight="tied")
 
 
 def stale_popular_repos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,8 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from devpulse.operators import languages, merge, ranking, selection, sequences
+from devpulse.operators import joins, languages, merge, ranking, selection, sequences
 from devpulse.operators.itemsets import frequent_itemsets, item_pairs
-from devpulse.operators.joins import lookup
 from tests.builders import at, frame
 from tests.compare import plan_of, values_of
 
@@ -117,7 +116,7 @@ def test_upsert_keeps_ids_and_is_idempotent(spark):
 def test_lookup_matches_null_keys(spark):
     rows = frame(spark, "key int", [(1,), (None,), (2,)])
     table = frame(spark, "key int, name string", [(1, "one"), (None, "none")])
-    joined = lookup(rows, table, ["key"], "left")
+    joined = joins.lookup(rows, table, ["key"], "left")
     assert values_of(joined) == [(None, "none"), (1, "one"), (2, None)]
 
 
@@ -128,11 +127,28 @@ def test_lookup_lets_spark_split_a_hot_key(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", "32")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
-    total = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.count("*"), F.max("id"))
+    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
+    total = joined.agg(F.count("*"), F.max("id"))
     assert total.collect()[0][0] == 60_000
     assert "skew=true" in plan_of(total)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "salted"])
+def test_a_balanced_lookup_gives_no_task_a_hot_key(spark, set_conf, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    key = F.when(F.col("id") >= 10_000, F.col("id") % 10_000)
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", key)
+    table = rows.groupBy("key").agg(F.count("*").alias("rows"), F.min("id").alias("first"))
+    joined = joins.balanced_lookup(rows, table.where("first != 10007"), ["key"], "rows", "left")
+    found = values_of(joined.select("id", "first", F.spark_partition_id()))
+
+    firsts = [None if first == 10_007 else first for first in range(10_000, 20_000)]
+    assert [first for _, first, _ in found] == [0] * 10_000 + firsts * 2
+    assert max(Counter(task for _, _, task in found).values()) < 1.2 * 30_000 / 8
+
+
 def test_pairs_stay_within_their_row(spark):
     rows = frame(spark, "items array<string>", [(["c", "a", "b"],), (["d"],), ([],), (None,)])
     assert values_of(item_pairs(rows, F.col("items"))) == [("a", "b"), ("a", "c"), ("b", "c")]

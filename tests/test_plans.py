@@ -7,6 +7,7 @@ import re
 import pytest
 
 from devpulse.catalog import QUERIES
+from devpulse.operators import joins
 from devpulse.plans.correlation import correlate
 from devpulse.plans.dashboard import literal_dashboard
 from devpulse.plans.run import Run
@@ -14,7 +15,7 @@ from devpulse.sources.extracts import popular_items
 from devpulse.sources.responses import accepted
 from devpulse.sources.tables import read_table
 from tests.builders import day
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 ALL_PAIRS = re.compile("CartesianProduct|NestedLoopJoin")
 
@@ -38,6 +39,22 @@ def test_grids_and_time_lookups_need_no_join_of_all_pairs(spark, sample_dir, nam
     assert not ALL_PAIRS.search(plan_of(QUERIES[name](spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "activity_rank_in_language",
+        "stale_popular_repos",
+        "frequent_tag_sets",
+        "tag_families",
+        "suggest_question_tags",
+    ],
+)
+def test_salting_gives_the_same_rows_as_broadcasting(spark, messy_dir, monkeypatch, name):
+    broadcast = rows_of(QUERIES[name](spark, messy_dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(QUERIES[name](spark, messy_dir), broadcast)
+
+
 def test_the_dashboard_joins_aggregates_and_reads_no_titles(spark, sample_dir):
     names = ("stored_repos", "stored_questions", "correlation_history")
     plan = plan_of(literal_dashboard(*(read_table(spark, sample_dir, name) for name in names)))
