@@ -15,11 +15,6 @@ def new_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return incoming.join(stored.select(key), key, "left_anti")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """All incoming rows, and the stored rows that they don't replace."""
-    return new_rows(stored, incoming, key).unionByName(incoming)
-
-
 def upsert_keeping_ids(
     stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:

@@ -74,8 +74,8 @@ def column_report(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 def check_required_columns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Test that the repository table has the columns that its readers need, and count nulls.
 
-    A missing column is logged as an error and shown in the report. With ``strict``, as in the
-    ``check`` command, it raises ``ConstraintViolation``.
+    A missing column is logged as an error and shown in the report. It makes the ``check``
+    command fail, and with ``strict`` it raises ``ConstraintViolation``.
     """
     repos = open_table(spark, data_dir, "stored_repos").read_as_written()
     try:
