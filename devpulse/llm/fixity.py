@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from devpulse.llm.tables import broadcast_if_few
 from devpulse.llm.warc import hash_records, read_archive
 from devpulse.session import materialize_and_measure, scratch_folder
+from devpulse.sources import files
 
 RANGE_BYTES = 2**16
 FANOUT = 32
@@ -35,8 +36,9 @@ class MerkleTrees:
     levels: Sequence[DataFrame]
 
     @classmethod
-    def load(cls, spark: SparkSession, folders: Sequence[str], height: int) -> MerkleTrees:
-        """Trees of the same shape that earlier runs have built, to audit them against each other."""
+    def load(cls, spark: SparkSession, folders: Sequence[str]) -> MerkleTrees:
+        """Trees of one shape that were built at other times or sites, to audit them together."""
+        height = len(files.list_names(spark, folders[0]))
         paths = ([f"{folder}/level-{level}" for folder in folders] for level in range(height))
         return cls([spark.read.parquet(*of_level) for of_level in paths])
 

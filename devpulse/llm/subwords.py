@@ -41,6 +41,9 @@ class Vocabulary:
         self.size = self.end_id + 1
         self.dtype = np.dtype("<u2" if self.size <= 2**16 else "<u4")
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_loaded"}
+
     @cached_property
     def _loaded(self) -> tuple[tiktoken.Encoding, np.ndarray]:
         """The encoder, and the number of bytes in each token."""
