@@ -54,17 +54,23 @@ def _prefixes(block: pa.Table, sets: Ragged, frequencies: np.ndarray, percent: i
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, percent: int = 75, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    count_links: bool = True,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     A shingle is a run of ``width`` words, with A to Z in lower case. A text of fewer words is one
     shingle, and a null or blank text has none and is linked with nothing.
 
-    Returns for every row its ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that
-    links lead to, or its own) and ``n_links`` (the other rows that it is linked with). Repeated
-    rows stay and are linked like any copies, and a null id never names a component that has
-    another. Other columns are ignored, and no rows give no rows.
+    Returns for every row its ``doc_id``, ``n_shingles`` and ``component_id`` (the lowest id that
+    links lead to, or its own). ``count_links`` adds ``n_links``, the other rows that it is linked
+    with. Without it the components are the same, but a huge group of near copies costs far less.
+
+    Repeated rows stay and are linked like any copies, and a null id never names a component that
+    has another. Other columns are ignored, and no rows give no rows.
     """
     check_percent(percent)
     with freeing_shuffles(docs.sparkSession):
@@ -78,7 +84,7 @@ def jaccard_join(
                 block_bytes=block_bytes,
             )
         )
-        clusters = cluster_sets(sets, percent)
+        clusters = cluster_sets(sets, percent, count_links)
 
     sets = sets.select("doc_id", "size", "digest")
     clustered = lookup(sets.where(F.isnotnull("digest")), clusters, ["digest"])
@@ -86,7 +92,7 @@ def jaccard_join(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first_doc", "doc_id").alias("component_id"),
-        or_zero("links").alias("n_links"),
+        *([or_zero("links").alias("n_links")] if count_links else []),
     )
 
 

@@ -178,7 +178,7 @@ def find_repeats(
         )
     )
     excerpts = units.where(F.isnull("group")).groupBy("digest").agg(*document_range())
-    components = cluster_sets(units, rules.percent).drop("links").unionByName(excerpts)
+    components = cluster_sets(units, rules.percent, count_links=False).unionByName(excerpts)
     places = units.select(*_DOCUMENT, "start", "end", "digest")
     return (
         lookup(places, components.where("first_doc < last_doc"), ["digest"])

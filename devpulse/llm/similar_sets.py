@@ -10,7 +10,9 @@ among thousands of near copies, so pairs never become rows here:
 4. A meeting filters its pairs of groups, expands them to their nodes and verifies those. It
    returns one row per linked node: its number of links, and an edge that keeps it connected.
 
-Two nodes can only meet as the pair of their tiles, so every link is found exactly once.
+Two nodes can only meet as the pair of their tiles, so every link is found exactly once. Counting
+the links of a crowd takes work by the square of its tiles. Components alone do not: there, the
+tiles of a huge crowd meet only its first, and a second round compares what that has left apart.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ TILE_SETS = 1024
 _SET_TOKENS = 512
 # A group or a crowd may fill this share of a tile before it is split or gets tiles of its own.
 _LARGE = 1 / 8
+# A crowd of more tiles is huge.
+HUGE_TILES = 8
 
 
 def check_percent(percent: int) -> None:
@@ -76,37 +80,44 @@ def store_sets(sets: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def cluster_sets(sets: DataFrame, percent: int) -> DataFrame:
+def cluster_sets(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """One row per ``digest`` of the stored ``sets``, which also have a ``doc_id``.
 
     Two sets are linked if they share a key and their similarity is at least ``percent``.
-    ``first_doc`` and ``last_doc`` are the lowest and highest ids that links lead to, and ``links``
-    counts the other rows that a row with this digest is linked with, its copies included.
+    ``first_doc`` and ``last_doc`` are the lowest and highest ids that links lead to. With
+    ``count_links``, ``links`` counts the other rows that a row with this digest is linked with,
+    its copies included.
     """
     nodes = materialize(_nodes(sets))
-    meetings = _meetings(_tiled_groups(nodes, sets, percent))
-    verified = materialize(
-        meetings.join(nodes.select("leader", "node", "copies"), "leader")
-        .join(sets.where(F.size("keys") > 0).select("node", "size", "keys", "tokens"), "node")
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .groupBy("low", "high")
-        .applyInArrow(lambda rows: _verify(rows, percent), "node long, lowest long, links long")
+    groups, total = materialize_and_measure(
+        _crowded_groups(nodes, sets, percent), tiles=F.ceil(F.sum(_load()))
     )
-    edges = verified.select(F.col("lowest").alias("a"), F.col("node").alias("b")).where("a < b")
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = materialize(
-        nodes.join(connected_components(edges), "node", "left")
-        .join(links, "node", "left")
-        .select(
-            "digest",
-            "first_doc",
-            "last_doc",
-            F.coalesce("component", "node").alias("component"),
-            (or_zero("links") + F.col("copies") - 1).alias("links"),
+
+    def tiled(groups: DataFrame) -> DataFrame:
+        return _with_tiles(groups, total["tiles"] or 1)
+
+    def verify(postings: DataFrame) -> DataFrame:
+        return materialize(
+            _meetings(postings)
+            .join(nodes.select("leader", "node", "copies"), "leader")
+            .join(sets.where(F.size("keys") > 0).select("node", "size", "keys", "tokens"), "node")
+            .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+            .groupBy("low", "high")
+            .applyInArrow(lambda rows: _verify(rows, percent), "node long, lowest long, links long")
         )
-    )
-    components = nodes.groupBy("component").agg(*document_range("first_doc", "last_doc"))
-    return lookup(nodes.drop("first_doc", "last_doc"), components, ["component"]).drop("component")
+
+    groups = tiled(groups)
+    if count_links:
+        groups = groups.withColumn("passive", F.lit(False))
+    verified = verify(_postings(groups))
+    linked = _with_components(nodes, verified)
+    if not (waiting := groups.where("passive")).isEmpty():
+        postings = _postings(tiled(_by_component(waiting, linked)))
+        linked = _with_components(nodes, verified.union(verify(_mark_connected(postings))))
+
+    components = linked.groupBy("component").agg(*document_range("first_doc", "last_doc"))
+    clusters = lookup(linked.select("digest", "links", "component"), components, ["component"])
+    return clusters.drop("component") if count_links else clusters.drop("component", "links")
 
 
 def document_range(first: str = "doc_id", last: str = "doc_id") -> Sequence[Column]:
@@ -132,8 +143,8 @@ def _nodes(sets: DataFrame) -> DataFrame:
     return lookup(nodes, groups, ["group"]).withColumns(led).drop("group")
 
 
-def _tiled_groups(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The groups that share a key, each with its ``tile`` and those keys as ``postings``.
+def _crowded_groups(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups that share keys, with those as ``postings`` and the most crowded as ``home``.
 
     A posting's ``reach`` is the largest set that could match if that key is the first in common.
     """
@@ -146,38 +157,81 @@ def _tiled_groups(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("leader", "members", "size", F.col("keys").alias("key"), reach.alias("reach"))
     )
     crowds = postings.groupBy("key").agg(F.sum("members").alias("crowd")).where("crowd > 1")
-    groups, total = materialize_and_measure(
+    return (
         lookup(postings, crowds, ["key"])
         .groupBy("leader", "members", "size")
         .agg(
             F.max(F.struct("crowd", "key"))["key"].alias("home"),
             F.collect_list(F.struct("key", "reach")).alias("postings"),
-        ),
-        tiles=F.ceil(F.sum(_load())),
+        )
     )
+
+
+def _with_tiles(groups: DataFrame, shared_tiles: int) -> DataFrame:
+    """Add each group's ``tile``. All tiles of a huge crowd but the first are ``passive``."""
     homes = groups.groupBy("home").agg(F.sum(_load()).alias("load")).where(F.col("load") > _LARGE)
-    own = F.xxhash64("home", F.pmod(F.xxhash64("leader"), F.ceil("load")))
-    shared = F.pmod(F.xxhash64("home"), F.lit(total["tiles"] or 1))
-    tile = F.when(F.isnotnull("load"), own).otherwise(shared)
-    return lookup(groups, homes, ["home"], "left").withColumn("tile", tile)
+    part = F.pmod(F.xxhash64("leader"), F.ceil("load"))
+    shared = F.pmod(F.xxhash64("home"), F.lit(shared_tiles))
+    tile = F.when(F.isnotnull("load"), F.xxhash64("home", part)).otherwise(shared)
+    passive = ((F.col("load") > HUGE_TILES) & (part > 0)).eqNullSafe(True)
+    placed = lookup(groups, homes, ["home"], "left")
+    return placed.withColumns({"tile": tile, "passive": passive}).drop("load")
+
 
+def _postings(groups: DataFrame) -> DataFrame:
+    return groups.select("*", F.inline("postings")).drop("postings")
 
-def _meetings(groups: DataFrame) -> DataFrame:
-    """Each group with every ``other`` tile, or its own, in which it may have a partner."""
-    postings = groups.select("leader", "members", "size", "tile", F.inline("postings"))
-    present = postings.groupBy("key", F.col("tile").alias("other")).agg(
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """Each group with every ``other`` tile, or its own, in which it may have a partner.
+
+    Two ``passive`` postings do not meet.
+    """
+    present = postings.groupBy("key", "passive", F.col("tile").alias("other")).agg(
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
         F.sum("members").alias("crowd"),
     )
+    partners = F.when(F.col("passive"), F.lit([False])).otherwise(F.lit([False, True]))
     return (
-        postings.join(present, "key")
-        .where("least_size <= reach AND size <= most_reach AND (other != tile OR crowd > 1)")
+        postings.withColumn("partner", F.explode(partners))
+        .join(present.withColumnRenamed("passive", "partner"), ["key", "partner"])
+        .where("least_size <= reach AND size <= most_reach")
+        .where("other != tile OR partner != passive OR crowd > 1")
         .select("leader", "tile", "other")
         .distinct()
     )
 
 
+def _with_components(nodes: DataFrame, verified: DataFrame) -> DataFrame:
+    """Add each node's ``component`` and its number of ``links``."""
+    edges = verified.select(F.col("lowest").alias("a"), F.col("node").alias("b")).where("a < b")
+    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+    return materialize(
+        nodes.join(connected_components(edges), "node", "left")
+        .join(links, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("links", or_zero("links") + F.col("copies") - 1)
+    )
+
+
+def _by_component(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the ``component`` that all of a group's nodes are in. A large one gets its own homes."""
+    agreed = F.when(F.min("component") == F.max("component"), F.min("component"))
+    groups = groups.join(nodes.groupBy("leader").agg(agreed.alias("component")), "leader")
+    large = groups.groupBy("component").agg((F.sum(_load()) > _LARGE).alias("large"))
+    home = F.xxhash64("home", F.when(F.col("large"), F.col("component")))
+    return materialize(lookup(groups, large, ["component"]).withColumn("home", home))
+
+
+def _mark_connected(postings: DataFrame) -> DataFrame:
+    """Make ``passive`` the postings of each key's main component, as those need no more links."""
+    shares = postings.groupBy("key", "component").count()
+    main = shares.groupBy("key").agg(F.max(F.struct("count", "component")).alias("main"))
+    connected = (F.col("component") == F.col("main.component")).eqNullSafe(True)
+    return materialize(lookup(postings, main, ["key"]).withColumn("passive", connected))
+
+
 def _verify(meeting: pa.Table, percent: int) -> pa.Table:
     """The links between the two tiles of a meeting, or within its only one."""
     meeting = meeting.sort_by("node")
