@@ -44,7 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     docs = docs.select(*COLUMNS).where(F.isnotnull("doc_id"))
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         docs = docs.groupBy("doc_id").agg(F.min(F.struct(*COLUMNS)).alias("row")).select("row.*")
-    return _without(docs, jaccard_join(docs).where("doc_id != component_id"))
+    classes = jaccard_join(docs, count_links=False)
+    return _without(docs, classes.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
