@@ -6,22 +6,42 @@ and then single nodes move to the community that suits them best.
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import or_zero
-from devpulse.operators.joins import lookup
-from devpulse.session import materialize, materialize_and_measure
+from devpulse.operators.joins import balanced_lookup, lookup, uncompressed_bytes
+from devpulse.session import materialize_and_measure
 
 
 def _volumes(members: DataFrame, community: str, name: str) -> DataFrame:
     return members.groupBy(F.col("community").alias(community)).agg(F.sum("degree").alias(name))
 
 
-def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
+class _Members(NamedTuple):
+    """Each ``node`` with its ``degree`` and ``community``, and the measured size of those rows."""
+
+    rows: DataFrame
+    size: int
+
+    def added_to(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        """``rows`` with ``columns`` of their ``node``. A hub's rows are spread by its degree."""
+        table = self.rows.select("node", F.col("degree").alias("rows"), *columns)
+        return balanced_lookup(rows, table, ["node"], "rows", size=self.size)
+
+
+def _store(members: DataFrame, measure: Column) -> tuple[_Members, float]:
+    rows, measured = materialize_and_measure(members, size=uncompressed_bytes(), value=measure)
+    return _Members(rows, measured["size"]), measured["value"]
+
+
+def _ties(links: DataFrame, members: _Members) -> DataFrame:
     """Each link as the ``node`` that it leaves and the ``option``, the community that it enters."""
-    targets = members.select(F.col("node").alias("target"), F.col("community").alias("option"))
-    return links.join(targets, "target").select(F.col("source").alias("node"), "option", "weight")
+    entered = members.added_to(links.withColumnRenamed("target", "node"), "community")
+    return entered.select("source", "community", "weight").toDF("node", "option", "weight")
 
 
 def _surplus(own_volume: str, other_volume: Column, total: int) -> Column:
@@ -29,21 +49,21 @@ def _surplus(own_volume: str, other_volume: Column, total: int) -> Column:
     return F.col("weight") - F.col(own_volume) / total * other_volume
 
 
-def _merge_communities(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
+def _merge_communities(links: DataFrame, members: _Members, total: int) -> DataFrame:
     """Let each community join the larger neighbour that adds most modularity, if any adds some.
 
     Joining only upwards keeps two communities from swapping places. ``gain`` is a node's part of
     the modularity added.
     """
-    ties = _ties(links, members).join(members, "node").groupBy("community", "option")
+    ties = members.added_to(_ties(links, members), "community").groupBy("community", "option")
     ties = ties.agg(F.sum("weight").alias("weight"))
-    ties = lookup(ties, _volumes(members, "community", "own"), ["community"])
-    ties = lookup(ties, _volumes(members, "option", "volume"), ["option"])
+    ties = lookup(ties, _volumes(members.rows, "community", "own"), ["community"])
+    ties = lookup(ties, _volumes(members.rows, "option", "volume"), ["option"])
     gain = 2 * _surplus("own", F.col("volume"), total) / total / F.col("own")
     upwards = F.struct("volume", "option") > F.struct("own", "community")
     best = ties.where(upwards & (gain > 0)).groupBy("community")
     best = best.agg(F.max(F.struct(gain.alias("gain"), "option")).alias("best"))
-    return lookup(members, best, ["community"], "left").select(
+    return lookup(members.rows, best, ["community"], "left").select(
         "node",
         "degree",
         F.coalesce("best.option", "community").alias("community"),
@@ -51,32 +71,30 @@ def _merge_communities(links: DataFrame, members: DataFrame, total: int) -> Data
     )
 
 
-def _move_nodes(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
+def _move_nodes(links: DataFrame, members: _Members, total: int) -> DataFrame:
     """Put each node into the community, its own or a neighbour's, that gains most by it."""
-    ties = _ties(links, members).union(members.select("node", "community", F.lit(0)))
+    ties = _ties(links, members).union(members.rows.select("node", "community", F.lit(0)))
     ties = ties.groupBy("node", "option").agg(F.sum("weight").alias("weight"))
-    ties = lookup(ties, _volumes(members, "option", "volume"), ["option"]).join(members, "node")
+    ties = lookup(ties, _volumes(members.rows, "option", "volume"), ["option"])
+    ties = members.added_to(ties, "degree", "community")
     stays = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     merit = F.struct(_surplus("degree", others, total), stays, "option")
     return ties.groupBy("node", "degree").agg(F.max_by("option", merit).alias("community"))
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.005, max_sweeps: int = 20) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """The ``community`` of each linked ``node``, as an arbitrary but repeatable label.
 
     ``links`` holds every edge in both directions. The search ends once merging adds less than
-    ``min_gain`` to the modularity, which is at most 1.
+    ``min_gain`` to the modularity. That lies between -1/2 and 1, so a search that gains more than
+    this range in all is going in circles, and fails.
     """
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    members, graph = materialize_and_measure(
-        degrees.withColumn("community", F.col("node")), total=F.sum("degree")
-    )
-    for _ in range(max_sweeps if graph["total"] else 0):
-        members, merged = materialize_and_measure(
-            _merge_communities(links, members, graph["total"]), gain=F.sum("gain")
-        )
-        if merged["gain"] < min_gain:
-            break
-        members = materialize(_move_nodes(links, members, graph["total"]))
-    return members.select("node", "community")
+    members, total = _store(degrees.withColumn("community", F.col("node")), F.sum("degree"))
+    for _ in range(math.ceil(1.5 / min_gain)):
+        members, gain = _store(_merge_communities(links, members, total or 1), F.sum("gain"))
+        if (gain or 0) < min_gain:
+            return members.rows.select("node", "community")
+        members, _ = _store(_move_nodes(links, members, total), F.count("*"))
+    raise RuntimeError("The communities do not settle")

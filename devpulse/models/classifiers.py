@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+import math
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.functions.columns import computed_once
+from devpulse.functions.columns import computed_once, or_zero
 from devpulse.functions.text import tag_set, word_set
 from devpulse.models.holdout import is_held_out
 from devpulse.models.storage import ModelFolder
+from devpulse.operators.joins import balanced_lookup
 from devpulse.operators.languages import with_languages
 from devpulse.plans.run import Run
-from devpulse.session import cached
+from devpulse.session import cached, materialize_and_measure
 from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.tables import read_documents
 
@@ -25,11 +28,19 @@ HASHED_FEATURES = 2**16
 # The ridge penalty against the summed loss. It fades as the training questions grow in number.
 RIDGE_PENALTY = 20.0
 
-# Each iteration is a pass over the training questions. Held-out accuracy levels off before this.
-MAX_ITERATIONS = 15
+# The fit ends once the loss improves by less than this share. It fails if that takes too long.
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 500
+
+# Added to every word's count under every language.
+SMOOTHING = 0.1
+
+# Log-probabilities are summed in these units, so that the order of a sum cannot change it.
+_LOG_UNIT = 1e-9
 
-# A word that every title is given, so that a vocabulary exists even if all titles are empty.
-_ANY_TITLE = "<title>"
+
+class NotConverged(RuntimeError):
+    """A fit used up its iterations while it was still improving."""
 
 
 def with_features(questions: DataFrame) -> DataFrame:
@@ -49,11 +60,15 @@ def fit_answer_model(training: DataFrame, examples: int) -> LogisticRegressionMo
         family="binomial",
         regParam=RIDGE_PENALTY / examples,
         standardization=False,
+        tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
     )
     label = F.col("is_answered").cast("double").alias("label")
     with cached(with_features(training).select(label, "features")) as labelled:
-        return regression.fit(labelled)
+        model = regression.fit(labelled)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"The answer model has not settled after {MAX_ITERATIONS} iterations")
+    return model
 
 
 def with_answer_probability(questions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -87,17 +102,51 @@ def predict_question_answered(
     return scored.select("question_id", "is_answered", "probability")
 
 
-def fit_language_model(training: DataFrame) -> PipelineModel | None:
-    """Naive Bayes from ``words`` to ``predicted_language``; None if there are no examples."""
-    indexer = StringIndexer(inputCol="actual_language", outputCol="label").fit(training)
-    if not indexer.labels:
+class LanguageModel(NamedTuple):
+    """Naive Bayes as a table: each ``word`` has its ``titles`` and one of ``logs`` per language."""
+
+    languages: list[str]
+    priors: list[int]
+    words: DataFrame
+
+
+def fit_language_model(training: DataFrame) -> LanguageModel | None:
+    """Learn ``actual_language`` from all ``words``, however many; None if there are no examples.
+
+    Only the languages are collected, and the language map bounds those.
+    """
+    examples = dict(sorted(training.groupBy("actual_language").count().collect()))
+    if not examples:
         return None
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_language", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+    columns = {f"count_{at}": language for at, language in enumerate(examples)}
+    label = F.col("actual_language")
+    counts = [F.count_if(label == language).alias(name) for name, language in columns.items()]
+    words, totals = materialize_and_measure(
+        training.select(label, F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("titles"), *counts),
+        words=F.count("*"),
+        **{name: or_zero(F.sum(name)) for name in columns},
+    )
+    smoothed_words = SMOOTHING * max(totals["words"], 1)
+    shares = ((F.col(name) + SMOOTHING) / (totals[name] + smoothed_words) for name in columns)
+    logs = F.array(*(F.floor(F.log(share) / _LOG_UNIT) for share in shares))
+    priors = [math.floor(math.log(count) / _LOG_UNIT) for count in examples.values()]
+    return LanguageModel(list(examples), priors, words.select("word", "titles", logs.alias("logs")))
+
+
+def with_predicted_language(titles: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace the ``words`` of distinct rows by the likeliest language, the first among equals."""
+    others = [name for name in titles.columns if name != "words"]
+    words = titles.select(*others, F.explode_outer("words").alias("word"))
+    scores = (or_zero(F.sum(F.get("logs", at))) + prior for at, prior in enumerate(model.priors))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return (
+        balanced_lookup(words, model.words, ["word"], "titles", "left")
+        .groupBy(*others)
+        .agg(F.array(*scores).alias("scores"))
+        .select(*others, F.element_at(F.lit(model.languages), best).alias("predicted_language"))
+    )
 
 
 def predict_question_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +162,7 @@ def predict_question_language(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = questions.where(F.size("languages") <= 1).select(
         "question_id",
         F.get("languages", 0).alias("actual_language"),
-        F.concat(word_set("title"), F.lit([_ANY_TITLE])).alias("words"),
+        word_set("title").alias("words"),
     )
     teaches = F.isnotnull("actual_language") & ~is_held_out()
     with cached(titles.where(teaches)) as training:
@@ -121,4 +170,4 @@ def predict_question_language(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = titles.where(~teaches)
     if model is None:
         return asked.drop("words").withColumn("predicted_language", F.lit(None).cast("string"))
-    return model.transform(asked).select("question_id", "actual_language", "predicted_language")
+    return with_predicted_language(asked, model)

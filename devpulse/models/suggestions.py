@@ -16,36 +16,72 @@ from devpulse.sources.tables import read_table
 # Added to a tag's number of questions, so that one shared question of a rare tag counts little.
 SHRINKAGE = 10
 
+# Nearly all questions have at most so many tags.
+FEW_TAGS = 8
 
-def _companions(network: TagNetwork, depth: int) -> DataFrame:
-    """Each tag's best ``companions``, with the share of its questions that would ``miss`` them."""
-    best = top_per_group(network.links(), ["source"], [F.desc("weight"), "target"], depth)
-    miss = 1 - F.col("weight") / (F.col("question_count") + SHRINKAGE)
-    companions = F.sort_array(F.collect_list(F.struct(miss.alias("miss"), "target")))
-    counted = best.join(network.tags, F.col("source") == F.col("tag"))
-    return counted.groupBy("tag", "question_count").agg(companions.alias("companions"))
 
+def _weighted_links(network: TagNetwork, links: DataFrame) -> DataFrame:
+    """Each link from a ``tag``, with the share of the tag's questions that ``miss`` the target."""
+    tags = network.tags.withColumn("rows", F.col("question_count"))
+    counted = balanced_lookup(links.withColumnRenamed("source", "tag"), tags, ["tag"], "rows")
+    return counted.withColumn("miss", 1 - F.col("weight") / (F.col("question_count") + SHRINKAGE))
 
-def suggest_tags(network: TagNetwork, questions: DataFrame, count: int) -> DataFrame:
-    """Add ``suggestions`` to distinct ``questions`` that have an array of ``known`` tags.
 
-    A candidate is as good as the share of questions in which it accompanies the known tag that
-    it suits best. The most common tags fill any places left. Each of the best ``count``
-    candidates is then among some known tag's first ``count`` companions that the question lacks,
-    so ranking only those gives the same result as ranking all tags.
-    """
-    depth = count + questions.agg(or_zero(F.max(F.size("known")))).first()[0]
-    common = top(network.tags, [F.desc("question_count"), "tag"], depth)
-    common = common.agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]).scalar()
+def _from_companions(network: TagNetwork, questions: DataFrame, count: int) -> DataFrame:
+    """The ``candidates`` of questions with few tags, from each tag's best companions.
 
+    Each of the best ``count`` candidates is among some known tag's first ``count`` companions that
+    the question lacks, so ranking only those gives the same result as ranking all tags.
+    """
+    order = [F.desc("weight"), "target"]
+    best = top_per_group(network.links(), ["source"], order, count + FEW_TAGS)
+    companions = (
+        _weighted_links(network, best)
+        .groupBy("tag", "question_count")
+        .agg(F.sort_array(F.collect_list(F.struct("miss", "target"))).alias("companions"))
+    )
     by_tag = questions.withColumn("tag", F.explode_outer("known"))
-    offers = balanced_lookup(by_tag, _companions(network, depth), ["tag"], "question_count", "left")
+    offers = balanced_lookup(by_tag, companions, ["tag"], "question_count", "left")
     needed = F.slice("companions", 1, F.size("known") + count)
-    ranked = offers.groupBy(*questions.columns).agg(
+    return offers.groupBy(*questions.columns).agg(
         F.sort_array(F.flatten(F.collect_list(needed)))["target"].alias("candidates")
     )
-    eligible = F.array_except(F.concat("candidates", common), "known")
-    return ranked.select(*questions.columns, F.slice(eligible, 1, count).alias("suggestions"))
+
+
+def _from_all_links(network: TagNetwork, questions: DataFrame, count: int) -> DataFrame:
+    """The ``candidates`` of questions with many tags, which may have all the best companions."""
+    known = questions.select("question_id", F.explode("known").alias("tag"))
+    offers = (
+        known.join(_weighted_links(network, network.links()), "tag")
+        .groupBy("question_id", "target")
+        .agg(F.min("miss").alias("miss"))
+        .join(known.toDF("question_id", "target"), ["question_id", "target"], "left_anti")
+    )
+    best = top_per_group(offers, ["question_id"], ["miss", "target"], count).groupBy("question_id")
+    ranked = F.sort_array(F.collect_list(F.struct("place", "target")))["target"]
+    return questions.join(best.agg(ranked.alias("candidates")), "question_id", "left")
+
+
+def suggest_tags(network: TagNetwork, questions: DataFrame, count: int) -> DataFrame:
+    """Add ``suggestions`` to ``questions`` with a unique ``question_id`` and ``known`` tags.
+
+    A candidate is as good as the share of questions in which it accompanies the known tag that
+    it suits best. The most common tags fill any places left. Questions with many tags are ranked
+    apart, so that they add nothing to the work for the others.
+    """
+
+    def completed(ranked: DataFrame, most_known: int) -> DataFrame:
+        common = top(network.tags, [F.desc("question_count"), "tag"], count + most_known)
+        common = common.agg(F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]).scalar()
+        eligible = F.array_except(F.concat(F.coalesce("candidates", F.array()), common), "known")
+        return ranked.select(*questions.columns, F.slice(eligible, 1, count).alias("suggestions"))
+
+    has_few = F.size("known") <= FEW_TAGS
+    usual = completed(_from_companions(network, questions.where(has_few), count), FEW_TAGS)
+    most = questions.agg(or_zero(F.max(F.size("known")))).first()[0]
+    if most <= FEW_TAGS:
+        return usual
+    return usual.union(completed(_from_all_links(network, questions.where(~has_few), count), most))
 
 
 def suggest_question_tags(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from devpulse.models import classifiers, suggestions
 from devpulse.models.classifiers import predict_question_answered, predict_question_language
 from devpulse.models.forecast import forecast_weekly_questions
 from devpulse.models.repos import cluster_repo_activity, fit_star_model
@@ -95,7 +96,35 @@ def test_language_model_is_accurate_and_blind_to_held_out_tags(spark, sample_dir
     assert {(question_id, predicted) for question_id, _, predicted in result} <= set(again)
 
 
-def test_suggestions_equal_a_ranking_of_all_training_tags(spark, any_dir):
+def test_an_unfinished_fit_of_the_answer_model_fails(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_ITERATIONS", 2)
+    with pytest.raises(classifiers.NotConverged):
+        predict_question_answered(spark, messy_dir)
+
+
+def test_a_rare_word_decides_among_any_number_of_words(spark):
+    titles = spark.range(320_000).selectExpr(
+        "id", "if(id % 2 = 0, 'go', 'rust') AS actual_language", "array(string(id)) AS words"
+    )
+    model = classifiers.fit_language_model(titles)
+    predicted = classifiers.with_predicted_language(titles, model)
+    assert predicted.where("predicted_language = actual_language").count() == 320_000
+
+
+def test_a_question_with_very_many_tags_is_ranked_apart(spark, tmp_path, monkeypatch):
+    depths, rank = [], suggestions.top_per_group
+    monkeypatch.setattr(suggestions, "top_per_group", lambda *a: depths.append(a[-1]) or rank(*a))
+    tags = [f"t{number:04d}" for number in range(2000)]
+    questions = [{"question_id": 5 * n + 1, "tags": f"hub,{tag}"} for n, tag in enumerate(tags)]
+    questions += tagged_questions(*[None] * 4, ",".join(["hub", *tags]), *[None] * 4, "hub,x")[4::5]
+    suggested = suggest_question_tags(spark, write_inputs(tmp_path, stored_questions=questions))
+    assert values_of(suggested) == [(5, "t1999", ["t1999"]), (10, "x", tags[:5])]
+    assert max(depths) == 5 + suggestions.FEW_TAGS
+
+
+@pytest.mark.parametrize("few_tags", [suggestions.FEW_TAGS, 1])
+def test_suggestions_equal_a_ranking_of_all_training_tags(spark, any_dir, monkeypatch, few_tags):
+    monkeypatch.setattr(suggestions, "FEW_TAGS", few_tags)
     questions = table_rows(any_dir, "stored_questions")
     training = [tags_of(row) for row in questions if not is_held_out(row)]
     counts = Counter(tag for tags in training for tag in tags)
