@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.operators.ranking import highest_id, with_serial_ids
-
 
 def new_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The incoming rows whose key is not stored: what an insert that ignores conflicts adds."""
     return incoming.join(stored.select(key), key, "left_anti")
 
 
-def upsert_keeping_ids(
-    stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
-    """Upsert with serial ids: stored keys keep theirs, and new ones follow in ``order``."""
-    updated = incoming.join(stored.select(key, "id"), key)
-    added = with_serial_ids(new_rows(incoming, stored, key), order, highest_id(stored))
-    return new_rows(stored, incoming, key).unionByName(updated).unionByName(added)
+def upsert_keeping_ids(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Upsert rows without an ``id``. Stored keys keep theirs, and that of new ones is null."""
+    values = F.struct(*(name for name in stored.columns if name not in (key, "id")))
+    both = stored.select(key, "id", values.alias("old")).join(
+        incoming.select(key, values.alias("new")), key, "full"
+    )
+    return both.withColumn("merged", F.coalesce("new", "old")).select(key, "id", "merged.*")
 
 
 def upsert_with_actions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -22,7 +22,14 @@ from devpulse.operators.languages import tagged_with_language_only
 from devpulse.operators.selection import earliest_per_key
 from devpulse.plans.correlation import JOB as SCHEDULED_JOB
 from devpulse.plans.correlation import correlate_sums, question_sums, repo_sums, with_history_ids
-from devpulse.plans.repo_activity import analyse, latest_analysis, match_responses, upsert_repos
+from devpulse.plans.questions import REFRESH_JOB
+from devpulse.plans.repo_activity import (
+    analyse,
+    latest_analysis,
+    match_responses,
+    newest_loaded_run,
+    upsert_repos,
+)
 from devpulse.plans.run import Outcome, Run, load_of
 from devpulse.session import materialize
 from devpulse.sources.extracts import QUESTION_DEFAULTS, listed_items, question_items
@@ -42,8 +49,25 @@ def _load_of(run_date: date, job: str = JOB) -> Load:
 
 
 def _is_finished(history: Table, run_date: date) -> bool:
-    """Whether the run was backfilled before, or loaded on schedule with its date as the run id."""
-    return any(history.has(_load_of(run_date, job)) for job in (JOB, SCHEDULED_JOB))
+    """Whether the run was backfilled, or loaded under an id that starts with its date."""
+    names = tuple(_load_of(run_date, job).writer for job in (JOB, SCHEDULED_JOB))
+    return any(writer.startswith(names) for writer in history.last_loads())
+
+
+def _repos_before(repos: Table, analysed: DataFrame) -> DataFrame:
+    """The current repositories, with what the ``analysed`` runs have already written taken back."""
+    if not repos.was_written():
+        return repos.read()
+    key = ["repository", "analysis_date"]
+    written = repos.read().join(analysed, key, "left_semi")
+    replaced = repos.read_seed().join(written, "repository", "left_semi")
+    return repos.read().join(analysed, key, "left_anti").unionByName(replaced)
+
+
+def _questions_before(questions: Table) -> DataFrame:
+    """The current questions, or the starting ones if a refresh has replaced those."""
+    refreshed = any(writer.startswith(f"{REFRESH_JOB}/") for writer in questions.last_loads())
+    return questions.read_seed() if refreshed else questions.read()
 
 
 def _days(rows: DataFrame) -> list[date]:
@@ -121,7 +145,8 @@ def backfill_correlation(run: Run) -> Outcome:
     """Append the rows of all unfinished weekly runs, and bring the repository table up to date.
 
     The history records its finished runs in the same step that adds their rows. A ``first_day``
-    leaves out the rows of earlier runs, but not their effect on the repository table.
+    leaves out the rows of earlier runs, but not their effect on the repository table. That table
+    ends as of the latest run that is asked for or that it already holds, so it never falls back.
     """
     runs = _days(run.landed("search_responses").where(F.isnull("language")))
     if not runs:
@@ -129,18 +154,20 @@ def backfill_correlation(run: Run) -> Outcome:
     history, repos = run.table("correlation_history", _DATED_HISTORY), run.table("stored_repos")
     unfinished = [run_date for run_date in runs if not _is_finished(history, run_date)]
     if not unfinished:
-        return Outcome.LOADED
+        return Outcome.REPEATED
 
-    so_far = replace(run, first_day=None)
+    last_day = run.last_day and max(run.last_day, newest_loaded_run(repos))
+    so_far = replace(run, first_day=None, last_day=last_day)
     listed = listed_items(so_far.documents("search_responses"))
     details, commits = so_far.documents("detail_responses"), so_far.documents("commit_responses")
     analysed = materialize(analyse(match_responses(listed, details, commits)))
+    stored_repos = _repos_before(repos, analysed)
     upsert_repos(repos, latest_analysis(analysed), *map(_load_of, unfinished))
 
     language_tags = read_language_tags(run.spark, run.data_dir)
-    by_language = repo_sums_by_run(repos.read_seed(), analysed, unfinished)
+    by_language = repo_sums_by_run(stored_repos, analysed, unfinished)
     by_tags = question_sums_by_run(
-        run.table("stored_questions").read_seed(),
+        _questions_before(run.table("stored_questions")),
         so_far.landed("question_responses"),
         language_tags,
         unfinished,

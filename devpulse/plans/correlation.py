@@ -91,7 +91,7 @@ def append_correlation(run: Run) -> Outcome:
     """Append this run's correlation rows to the history."""
     history, load = run.table("correlation_history"), run.load(JOB)
     if history.has(load):
-        return Outcome.LOADED
+        return Outcome.REPEATED
     extract = run.hand_off(JOB, schemas.CORRELATION)
     if extract.is_empty():
         repos = run.table("stored_repos").read_ready()

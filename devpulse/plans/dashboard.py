@@ -20,6 +20,8 @@ from devpulse.plans.run import Outcome, Run
 # The literal dashboard splits tags at this text, although they are stored with a bare comma.
 LITERAL_SEPARATOR = ", "
 
+INPUTS = ("stored_repos", "stored_questions", "correlation_history")
+
 
 def _repos_with_questions(
     repos: DataFrame, language: Column, questions: DataFrame, tags: Column
@@ -68,9 +70,10 @@ def dashboard_by_tag(repos: DataFrame, questions: DataFrame, history: DataFrame)
 
 
 def _replace(run: Run, name: str, build: Callable[..., DataFrame]) -> Outcome:
-    inputs = ("stored_repos", "stored_questions", "correlation_history")
-    rows = build(*(run.table(table).read_ready() for table in inputs))
-    run.table(name).replace(rows, run.load(name))
+    table, load = run.table(name), run.load(name)
+    if table.has(load):
+        return Outcome.REPEATED
+    table.replace(build(*(run.table(source).read_ready() for source in INPUTS)), load)
     return Outcome.LOADED
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devpulse import schemas
 from devpulse.functions.metrics import stars_forks_ratio
-from devpulse.operators.merge import new_rows
 from devpulse.operators.selection import earliest_per_key
 from devpulse.plans.run import Outcome, Run
 from devpulse.session import cached
@@ -37,7 +36,7 @@ def load_popular_repos(run: Run) -> Outcome:
     """Insert the names that the table does not have yet."""
     table, load = run.table("stored_popular"), run.load(JOB)
     if table.has(load):
-        return Outcome.LOADED
+        return Outcome.REPEATED
     extract = run.hand_off(JOB, schemas.POPULAR)
     if extract.is_empty():
         with cached(popular_items(run.documents("search_responses"))) as items:
@@ -45,7 +44,7 @@ def load_popular_repos(run: Run) -> Outcome:
             extract.replace(first_listings(items))
     if extract.is_empty():
         return Outcome.SKIPPED
-    table.append(new_rows(extract.read(), table.read(), "name"), load)
+    table.insert_new(extract.read(), load)
     return Outcome.LOADED
 
 

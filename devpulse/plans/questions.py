@@ -19,7 +19,7 @@ from devpulse.plans.run import Outcome, Run
 from devpulse.session import cached
 from devpulse.sources.csv_records import parse_records
 from devpulse.sources.extracts import as_stored_questions, question_items
-from devpulse.sources.responses import ITEM_ORDER, accepted, rejected
+from devpulse.sources.responses import ITEM_ORDER, accepted
 from devpulse.sources.snapshots import latest_questions
 from devpulse.sources.tables import open_table, read_documents
 
@@ -31,10 +31,14 @@ CSV_REJECTS = schemas.record(record_id=schemas.BIGINT, reason=schemas.TEXT, csv_
 _MERGED_QUESTIONS = schemas.record(schemas.QUESTIONS, action=schemas.TEXT)
 
 
-def first_questions(items: DataFrame) -> DataFrame:
-    """Each question's first accepted item, as a row of the table."""
-    rows = accepted(items).select(*schemas.QUESTION_FIELDS.names, *ITEM_ORDER)
-    return as_stored_questions(earliest_per_key(rows, ["question_id"], ITEM_ORDER))
+def first_items_and_rejects(items: DataFrame) -> DataFrame:
+    """Each question's ``first`` accepted item and each distinct ``reject``, from one pass."""
+    is_rejected = F.isnotnull("reason")
+    first = F.min_by(F.struct(*schemas.QUESTION_FIELDS.names), F.struct(*ITEM_ORDER))
+    return items.groupBy(
+        F.when(~is_rejected, F.col("question_id")).alias("key"),
+        F.when(is_rejected, F.struct(*schemas.QUARANTINE.names)).alias("reject"),
+    ).agg(first.alias("first"))
 
 
 def refresh_questions(run: Run) -> Outcome:
@@ -44,12 +48,13 @@ def refresh_questions(run: Run) -> Outcome:
     """
     table, load = run.table("stored_questions"), run.load(REFRESH_JOB)
     if table.has(load):
-        return Outcome.LOADED
+        return Outcome.REPEATED
     extract = run.hand_off(REFRESH_JOB, schemas.QUESTIONS)
     if extract.is_empty():
-        with cached(question_items(run.documents("question_responses"))) as items:
-            run.quarantine(REFRESH_JOB).replace(rejected(items))
-            extract.replace(first_questions(items))
+        items = question_items(run.documents("question_responses"))
+        with cached(first_items_and_rejects(items)) as rows:
+            run.quarantine(REFRESH_JOB).replace(rows.where("reject IS NOT NULL").select("reject.*"))
+            extract.replace(as_stored_questions(rows.where("reject IS NULL").select("first.*")))
     if extract.is_empty():
         return Outcome.SKIPPED
     table.replace(extract.read(), load)
@@ -62,10 +67,13 @@ def parse_question_records(records: DataFrame) -> DataFrame:
 
 
 def load_question_csv(run: Run) -> Outcome:
-    """Rebuild the table from the CSV hand-off. Without a hand-off the old table stays."""
+    """Rebuild the table from the CSV hand-off.
+
+    Without a hand-off the old table stays, but one without any good record empties it.
+    """
     table, load = run.table("stored_questions"), run.load(CSV_JOB)
     if table.has(load):
-        return Outcome.LOADED
+        return Outcome.REPEATED
     if not open_table(run.spark, run.data_dir, "question_csv").exists():
         return Outcome.SKIPPED
     records = parse_question_records(read_documents(run.spark, run.data_dir, "question_csv"))
@@ -80,6 +88,8 @@ def load_question_csv(run: Run) -> Outcome:
 def merge_question_snapshots(run: Run) -> Outcome:
     """Upsert each question's latest snapshot, which keeps the questions that a refresh loses."""
     table, load = run.table("stored_questions", _MERGED_QUESTIONS), run.load(MERGE_JOB)
+    if table.has(load):
+        return Outcome.REPEATED
     fields = ("title", "tags", "view_count", "answer_count", "score", "created_at", "is_answered")
     latest = latest_questions(run.landed("question_snapshots"), *fields)
     incoming = as_stored_questions(latest.withColumn("creation_date", utc_date("created_at")))

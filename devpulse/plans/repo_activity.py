@@ -10,12 +10,13 @@ body counts as no commits. A repository's latest run that was not skipped gives
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.functions.metrics import activity_score, commits_per_star, guarded_ratio
-from devpulse.operators.merge import upsert_keeping_ids
 from devpulse.operators.selection import latest_per_key
 from devpulse.plans.run import Outcome, Run
 from devpulse.session import cached
@@ -33,6 +34,11 @@ from devpulse.sources.versions import Load
 
 JOB = "repo_activity"
 
+# The order in which new repositories get their ids.
+ID_ORDER = ("analysis_date", "repository")
+
+# Under this name the table notes the day number of the latest run that it holds rows of.
+_NEWEST_RUN = "newest_run"
 _REQUEST = ("run_date", "repository")
 
 
@@ -114,15 +120,22 @@ def activity_rejects(listed: DataFrame, matched: DataFrame) -> DataFrame:
 
 def upsert_repos(table: Table, incoming: DataFrame, *loads: Load) -> None:
     """Replace or add the incoming repositories. New ones get ids in the order of their runs."""
-    order = ["analysis_date", "repository"]
-    table.replace(upsert_keeping_ids(table.read(), incoming, "repository", order), *loads)
+    with cached(incoming):
+        (last_day,) = incoming.agg(F.max(F.unix_date("analysis_date"))).first()
+        newest = Load(_NEWEST_RUN, last_day or 0)
+        table.upsert(incoming, ID_ORDER, *loads, *([] if table.has(newest) else [newest]))
+
+
+def newest_loaded_run(table: Table) -> date:
+    """The latest run that has written to the repository table, or a day before all runs."""
+    return date(1970, 1, 1) + timedelta(table.last_loads().get(_NEWEST_RUN, 0))
 
 
 def load_repo_activity(run: Run) -> Outcome:
     """Upsert the latest analysis of every listed repository."""
     table, load = run.table("stored_repos"), run.load(JOB)
     if table.has(load):
-        return Outcome.LOADED
+        return Outcome.REPEATED
     table.create()
     extract = run.hand_off(JOB, schemas.REPO_ANALYSIS)
     if extract.is_empty():
@@ -135,8 +148,7 @@ def load_repo_activity(run: Run) -> Outcome:
             extract.replace(latest_analysis(analyse(matched)))
     if extract.is_empty():
         return Outcome.SKIPPED
-    with cached(extract.read()) as incoming:
-        upsert_repos(table, incoming, load)
+    upsert_repos(table, extract.read(), load)
     return Outcome.LOADED
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from devpulse import schemas
 from devpulse.session import scratch_folder
+from devpulse.sources import files
 from devpulse.sources.csv_files import CsvFolder
 from devpulse.sources.tables import Table, open_table, source_path, spread_for_parsing
 from devpulse.sources.versions import Load
@@ -25,10 +26,15 @@ class Outcome(StrEnum):
     """How a job ended. It is skipped without usable input, or if a job that it needs failed."""
 
     LOADED = "loaded"
+    REPEATED = "already loaded"
     SKIPPED = "skipped"
     FAILED = "failed"
 
 
+class RunMismatch(ValueError):
+    """A run was started again with other days."""
+
+
 def load_of(job: str, run_id: str) -> Load:
     """The name under which a table records that ``job`` has loaded it in a run."""
     return Load(f"{job}/{run_id}")
@@ -64,11 +70,21 @@ class Run:
         first_day: date | None = None,
         last_day: date | None = None,
     ) -> Run:
-        """By default a run writes to a new scratch folder, and is named by today's UTC date."""
+        """By default a run writes to a new scratch folder, and is named by today and its days."""
         out_dir = out_dir or scratch_folder(spark, "run")
-        run_id = run_id or datetime.now(UTC).date().isoformat()
+        days = f"_{first_day or 'start'}_{last_day or 'end'}" if first_day or last_day else ""
+        run_id = run_id or f"{datetime.now(UTC).date()}{days}"
         return cls(spark, data_dir, out_dir, run_id, first_day, last_day)
 
+    def claim_days(self) -> None:
+        """Tie the run's id to its days. With other days, its jobs would pass for loaded."""
+        path = f"{self.folder}/days"
+        days = f"{self.first_day or 'the start'} to {self.last_day or 'the end'}"
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, days)
+        elif (known := files.read_text(self.spark, path)) != days:
+            raise RunMismatch(f"Run {self.run_id} reads from {known}, not from {days}")
+
     @property
     def folder(self) -> str:
         """Where the run keeps its extracts, rejects and reports."""
@@ -91,7 +107,7 @@ class Run:
         return spread_for_parsing(self.landed(name), source_path(self.data_dir, name))
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
-        """A stored table, which starts as the rows that ``data_dir`` holds for it."""
+        """A stored table, which starts as the rows that ``data_dir`` now holds for it."""
         return open_table(self.spark, self.data_dir, name, self.out_dir, schema)
 
     def output(self, name: str, schema: StructType) -> Table:
@@ -100,6 +116,7 @@ class Run:
 
     def load(self, job: str) -> Load:
         """The name of the one load that ``job`` may make in this run."""
+        self.claim_days()
         return load_of(job, self.run_id)
 
     def quarantine(self, job: str, schema: StructType = schemas.QUARANTINE) -> Table:

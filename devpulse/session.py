@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -66,9 +67,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    one_machine = context.master.startswith("local")
     if folder:
+        if folder.startswith("file:") and not one_machine:
+            warnings.warn(f"{folder} must be mounted on every executor", stacklevel=1)
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not one_machine:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return SparkFiles.getRootDirectory()
 

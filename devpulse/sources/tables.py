@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devpulse import schemas
 from devpulse.operators.constraints import require_unique_key
+from devpulse.operators.merge import new_rows, upsert_keeping_ids
+from devpulse.operators.ranking import with_serial_ids
 from devpulse.sources import files
-from devpulse.sources.versions import Load, VersionedFolder
+from devpulse.sources.versions import Load, Version, VersionedFolder
 
 # Appends gather in this many folders before the small ones are rewritten as one.
 MAX_FOLDERS = 16
@@ -21,6 +23,9 @@ MAX_FOLDERS = 16
 SPREAD_FROM_BYTES = 2**20
 _BLOCK_BYTES = 128 * 2**20
 
+# Marks the loads of a table's origin, which do not keep the same jobs from loading the table.
+_INHERITED = "origin:"
+
 
 class TableNotReady(RuntimeError):
     """An input table is missing, or is still being written."""
@@ -34,9 +39,10 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table(VersionedFolder):
     """A table under ``path``.
 
-    ``seed`` is plain Parquet data that the table holds before its first write. It is read in
-    place, and never copied or changed. With a ``key``, a write that would leave the key null or
-    repeated fails before anything becomes visible.
+    ``seed`` is plain Parquet data that the table holds before its first write. A table with an
+    ``origin`` holds that one's current rows instead, and its first write fixes which those are.
+    Both are read in place, and never copied or changed. With a ``key``, a write that would leave
+    the key null or repeated fails before anything becomes visible.
     """
 
     def __init__(
@@ -46,20 +52,32 @@ class Table(VersionedFolder):
         schema: StructType,
         key: str | None = None,
         seed: str | None = None,
+        origin: Table | None = None,
     ):
         super().__init__(spark, path)
         self.schema = schema.toNullable()
         self.key = key
-        self.seed = seed
+        self.seed = origin.seed if origin else seed
+        self.origin = origin
 
-    def initial_folders(self) -> list[str]:
-        if self.seed and files.exists(self.spark, self.seed):
-            return [files.absolute(self.spark, self.seed)]
-        return []
+    def initial_version(self) -> Version:
+        if not self.origin:
+            return Version(folders=self._seed_folders())
+        loads = {_INHERITED + name: load for name, load in self.origin.version.loads.items()}
+        return Version(0, self.origin.version.folders, loads)
 
     def exists(self) -> bool:
-        """Whether the table has a seed or has been written to."""
-        return bool(self.version.number or self.version.folders)
+        """Whether the table has starting rows or has been written to."""
+        return bool(self.version.folders) or self.was_written()
+
+    def was_written(self) -> bool:
+        """Whether the table or its origin has had a write."""
+        return bool(self.version.number or self.origin and self.origin.was_written())
+
+    def last_loads(self) -> dict[str, int]:
+        """The highest number of each writer whose rows the table has, also from its origin."""
+        loads = sorted((load["number"], name) for name, load in self.version.loads.items())
+        return {name.removeprefix(_INHERITED): number for number, name in loads}
 
     def read(self) -> DataFrame:
         """The rows; none if the table does not exist yet. Later writes don't change them."""
@@ -69,7 +87,7 @@ class Table(VersionedFolder):
         """The rows, for a reader that must not take a missing or partial table for a whole one."""
         if not self.exists():
             raise TableNotReady(f"There is no table at {self.seed or self.path}")
-        if not self.version.number and files.exists(self.spark, f"{self.seed}/_temporary"):
+        if not self.was_written() and files.exists(self.spark, f"{self.seed}/_temporary"):
             raise TableNotReady(f"A write to {self.seed} has not finished")
         return self.read()
 
@@ -79,18 +97,13 @@ class Table(VersionedFolder):
         return self.spark.read.parquet(*folders, mergeSchema=True) if folders else declared
 
     def read_seed(self) -> DataFrame:
-        """The rows that the table started with."""
-        return self._read(self.initial_folders())
+        """The rows from before any write, to this table or to its origin."""
+        return self._read(self._seed_folders())
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that ``load`` wrote."""
         return self._read(self.version.loads[load.writer]["folders"])
 
-    def read_without(self, load: Load) -> DataFrame:
-        """The rows that ``load`` did not write."""
-        written = self.version.loads[load.writer]["folders"]
-        return self._read([folder for folder in self.version.folders if folder not in written])
-
     def create(self) -> None:
         """Create the table, without rows, unless it exists."""
         if not self.exists():
@@ -100,6 +113,38 @@ class Table(VersionedFolder):
         """Add ``rows``, unless all ``loads`` have been applied before."""
         self._write(rows, self.version.folders, loads)
 
+    def insert_new(self, rows: DataFrame, load: Load) -> None:
+        """Add the ``rows`` whose key is not stored, unless ``load`` has been applied before."""
+        if self.has(load):
+            return
+        folder = self.new_folder()
+        new_rows(rows, self.read(), self.key).to(self.schema).write.parquet(folder)
+        # The join has ruled out conflicts, and stored rows were checked by the first write.
+        unchecked = [] if self.was_written() else self.version.folders
+        require_unique_key(self._read([*unchecked, folder]), self.key)
+        self.publish(self.version.folders, [folder], [load])
+
+    def upsert(self, rows: DataFrame, order: Sequence[str], *loads: Load) -> None:
+        """Replace or add ``rows`` by key, unless all ``loads`` have been applied before.
+
+        Stored keys keep their ``id``, and new ones follow in ``order``. One join reads the table
+        once; the new rows are set apart as its result is written, and only they are written again.
+        """
+        if self._has_all(loads):
+            return
+        merged, added, seen = self.new_folder(), self.new_folder(), Observation()
+        joined = upsert_keeping_ids(self.read(), rows, self.key).to(self.schema)
+        joined = joined.observe(seen, F.max("id").alias("last")).withColumn("new", F.isnull("id"))
+        joined.write.partitionBy("new").parquet(merged)
+        parts = {name: [f"{merged}/{name}"] for name in files.list_names(self.spark, merged)}
+
+        unnumbered = self._read(parts.get("new=true", [])).drop("id")
+        numbered = with_serial_ids(unnumbered, order, F.lit(seen.get["last"] or 0))
+        numbered.to(self.schema).write.parquet(added)
+        folders = [*parts.get("new=false", []), added]
+        require_unique_key(self._read(folders), self.key)
+        self.publish([], folders, loads)
+
     def replace(self, rows: DataFrame, *loads: Load) -> None:
         """Make ``rows`` the whole content, unless all ``loads`` have been applied before.
 
@@ -135,7 +180,7 @@ class Table(VersionedFolder):
         self._write(arrange(self._read(folders[start:])), folders[:start], [])
 
     def _write(self, rows: DataFrame, kept: Sequence[str], loads: Sequence[Load]) -> None:
-        if loads and all(self.has(load) for load in loads):
+        if self._has_all(loads):
             return
         folder = self.new_folder()
         rows.to(self.schema).write.parquet(folder)
@@ -143,6 +188,14 @@ class Table(VersionedFolder):
             require_unique_key(self._read([*kept, folder]), self.key)
         self.publish(kept, [folder], loads)
 
+    def _has_all(self, loads: Sequence[Load]) -> bool:
+        return bool(loads) and all(map(self.has, loads))
+
+    def _seed_folders(self) -> list[str]:
+        if self.seed and files.exists(self.spark, self.seed):
+            return [files.absolute(self.spark, self.seed)]
+        return []
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_rows(self.spark, self.schema)
@@ -161,17 +214,16 @@ def open_table(
     out_dir: str | None = None,
     schema: StructType | None = None,
 ) -> Table:
-    """One of the known tables: ``<out_dir>/<name>``, seeded by ``<data_dir>/<name>.parquet``.
+    """One of the known tables: ``<data_dir>/<name>``, seeded by ``<data_dir>/<name>.parquet``.
 
-    ``schema`` may add columns to the declared ones. They are null in rows written without them.
+    In another ``out_dir`` it starts from what ``data_dir`` holds now. ``schema`` may add columns
+    to the declared ones, which are null in rows written without them.
     """
-    return Table(
-        spark,
-        f"{out_dir or data_dir}/{name}",
-        schema or schemas.TABLES[name],
-        key=schemas.KEYS.get(name),
-        seed=source_path(data_dir, name),
-    )
+    schema, key = schema or schemas.TABLES[name], schemas.KEYS.get(name)
+    table = Table(spark, f"{data_dir}/{name}", schema, key, seed=source_path(data_dir, name))
+    if not out_dir or files.absolute(spark, f"{out_dir}/{name}") == table.path:
+        return table
+    return Table(spark, f"{out_dir}/{name}", schema, key, origin=table)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -78,13 +78,13 @@ class VersionedFolder:
         """The newest version at the time of first asking."""
         newest = files.last_name(self.spark, f"{self.path}/versions", ".json")
         if newest is None:
-            return Version(folders=self.initial_folders())
+            return self.initial_version()
         text = files.read_text(self.spark, f"{self.path}/versions/{newest}")
         return Version(**json.loads(text)).rebased(_RELATIVE, self._parent)
 
-    def initial_folders(self) -> list[str]:
+    def initial_version(self) -> Version:
         """The content before anything has been published."""
-        return []
+        return Version()
 
     def has(self, load: Load) -> bool:
         """Whether ``load`` has been applied."""

@@ -1,7 +1,6 @@
 """Jobs that keep tables current as files land, built on Structured Streaming.
 
 A row counts however late it comes, and a row that lands twice counts once, so a stream has to
-remember what it has seen. The streams that must react within minutes, the alerts and the activity
-scores, keep a few bytes per response in Spark's state store. The others would need a state row
-for every snapshot or stored key, and look those up in Parquet tables instead.
+remember what it has seen. That memory is a few bytes per row in Spark's state store, which a batch
+looks up by key, so its cost follows its own rows and not the history.
 """

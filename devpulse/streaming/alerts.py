@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from devpulse.schemas import BIGINT, TEXT, TIMESTAMP, record
 from devpulse.sources.responses import is_failure, request_log
-from devpulse.sources.versions import Load
 from devpulse.streaming.runner import Pace, StatefulStream
 from devpulse.streaming.state import MergedTable, once_each
 
@@ -34,21 +33,13 @@ class FailureAlerts(StatefulStream):
 
     def writer(self) -> DataStreamWriter:
         landed = request_log(self.landed).drop("run_date", "request_key")
-        requests = once_each(landed, ["source_table", "response_id"], self.pace.max_lateness)
+        requests = once_each(landed, ["source_table", "response_id", "fetched_at"])
         counts = (
             requests.groupBy("source_table", F.window("fetched_at", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures"))
             .withColumn("window_start", F.col("window.start"))
         )
-        return self.each_batch(counts, self._write).outputMode("update")
-
-    def _write(self, changed: DataFrame, load: Load) -> None:
-        windows = self._windows()
-        if windows.table.has(load):
-            # Spark saves a batch's state only if the batch is computed, so a replay runs in full.
-            changed.write.format("noop").mode("overwrite").save()
-        else:
-            windows.update(changed, load)
+        return self.merge_into(counts, self._windows()).outputMode("update")
 
     def result(self) -> DataFrame:
         failures = F.col("failures")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from devpulse.functions.columns import one_if
 from devpulse.functions.dates import landed_late, utc_date
 from devpulse.operators.merge import new_rows
 from devpulse.operators.selection import earliest_per_key
@@ -17,15 +17,11 @@ from devpulse.sources.responses import ITEM_ORDER, accepted, rejected
 from devpulse.sources.snapshots import SNAPSHOT_ORDER
 from devpulse.sources.tables import open_table
 from devpulse.sources.versions import Load
-from devpulse.streaming.runner import Pace, Stream
-from devpulse.streaming.state import MergedTable, SeenSnapshots
+from devpulse.streaming.runner import Pace, StatefulStream, Stream
+from devpulse.streaming.state import MergedTable, once_each
 
 _FEED = record(question_id=BIGINT, creation_date=DATE, title=TEXT, tag=TEXT, fetched_at=TIMESTAMP)
 
-_SIGHTING = record(snapshot_id=BIGINT, fetch_date=DATE, question_id=BIGINT, is_answered=BOOLEAN)
-_TAG_SIGHTINGS = record(_SIGHTING, tag=TEXT, is_late=BOOLEAN)
-_VIEW_SIGHTINGS = record(_SIGHTING, fetched_at=TIMESTAMP, view_count=INT)
-
 _DAILY_COUNTS = record(
     tag=TEXT,
     fetch_date=DATE,
@@ -82,47 +78,41 @@ class NewQuestions(Stream):
         return self.table("feed", _FEED).read()
 
 
-def _sightings(stream: Stream, schema: StructType) -> DataFrame:
-    snapshots = stream.landed("question_snapshots").fillna({"is_answered": False})
-    derived = {"fetch_date": utc_date("fetched_at"), "is_late": landed_late()}
-    return snapshots.withColumns(derived).select(*schema.names)
+def _daily_facts(snapshots: DataFrame) -> DataFrame:
+    """What each snapshot shows for its tag and day: itself, its question, and perhaps an answer."""
 
+    def fact(kind: str, subject: str, late: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(subject).alias("id"), late.alias("late"))
 
-def _count_days(sightings: DataFrame) -> DataFrame:
-    questions = sightings.groupBy("tag", "fetch_date", "question_id").agg(
-        F.count("*").alias("snapshots"),
-        F.bool_or("is_answered").alias("is_answered"),
-        F.count_if("is_late").alias("late"),
-    )
-    return questions.groupBy("tag", "fetch_date").agg(
-        F.sum("snapshots").alias("snapshot_count"),
-        F.count("*").alias("question_count"),
-        F.count_if("is_answered").alias("answered_count"),
-        F.sum("late").alias("late_count"),
+    facts = F.array(
+        fact("snapshot", "snapshot_id", landed_late()),
+        fact("question", "question_id", F.lit(False)),
+        F.when(F.col("is_answered"), fact("answered", "question_id", F.lit(False))),
     )
+    fetch_date = utc_date("fetched_at").alias("fetch_date")
+    return snapshots.select("tag", fetch_date, F.inline(F.array_compact(facts)))
 
 
-def _newest_counts(rows: DataFrame) -> DataFrame:
-    """A day's counts only grow, so the highest ones are the newest."""
-    highest = [F.max(name).alias(name) for name in _DAILY_COUNTS.names[2:]]
-    return rows.groupBy("tag", "fetch_date").agg(*highest)
+def _add_counts(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _DAILY_COUNTS.names[2:]]
+    return rows.groupBy("tag", "fetch_date").agg(*sums)
 
 
-class DailyTagCounts(Stream):
-    """Recounts the days that a batch touches, so a late snapshot corrects the day of its fetch."""
+class DailyTagCounts(StatefulStream):
+    """Counts each fact when it is first seen, so a late snapshot adds to the day of its fetch."""
 
     name = "daily_tag_counts"
 
     def _counts(self) -> MergedTable:
-        return MergedTable(self.table("counts", _DAILY_COUNTS), _newest_counts)
+        return MergedTable(self.table("counts", _DAILY_COUNTS), _add_counts)
 
     def writer(self) -> DataStreamWriter:
-        return self.each_batch(_sightings(self, _TAG_SIGHTINGS), self._write)
-
-    def _write(self, batch: DataFrame, load: Load) -> None:
-        seen = SeenSnapshots(self.table("seen", _TAG_SIGHTINGS))
-        seen.add(batch, load)
-        self._counts().update(_count_days(seen.on_days_touched_by(load)), load)
+        facts = _daily_facts(self.landed("question_snapshots"))
+        new = once_each(facts, ["tag", "fetch_date", "kind", "id"])
+        counted = {kind: F.col("kind") == kind for kind in ("snapshot", "question", "answered")}
+        counted["late"] = F.col("late")
+        ones = {f"{kind}_count": one_if(condition) for kind, condition in counted.items()}
+        return self.merge_into(new.withColumns(ones), self._counts())
 
     def result(self) -> DataFrame:
         return self._counts().read()
@@ -150,7 +140,7 @@ def _merge_progress(parts: DataFrame) -> DataFrame:
     )
 
 
-class QuestionProgress(Stream):
+class QuestionProgress(StatefulStream):
     """Sums up each batch's new snapshots per question, in a form that merges in any order."""
 
     name = "question_progress"
@@ -159,11 +149,10 @@ class QuestionProgress(Stream):
         return MergedTable(self.table("progress", _PROGRESS), _merge_progress)
 
     def writer(self) -> DataStreamWriter:
-        return self.each_batch(_sightings(self, _VIEW_SIGHTINGS), self._write)
-
-    def _write(self, batch: DataFrame, load: Load) -> None:
-        new = SeenSnapshots(self.table("seen", _VIEW_SIGHTINGS)).add(batch, load)
-        self._progress().update(_progress_of_each(new), load)
+        fields = ("question_id", "is_answered", "view_count", *SNAPSHOT_ORDER)
+        sightings = self.landed("question_snapshots").select(*fields).fillna({"is_answered": False})
+        new = once_each(sightings, ["snapshot_id"])
+        return self.merge_into(_progress_of_each(new), self._progress())
 
     def result(self) -> DataFrame:
         progress = self._progress().read()

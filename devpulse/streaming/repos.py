@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from devpulse import schemas
 from devpulse.functions.columns import one_if, or_zero
@@ -15,19 +19,15 @@ from devpulse.schemas import BIGINT, INT, TEXT, TIMESTAMP, record, subset
 from devpulse.session import cached
 from devpulse.sources.extracts import DETAIL_FIELDS, popular_items, repo_details
 from devpulse.sources.responses import ITEM_ORDER, RESPONSE_ORDER, accepted, rejected
-from devpulse.sources.snapshots import SNAPSHOT_ORDER
 from devpulse.sources.versions import Load
-from devpulse.streaming.runner import Pace, Stream
-from devpulse.streaming.state import MergedTable
+from devpulse.streaming.runner import Pace, StatefulStream, Stream
+from devpulse.streaming.state import MergedTable, thinned
 
 # Rows keep the place of their response. Stored rows have none, which sorts before any response.
 _RESPONSE_PLACE = record(fetched_at=TIMESTAMP, response_id=BIGINT)
 _LISTINGS = record(schemas.POPULAR, _RESPONSE_PLACE, item_index=INT)
 _DETAILS = subset(schemas.REPOS, "repository", *DETAIL_FIELDS, "analysis_date")
 
-_REPO_STATES = subset(
-    schemas.REPO_SNAPSHOTS, "repository", "language", "stars", "open_issues", *SNAPSHOT_ORDER
-)
 _TOTALS = record(
     language=TEXT,
     repo_count=BIGINT,
@@ -36,6 +36,7 @@ _TOTALS = record(
     star_count=BIGINT,
     total_open_issues=BIGINT,
 )
+_CONTRIBUTION = record(record(micros=BIGINT, snapshot_id=BIGINT), _TOTALS)
 
 
 def _merge_accepted(stream: Stream, judged: DataFrame, target: MergedTable) -> DataStreamWriter:
@@ -85,45 +86,58 @@ class RepoUpsert(Stream):
         return self._repos().read().select(*_DETAILS.names)
 
 
-def _latest_states(snapshots: DataFrame) -> DataFrame:
-    return latest_per_key(snapshots, ["repository"], SNAPSHOT_ORDER)
-
-
-def _contribution(states: DataFrame, sign: int) -> DataFrame:
-    """What each repository adds to its language's totals, or with sign -1 takes from them."""
+def _contributions(snapshots: DataFrame) -> DataFrame:
+    """Each ``repository`` with what a snapshot of it would add to its language's totals."""
     parts = {
+        "micros": F.unix_micros("fetched_at"),
+        "language": language_key(),
         "repo_count": F.lit(1),
         "popular_count": one_if(is_popular()),
         "star_sum": or_zero("stars"),
         "star_count": one_if(F.isnotnull("stars")),
         "total_open_issues": or_zero("open_issues"),
     }
-    signed = [(sign * part.cast("bigint")).alias(name) for name, part in parts.items()]
-    return states.select(language_key(), *signed)
+    return snapshots.withColumns(parts).select(*_CONTRIBUTION.names, "repository")
+
+
+def _changes(contributions: DataFrame) -> DataFrame:
+    """For a repository with a newer snapshot: its old contribution negated, and its new one."""
+    order, columns = _CONTRIBUTION.names[:2], _TOTALS.names
 
+    def replace(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        rows = (row for batch in batches for row in batch.to_numpy(object, na_value=None).tolist())
+        *latest, _ = max(rows, key=lambda row: row[:2])
+        changes = [latest[2:]]
+        if state.exists:
+            micros, snapshot_id, language, *amounts = state.get
+            if latest[:2] <= [micros, snapshot_id]:
+                return
+            changes.append([language, *(-amount for amount in amounts)])
+        state.update(tuple(latest))
+        yield pd.DataFrame(changes, columns=columns)
 
-class LanguageTotals(Stream):
-    """Takes back what a batch's repositories contributed so far, and adds what they do now."""
+    repos = thinned(contributions, ["repository"], order).groupBy("repository")
+    return repos.applyInPandasWithState(replace, _TOTALS, _CONTRIBUTION, "append", "NoTimeout")
+
+
+def _add_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("language").agg(*(F.sum(name).alias(name) for name in _TOTALS.names[1:]))
+
+
+class LanguageTotals(StatefulStream):
+    """Keeps each repository's latest contribution in the state store, and adds up the changes."""
 
     name = "language_totals"
 
+    def _totals(self) -> MergedTable:
+        return MergedTable(self.table("totals", _TOTALS), _add_totals)
+
     def writer(self) -> DataStreamWriter:
-        snapshots = self.landed("repo_snapshots").select(*_REPO_STATES.names)
-        return self.each_batch(snapshots, self._write)
-
-    def _write(self, batch: DataFrame, load: Load) -> None:
-        states, totals = self.table("repos", _REPO_STATES), self.table("totals", _TOTALS)
-        MergedTable(states, _latest_states).update(batch, load)
-        arrived = states.read_load(load)
-        before = _latest_states(states.read_without(load).join(arrived, "repository", "left_semi"))
-        after = _latest_states(before.unionByName(arrived))
-        changes = _contribution(before, -1).unionByName(_contribution(after, 1))
-        sums = [F.sum(name).alias(name) for name in _TOTALS.names[1:]]
-        updated = totals.read().unionByName(changes).groupBy("language").agg(*sums)
-        totals.replace(updated.where(F.col("repo_count") > 0), load)
+        changes = _changes(_contributions(self.landed("repo_snapshots")))
+        return self.merge_into(changes, self._totals())
 
     def result(self) -> DataFrame:
-        totals = self.table("totals", _TOTALS).read()
+        totals = self._totals().read().where(F.col("repo_count") > 0)
         return totals.select(
             "language",
             "repo_count",

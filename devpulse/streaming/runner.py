@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from devpulse import schemas
 from devpulse.session import scratch_folder, temporary_settings
 from devpulse.sources import files
-from devpulse.sources.tables import Table, source_path, spread_for_parsing
+from devpulse.sources.tables import Table, open_table, source_path, spread_for_parsing
 from devpulse.sources.versions import Load
 from devpulse.streaming.state import MergedTable
 
@@ -29,20 +29,18 @@ _STATE_STORE = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How much a batch takes, when batches run, and how long late rows are waited for.
+    """How much a batch takes, and when batches run.
 
     Without an ``interval`` such as '10 minutes', a stream works off what has landed and stops.
     ``files_per_batch`` takes the place of the limit in bytes.
 
-    The last two concern streams that use the state store. ``max_lateness``, such as '14 days',
-    sets a watermark: state stops growing, at the price of ignoring responses that come later.
-    ``state_partitions`` is fixed by a stream's first start, and defaults to one per core.
+    ``state_partitions`` is fixed for good by the first start of a stream that uses the state
+    store. It defaults to the session's ``spark.sql.shuffle.partitions``.
     """
 
     bytes_per_batch: int = 256 * 2**30
     files_per_batch: int | None = None
     interval: str | None = None
-    max_lateness: str | None = None
     state_partitions: int | None = None
 
 
@@ -115,9 +113,9 @@ class Stream(ABC):
         return spread_for_parsing(self.landed(name), source_path(self.data_dir, name))
 
     def table(self, name: str, schema: StructType, seed: str | None = None) -> Table:
-        """A table of this stream, which may start as the rows of the stored table ``seed``."""
-        seed_path = seed and source_path(self.data_dir, seed)
-        return Table(self.spark, f"{self.folder}/{name}", schema, seed=seed_path)
+        """A table of this stream, which may start as the current rows of the table ``seed``."""
+        origin = open_table(self.spark, self.data_dir, seed) if seed else None
+        return Table(self.spark, f"{self.folder}/{name}", schema, origin=origin)
 
     def quarantine(self) -> MergedTable:
         """The input that this stream rejected."""
@@ -137,6 +135,18 @@ class StatefulStream(Stream):
 
     def settings(self) -> dict[str, str]:
         store = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
-        # Every batch commits every partition, so the many that suit a large job would slow it.
-        partitions = self.pace.state_partitions or self.spark.sparkContext.defaultParallelism
-        return {**store, "spark.sql.shuffle.partitions": str(partitions)}
+        if self.pace.state_partitions:
+            store["spark.sql.shuffle.partitions"] = str(self.pace.state_partitions)
+        return store
+
+    def merge_into(self, rows: DataFrame, target: MergedTable) -> DataStreamWriter:
+        """Merge each batch of ``rows`` into ``target``, once."""
+
+        def write(batch: DataFrame, load: Load) -> None:
+            if target.table.has(load):
+                # Spark saves a batch's state only if it is computed, so a replay runs in full.
+                batch.write.format("noop").mode("overwrite").save()
+            else:
+                target.update(batch, load)
+
+        return self.each_batch(rows, write)

@@ -20,6 +20,9 @@ from devpulse.streaming.state import once_each
 # A detail and a commit response belong together if they were fetched at most this far apart.
 MAX_GAP = timedelta(minutes=15)
 
+# Each side of a repository's half hour is split into so many parts. Checkpoints depend on it.
+SALTS = 3
+
 _SCORES = record(
     detail_id=BIGINT,
     commit_id=BIGINT,
@@ -35,19 +38,26 @@ def _slot(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / (2 * MAX_GAP.total_seconds()))
 
 
+def _salted(responses: DataFrame, own: str, other: str) -> DataFrame:
+    """Each response in one part of its ``own`` side, copied for every part of the ``other``."""
+    salted = responses.withColumn(own, F.pmod(F.xxhash64("response_id"), SALTS).cast("int"))
+    return salted.withColumn(other, F.explode(F.lit(list(range(SALTS)))))
+
+
 def score_pairs(details: DataFrame, commits: DataFrame) -> DataFrame:
     """Score each detail response with every commit response fetched close to it.
 
-    Responses meet by repository and half hour, so a busy repository is spread over many tasks and
-    a response is never compared with those of other runs.
+    Responses meet by repository and half hour, so one is never compared with those of other runs.
+    Each pair of parts of the two sides meets apart, which spreads a burst over several tasks.
     """
+    salts = ("detail_salt", "commit_salt")
+    details, commits = _salted(details, *salts), _salted(commits, *reversed(salts))
     first_slot = _slot(F.col("fetched_at") - MAX_GAP)
     details = details.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
     commits = commits.withColumn("slot", _slot(F.col("fetched_at")))
     detail_at, commits_at = F.col("detail.fetched_at"), F.col("commits.fetched_at")
     belong_together = [
-        F.col("detail.repository") == F.col("commits.repository"),
-        F.col("detail.slot") == F.col("commits.slot"),
+        *(F.col(f"detail.{n}") == F.col(f"commits.{n}") for n in ("repository", "slot", *salts)),
         commits_at.between(detail_at - MAX_GAP, detail_at + MAX_GAP),
     ]
     pairs = details.alias("detail").join(commits.alias("commits"), belong_together)
@@ -70,7 +80,7 @@ class ActivityScores(StatefulStream):
 
     def _figures(self, responses: DataFrame, *fields: str) -> DataFrame:
         figures = accepted(responses).select("repository", *RESPONSE_ORDER, *fields)
-        return once_each(figures, ["response_id"], self.pace.max_lateness)
+        return once_each(figures, ["response_id", "fetched_at"])
 
     def writer(self) -> DataStreamWriter:
         details = repo_details(self.documents("detail_responses"))

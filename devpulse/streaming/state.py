@@ -4,34 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from devpulse.session import cached
 from devpulse.sources.tables import Table
 from devpulse.sources.versions import Load
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def once_each(responses: DataFrame, key: Sequence[str], max_lateness: str | None) -> DataFrame:
-    """Remove the copies from a stream of responses, by keeping their keys in the state store.
+def thinned(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Within each Arrow batch of each task, only the last row by ``order`` for each ``key``.
 
-    Unlike an aggregate, Spark's streaming deduplication shuffles every row. Each task first drops
-    the copies within its own Arrow batches, so that a flood of them does not reach one task.
+    Unlike an aggregate, Spark's other operators with state shuffle every row. This keeps a hot key
+    or a flood of copies from reaching one task.
     """
 
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
+            keys = pa.table(ordered.select(key)).append_column("row", [np.arange(len(batch))])
+            last = keys.group_by(key, use_threads=False).aggregate([("row", "max")])
+            yield ordered.take(last["row_max"].to_numpy())
 
-    thinned = responses.mapInArrow(drop_copies, responses.schema.toNullable())
-    if max_lateness:
-        thinned = thinned.withWatermark("fetched_at", max_lateness)
-    return thinned.dropDuplicates([*key, "fetched_at"])
+    return rows.mapInArrow(thin, rows.schema.toNullable())
+
+
+def once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of a stream for each ``key``, however late another comes."""
+    return thinned(rows, key).dropDuplicates(list(key))
 
 
 class MergedTable:
@@ -56,42 +58,3 @@ class MergedTable:
         """One row per key."""
         rows = self.table.read()
         return self.merge(rows) if len(self.table.version.folders) > 1 else rows
-
-
-class SeenSnapshots:
-    """The distinct snapshots that a stream has taken in, ordered within files by ``fetch_date``.
-
-    A copy of a snapshot has the same date, so a batch is compared only with the days that it
-    touches, and Parquet skips the others.
-    """
-
-    def __init__(self, table: Table):
-        self.table = table
-
-    def add(self, rows: DataFrame, load: Load) -> DataFrame:
-        """Remember ``rows``, and return once each those that no earlier batch had."""
-        if not self.table.exists():
-            self.table.append(_by_day(rows.distinct()), load)
-        elif not self.table.has(load):
-            self.table.compact(_by_day)
-            with cached(rows.distinct()) as batch:
-                earlier = self.table.read().where(_on_days_of(batch))
-                self.table.append(_by_day(batch.join(earlier, "snapshot_id", "left_anti")), load)
-        return self.table.read_load(load)
-
-    def on_days_touched_by(self, load: Load) -> DataFrame:
-        """All snapshots of the days that ``load``, the latest one, added to."""
-        rows = self.table.read()
-        if len(self.table.version.folders) == 1:
-            return rows
-        return rows.where(_on_days_of(self.table.read_load(load)))
-
-
-def _by_day(rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions("fetch_date")
-
-
-def _on_days_of(rows: DataFrame) -> Column:
-    """A filter that Parquet can use for the dates in ``rows``. The calendar bounds their number."""
-    days = [row.fetch_date for row in rows.select("fetch_date").distinct().collect()]
-    return F.col("fetch_date").isin(days)

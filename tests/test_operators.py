@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from devpulse.operators import joins, languages, merge, ranking, selection, sequences
 from devpulse.operators.itemsets import frequent_itemsets, item_pairs
+from devpulse.sources.tables import Table
 from tests.builders import at, frame
 from tests.compare import plan_of, values_of
 
@@ -104,13 +105,16 @@ def test_insert_and_upsert(spark):
     ]
 
 
-def test_upsert_keeps_ids_and_is_idempotent(spark):
+def test_upsert_keeps_ids_with_one_join_and_is_idempotent(spark, out_dir):
     stored = frame(spark, "key string, id bigint, value int", [("a", 9, 1), ("b", 2, 1)])
-    incoming = frame(spark, "key string, value int", [("d", 2), ("b", 2), ("c", 2)])
-    once = merge.upsert_keeping_ids(stored, incoming, "key", ["key"])
-    twice = merge.upsert_keeping_ids(once, incoming, "key", ["key"])
-    expected = [("a", 9, 1), ("b", 2, 2), ("c", 10, 2), ("d", 11, 2)]
-    assert values_of(once) == values_of(twice) == expected
+    incoming = frame(spark, "key string, value int", [("d", 2), ("b", None), ("c", 2)])
+    plan = plan_of(merge.upsert_keeping_ids(stored, incoming, "key"))
+    assert plan.count("Join type") == 1
+    table = Table(spark, out_dir, stored.schema, "key")
+    table.replace(stored)
+    for _ in range(2):
+        table.upsert(incoming, ["key"])
+        assert values_of(table.read()) == [("a", 9, 1), ("b", 2, None), ("c", 10, 2), ("d", 11, 2)]
 
 
 def test_lookup_matches_null_keys(spark):

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.catalog import STREAMS
 from devpulse.plain_sql import load_sql
 from devpulse.sources import tables
 from devpulse.sources.responses import DETAILS
-from devpulse.streaming.alerts import FailureAlerts
 from devpulse.streaming.landing import Landing, land_responses
-from devpulse.streaming.questions import NewQuestions, stream_new_questions
+from devpulse.streaming.questions import (
+    DailyTagCounts,
+    NewQuestions,
+    QuestionProgress,
+    stream_new_questions,
+)
 from devpulse.streaming.repos import LanguageTotals, PopularInsert, stream_repo_upsert
 from devpulse.streaming.runner import Pace
-from devpulse.streaming.scores import ActivityScores
+from devpulse.streaming.scores import ActivityScores, score_pairs
 from tests.builders import (
     at,
     commit_weeks,
@@ -121,19 +126,42 @@ def test_responses_pair_up_to_15_minutes_apart_however_late_they_land(spark, tmp
     assert values_of(scores, "detail_id", "commit_id", "total_commits") == [(0, 1, 3), (0, 2, 3)]
 
 
-@pytest.mark.parametrize("kind", [FailureAlerts, ActivityScores])
-def test_a_limit_on_lateness_lets_old_state_expire(spark, tmp_path, out_dir, kind):
-    def month_of(body: object) -> list[dict]:
-        return [response(on, body, on=on, repository="a/b") for on in range(30)]
-
-    data_dir = write_inputs(tmp_path, detail_responses=month_of({}), commit_responses=month_of([]))
-    stream = kind(spark, data_dir, out_dir, Pace(max_lateness="2 days"))
-    query = stream.start()
-    query.awaitTermination()
-    assert all(operator.numRowsRemoved > 20 for operator in query.lastProgress.stateOperators)
+@pytest.mark.parametrize("kind", [LanguageTotals, DailyTagCounts, QuestionProgress])
+def test_a_batch_reads_none_of_the_history(spark, tmp_path, out_dir, monkeypatch, set_conf, kind):
+    def seen(number: int) -> dict:
+        subject = {"repository": f"a/{number % 500}", "question_id": number % 500, "tag": "go"}
+        return snapshot(number, at(seconds=number), stars=number, **subject)
+
+    names = ("repo_snapshots", "question_snapshots")
+    data_dir = write_inputs(tmp_path, **dict.fromkeys(names, list(map(seen, range(2000)))))
+    set_conf("spark.sql.shuffle.partitions", "3")
+    stream = kind(spark, data_dir, out_dir)
+    stream.run()
+    for name in names:
+        land(data_dir, name, [seen(0), seen(2000)])
+    with monkeypatch.context() as patch:
+        patch.delattr(tables.Table, "_read")
+        query = stream.start()
+        query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numShufflePartitions) == (1, 3)
     assert_matches_sql(stream.result(), data_dir, f"stream_{kind.name}")
 
 
+def test_a_burst_of_one_repository_is_joined_in_several_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.shuffle.partitions", "101")
+    burst = spark.range(60).selectExpr("id response_id", "'a/b' repository", "now() fetched_at")
+    pairs = score_pairs(
+        burst.selectExpr("*", "1 stars", "1 open_issues"),
+        burst.selectExpr("*", "1 total_commits", "1 week_count"),
+    )
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60 * 60 and max(sizes) < 60 * 20
+
+
 def test_inbox_files_land_once_and_feed_the_streams(spark, tmp_path, out_dir):
     def line(number: int, body: object, **changes: object) -> str:
         envelope = response(number, None, on=number, repository=f"a/{number}", **changes)
