@@ -7,7 +7,7 @@ Small, noisy counts thus come to lean on the long mean, and large ones on the sh
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from devpulse.functions.columns import or_zero
 from devpulse.functions.dates import week_start
 from devpulse.reports.questions import weekly_question_counts
 from devpulse.schemas import BIGINT, DATE, DOUBLE, TEXT, record
+from devpulse.session import materialize_and_measure
 from devpulse.sources.language_map import read_language_tags
 from devpulse.sources.tables import empty_rows, read_table
 
@@ -34,36 +35,37 @@ _FORECASTS = record(language=TEXT, week_start=DATE, actual=BIGINT, baseline=DOUB
 
 def _outlooks(series: DataFrame, horizon: int) -> DataFrame:
     """What was known at the end of each ``origin`` week, beside each of the weeks that followed."""
-    weeks = Window.partitionBy("language").orderBy("week_start")
 
-    def mean_of_last(count: int) -> Column:
-        return F.avg("question_count").over(weeks.rowsBetween(1 - count, 0))
+    def over(aggregate: Callable[[str], Column], first: int, last: int) -> Column:
+        weeks = Window.partitionBy("language").orderBy("week").rangeBetween(first, last)
+        return aggregate("question_count").over(weeks)
 
-    baseline = mean_of_last(BASELINE_WEEKS)
-    following = [F.lead("question_count", ahead + 1).over(weeks) for ahead in range(horizon)]
+    baseline = over(F.avg, 1 - BASELINE_WEEKS, 0)
+    following = [over(F.max, ahead, ahead) for ahead in range(1, horizon + 1)]
     origins = series.select(
         "language",
-        F.col("week_start").alias("origin"),
-        F.row_number().over(weeks).alias("weeks_known"),
+        F.col("week").alias("origin"),
+        over(F.count, 1 - BASELINE_WEEKS, 0).alias("weeks_known"),
         baseline.alias("baseline"),
-        (mean_of_last(SHORT_WEEKS) - baseline).alias("short"),
-        (mean_of_last(LONG_WEEKS) - baseline).alias("long"),
+        (over(F.avg, 1 - SHORT_WEEKS, 0) - baseline).alias("short"),
+        (over(F.avg, 1 - LONG_WEEKS, 0) - baseline).alias("long"),
         F.array(*following).alias("following"),
     )
     return (
-        origins.where(F.col("weeks_known") >= BASELINE_WEEKS)
+        origins.where(F.col("weeks_known") == BASELINE_WEEKS)
         .select("*", F.posexplode("following").alias("ahead", "actual"))
-        .withColumn("week_start", F.date_add("origin", 7 * (F.col("ahead") + 1)))
+        .where(F.isnotnull("actual"))
+        .withColumn("week", F.col("origin") + F.col("ahead") + 1)
     )
 
 
-def _fit_slopes(outlooks: DataFrame, last_known: date) -> DataFrame:
+def _fit_slopes(outlooks: DataFrame) -> DataFrame:
     """The slopes of ``short`` and ``long`` for each distance ``ahead``, from known weeks only."""
 
     def moment(x: Column, y: Column) -> Column:
         # The variance of a count grows with its mean, so busy languages are weighted down.
         weighted = x * y / (F.col("baseline") + 1)
-        return or_zero(F.sum(F.when(F.col("week_start") <= last_known, weighted)))
+        return or_zero(F.sum(F.when(F.col("week") <= 0, weighted)))
 
     short, long, miss = F.col("short"), F.col("long"), F.col("actual") - F.col("baseline")
     short_spread, long_spread = (moment(x, x) + RIDGE_PENALTY for x in (short, long))
@@ -79,29 +81,36 @@ def forecast_weekly_questions(spark: SparkSession, data_dir: str, horizon: int =
     """Forecast each mapped language's last weeks from the ones before, beside what happened.
 
     The last ``horizon`` weeks of the question table are held out. ``baseline`` is the mean of the
-    eight weeks before them, which the forecast should beat.
+    eight weeks before them, which the forecast should beat. Earlier weeks count only if some
+    question was asked in them, so a stray old date adds one week and no empty years.
     """
-    questions = read_table(spark, data_dir, "stored_questions")
+    questions = read_table(spark, data_dir, "stored_questions").where(F.isnotnull("creation_date"))
     mapped = read_language_tags(spark, data_dir)
-    week = week_start("creation_date")
-    first_week, last_week = questions.agg(F.min(week), F.max(week)).first()
-    if last_week is None:
+    asked_in, latest = materialize_and_measure(
+        questions.select(week_start("creation_date").alias("week_start")).distinct(),
+        day=F.max(F.unix_date("week_start")),
+    )
+    if latest["day"] is None:
         return empty_rows(spark, _FORECASTS)
-    last_known = last_week - timedelta(weeks=horizon)
-    span = max((last_week - first_week).days // 7 + 1, BASELINE_WEEKS + horizon)
-    weeks_back = F.sequence(F.lit(0), F.lit(span - 1))
-    calendar = F.transform(weeks_back, lambda back: F.date_sub(F.lit(last_week), 7 * back))
+
+    # Weeks are numbered so that the last known one is 0.
+    day_zero = latest["day"] - 7 * horizon
+    week = ((F.unix_date("week_start") - day_zero) / 7).cast("int").alias("week")
+    weeks = asked_in.select(week).union(spark.range(1 - BASELINE_WEEKS, horizon + 1))
+    counts = weekly_question_counts(questions, mapped).select("language", week, "question_count")
     series = (
-        mapped.select("language", F.explode(calendar).alias("week_start"))
-        .join(weekly_question_counts(questions, mapped), ["language", "week_start"], "left")
+        mapped.withColumn("weeks", weeks.agg(F.collect_set("week")).scalar())
+        .select("language", F.explode("weeks").alias("week"))
+        .join(counts, ["language", "week"], "left")
         .fillna({"question_count": 0})
     )
     outlooks = _outlooks(series, horizon)
     correction = F.col("short") * F.col("short_slope") + F.col("long") * F.col("long_slope")
     forecast = F.greatest(F.col("baseline") + CORRECTION_SHARE * correction, F.lit(0.0))
+    sunday = F.date_from_unix_date((day_zero + 7 * F.col("week")).cast("int"))
     return (
-        outlooks.where(F.col("origin") == last_known)
-        .join(_fit_slopes(outlooks, last_known), "ahead")
-        .withColumn("forecast", F.round(forecast, 4))
+        outlooks.where(F.col("origin") == 0)
+        .join(_fit_slopes(outlooks), "ahead")
+        .withColumns({"week_start": sunday, "forecast": F.round(forecast, 4)})
         .select(*_FORECASTS.names)
     )

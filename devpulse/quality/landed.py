@@ -11,7 +11,10 @@ from pyspark.sql.types import ArrayType, MapType
 from devpulse import schemas
 from devpulse.functions.columns import or_zero
 from devpulse.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_hour, micros_between
+from devpulse.session import materialize
 from devpulse.sources.responses import (
+    COMMITS,
+    DETAILS,
     HTTP_OK,
     RESPONSE_ORDER,
     has_root,
@@ -106,7 +109,7 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.map_keys(F.map_filter("doc", lambda _, value: value.isNull())).alias("null_names"),
     )
     # Documents come in few shapes, so they are counted before their fields are unfolded.
-    shapes = documents.distinct().groupBy("run_date", "names", "null_names").count()
+    shapes = materialize(documents.distinct().groupBy("run_date", "names", "null_names").count())
     runs = shapes.groupBy("run_date").agg(F.sum("count").alias("documents"))
 
     nulls = F.when(F.array_contains("null_names", F.col("field_name")), F.col("count"))
@@ -176,8 +179,11 @@ def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per service and first status tells which failures are worth retrying, and how long to
     wait. A request has ``recovered`` if a later answer in the same run had status 200.
+
+    Only details and commits count, where a repository names one request. The responses for a
+    language or a tag may be different pages, which cannot be told from retries.
     """
-    responses = request_log(partial(read_table, spark, data_dir))
+    responses = request_log(partial(read_table, spark, data_dir), (DETAILS, COMMITS))
     succeeded_at = F.min(F.when(is_ok(), F.col("fetched_at")))
     requests = responses.groupBy("source_table", "run_date", "request_key").agg(
         F.min_by("status", F.struct(*RESPONSE_ORDER)).alias("first_status"),

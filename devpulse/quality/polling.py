@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from devpulse.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
 from devpulse.functions.text import normalize_key
 from devpulse.operators.sequences import with_state_as_of
-from devpulse.sources.extracts import UNKNOWN_LANGUAGE, repo_details
+from devpulse.sources.extracts import details_as_sent
 from devpulse.sources.responses import RESPONSE_ORDER, accepted
 from devpulse.sources.snapshots import SNAPSHOT_ORDER
 from devpulse.sources.tables import read_documents, read_table
@@ -41,11 +41,12 @@ def detail_poll_agreement(
 
     Each good detail response is compared with its repository's latest snapshot up to the time of
     its fetch. Stars disagree if they are further apart than ``tolerance_percent`` of the larger
-    count, and languages if both are known and differ by more than their spelling. Many
-    disagreements in one run point to a broken fetch that the status codes did not show.
+    count, and languages if they differ by more than their spelling. A value that a response does
+    not have disagrees with nothing, and is counted as absent. Many of either in one run point to a
+    broken fetch that the status codes did not show.
     """
     figures = ("repository", "stars", "language")
-    details = accepted(repo_details(read_documents(spark, data_dir, "detail_responses")))
+    details = accepted(details_as_sent(read_documents(spark, data_dir, "detail_responses")))
     compared = with_state_as_of(
         details.select("run_date", *figures, *RESPONSE_ORDER).distinct(),
         read_table(spark, data_dir, "repo_snapshots").select(*figures, *SNAPSHOT_ORDER),
@@ -54,8 +55,7 @@ def detail_poll_agreement(
     )
     stars, polled = F.col("stars").cast("bigint"), F.col("state.stars")
     stars_differ = 100 * F.abs(stars - polled) > tolerance_percent * F.greatest(stars, polled)
-    language = F.nullif("language", F.lit(UNKNOWN_LANGUAGE))
-    languages_differ = normalize_key(language) != normalize_key("state.language")
+    languages_differ = normalize_key("language") != normalize_key("state.language")
     age = micros_between("state.fetched_at", "fetched_at") / MICROS_PER_HOUR
     return compared.groupBy("run_date").agg(
         F.count("*").alias("details"),
@@ -63,4 +63,6 @@ def detail_poll_agreement(
         F.avg(age).alias("mean_age_hours"),
         F.count_if(stars_differ).alias("stars_disagree"),
         F.count_if(languages_differ).alias("languages_disagree"),
+        F.count_if(F.isnull("stars")).alias("stars_absent"),
+        F.count_if(F.isnull("language")).alias("languages_absent"),
     )

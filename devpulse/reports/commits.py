@@ -7,6 +7,7 @@ entry without a total has no commits.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,13 +16,12 @@ from devpulse import schemas
 from devpulse.functions.arrays import array_sum, sorted_median, sum_by_key
 from devpulse.functions.columns import computed_once, or_zero
 from devpulse.functions.dates import epoch_date, week_start
-from devpulse.functions.documents import is_filled_array
 from devpulse.functions.metrics import pearson
 from devpulse.functions.text import language_key
 from devpulse.operators.selection import latest_per_key
 from devpulse.reports.questions import weekly_question_counts
 from devpulse.sources.language_map import read_language_tags
-from devpulse.sources.responses import ITEM_ORDER, RESPONSE_ORDER, is_ok, parse_bodies
+from devpulse.sources.responses import RESPONSE_ORDER, is_ok, parse_bodies
 from devpulse.sources.tables import read_documents, read_table
 
 
@@ -29,20 +29,20 @@ def latest_weeks(responses: DataFrame, week_of: Callable[[Column], Column]) -> D
     """The ``weeks`` of each repository's latest non-empty document, as an array of (week, commits).
 
     ``week_of`` turns an entry's epoch seconds into its week. Entries of one week are added up.
-    Documents are only checked for validity at first, and the latest ones alone are parsed.
+    Each body is parsed once, and only two arrays of numbers are shuffled.
     """
 
-    def as_week(entry: Column) -> Column:
-        commits = or_zero(entry["total"]).cast("bigint")
-        return F.struct(week_of(entry["week"]).alias("week"), commits.alias("commits"))
+    def as_week(seconds: Column, total: Column) -> Column:
+        commits = or_zero(total).cast("bigint").alias("commits")
+        return F.when(seconds.isNotNull(), F.struct(week_of(seconds).alias("week"), commits))
 
-    usable = responses.where(is_ok() & is_filled_array("body"))
-    bodies = usable.select("repository", "body", *RESPONSE_ORDER)
-    document = F.from_json("body", schemas.COMMIT_DOCUMENT)
-    entries = F.transform(F.filter(document, lambda entry: entry["week"].isNotNull()), as_week)
+    documents = parse_bodies(responses.where(is_ok()), schemas.COMMIT_DOCUMENT)
+    filled = documents.where(F.array_size("doc") > 0)
+    figures = filled.select("repository", "doc.week", "doc.total", *RESPONSE_ORDER)
+    entries = F.array_compact(F.zip_with("week", "total", as_week))
     weeks = sum_by_key("entries", "week", "commits")
     return (
-        latest_per_key(bodies, ["repository"], RESPONSE_ORDER)
+        latest_per_key(figures, ["repository"], RESPONSE_ORDER)
         .select("repository", computed_once(entries).alias("entries"))
         .where(F.size("entries") > 0)
         .select("repository", computed_once(weeks).alias("weeks"))
@@ -50,15 +50,30 @@ def latest_weeks(responses: DataFrame, week_of: Callable[[Column], Column]) -> D
 
 
 def all_entries(responses: DataFrame) -> DataFrame:
-    """One row per dated entry of every document, with its ``week_start`` and ``commits``."""
-    documents = parse_bodies(responses.where(is_ok()), schemas.COMMIT_DOCUMENT)
-    entries = documents.select("*", F.posexplode("doc").alias("item_index", "entry"))
-    return entries.where(F.isnotnull("entry.week")).select(
+    """One row per dated entry of every document, with its ``week_start`` and ``commits``.
+
+    A document's last entry for a week has the document's ``place`` in time, and the others have
+    null. The place is a single number, so that Spark aggregates by it without sorting the entries.
+    """
+    micros = F.unix_micros("fetched_at").cast("decimal(18, 0)")
+    place = micros * F.lit(Decimal(2**64)) + F.col("response_id")
+    documents = parse_bodies(responses.where(is_ok()), schemas.COMMIT_DOCUMENT).select(
+        "repository",
+        "run_date",
+        "doc.total",
+        place.alias("place"),
+        computed_once(F.transform("doc.week", lambda week: epoch_date(week))).alias("weeks"),
+    )
+    entries = documents.withColumn("backwards", F.reverse("weeks")).select(
+        "*", F.posexplode("backwards").alias("from_end", "week_start")
+    )
+    is_last = F.array_position("backwards", F.col("week_start")) == F.col("from_end") + 1
+    return entries.where(F.isnotnull("week_start")).select(
         "repository",
         "run_date",
-        *ITEM_ORDER,
-        epoch_date("entry.week").alias("week_start"),
-        or_zero("entry.total").alias("commits"),
+        "week_start",
+        F.when(is_last, F.col("place")).alias("place"),
+        or_zero(F.element_at("total", -1 - F.col("from_end"))).alias("commits"),
     )
 
 
@@ -70,7 +85,7 @@ def weekly_commit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entries = all_entries(read_documents(spark, data_dir, "commit_responses"))
     return entries.groupBy("repository", "week_start").agg(
-        F.max_by("commits", F.struct(*ITEM_ORDER)).alias("commits"),
+        F.max_by("commits", "place").alias("commits"),
         (F.min("commits") != F.max("commits")).alias("is_revised"),
     )
 
@@ -79,17 +94,18 @@ def commit_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much later runs correct a week's commits, by the week's age when it was first reported.
 
     It tells how old a week must be before its figure can be trusted. Only weeks that several runs
-    reported count. ``relative_error`` is the size of all corrections over the final commits.
+    reported count, each by its last entry in a document. ``relative_error`` is the size of all
+    corrections over the final commits.
     """
     entries = all_entries(read_documents(spark, data_dir, "commit_responses"))
-    order = F.struct(*ITEM_ORDER)
     weeks = entries.groupBy("repository", "week_start").agg(
-        F.min_by(F.struct("run_date", "commits"), order).alias("first"),
-        F.max_by("commits", order).cast("bigint").alias("final"),
+        F.min_by("run_date", "place").alias("first_run"),
+        F.min_by("commits", "place").alias("first"),
+        F.max_by("commits", "place").cast("bigint").alias("final"),
         (F.min("run_date") < F.max("run_date")).alias("was_repeated"),
     )
-    age_weeks = F.floor(F.datediff("first.run_date", "week_start") / 7).cast("int")
-    change = F.col("final") - F.col("first.commits")
+    age_weeks = F.floor(F.datediff("first_run", "week_start") / 7).cast("int")
+    change = F.col("final") - F.col("first")
     return (
         weeks.where("was_repeated")
         .groupBy(age_weeks.alias("age_weeks"))
@@ -108,7 +124,8 @@ def repo_commit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     The weeks of its latest document are charted as text such as 'xx--x-', in which the runs of one
     mark are the pieces between the other. ``trailing_idle`` counts the idle weeks at the end.
     """
-    weeks = latest_weeks(read_table(spark, data_dir, "commit_responses"), lambda seconds: seconds)
+    responses = read_documents(spark, data_dir, "commit_responses")
+    weeks = latest_weeks(responses, lambda seconds: seconds)
     marks = F.transform(
         F.sort_array("weeks"), lambda week: F.when(week["commits"] > 0, "x").otherwise("-")
     )
@@ -140,7 +157,7 @@ def commit_spikes(
     A spike has at least ``min_commits``, and more than ``factor`` times the median of all weeks in
     the latest document. ``year_share`` is its part of that document's commits.
     """
-    weeks = latest_weeks(read_table(spark, data_dir, "commit_responses"), epoch_date)
+    weeks = latest_weeks(read_documents(spark, data_dir, "commit_responses"), epoch_date)
     measured = weeks.withColumn("ascending", F.sort_array("weeks.commits")).withColumns(
         {"median_commits": sorted_median("ascending"), "all_commits": array_sum("ascending")}
     )
@@ -165,7 +182,7 @@ def weekly_commits_vs_questions(spark: SparkSession, data_dir: str) -> DataFrame
     """
     mapped = read_language_tags(spark, data_dir)
     repos = read_table(spark, data_dir, "stored_repos").select("repository", language_key())
-    responses = read_table(spark, data_dir, "commit_responses")
+    responses = read_documents(spark, data_dir, "commit_responses")
     weeks = latest_weeks(responses, lambda seconds: week_start(epoch_date(seconds)))
     commits = (
         weeks.join(repos, "repository")

@@ -11,6 +11,7 @@ WITH weeks AS (
             FROM {{parsed_commits}} WHERE status = 200
         )
         WHERE entry.week IS NOT NULL
+        QUALIFY position = max(position) OVER (PARTITION BY response_id, week_start)
     )
     GROUP BY repository, week_start HAVING count(DISTINCT run_date) > 1
 )

@@ -87,19 +87,24 @@ def _whole_responses(parsed: DataFrame, reason: Column, *columns: Column | str)
     )
 
 
-def repo_details(details: DataFrame) -> DataFrame:
+def details_as_sent(details: DataFrame) -> DataFrame:
     """One row per detail response. Any JSON object without a message is good, whatever the status.
 
     ``name`` is the name that the document gives, which differs from ``repository`` after a rename.
     """
     good = has_root("object") & F.isnull("message")
-    rows = _whole_responses(
+    return _whole_responses(
         parse_responses(details, DETAILS),
         F.when(~good, fault(DETAILS)),
         F.col("doc.language").alias("language"),
         *repo_columns("doc"),
     )
-    return rows.fillna({"stars": 0, "forks": 0, "open_issues": 0, "language": UNKNOWN_LANGUAGE})
+
+
+def repo_details(details: DataFrame) -> DataFrame:
+    """The details with the tables' defaults for what a document leaves out."""
+    defaults = {"stars": 0, "forks": 0, "open_issues": 0, "language": UNKNOWN_LANGUAGE}
+    return details_as_sent(details).fillna(defaults)
 
 
 def commit_documents(commits: DataFrame) -> DataFrame:

@@ -83,22 +83,26 @@ def parse_responses(responses: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def across_sources(rows_of: Callable[[Source], DataFrame]) -> DataFrame:
-    """The rows that ``rows_of`` gives for each of the four tables, together."""
-    return reduce(DataFrame.unionByName, map(rows_of, SOURCES))
+def across_sources(
+    rows_of: Callable[[Source], DataFrame], sources: Sequence[Source] = SOURCES
+) -> DataFrame:
+    """The rows that ``rows_of`` gives for each table of responses, together."""
+    return reduce(DataFrame.unionByName, map(rows_of, sources))
+
 
+def request_log(read: Callable[[str], DataFrame], sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """Every response without its body. ``read`` gives a table by its name."""
 
-def request_log(read: Callable[[str], DataFrame]) -> DataFrame:
-    """Every response of the four tables without its body. ``read`` gives a table by its name."""
-    return across_sources(
-        lambda source: read(source.table).select(
+    def envelopes(source: Source) -> DataFrame:
+        return read(source.table).select(
             F.lit(source.table).alias("source_table"),
             "run_date",
             F.col(source.request_column).alias("request_key"),
             *RESPONSE_ORDER,
             "status",
         )
-    )
+
+    return across_sources(envelopes, sources)
 
 
 def has_root(kind: str) -> Column:

@@ -9,9 +9,11 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from devpulse.catalog import QUERIES
 from devpulse.session import CHECKPOINT_SETTING, build_session
 from devpulse.sources.versions import VersionedFolder
 from tests.builders import Stopped, write_inputs
+from tests.compare import values_of
 from tests.messy import messy_tables
 
 
@@ -33,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, which are large enough to train and score the models."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -56,6 +60,17 @@ def out_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(tmp_path_factory.mktemp("out"))
 
 
+@pytest.fixture
+def report(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Runs a query on the given tables, and returns its sorted rows."""
+
+    def run(name: str, **tables: list[dict] | None) -> list[tuple]:
+        data_dir = write_inputs(tmp_path_factory.mktemp("tables"), **tables)
+        return values_of(QUERIES[name](spark, data_dir))
+
+    return run
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings for one test."""

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import pytest
-
-from devpulse.catalog import QUERIES
 from tests.builders import (
     at,
     commit_weeks,
@@ -16,20 +13,7 @@ from tests.builders import (
     response,
     snapshot,
     tagged_questions,
-    write_inputs,
 )
-from tests.compare import values_of
-
-
-@pytest.fixture
-def report(spark, tmp_path_factory):
-    """Runs a query on the given tables, and returns its sorted rows."""
-
-    def run(name: str, **tables: list[dict] | None) -> list[tuple]:
-        data_dir = write_inputs(tmp_path_factory.mktemp("tables"), **tables)
-        return values_of(QUERIES[name](spark, data_dir))
-
-    return run
 
 
 def test_a_repository_keeps_its_stars_until_it_is_seen_again(report):
@@ -149,7 +133,7 @@ def test_details_are_not_compared_with_later_snapshots(report):
     ]
     details = [response(0, repo_document("a/b", 100), repository="a/b")]
     rows = report("detail_poll_agreement", detail_responses=details, repo_snapshots=snapshots)
-    assert rows == [(day(0), 1, 1, 2, 1, 0)]
+    assert rows == [(day(0), 1, 1, 2, 1, 0, 0, 0)]
 
 
 def test_a_repository_that_was_renamed_twice_has_one_row(report):
