@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from itertools import batched
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +39,16 @@ def utc_date(instant: ColumnOrName) -> Column:
     return epoch_date(F.unix_seconds(instant))
 
 
+def on_utc_days(instant: ColumnOrName, days: Collection[date]) -> Column:
+    """Whether a timestamp falls on one of ``days``, as ranges that Parquet can skip files by."""
+    starts = {datetime.combine(day, time(), UTC) for day in days}
+    # Between consecutive days, the end of one and the start of the next cancel out.
+    edges = sorted(starts ^ {start + timedelta(1) for start in starts})
+    instant = column(instant)
+    within = ((instant >= start) & (instant < end) for start, end in batched(edges, 2))
+    return reduce(or_, within, F.lit(False))
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Sunday on or before a date."""
     return F.date_sub(day, F.dayofweek(day) - 1)

@@ -16,7 +16,10 @@ HLL_PRECISION = 14
 # A Bloom filter with 16 bits per key, which takes about 0.5% of other keys for its own.
 _KEYS_PER_WORD = 4
 _BITS_SET_PER_KEY = 6
-_MIN_WORDS = 4096
+_WORDS_PER_SHARD = 4096
+
+# The largest filter that is broadcast, which is for 134 million keys.
+MAX_FILTER_BYTES = 256 * 2**20
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -49,13 +52,16 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     return counts.where(F.isnotnull(key) & (F.col("count") > min_share * totals["rows"]))
 
 
-def surely_absent(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` a Bloom filter of the ``known`` keys rules out.
+def surely_absent(rows: DataFrame, known: DataFrame, key: str) -> DataFrame | None:
+    """The rows whose ``key`` a Bloom filter of the ``known`` keys rules out, without a shuffle.
 
-    All bits of a key lie in one 64-bit word (Putze, Sanders and Singler, 2007). The filter is a
-    table of those words, so it grows with the keys and never has to fit on one machine.
+    All bits of a key lie in one 64-bit word (Putze, Sanders and Singler, 2007). The words are
+    packed into a few arrays and broadcast. Returns None if they would be too large for that.
     """
-    words = max(known.count() // _KEYS_PER_WORD, _MIN_WORDS)
+    shards = known.count() // (_KEYS_PER_WORD * _WORDS_PER_SHARD) + 1
+    words = shards * _WORDS_PER_SHARD
+    if 8 * words > MAX_FILTER_BYTES:
+        return None
     word = F.pmod(F.xxhash64(key), words).alias("word")
     draws = F.xxhash64(key, F.lit(1))
     distances = (F.shiftright(draws, 6 * at).bitwiseAND(63) for at in range(_BITS_SET_PER_KEY))
@@ -63,6 +69,16 @@ def surely_absent(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     bits = (F.call_function("shiftleft", one, distance.cast("int")) for distance in distances)
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
 
-    bloom = known.groupBy(word).agg(F.bit_or(mask).alias("bits"))
-    probed = rows.withColumn("word", word).join(bloom, "word", "left")
-    return probed.where(or_zero("bits").bitwiseAND(mask) != mask).select(*rows.columns)
+    shard = (F.col("word") % shards).alias("shard")
+    every_word = known.sparkSession.range(words).withColumn("bits", F.lit(0))
+    bloom = (
+        known.select(word, mask.alias("bits"))
+        .union(every_word)
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(shard)
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits"))
+    )
+    probed = rows.select("*", word).select("*", shard).join(F.broadcast(bloom), "shard")
+    stored = F.get("bits", (F.col("word") / shards).cast("int"))
+    return probed.where(stored.bitwiseAND(mask) != mask).select(*rows.columns)

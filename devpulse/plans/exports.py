@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse import schemas
-from devpulse.functions.dates import landed_late, utc_date
+from devpulse.functions.dates import landed_late, on_utc_days, utc_date
 from devpulse.plans.run import Run
 from devpulse.sources.csv_files import CsvFolder
 from devpulse.sources.extracts import repo_columns
@@ -68,7 +68,7 @@ def archive_snapshots_by_day(
     archive = run.output("question_archive", schemas.QUESTION_SNAPSHOTS)
     fetch_date = utc_date("fetched_at").alias("fetch_date")
     snapshots = read_table(spark, data_dir, "question_snapshots").select("*", fetch_date)
-    chosen = snapshots if days is None else snapshots.where(F.col("fetch_date").isin(list(days)))
+    chosen = snapshots if days is None else snapshots.where(on_utc_days("fetched_at", days))
     archive.replace_partitions(chosen.distinct(), "fetch_date")
 
     read = snapshots.groupBy("fetch_date").agg(F.count("*").alias("rows_read"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType
 from devpulse.functions.dates import utc_week
 from devpulse.functions.text import distinct_tags, language_key
 from devpulse.operators.itemsets import item_pairs
+from devpulse.operators.merge import new_rows
 from devpulse.operators.sketches import (
     distinct_estimate,
     distinct_sketch,
@@ -94,8 +95,17 @@ def approx_heavy_tag_pairs(
 def approx_unstored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled questions that are surely not stored, and need no conflict check on insert.
 
-    No stored question is ever listed. About one new question in 200 is missed.
+    No stored question is ever listed. About one new question in 200 is missed. The snapshots of
+    stored questions are dropped before the shuffle. If those questions are too many for a filter
+    to be broadcast, an exact join is cheaper than a shuffled filter, and misses none.
     """
     snapshots = read_table(spark, data_dir, "question_snapshots")
-    seen = snapshots.groupBy("question_id").agg(F.min("fetched_at").alias("first_seen"))
-    return surely_absent(seen, read_table(spark, data_dir, "stored_questions"), "question_id")
+    stored = read_table(spark, data_dir, "stored_questions")
+
+    def first_seen(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("question_id").agg(F.min("fetched_at").alias("first_seen"))
+
+    unstored = surely_absent(snapshots, stored, "question_id")
+    if unstored is None:
+        return new_rows(first_seen(snapshots), stored, "question_id")
+    return first_seen(unstored)

@@ -24,7 +24,7 @@ class SearchFiles(VersionedFolder):
         """Write each successful response that has a body, once."""
         folder = self.new_folder()
         lines = searches.where(is_ok() & F.isnotnull("body")).select(*_LINE.names).distinct()
-        lines.write.partitionBy("language").json(folder)
+        lines.hint("rebalance", "language").write.partitionBy("language").json(folder)
         self.publish([], [folder])
 
     def read(self, language: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from devpulse.catalog import QUERIES
-from devpulse.operators import joins
+from devpulse.functions.dates import on_utc_days
+from devpulse.operators import joins, sketches
 from devpulse.plans.correlation import correlate
 from devpulse.plans.dashboard import literal_dashboard
 from devpulse.plans.run import Run
@@ -46,6 +47,8 @@ def test_grids_and_time_lookups_need_no_join_of_all_pairs(spark, sample_dir, nam
         "stale_popular_repos",
         "frequent_tag_sets",
         "tag_families",
+        "tag_communities",
+        "predict_question_language",
         "suggest_question_tags",
     ],
 )
@@ -93,3 +96,31 @@ def test_the_best_overall_need_no_full_sort(spark, sample_dir):
 def test_skipped_repos_read_no_commit_bodies(spark, sample_dir):
     scans = columns_read(plan_of(QUERIES["skipped_repos"](spark, sample_dir)))
     assert ["body" in columns for columns in scans] == [True, True, False]
+
+
+def test_snapshots_are_probed_before_their_only_shuffle(spark, sample_dir, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    probed = QUERIES["approx_unstored_questions"](spark, sample_dir)
+    above_snapshots = plan_of(probed).partition("Scan parquet")[0]
+    assert re.findall(r"\w*(?:Exchange|Join)", above_snapshots) == ["Exchange", "BroadcastHashJoin"]
+    monkeypatch.setattr(sketches, "MAX_FILTER_BYTES", 0)
+    exact = QUERIES["approx_unstored_questions"](spark, sample_dir)
+    assert "Broadcast" not in plan_of(exact) and probed.subtract(exact).isEmpty()
+
+
+def test_commit_bodies_are_not_shuffled_and_their_entries_not_sorted(spark, sample_dir):
+    streaks = plan_of(QUERIES["repo_commit_streaks"](spark, sample_dir))
+    assert "partial_max_by" in streaks and not re.search(r"partial_max_by.*body", streaks)
+    for name in ("weekly_commit_series", "commit_revisions"):
+        assert "Sort" not in plan_of(QUERIES[name](spark, sample_dir))
+
+
+def test_field_drift_parses_the_bodies_only_for_its_stored_shapes(spark, sample_dir):
+    scans = columns_read(plan_of(QUERIES["payload_field_drift"](spark, sample_dir)))
+    assert not any("body" in columns for columns in scans)
+
+
+def test_chosen_days_reach_the_scan_as_ranges(spark, sample_dir):
+    snapshots = read_table(spark, sample_dir, "question_snapshots")
+    plan = plan_of(snapshots.where(on_utc_days("fetched_at", [day(1), day(2), day(9)])))
+    assert plan.count("GreaterThanOrEqual(fetched_at") == 2
