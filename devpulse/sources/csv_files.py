@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from devpulse.operators.constraints import require_columns
 from devpulse.sources.tables import empty_rows
@@ -25,6 +26,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_NESTED = (ArrayType, MapType, StructType)
 
 # A file with quoted line breaks cannot be split, so its size bounds the work of a reading task.
 _RECORDS_PER_FILE = 1_000_000
@@ -33,8 +35,11 @@ _RECORDS_PER_FILE = 1_000_000
 def write_csv(rows: DataFrame, folder: str) -> int:
     """Write ``rows`` to a new folder, with a header in each file, and return their number.
 
-    Null is written as an empty field, and empty text as ``""``.
+    Null is written as an empty field, and empty text as ``""``. Arrays, maps and structs are
+    written as JSON text.
     """
+    nested = (field.name for field in rows.schema if isinstance(field.dataType, _NESTED))
+    rows = rows.withColumns({name: F.to_json(F.col(f"`{name}`")) for name in nested})
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.options(
         **_DIALECT,
@@ -79,6 +84,33 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Data
     return texts.select(*map(_typed, schema))
 
 
+def read_csv_texts(
+    spark: SparkSession, path: str, names: Sequence[str], by_name: bool
+) -> DataFrame:
+    """The fields of another tool's CSV files as text, null where empty, for a load to judge.
+
+    Fields are found by the files' header, or else by position. ``file`` and ``position`` give the
+    records' order. ``malformed`` is the text of a record with the wrong number of fields.
+    """
+    header = list(names)
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    if by_name and not spark.read.text(path).where(F.col("value").rlike(r"\S")).isEmpty():
+        header = [name.strip() for name in reader.csv(path).columns]
+    schema = StructType([StructField(name, StringType()) for name in (*header, "malformed")])
+    records = reader.schema(schema).csv(path, columnNameOfCorruptRecord="malformed")
+    require_columns(records, names)
+    texts = {name: F.col(name) for name in names}
+    if header[-1] in texts:
+        # Where records end in CR LF, the last field has kept the CR.
+        texts[header[-1]] = F.regexp_replace(header[-1], r"\r\z", "")
+    return records.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("position"),
+        "malformed",
+        *(F.nullif(text, F.lit("")).alias(name) for name, text in texts.items()),
+    )
+
+
 class CsvFolder(VersionedFolder):
     """CSV files under ``path`` that are replaced as a whole, or not at all."""
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     LongType,
     StringType,
     StructType,
+    TimestampType,
 )
 
 from devpulse.functions.columns import computed_once
@@ -27,6 +28,7 @@ _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9:.]+) ?(Z|UTC|[+-][0-9:]+)?)?\z"
 
 BAD_RECORD = "record"
 
@@ -43,6 +45,13 @@ def _parse_decimal(text: Column, kind: DecimalType) -> Column:
     return F.when(text.rlike(_NUMBER), value.when(size < 10.0**kind.precision, text.try_cast(kind)))
 
 
+def _parse_time(text: Column) -> Column:
+    """An ISO date or time, which is in UTC unless it names a zone."""
+    day, clock, zone = (F.nullif(F.regexp_extract(text, _TIME, n), F.lit("")) for n in (1, 2, 3))
+    seconds = F.regexp_replace(F.coalesce(clock, F.lit("00:00")), r"\A\d+:\d+\z", "$0:00")
+    return F.concat(day, F.lit("T"), seconds, F.coalesce(zone, F.lit("Z"))).try_cast("timestamp")
+
+
 def parse_value(text: Column, kind: DataType) -> Column:
     """The value of one field, null if the text is no valid ``kind``."""
     match kind:
@@ -52,6 +61,8 @@ def parse_value(text: Column, kind: DataType) -> Column:
             return F.lower(text) == "true"
         case DateType():
             return F.when(text.rlike(_DATE), text.try_cast(kind))
+        case TimestampType():
+            return _parse_time(strip(text))
         case IntegerType() | LongType():
             return F.when(strip(text).rlike(_INTEGER), strip(text).try_cast(kind))
         case DecimalType():
