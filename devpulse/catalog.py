@@ -12,8 +12,10 @@ from devpulse.plans import (
     dashboard,
     exports,
     popular_repos,
+    release,
     repo_activity,
     repo_history,
+    retirement,
     run_all,
 )
 from devpulse.plans import questions as question_loads
@@ -40,6 +42,8 @@ GROUPS = {
         exports.search_items_from_files,
         exports.question_csv_export,
         exports.archive_snapshots_by_day,
+        retirement.job_retire_gone_repos,
+        release.job_publish_tables,
     ),
     "Data quality": (
         rejects.rejected_responses,

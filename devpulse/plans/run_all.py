@@ -13,7 +13,16 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from devpulse.plans import backfill, correlation, dashboard, popular_repos, questions, repo_activity
+from devpulse.plans import (
+    backfill,
+    correlation,
+    dashboard,
+    popular_repos,
+    questions,
+    release,
+    repo_activity,
+    retirement,
+)
 from devpulse.plans.run import Outcome, Run
 from devpulse.sources import files
 
@@ -28,13 +37,15 @@ class Job(NamedTuple):
 
 
 _QUESTION_LOADS = ("question_refresh", "question_csv", "question_merge")
-_TABLE_LOADS = ("repo_activity", "weekly_backfill", *_QUESTION_LOADS)
+_REPO_LOADS = ("repo_activity", "weekly_backfill")
+_TABLE_LOADS = (*_REPO_LOADS, "retire_gone_repos", *_QUESTION_LOADS)
 
 # Every job stands below those that it waits for.
 JOBS = {
     "popular_repos": Job(popular_repos.load_popular_repos),
     "weekly_backfill": Job(backfill.backfill_correlation),
     "repo_activity": Job(repo_activity.load_repo_activity, ("weekly_backfill",)),
+    "retire_gone_repos": Job(retirement.retire_repos, ("popular_repos", *_REPO_LOADS)),
     "question_refresh": Job(questions.refresh_questions),
     "question_csv": Job(questions.load_question_csv, _QUESTION_LOADS[:1]),
     "question_merge": Job(questions.merge_question_snapshots, _QUESTION_LOADS[:2]),
@@ -43,6 +54,9 @@ JOBS = {
     "dashboard_by_tag": Job(
         dashboard.load_dashboard_by_tag, (*_TABLE_LOADS, "language_correlation")
     ),
+    "publish_tables": Job(
+        release.publish_release, ("popular_repos", *_TABLE_LOADS, "language_correlation")
+    ),
 }
 
 SCHEDULED_JOBS = (
@@ -95,6 +109,7 @@ def run_jobs(
     A failed job is tried again after ``retry_delay`` seconds. If it keeps failing, the jobs that
     wait for it are skipped. Jobs that this run has already loaded are not repeated.
     """
+    run.claim_days()
     ordered = sorted(set(names), key=list(JOBS).index)
     started: dict[str, Future[JobResult]] = {}
 

@@ -50,6 +50,9 @@ def test_query_matches_its_sql(request, results, name, tables):
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_accepts_empty_tables(results, name, tables):
+    if name == "job_publish_tables":
+        assert {row["row_count"] for row in results[name, tables].result()} == {0}
+        return
     overall = {"tag": None, "is_total": True, "row_count": 0, "approx_questions": 0}
     expected = [overall] if name == "approx_distinct_questions" else []
     assert results[name, tables].result() == expected
