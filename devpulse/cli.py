@@ -6,15 +6,17 @@ import inspect
 import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from devpulse import catalog, schemas
 from devpulse.operators.constraints import ConstraintViolation
+from devpulse.options import BadOption, parse_options
+from devpulse.plans.csv_loads import CSV_LOADS
 from devpulse.plans.imports import import_table
-from devpulse.plans.run import Run
+from devpulse.plans.run import Run, RunMismatch
 from devpulse.plans.run_all import JOBS, SCHEDULED_JOBS, run_jobs
 from devpulse.quality.stored import check_required_columns, check_table_keys
 from devpulse.session import build_session, cached
@@ -49,6 +51,11 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.write.save(args.save, args.format)
 
 
+def _print_rejects(this_run: Run, job: str) -> None:
+    for reason, count in this_run.reject_counts(job).items():
+        print(f"  rejected as {reason}: {count}")
+
+
 def list_queries(args: Namespace) -> int:
     """Name every query and say what it is for."""
     for title, queries in catalog.GROUPS.items():
@@ -70,6 +77,15 @@ def import_dump(args: Namespace) -> int:
     return 0
 
 
+def load(args: Namespace) -> int:
+    """Load a CSV extract made elsewhere into a stored table, by that table's rule for conflicts."""
+    this_run = Run.start(_session(args), args.data, args.out or args.data, args.run_id)
+    csv_load = CSV_LOADS[args.table](this_run, args.csv)
+    print(f"{args.table}: {csv_load.load()}")
+    _print_rejects(this_run, csv_load.job)
+    return 0
+
+
 def run(args: Namespace) -> int:
     """Run the named jobs, or the five scheduled ones, in dependency order."""
     spark, out_dir = _session(args), args.out or args.data
@@ -77,8 +93,7 @@ def run(args: Namespace) -> int:
     results = run_jobs(this_run, args.jobs or SCHEDULED_JOBS, args.retries, args.retry_delay)
     for name, result in results.items():
         print(f"{name}: {result.outcome}" + (f" ({result.error})" if result.error else ""))
-        for reason, count in this_run.reject_counts(name).items():
-            print(f"  rejected as {reason}: {count}")
+        _print_rejects(this_run, name)
     if args.publish_to:
         publish_views(spark, args.publish_to, args.data, out_dir)
     return 1 if any(result.error for result in results.values()) else 0
@@ -86,19 +101,17 @@ def run(args: Namespace) -> int:
 
 def stream(args: Namespace) -> int:
     """Run a stream over what has landed, or with --interval until it is stopped."""
-    pace = Pace(
-        interval=args.interval,
-        max_lateness=args.max_lateness,
-        state_partitions=args.state_partitions,
-    )
+    pace = Pace(interval=args.interval, state_partitions=args.state_partitions)
     chosen = catalog.STREAMS[args.name](_session(args), args.data, args.out or args.data, pace)
     _deliver(chosen.result() if args.show_only else chosen.run(), args)
     return 0
 
 
 def query(args: Namespace) -> int:
-    """Show the result of a query, or save it. The stored tables stay as they are."""
-    _deliver(catalog.QUERIES[args.name](_session(args), args.data), args)
+    """Show or save a query's result. What else it writes lasts only if --out names a place."""
+    chosen = args.queries[args.name]
+    options = parse_options(chosen, dict(args.set) | ({"out_dir": args.out} if args.out else {}))
+    _deliver(chosen(_session(args), args.data, **options), args)
     return 0
 
 
@@ -121,18 +134,36 @@ def check(args: Namespace) -> int:
     return status
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands. It leaves the chosen one in ``command``."""
+def _data_options() -> ArgumentParser:
     data = ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the landed and stored tables")
     data.add_argument("--master", help="Spark master, unless spark-submit names it")
     data.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
-    out = ArgumentParser(add_help=False)
-    out.add_argument("--out", help="folder of the tables that jobs write (default: --data)")
+    return data
+
+
+def _result_options() -> ArgumentParser:
     rows = ArgumentParser(add_help=False)
     rows.add_argument("--rows", type=int, default=20, help="how many rows to show")
     rows.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder instead")
     rows.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    return rows
+
+
+def query_parser(queries: Mapping[str, Callable[..., DataFrame]]) -> ArgumentParser:
+    """The arguments of a command that runs one of ``queries``."""
+    options = ArgumentParser(add_help=False, parents=[_data_options(), _result_options()])
+    options.add_argument("name", choices=queries, metavar="NAME", help=", ".join(queries))
+    options.add_argument("--out", help="keep the tables, files or models that it writes here")
+    options.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    options.set_defaults(command=query, queries=queries)
+    return options
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. It leaves the chosen one in ``command``."""
+    data, rows, out = _data_options(), _result_options(), ArgumentParser(add_help=False)
+    out.add_argument("--out", help="folder of the tables that jobs write (default: --data)")
 
     parser = ArgumentParser(prog="devpulse", description="Jobs and reports on developer activity.")
     commands = parser.add_subparsers(required=True)
@@ -152,9 +183,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("table", choices=[*schemas.KEYS, "language_tags"])
     options.add_argument("csv", help="a file, or a folder of files")
 
+    options = add("load", load, data, out)
+    options.add_argument("table", choices=CSV_LOADS)
+    options.add_argument("csv", help="a file, or a folder of files")
+    options.add_argument("--run-id", help="the same files load once per id (default: today)")
+
     options = add("run", run, data, out)
     options.add_argument("jobs", nargs="*", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
-    options.add_argument("--run-id", help="give it again to resume the run (default: today)")
+    options.add_argument("--run-id", help="give it again to resume (default: today and the days)")
     options.add_argument("--first-day", type=date.fromisoformat, help="first run_date to read")
     options.add_argument("--last-day", type=date.fromisoformat, help="last run_date to read")
     options.add_argument("--retries", type=int, default=3, help="further attempts at a failed job")
@@ -164,22 +200,20 @@ def build_parser() -> ArgumentParser:
     options = add("stream", stream, data, out, rows)
     options.add_argument("name", choices=catalog.STREAMS)
     options.add_argument("--interval", help="time between batches, such as '10 minutes'")
-    options.add_argument("--max-lateness", help="let state expire, such as after '14 days'")
-    options.add_argument("--state-partitions", type=int, help="on first start (default: the cores)")
+    options.add_argument("--state-partitions", type=int, help="fixed by the first start")
     options.add_argument("--show-only", action="store_true", help="show the result so far")
 
-    options = add("query", query, data, rows)
-    options.add_argument("name", choices=catalog.QUERIES, metavar="NAME", help="see 'list'")
+    add("query", query, query_parser(catalog.QUERIES))
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> int:
     """Run the command in ``argv``, and return its exit status."""
-    args = build_parser().parse_args(argv)
+    args = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("devpulse").setLevel(logging.INFO)
     try:
         return args.command(args)
-    except (TableNotReady, ConstraintViolation, FileExistsError) as error:
+    except (TableNotReady, ConstraintViolation, FileExistsError, RunMismatch, BadOption) as error:
         print(f"devpulse: {error}", file=sys.stderr)
         return 1

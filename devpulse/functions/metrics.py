@@ -41,9 +41,9 @@ def guarded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, kind: Deci
     return F.when(column(denominator) > 0, ratio).otherwise(F.lit(0).cast(kind))
 
 
-def is_popular() -> Column:
-    """Whether a repository has enough stars to count as popular; null if they are unknown."""
-    return F.col("stars") > POPULAR_STARS
+def is_popular(min_stars: int = POPULAR_STARS) -> Column:
+    """Whether a repository has more than ``min_stars``; null if its stars are unknown."""
+    return F.col("stars") > min_stars
 
 
 def stars_forks_ratio(stars: ColumnOrName = "stars", forks: ColumnOrName = "forks") -> Column:

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import one_if, or_zero
 from devpulse.functions.dates import utc_week
-from devpulse.functions.metrics import WIDE_INTEGER, exact_mean, is_popular, pearson, share
+from devpulse.functions.metrics import (
+    POPULAR_STARS,
+    WIDE_INTEGER,
+    exact_mean,
+    is_popular,
+    pearson,
+    share,
+)
 from devpulse.functions.text import language_key
 from devpulse.operators.languages import by_language
 from devpulse.operators.ranking import median, value_positions
@@ -125,7 +132,9 @@ def weekly_repo_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_language_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_language_stars(
+    spark: SparkSession, data_dir: str, min_stars: int = POPULAR_STARS
+) -> DataFrame:
     """Each language's repositories and stars as they stood at the end of every polled week.
 
     A repository that was not seen in a week stays as it was last seen.
@@ -134,7 +143,7 @@ def weekly_language_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {
         "repo_count": F.lit(1),
         "total_stars": or_zero("stars"),
-        "popular_count": one_if(is_popular()),
+        "popular_count": one_if(is_popular(min_stars)),
     }
     closing = latest_per_key(snapshots, ["repository", "week_start"], SNAPSHOT_ORDER)
     states = closing.withColumns({"language": language_key(), **measures})

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.functions.metrics import is_popular, stars_forks_ratio
+from devpulse.functions.metrics import POPULAR_STARS, is_popular, stars_forks_ratio
 from devpulse.functions.text import language_key
 from devpulse.operators.selection import top, top_per_group
 from devpulse.sources.snapshots import latest_questions, latest_repos
@@ -51,11 +51,12 @@ def top_repos_per_language(
     data_dir: str,
     languages: Sequence[str] = TRACKED_LANGUAGES,
     count: int = 20,
+    min_stars: int = POPULAR_STARS,
 ) -> DataFrame:
     """The most starred popular repositories of each tracked language."""
     figures = ("stars", "forks", "open_issues", "last_updated")
     latest = latest_repos(read_table(spark, data_dir, "repo_snapshots"), "language", *figures)
-    popular = latest.where(is_popular()).withColumn("language", language_key())
+    popular = latest.where(is_popular(min_stars)).withColumn("language", language_key())
     tracked = popular.where(F.col("language").isin(*languages))
     return top_per_group(tracked, ["language"], [F.desc("stars"), "repository"], count).select(
         "language",
@@ -67,12 +68,16 @@ def top_repos_per_language(
 
 
 def recently_active_repos(
-    spark: SparkSession, data_dir: str, pushed_after: datetime = PUSH_CUTOFF, count: int = 75
+    spark: SparkSession,
+    data_dir: str,
+    pushed_after: datetime = PUSH_CUTOFF,
+    count: int = 75,
+    min_stars: int = POPULAR_STARS,
 ) -> DataFrame:
     """The most recently updated of the popular repositories with a recent push."""
     fields = ("language", "stars", "last_updated", "pushed_at")
     latest = latest_repos(read_table(spark, data_dir, "repo_snapshots"), *fields)
-    active = latest.where(is_popular() & (F.col("pushed_at") > pushed_after))
+    active = latest.where(is_popular(min_stars) & (F.col("pushed_at") > pushed_after))
     order = [F.desc_nulls_last("last_updated"), "repository"]
     return top(active, order, count).select("place", "repository", *fields)
 
