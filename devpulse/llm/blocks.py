@@ -20,7 +20,7 @@ from devpulse.llm.ragged import Ragged
 
 BLOCK_BYTES = 4 * 2**20
 
-# A small corpus is dealt into up to so many smaller blocks, so that it too is worked on in parallel.
+# A small corpus is dealt into up to so many smaller blocks, to be worked on in parallel.
 _SPREAD = 16
 _ROW_BYTES = 32
 _BLOCKS_PER_SHARD = 3

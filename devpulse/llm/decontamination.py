@@ -123,7 +123,8 @@ def find_leaks(
         raise ValueError("Tiles need a word at least, and a coverage from 1 to 100 percent")
     parsed = per_text(partial(_item_words, width=min_tile), "words array<long>, seeds array<long>")
     size = F.size("words")
-    needed = F.greatest(F.ceil(size.cast("long") * percent / 100), F.least(size, F.lit(min_covered)))
+    by_share = F.ceil(size.cast("long") * percent / 100)
+    needed = F.greatest(by_share, F.least(size, F.lit(min_covered)))
     items, measured = materialize_and_measure(
         benchmark.select("item_id", parsed.alias("parsed"))
         .groupBy("parsed.words", "parsed.seeds")

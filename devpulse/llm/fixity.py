@@ -156,7 +156,8 @@ def audit(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
         .when(F.isnull("found"), "missing")
         .otherwise("altered")
     )
-    return listed.where(F.when(is_extra, has & ~F.col("belongs_elsewhere")).otherwise(lacks)).select(
+    reported = F.when(is_extra, has & ~F.col("belongs_elsewhere")).otherwise(lacks)
+    return listed.where(reported).select(
         "file",
         "replica",
         "offset",

@@ -9,12 +9,10 @@ padding stays far below one percent.
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from devpulse.llm.blocks import in_blocks
 from devpulse.llm.ragged import Ragged, offsets_of, ranges
@@ -48,7 +46,7 @@ class FreeSpace:
         self._update(room)
 
     def take(self, size: int) -> tuple[int, int] | None:
-        """Withdraw the sequence with the least room of at least ``size``; return it and its room."""
+        """Withdraw the fullest sequence that has room for ``size``; return it and its room."""
         if self._largest[1] < size:
             return None
         node = 1
@@ -139,8 +137,8 @@ def pack_sequences(
     if length < 1:
         raise ValueError(f"A sequence must hold a token at least, not {length}")
     shards, _ = in_blocks(ids_and_texts(docs), shard_bytes)
-    pack = partial(_pack_shard, vocabulary=vocabulary, length=length)
-    return shards.groupBy("block").applyInArrow(lambda shard: pack(shard), SEQUENCES)
+    by_shard = shards.groupBy("block")
+    return by_shard.applyInArrow(lambda shard: _pack_shard(shard, vocabulary, length), SEQUENCES)
 
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:

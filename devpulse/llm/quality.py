@@ -117,7 +117,7 @@ def _ledger_beside(docs: DataFrame, carried: Column) -> DataFrame:
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, the ``MEASURES``, and the bits of the failed rules as ``failures``.
+    """For every row: ``doc_id``, the ``MEASURES``, and the failed rules' bits as ``failures``.
 
     Words lie between ASCII white space, and only lines with a word count. ``n_dup_lines`` counts
     lines equal to an earlier one, and ``n_repeat_words`` the words in runs of eight that occur

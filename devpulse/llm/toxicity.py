@@ -136,7 +136,7 @@ def fit_toxicity(
 def score_toxicity(
     docs: DataFrame, classifier: ToxicityClassifier, threshold: float = 0.3
 ) -> DataFrame:
-    """For every row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted`` 1 from ``threshold`` on.
+    """For every row: ``doc_id``, a ``score`` up to 1, and ``predicted`` 1 from ``threshold`` on.
 
     The log-likelihoods per token and their ``log_ratio`` follow. The score depends on the whole
     text and on nothing else, ignoring case and punctuation. A null text is scored as an empty one,

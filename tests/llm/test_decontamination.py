@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 import re
+from itertools import takewhile
+from operator import eq
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,9 +28,7 @@ def plain_tiles(item: list, doc: list, least: int) -> list[tuple]:
         best = (0, 0, 0)
         for a in range(len(item)):
             for b in range(len(doc)):
-                size = 0
-                while a + size < len(item) and b + size < len(doc) and item[a + size] == doc[b + size]:
-                    size += 1
+                size = sum(takewhile(bool, map(eq, item[a:], doc[b:])))
                 best = (a, b, size) if size > best[2] else best
         a, b, size = best
         if size < least:

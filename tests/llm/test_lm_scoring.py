@@ -61,13 +61,14 @@ def test_gradients_match_finite_differences(flat):
     random, weights = np.random.default_rng(3), attention.unpack(flat, SIZE)
     windows = random.integers(0, SIZE, (3, WINDOW))
     d_state = random.normal(size=(3 * STRIDE, attention.WIDTH))
-    d_embedded, gradients = attention.backward(weights, attention.forward(weights, windows), d_state)
+    seen = attention.forward(weights, windows)
+    d_embedded, gradients = attention.backward(weights, seen, d_state)
     gradients["tokens"] = np.zeros_like(weights.tokens)
     np.add.at(gradients["tokens"], windows, d_embedded)
 
     for name, gradient in gradients.items():
         nudge = 1e-7 * random.normal(size=gradient.shape)
-        moved = (weights._replace(**{name: getattr(weights, name) + way * nudge}) for way in (1, -1))
+        moved = (weights._replace(**{name: getattr(weights, name) + d}) for d in (nudge, -nudge))
         up, down = (np.vdot(attention.forward(one, windows).state, d_state) for one in moved)
         assert (up - down) / 2 == pytest.approx(np.vdot(gradient, nudge), rel=1e-4), name
 

@@ -73,14 +73,17 @@ def test_odd_and_repeated_rows_all_get_a_probability(spark):
     mixture = balance_corpus(with_clashing_columns(docs))
     found = values_of(mixture, "doc.topic", "n_tokens", "probability", "sampled")
     assert len(found) == len(rows) and all(0 < row[2] <= 1 for row in found)
-    assert found[0][:2] == ("general", 0) and found[-1][:2] == ("legal", 3) and found[-1] == found[-2]
+    assert found[0][:2] == ("general", 0) and found[-1][:2] == ("legal", 3)
+    assert found[-1] == found[-2]
 
 
 def test_no_documents_give_no_rows(spark):
     assert probabilities(spark, [], {"source": 0.5, "lang": {}}, 0.5) == []
 
 
-@pytest.mark.parametrize("targets, keep_share", [({}, 1), ({"lang": 1}, 0), ({"lang": {"a": -1}}, 1)])
+@pytest.mark.parametrize(
+    "targets, keep_share", [({}, 1), ({"lang": 1}, 0), ({"lang": {"a": -1}}, 1)]
+)
 def test_senseless_targets_are_refused(spark, targets, keep_share):
     with pytest.raises(ValueError):
         probabilities(spark, [], targets, keep_share)

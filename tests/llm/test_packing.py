@@ -1,4 +1,4 @@
-"""Encoding and packing: the same ids as the tokenizer, the same bins as a search of all, no loss."""
+"""Encoding and packing, against the plain tokenizer and a search of all bins, and back to text."""
 
 from __future__ import annotations
 
@@ -28,7 +28,9 @@ PIECES = ["the", "É", "'s", "12", ".", " ", " ", "\n", " ", " ", "—", "\x1
 def tokenizer():
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def unpacked(table: pa.Table, vocabulary, length: int) -> dict[int, str]:

@@ -93,7 +93,8 @@ def test_the_sample_is_accurate_and_blind_to_held_out_labels(spark, sample_dir,
     known = table_rows(sample_dir, "labels")
     scored = by_key(document_toxicity(spark, sample_dir), "doc_id")
     assert all(row["held_out"] == is_held_out(row) for row in scored.values())
-    tests = [(row["toxic"], scored[row["doc_id"]]["predicted"]) for row in known if is_held_out(row)]
+    held_out = filter(is_held_out, known)
+    tests = [(row["toxic"], scored[row["doc_id"]]["predicted"]) for row in held_out]
     actual, predicted = np.array(tests).T
     assert 2 * (actual @ predicted) / (actual.sum() + predicted.sum()) > 0.7
 

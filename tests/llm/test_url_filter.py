@@ -93,7 +93,7 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, monkeypatch, broadc
 
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
-    tokens = spark.range(1).select(F.explode(F.lit([""] * 3 + ["com", "com", "ads"])).alias("token"))
+    tokens = frame(spark, "token string", [("",)] * 3 + [("com",)] * 2 + [("ads",)])
     rules = patterns(spark, [("block", rule) for rule in ("||ads.com/", "ads.com/", "ad*", "/no/")])
     assert values_of(index_rules(rules, tokens), "rule.name", "token") == [
         ("ad*", ""),

@@ -26,7 +26,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING = ("block", "size", "score", "kept", "tokens", "weight", "row", "doc", "lookup_key", "rule")
+CLASHING = "block size score kept tokens weight row doc lookup_key rule".split()
 
 
 def prose(seed: int, count: int, vocabulary: int = 5000) -> list[str]:
