@@ -55,7 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw half of the words, balanced by source, language and topic. Null is a value of its own."""
+    """Draw half of the words, balanced by source, language and topic. Null is a value too."""
     drawn = balance_corpus(docs.select(*COLUMNS)).where("sampled")
     return drawn.select("doc.*").select(*COLUMNS)
 
