@@ -41,7 +41,7 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     """``docs`` with a ``block`` of about ``block_bytes`` of text, and the number of blocks.
 
     A block follows from a row's id and text alone. So it is the same in a retried task, and a
-    large source or group of copies is spread over all blocks.
+    large source or group of copies is spread over all blocks, as long as their ids differ.
     """
     size = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     count = math.ceil(max(size / block_bytes, min(_SPREAD, _SPREAD * size / block_bytes)))

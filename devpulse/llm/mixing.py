@@ -169,7 +169,7 @@ def mixture_shares(calibrated: DataFrame, dimensions: Sequence[str]) -> DataFram
 
 
 def balance_corpus(docs: DataFrame, targets: Targets = TARGETS) -> DataFrame:
-    """``calibrate`` documents by their words, taking each one's ``topic`` from its text."""
+    """``calibrate`` documents by their words. Any ``topic`` is replaced by that of the text."""
     text = F.col("text")
     return calibrate(docs.withColumn("topic", keyword_topic(text)), targets, count_words(text))
 
