@@ -3,6 +3,10 @@
 Counting shingles or words with one row each would shuffle many times the corpus, and send every
 occurrence of a common one to the same task. Here a block sends each of its keys once, packed with
 the others for the same range of keys, and gets the totals back in the same order.
+
+In a corpus of very many blocks, those packets would shrink to single keys and a common key would
+again gather in one task. So relays then merge the packets of a bounded number of blocks, and ask
+onward just like blocks.
 """
 
 from __future__ import annotations
@@ -25,11 +29,17 @@ _SPREAD = 16
 _ROW_BYTES = 32
 _BLOCKS_PER_SHARD = 3
 
+# No task gets the packets of more blocks than this.
+FAN_IN = 2**14
+
+_PACKETS = "asker long, shard long, keys binary, counts binary"
+_ANSWERS = "asker long, shard long, counts binary"
+
 
 class BlockKeys(NamedTuple):
     """The 64-bit ``keys`` of a block, and whatever was ``parsed`` on the way to them.
 
-    Each occurrence counts once, or only where ``counted`` is true.
+    Each occurrence counts once, or as often as ``counted`` says.
     """
 
     keys: np.ndarray
@@ -63,37 +73,65 @@ def with_corpus_counts(
     but none is too low, and a key has the same count in all blocks.
     """
     docs, blocks = in_blocks(docs, block_bytes)
-    shards = math.ceil(blocks / _BLOCKS_PER_SHARD)
-    number = np.int64 if exact else np.int32
+    return _counted(docs, blocks, 1, keys_of, finish, schema, exact)
+
+
+def _tally(found: BlockKeys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, their counts, and each occurrence's place among them."""
+    keys, slots = np.unique(found.keys, return_inverse=True)
+    return keys, np.bincount(slots, found.counted, len(keys)), slots
+
+
+def _counted(
+    rows: DataFrame,
+    peers: int,
+    ranges: int,
+    keys_of: Callable[[pa.Table], BlockKeys],
+    finish: Callable[[pa.Table, Any, np.ndarray], pa.Table],
+    schema: str,
+    exact: bool,
+) -> DataFrame:
+    """One level of counting, at which each of ``ranges`` ranges of keys lies in ``peers`` blocks.
+
+    A ``block`` is numbered as its place among its peers times ``ranges``, plus its range.
+    """
+    is_last = peers <= FAN_IN
+    shards = ranges * (math.ceil(peers / _BLOCKS_PER_SHARD) if is_last else FAN_IN)
+    number = np.int32 if is_last and not exact else np.int64
+
+    def packed(like: Ragged, counts: np.ndarray) -> pa.Array:
+        return like.like(np.minimum(counts, float(np.iinfo(number).max)).astype(number)).to_bytes()
 
     def ask(block: pa.Table) -> pa.Table:
-        found = keys_of(block)
-        keys, slots = np.unique(found.keys, return_inverse=True)
-        counts = np.bincount(slots, found.counted, len(keys))
+        keys, counts, _ = _tally(keys_of(block))
         asked, firsts = np.unique(((keys >> 32) + 2**31) * shards >> 32, return_index=True)
-        by_shard = Ragged(keys.astype(number), np.append(firsts, len(keys)))
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(asked)),
-                "shard": asked,
-                "keys": by_shard.to_bytes(),
-                "counts": by_shard.like(counts.astype(number)).to_bytes(),
-            }
-        )
-
-    def answer(shard: pa.Table) -> pa.Table:
-        keys, counts = (Ragged.from_bytes(shard[name], number) for name in ("keys", "counts"))
-        slots = np.unique(keys.values, return_inverse=True)[1]
-        totals = np.minimum(np.bincount(slots, counts.values), np.iinfo(number).max).astype(number)
-        answers = keys.like(totals[slots]).to_bytes()
-        return shard.select(["block", "shard"]).append_column("counts", answers)
+        packets = Ragged(keys.astype(number), np.append(firsts, len(keys)))
+        address = {"asker": pa.repeat(block["block"][0], len(asked)), "shard": asked}
+        return pa.table(address | {"keys": packets.to_bytes(), "counts": packed(packets, counts)})
+
+    def unpack(packets: pa.Table) -> BlockKeys:
+        keys, counts = (Ragged.from_bytes(packets[name], number) for name in ("keys", "counts"))
+        return BlockKeys(keys.values, keys, counts.values)
+
+    def reply(packets: pa.Table, keys: Ragged, totals: np.ndarray) -> pa.Table:
+        return packets.select(["asker", "shard"]).append_column("counts", packed(keys, totals))
+
+    def answer(packets: pa.Table) -> pa.Table:
+        found = unpack(packets)
+        _, totals, slots = _tally(found)
+        return reply(packets, found.parsed, totals[slots])
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
         found = keys_of(block)
         totals = np.frombuffer(b"".join(answers.sort_by("shard")["counts"].to_pylist()), number)
-        return finish(block, found.parsed, totals[np.unique(found.keys, return_inverse=True)[1]])
-
-    by_block = docs.groupBy("block")
-    asked = by_block.applyInArrow(ask, "block long, shard long, keys binary, counts binary")
-    answered = asked.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary")
-    return by_block.cogroup(answered.groupBy("block")).applyInArrow(receive, schema)
+        return finish(block, found.parsed, totals[_tally(found)[2]])
+
+    by_block = rows.groupBy("block")
+    packets = by_block.applyInArrow(ask, _PACKETS)
+    if is_last:
+        answers = packets.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    else:
+        relay = F.floor(F.col("asker") / (ranges * FAN_IN)) * shards + F.col("shard")
+        relayed, relays = packets.withColumn("block", relay), math.ceil(peers / FAN_IN)
+        answers = _counted(relayed, relays, shards, unpack, reply, _ANSWERS, exact)
+    return by_block.cogroup(answers.groupBy("asker")).applyInArrow(receive, schema)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from devpulse.llm.blocks import BlockKeys, in_blocks, with_corpus_counts
+from devpulse.llm.blocks import FAN_IN, BlockKeys, in_blocks, with_corpus_counts
 from devpulse.llm.overlaps import lowest_connected, overlap_matrix
 from devpulse.llm.ragged import Ragged, slices
 from devpulse.llm.tables import ids_and_texts
@@ -70,8 +70,11 @@ def test_copies_are_spread_over_all_blocks(spark):
     assert len(sizes) == count > 8 and max(sizes) < 1.5 * min(sizes)
 
 
+@pytest.mark.parametrize("fan_in", [FAN_IN, 4])
 @pytest.mark.parametrize("exact", [True, False])
-def test_blocks_learn_the_counts_of_the_whole_corpus(spark, exact):
+def test_blocks_learn_the_counts_of_the_whole_corpus(spark, monkeypatch, exact, fan_in):
+    monkeypatch.setattr("devpulse.llm.blocks.FAN_IN", fan_in)
+
     def keys_of(block):
         words = split_words(block["text"]).hashes
         return BlockKeys(words.values, words)
