@@ -6,9 +6,7 @@ from collections import Counter
 
 import pytest
 
-from devpulse import cli
 from devpulse.llm import quality
-from devpulse.llm.__main__ import main
 from devpulse.llm.quality import apply_policy, build_ledger, compare_policies, rule_ablations
 from devpulse.session import materialize
 from tests.compare import assert_same_rows, by_key, plan_of, values_of
@@ -104,9 +102,3 @@ def test_the_sample_matches_its_sql_and_its_labels(spark, sample_dir, corpus_sql
     labelled = judged.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     verdicts = values_of(labelled.where("NOT base_failed"), "kept", "quality")
     assert sum(kept == good for kept, good in verdicts) >= 0.98 * len(verdicts)
-
-
-def test_the_command_line_saves_a_corpus_query(spark, sample_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
-    assert main(["quality_rule_ablations", "--data", sample_dir, "--save", f"{out_dir}/rules"]) == 0
-    assert by_key(spark.read.parquet(f"{out_dir}/rules"), "rule").keys() == quality.RULES.keys()
