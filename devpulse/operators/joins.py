@@ -48,6 +48,7 @@ def balanced_lookup(
     The table's column ``weight`` is in proportion to the rows with that key, and is dropped. A
     small table is broadcast, so that the rows are not shuffled at all. Against a larger one the hot
     keys are salted. Pass the ``size`` of a table that has already been materialized and measured.
+    The table may have several rows for a key, if they have the same weight.
     """
     if size is None:
         table, measured = materialize_and_measure(table, size=uncompressed_bytes())
@@ -57,7 +58,7 @@ def balanced_lookup(
 
     share = F.col(weight) / table.agg(F.sum(weight)).first()[0]
     table = table.withColumn("salts", F.ceil(share / SALT_SHARE)).drop(weight)
-    hot_keys = F.broadcast(table.where(F.col("salts") > 1).select(*keys, "salts"))
+    hot_keys = F.broadcast(table.where(F.col("salts") > 1).select(*keys, "salts").distinct())
     salt = or_zero(F.pmod(F.xxhash64(*rows.columns), "salts")).alias("salt")
     salted = lookup(rows, hot_keys, keys, "left").select(*rows.columns, salt)
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))

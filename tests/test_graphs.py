@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from devpulse.graphs import communities
 from devpulse.graphs.chains import follow_pointers
 from devpulse.graphs.components import connected_components
 from devpulse.graphs.tags import tag_communities, tag_pagerank
@@ -88,3 +89,13 @@ def test_communities_of_the_sample_tags_have_high_modularity(spark, sample_dir):
     surplus = weights - np.outer(degrees, degrees) / degrees.sum()
     assert surplus[labels[:, None] == labels].sum() / degrees.sum() > 0.7
     assert max(Counter(labels).values()) < len(tags) / 4
+
+
+def test_a_search_for_communities_that_never_settles_fails(spark, monkeypatch):
+    def always_gaining(links, members, total):
+        return members.rows.selectExpr("node", "degree", "community", "1.0D AS gain")
+
+    monkeypatch.setattr(communities, "_merge_communities", always_gaining)
+    links = frame(spark, "source int, target int, weight long", [(1, 2, 1), (2, 1, 1)])
+    with pytest.raises(RuntimeError, match="settle"):
+        communities.find_communities(links, min_gain=1.5)

@@ -112,3 +112,9 @@ def test_a_hand_off_without_a_good_record_empties_the_question_table(spark, tmp_
     records = [{"record_id": 1, "csv_text": "too,few"}]
     data_dir = write_inputs(tmp_path, stored_questions=[{"question_id": 1}], question_csv=records)
     assert job_load_question_csv(spark, data_dir).isEmpty()
+
+
+def test_a_backfill_with_nothing_stored_and_nothing_analysed_loads_no_rows(spark, tmp_path):
+    run = Run.start(spark, write_inputs(tmp_path, search_responses=[response(1, page())]))
+    assert backfill_correlation(run) is Outcome.LOADED
+    assert run.table("stored_repos").read().isEmpty()
