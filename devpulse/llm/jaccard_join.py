@@ -50,7 +50,8 @@ def _prefixes(block: pa.Table, sets: Ragged, frequencies: np.ndarray, percent: i
     positions = ranges(tokens.starts, lengths)
     keys = Ragged(rarest_first[positions], offsets_of(lengths))
     remaining = np.repeat(tokens.offsets[1:], lengths) - positions
-    return pa.table({"doc_id": block["doc_id"], **set_columns(sets, keys, remaining, tokens)})
+    columns = set_columns(sets, tokens, keys, remaining, percent)
+    return pa.table({"doc_id": block["doc_id"], **columns})
 
 
 def jaccard_join(

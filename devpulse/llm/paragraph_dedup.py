@@ -140,19 +140,21 @@ def _places(block: pa.Table, words: Words, starts: np.ndarray, sizes: np.ndarray
     return ids | {"start": words.starts[starts] - origin, "end": end}
 
 
-def _colliding(block: pa.Table, units: _Units, counts: np.ndarray, excerpt_words: int) -> pa.Table:
+def _colliding(
+    block: pa.Table, units: _Units, counts: np.ndarray, rules: ParagraphRules
+) -> pa.Table:
     """The paragraphs and excerpts that share a band with another."""
     collides = (counts[: units.bands.size] > 1).reshape(units.bands.shape)
     rows = np.flatnonzero(collides.any(axis=1))
     sets = units.shingles.take(rows).distinct()
     keys = Ragged(units.bands[collides], offsets_of(collides[rows].sum(axis=1)))
     paragraphs = _places(block, units.words, units.starts[rows], units.sizes[rows])
-    paragraphs |= set_columns(sets, keys, np.repeat(sets.sizes, keys.sizes), sets)
+    paragraphs |= set_columns(sets, sets, keys, np.repeat(sets.sizes, keys.sizes), rules.percent)
 
-    starts, half = units.excerpt_starts[counts[units.bands.size :] > 1], excerpt_words // 2
-    sizes = np.array([half, excerpt_words - half])
+    starts, half = units.excerpt_starts[counts[units.bands.size :] > 1], rules.excerpt_words // 2
+    sizes = np.array([half, rules.excerpt_words - half])
     halves = hash_runs(units.words.hashes.values, starts[:, None] + [0, half], sizes)
-    excerpts = _places(block, units.words, starts, excerpt_words)
+    excerpts = _places(block, units.words, starts, rules.excerpt_words)
     excerpts["digest"] = Ragged(halves.ravel(), 2 * np.arange(len(starts) + 1)).to_bytes()
     return pa.concat_tables([pa.table(paragraphs), pa.table(excerpts)], promote_options="default")
 
@@ -171,7 +173,7 @@ def find_repeats(
         with_corpus_counts(
             docs,
             partial(_split, rules=rules, banding=banding),
-            partial(_colliding, excerpt_words=rules.excerpt_words),
+            partial(_colliding, rules=rules),
             f"doc_id long, text_id long, start long, end long, {SET_COLUMNS}",
             exact=False,
             block_bytes=block_bytes,

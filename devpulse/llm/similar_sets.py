@@ -3,7 +3,7 @@
 The keys are a set's prefix or its MinHash bands. A join on them would make a row for every pair
 among thousands of near copies, so pairs never become rows here:
 
-1. Equal sets collapse into one *node*, and nodes of equal size and keys into one *group*.
+1. Copies collapse into one *node*, and nodes of equal size and keys into one *group*.
 2. Groups are dealt into *tiles* of bounded size, by the most crowded of their keys. Similar sets
    mostly get the same tile, and a crowd too large for one is split over several.
 3. A group is sent to meet each tile that has one of its keys at a size that could match.
@@ -51,18 +51,25 @@ def check_percent(percent: int) -> None:
         raise ValueError(f"The similarity must be from 1 to 100 percent, not {percent}")
 
 
-def set_columns(sets: Ragged, keys: Ragged, bounds: np.ndarray, tokens: Ragged) -> dict:
-    """The ``SET_COLUMNS`` of sorted ``sets``.
+def set_columns(
+    sets: Ragged, tokens: Ragged, keys: Ragged, bounds: np.ndarray, percent: int
+) -> dict:
+    """The ``SET_COLUMNS`` of sorted ``sets``, whose ``tokens`` may leave out what no other has.
 
     ``bounds`` has, for each key, the most tokens that its set can share with another if that key
-    is their first common one. ``tokens`` may leave out what no other set has. A set without keys
-    gets no digest, and only the first of equal sets keeps its arrays.
+    is their first common one. A set without keys gets no digest.
+
+    Sets of equal size and tokens have the same partners. If they are also similar to each other,
+    like the pages of one template, they share a digest as copies do. Only the first set of a
+    digest keeps its arrays.
     """
+    alike = 100 * tokens.sizes >= percent * (2 * sets.sizes - tokens.sizes)
     digests, groups = [None] * len(sets), [None] * len(sets)
     first, seen = np.zeros(len(sets), bool), set()
     for row in np.flatnonzero(keys.sizes).tolist():
-        digests[row] = xxhash.xxh3_128_digest(sets[row])
-        groups[row] = xxhash.xxh3_128_digest(keys[row], seed=len(sets[row]))
+        size = len(sets[row])
+        digests[row] = xxhash.xxh3_128_digest(tokens[row] if alike[row] else sets[row], seed=size)
+        groups[row] = xxhash.xxh3_128_digest(keys[row], seed=size)
         first[row] = digests[row] not in seen
         seen.add(digests[row])
     return {

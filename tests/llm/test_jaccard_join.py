@@ -57,15 +57,21 @@ def test_two_rounds_over_huge_crowds_give_the_same_components(spark, monkeypatch
 
 def test_a_huge_crowd_of_near_copies_needs_few_meetings_each(spark, monkeypatch):
     monkeypatch.setattr(similar_sets, "TILE_SETS", 16)
+    monkeypatch.setattr(similar_sets, "HUGE_TILES", 1)
     rounds, meet = [], similar_sets._meetings
     monkeypatch.setattr(similar_sets, "_meetings", lambda p: rounds.append(meet(p)) or rounds[-1])
-    base = prose(0, 120)
-    texts = [base[: n % 120] + [f"own{n}"] + base[n % 120 :] for n in range(2000)]
+    texts = [edited(prose(0, 200), seed, 2) for seed in range(2000)]
     joined = jaccard_join(documents(spark, texts), count_links=False)
     assert values_of(joined, "component_id") == [(0,)] * 2000
     assert sum(meetings.count() for meetings in rounds) < 15 * 2000
 
 
+def test_the_pages_of_one_template_are_linked_without_comparing_any(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "_verify", None)
+    joined = jaccard_join(documents(spark, [[*prose(0, 50), f"page{n}"] for n in range(3000)]))
+    assert values_of(joined, "component_id", "n_links") == [(0, 2999)] * 3000
+
+
 def test_repeated_and_missing_ids_keep_their_rows(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "a b"), (None, "d"), (0, "C")]
     assert values_of(jaccard_join(with_ids(spark, rows))) == [
