@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from devpulse import cli
 from devpulse.llm.decontamination import benchmark_contamination
+from devpulse.llm.fixity import replica_findings
 from devpulse.llm.jaccard_join import near_duplicate_documents
 from devpulse.llm.lm_scoring import document_likelihoods
 from devpulse.llm.mixing import mixed_documents
@@ -18,6 +19,7 @@ from devpulse.llm.toxicity import document_toxicity
 from devpulse.llm.url_filter import page_url_verdicts
 
 QUERIES = (
+    replica_findings,
     page_url_verdicts,
     document_quality,
     quality_rule_ablations,

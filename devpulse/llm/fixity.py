@@ -177,3 +177,10 @@ def audit_folders(
     """Audit the WARC files below the folder of each named replica."""
     replicas = {name: read_archive(spark, folder) for name, folder in folders.items()}
     return audit(build_trees(replicas, out_dir), list(folders))
+
+
+def replica_findings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The damage in an archive that has one folder per replica. ``out_dir`` keeps the trees."""
+    folders = {name: f"{data_dir}/{name}" for name in files.list_names(spark, data_dir)}
+    replicas = {name: path for name, path in folders.items() if not files.is_file(spark, path)}
+    return audit_folders(spark, replicas, out_dir)

@@ -36,7 +36,8 @@ SET_COLUMNS = (
     "size long, digest binary, group binary, keys array<long>, bounds array<long>, tokens binary"
 )
 
-# A tile holds about so many sets, or fewer if they have more than so many tokens each.
+# A tile holds about so many sets, or fewer if they have more than so many tokens each. Both are
+# powers of two, so that loads add up exactly and a retried task finds the same tiles.
 TILE_SETS = 1024
 _SET_TOKENS = 512
 # A group or a crowd may fill this share of a tile before it is split or gets tiles of its own.

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from devpulse.llm.fixity import MerkleTrees, audit, audit_folders, build_trees, suspect_records
+from devpulse.llm.fixity import MerkleTrees, audit, build_trees, replica_findings, suspect_records
 from devpulse.llm.warc import split_records
 from tests.builders import frame
 from tests.compare import values_of
@@ -73,7 +73,7 @@ def test_each_kind_of_damage_is_located_in_files(spark, tmp_path):
         for name, content in (files | changed).items():
             (tmp_path / replica / name).write_bytes(content)
 
-    findings = audit_folders(spark, {name: str(tmp_path / name) for name in damage})
+    findings = replica_findings(spark, str(tmp_path))
     assert values_of(findings, "file", "replica", "offset", "finding", "moved_to") == [
         ("2025/shift ed.warc", "c", 197 * SIZE, "altered", None),
         ("2025/shift ed.warc", "c", 198 * SIZE, "moved", 198 * SIZE - 1),

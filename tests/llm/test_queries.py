@@ -23,7 +23,7 @@ def null_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_rows_of_nulls_each_get_a_result(spark, null_dir, query):
-    expected = {"packed_documents": 1, "quality_rule_ablations": len(RULES)}
+    expected = {"replica_findings": 0, "packed_documents": 1, "quality_rule_ablations": len(RULES)}
     assert len(rows_of(query(spark, null_dir))) == expected.get(query.__name__, 2)
 
 
