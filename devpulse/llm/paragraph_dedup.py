@@ -46,6 +46,8 @@ from devpulse.operators.joins import lookup
 from devpulse.session import materialize
 
 _DOCUMENT = ["doc_id", "text_id"]
+# A stretch of bytes is kept as one number: its start times this, plus its end.
+_SPAN_START = 2**32
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -137,7 +139,7 @@ def _places(block: pa.Table, words: Words, starts: np.ndarray, sizes: np.ndarray
     origin, length = words.text.starts[rows], words.text.sizes[rows] - 1
     end = np.minimum(words.ends[starts + sizes - 1] + 1 - origin, length)
     ids = {name: block[name].take(rows) for name in _DOCUMENT}
-    return ids | {"start": words.starts[starts] - origin, "end": end}
+    return ids | {"span": (words.starts[starts] - origin) * _SPAN_START + end}
 
 
 def _colliding(
@@ -159,13 +161,11 @@ def _colliding(
     return pa.concat_tables([pa.table(paragraphs), pa.table(excerpts)], promote_options="default")
 
 
-def find_repeats(
-    docs: DataFrame, rules: ParagraphRules, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def _repeats(docs: DataFrame, rules: ParagraphRules, block_bytes: int) -> DataFrame:
     """Every paragraph and excerpt whose component reaches into another document.
 
-    It lies from byte ``start`` to ``end`` in the text with that ``doc_id`` and ``text_id``, and is
-    ``kept`` if no document of its component has a lower id.
+    It is a ``span`` of the text with that ``doc_id`` and ``text_id``, and is ``kept`` if no
+    document of its component has a lower id.
     """
     check_percent(rules.percent)
     banding = tune_bands(rules.percent / 100, rules.recall, rules.max_hashes)
@@ -174,18 +174,18 @@ def find_repeats(
             docs,
             partial(_split, rules=rules, banding=banding),
             partial(_colliding, rules=rules),
-            f"doc_id long, text_id long, start long, end long, {SET_COLUMNS}",
+            f"doc_id long, text_id long, span long, {SET_COLUMNS}",
             exact=False,
             block_bytes=block_bytes,
         )
     )
     excerpts = units.where(F.isnull("group")).groupBy("digest").agg(*document_range())
     components = cluster_sets(units, rules.percent, count_links=False).unionByName(excerpts)
-    places = units.select(*_DOCUMENT, "start", "end", "digest")
+    places = units.select(*_DOCUMENT, "span", "digest")
     return (
         lookup(places, components.where("first_doc < last_doc"), ["digest"])
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("first_doc")))
-        .select(*_DOCUMENT, "start", "end", "kept")
+        .select(*_DOCUMENT, "span", "kept")
     )
 
 
@@ -210,7 +210,7 @@ def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             touched = pc.fill_null(pc.greater(pc.list_value_length(batch["cuts"]), 0), False)
             texts, removed = [], [[]] * len(batch)
             for row in pc.indices_nonzero(touched).to_pylist():
-                starts, ends = map(np.asarray, batch["cuts"][row].values.flatten())
+                starts, ends = np.divmod(batch["cuts"][row].values.to_numpy(), _SPAN_START)
                 text, removed[row] = _cut(batch["text"][row].as_buffer().to_pybytes(), starts, ends)
                 texts.append(text)
             cut = pc.replace_with_mask(batch["text"], touched, pa.array(texts, batch["text"].type))
@@ -232,9 +232,9 @@ def deduplicate_paragraphs(
     have. Other columns are ignored, and no rows give no rows.
     """
     docs = ids_and_texts(docs, F.xxhash64("text").alias("text_id"))
-    cut = F.when(~F.col("kept"), F.struct("start", "end"))
+    cut = F.when(~F.col("kept"), F.col("span"))
     with freeing_shuffles(docs.sparkSession):
-        repeats = find_repeats(docs, rules, block_bytes)
+        repeats = _repeats(docs, rules, block_bytes)
         cuts = materialize(repeats.groupBy(*_DOCUMENT).agg(F.collect_set(cut).alias("cuts")))
     removed_chars = F.aggregate(
         "removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
