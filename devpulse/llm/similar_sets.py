@@ -212,13 +212,21 @@ def _meetings(postings: DataFrame) -> DataFrame:
 
 
 def _with_components(nodes: DataFrame, verified: DataFrame) -> DataFrame:
-    """Add each node's ``component`` and its number of ``links``."""
-    edges = verified.select(F.col("lowest").alias("a"), F.col("node").alias("b")).where("a < b")
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+    """Add each node's ``component`` and its number of ``links``.
+
+    The meetings have already joined their nodes under roots. So only the few roots that share a
+    node remain to be connected.
+    """
+    linked = verified.groupBy("node").agg(
+        F.sum("links").alias("links"),
+        F.min("lowest").alias("root"),
+        F.collect_set("lowest").alias("roots"),
+    )
+    bridges = linked.select("root", F.explode("roots")).toDF("a", "b").where("a < b").distinct()
+    components = connected_components(bridges).toDF("root", "component")
     return materialize(
-        nodes.join(connected_components(edges), "node", "left")
-        .join(links, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        nodes.join(lookup(linked.drop("roots"), components, ["root"], "left"), "node", "left")
+        .withColumn("component", F.coalesce("component", "root", "node"))
         .withColumn("links", or_zero("links") + F.col("copies") - 1)
     )
 
