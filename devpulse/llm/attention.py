@@ -25,8 +25,11 @@ STRIDE = 16
 
 _DISTANCE = np.arange(WINDOW - STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _VISIBLE = _DISTANCE >= 0
-# Within this range, the exponentials of attention scores neither overflow nor vanish.
+# Within these ranges, exponentials neither overflow nor vanish.
 _MAX_SCORE = 30
+_MAX_LOG_ODDS = 80
+# A token that is predicted so often in one batch gets a matrix product of its own.
+_FREQUENT = 32
 
 
 class Weights(NamedTuple):
@@ -38,7 +41,7 @@ class Weights(NamedTuple):
     value: np.ndarray
     distance: np.ndarray
     expand: np.ndarray
-    contract: np.ndarray
+    project: np.ndarray
     offset: np.ndarray
 
 
@@ -96,11 +99,24 @@ def huffman_tree(counts: np.ndarray) -> tuple[Ragged, np.ndarray]:
     return Ragged(decisions[decisions >= 0], offsets_of((decisions >= 0).sum(axis=1))), odds
 
 
+def _in_parts(rows: np.ndarray) -> np.ndarray:
+    """``rows`` as a stack of matrices that are small enough for the fastest products."""
+    return rows.reshape(STRIDE, -1, rows.shape[-1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_in_parts(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_in_parts(left).mT @ _in_parts(right)).sum(axis=0)
+
+
 def forward(weights: Weights, windows: np.ndarray) -> Activations:
     """Run the model on a matrix of token ids with ``WINDOW`` columns."""
     embedded = weights.tokens.take(windows, axis=0)
     own = embedded[:, -STRIDE:].reshape(-1, WIDTH)
-    queries = (own @ weights.query).reshape(-1, STRIDE, WIDTH)
+    queries = _times(own, weights.query).reshape(-1, STRIDE, WIDTH)
 
     keys = np.ascontiguousarray(embedded.mT)
     attention = queries @ keys
@@ -110,9 +126,15 @@ def forward(weights: Weights, windows: np.ndarray) -> Activations:
     attention *= (1 / totals).reshape(-1, STRIDE, 1)
 
     mixed = (attention @ embedded).reshape(-1, WIDTH)
-    attended = own + mixed @ weights.value
-    hidden = np.maximum(attended @ weights.expand, 0)
-    state = attended + hidden @ weights.contract + weights.offset
+    attended = _times(mixed, weights.value)
+    attended += own
+    hidden = _times(attended, weights.expand)
+    # Both steps work on whole windows, as NumPy is slow to repeat a scalar or a short row.
+    by_window = hidden.reshape(len(windows), -1)
+    np.maximum(by_window, np.zeros_like(by_window[0]), out=by_window)
+    state = _times(hidden, weights.project)
+    state += attended
+    state.reshape(len(windows), -1)[:] += np.tile(weights.offset, STRIDE)
     return Activations(embedded, keys, own, queries, attention, mixed, attended, hidden, state)
 
 
@@ -120,24 +142,28 @@ def backward(
     weights: Weights, seen: Activations, d_state: np.ndarray
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """From the gradient of the states, those of the embedded windows and of the layers' weights."""
-    d_hidden = (d_state @ weights.contract.T) * (seen.hidden > 0)
-    d_attended = d_state + d_hidden @ weights.expand.T
-    d_mixed = (d_attended @ weights.value.T).reshape(-1, STRIDE, WIDTH)
+    d_hidden = _times(d_state, weights.project.T)
+    d_hidden *= seen.hidden > 0
+    d_attended = _times(d_hidden, weights.expand.T)
+    d_attended += d_state
+    d_mixed = _times(d_attended, weights.value.T).reshape(-1, STRIDE, WIDTH)
 
     d_scores = d_mixed @ seen.keys
     d_scores -= row_products(d_mixed.reshape(-1, WIDTH), seen.mixed).reshape(-1, STRIDE, 1)
     d_scores *= seen.attention
     d_queries = (d_scores @ seen.embedded).reshape(-1, WIDTH)
 
-    d_embedded = seen.attention.mT @ d_mixed + d_scores.mT @ seen.queries
-    d_own = d_attended + d_queries @ weights.query.T
+    d_embedded = seen.attention.mT @ d_mixed
+    d_embedded += d_scores.mT @ seen.queries
+    d_own = _times(d_queries, weights.query.T)
+    d_own += d_attended
     d_embedded[:, -STRIDE:] += d_own.reshape(-1, STRIDE, WIDTH)
     return d_embedded, {
-        "query": seen.own.T @ d_queries,
-        "value": seen.mixed.T @ d_attended,
+        "query": _summed_outer(seen.own, d_queries),
+        "value": _summed_outer(seen.mixed, d_attended),
         "distance": np.bincount(_DISTANCE[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE]),
-        "expand": seen.attended.T @ d_hidden,
-        "contract": seen.hidden.T @ d_state,
+        "expand": _summed_outer(seen.attended, d_hidden),
+        "project": _summed_outer(seen.hidden, d_state),
         "offset": np.ones(len(d_state), d_state.dtype) @ d_state,
     }
 
@@ -147,11 +173,28 @@ def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
+def _surprise(against: np.ndarray) -> np.ndarray:
+    """The negated log-probability of a decision, in place of the log odds ``against`` it."""
+    np.exp(against.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=against), out=against)
+    return np.log1p(against, out=against)
+
+
 def log_probabilities(
-    weights: Weights, odds: np.ndarray, state: np.ndarray, paths: Ragged
+    weights: Weights, paths: Ragged, odds: np.ndarray, state: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:
-    """For each state, the natural log of the probability of the token with that path."""
-    nodes = paths.values >> 1
-    logits = row_products(np.repeat(state, paths.sizes, axis=0), weights.nodes.take(nodes, axis=0))
-    against = (logits + odds.take(nodes)) * (2 * (paths.values & 1) - 1).astype(logits.dtype)
-    return -paths.sum(np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against))))
+    """For each state, the natural log of the probability of its target token."""
+    vectors = np.hstack([-weights.nodes, weights.nodes]).reshape(-1, WIDTH)
+    priors = np.column_stack([-odds, odds]).ravel()
+    counts, logs = np.bincount(targets), np.empty(len(targets), state.dtype)
+    places = Ragged(np.argsort(targets, kind="stable"), offsets_of(counts))
+    for token in np.flatnonzero(counts >= _FREQUENT).tolist():
+        path, rows = paths[token], places[token]
+        against = vectors.take(path, axis=0) @ state.take(rows, axis=0).T
+        against += priors[path, None]
+        logs[rows] = -_surprise(against).sum(axis=0)
+
+    rare = np.flatnonzero((counts < _FREQUENT).take(targets))
+    steps = paths.take(targets[rare])
+    against = row_products(state.take(rare[steps.owners], 0), vectors.take(steps.values, 0))
+    logs[rare] = -steps.sum(_surprise(against + priors[steps.values]))
+    return logs

@@ -42,6 +42,7 @@ SMOOTHING = 0.1
 # A block takes so many steps, unless its batches would then leave these bounds.
 _STEPS = 256
 _MIN_BATCH, _MAX_BATCH = 8, 192
+_SCORED_TOGETHER = 20_000
 # Changes are summed as whole multiples of this, so that the order of the sum cannot matter.
 _UNIT = 2.0**-20
 _END_WORD = 1
@@ -76,7 +77,7 @@ class Windows:
 
     def batch(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Those windows' ids, the ids that they predict, and which of these are no padding."""
-        ids = self._from[self.starts.values[rows]].astype(np.intp)
+        ids = self._from[self.starts.values[rows]]
         real = np.arange(STRIDE) < self._left[rows, None]
         return ids[:, :-1], ids[:, -STRIDE:].ravel(), real.ravel()
 
@@ -100,9 +101,11 @@ class _Adagrad:
         used[rows] = True
         touched = np.flatnonzero(used)
         slots[touched] = np.arange(len(touched))
-        cells = np.arange(len(touched) * WIDTH).reshape(-1, WIDTH).take(slots[rows], axis=0)
+        # Read as complex numbers, the gradients are added up two at a time. The view also sheds
+        # the type object of unpickled weights, with which NumPy would leave its fast loop.
+        cells = np.arange(len(touched) * WIDTH // 2).reshape(len(touched), -1).take(slots[rows], 0)
         summed = np.zeros((len(touched), WIDTH), np.float32)
-        np.add.at(summed.ravel(), cells.ravel(), gradients.ravel())
+        np.add.at(summed.ravel().view("c8"), cells.ravel(), gradients.ravel().view("c8"))
         squares[touched] += attention.row_products(summed, summed) / WIDTH
         rates = (self._scale * TABLE_RATE / np.sqrt(squares[touched])).astype(np.float32)
         table[touched] = table.take(touched, axis=0) - rates[:, None] * summed
@@ -121,10 +124,12 @@ def descend(ids: Ragged, tree: tuple, start: np.ndarray, scale: float, seed: lis
     size = np.clip(len(windows) // _STEPS, _MIN_BATCH, _MAX_BATCH)
     for first in range(0, len(windows), size):
         inputs, targets, real = windows.batch(order[first : first + size])
+        inputs, targets = inputs.astype(np.intp), targets.astype(np.intp)
         seen = attention.forward(weights, inputs)
         depth = depths[targets]
         drawn = paths.starts[targets] + (random.random(len(depth)) * depth).astype(np.intp)
-        nodes, sides = np.divmod(paths.values[drawn], 2)
+        decisions = paths.values[drawn].astype(np.intp)
+        nodes, sides = decisions >> 1, decisions & 1
         vectors = weights.nodes.take(nodes, axis=0)
         logits = attention.row_products(seen.state, vectors) + odds[nodes]
         errors = (np.tanh(logits / 2) - 1) / 2 + sides
@@ -143,11 +148,14 @@ def log10_probabilities(ids: Ragged, tree: tuple, flat: np.ndarray) -> np.ndarra
     paths, odds = Ragged(*tree[:2]), tree[2]
     weights, windows = attention.unpack(flat, len(paths)), Windows(ids, len(paths) - 1)
     totals = np.zeros(len(windows))
-    for first in range(0, len(windows), _MAX_BATCH):
-        rows = slice(first, first + _MAX_BATCH)
+    for first in range(0, len(windows), _SCORED_TOGETHER):
+        rows = slice(first, first + _SCORED_TOGETHER)
         inputs, targets, real = windows.batch(rows)
-        state = attention.forward(weights, inputs).state
-        logs = attention.log_probabilities(weights, odds, state, paths.take(targets))
+        state = np.empty((len(targets), WIDTH), flat.dtype)
+        for at in range(0, len(inputs), _MAX_BATCH):
+            seen = attention.forward(weights, inputs[at : at + _MAX_BATCH])
+            state[at * STRIDE : (at + _MAX_BATCH) * STRIDE] = seen.state
+        logs = attention.log_probabilities(weights, paths, odds, state, targets)
         totals[rows] = (logs * real).reshape(-1, STRIDE).sum(axis=1, dtype=np.float64)
     return windows.starts.sum(totals) / np.log(10)
 

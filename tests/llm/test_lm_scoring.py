@@ -32,7 +32,7 @@ def next_token_chances(flat: np.ndarray, context: list[int]) -> np.ndarray:
     seen = weights.tokens[context]
     scores = np.exp(seen @ (seen[-1] @ weights.query) + weights.distance[: len(seen)][::-1])
     state = seen[-1] + scores / scores.sum() @ seen @ weights.value
-    state = state + np.maximum(state @ weights.expand, 0) @ weights.contract + weights.offset
+    state = state + np.maximum(state @ weights.expand, 0) @ weights.project + weights.offset
     first_side = 1 / (1 + np.exp(-(weights.nodes @ state + ODDS)))
     decisions = np.column_stack([first_side, 1 - first_side]).ravel()
     return np.array([decisions[PATHS[token]].prod() for token in range(SIZE)])
