@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import or_zero
 from devpulse.llm.blocks import BLOCK_BYTES, BlockKeys, with_corpus_counts
+from devpulse.llm.memory import release_memory
 from devpulse.llm.ragged import Ragged, offsets_of, ranges
 from devpulse.llm.similar_sets import (
     SET_COLUMNS,
@@ -33,6 +34,7 @@ from devpulse.operators.joins import lookup
 
 
 def _shingle_sets(block: pa.Table, width: int) -> BlockKeys:
+    release_memory()
     sets = shingles(split_words(pc.ascii_lower(block["text"])).hashes, width).distinct()
     return BlockKeys(sets.values, sets)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from devpulse.llm.blocks import in_blocks
+from devpulse.llm.memory import release_memory
 from devpulse.llm.ragged import Ragged, offsets_of, ranges
 from devpulse.llm.subwords import Vocabulary
 from devpulse.llm.tables import ids_and_texts, read_corpus
@@ -79,6 +80,7 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> Ragged:
 
 
 def _pack_shard(shard: pa.Table, vocabulary: Vocabulary, length: int) -> pa.Table:
+    release_memory()
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids = vocabulary.encode(shard["text"])
     parts = -(-ids.sizes // length)

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from devpulse.llm.memory import release_memory
 from devpulse.llm.ragged import Ragged, contiguous, offsets_of, ranges, slices
 from devpulse.llm.tables import readable_text
 
@@ -134,6 +135,7 @@ def per_text(describe: Callable[[pa.Array], dict], schema: str) -> Column:
 
     @F.arrow_udf(schema)
     def describe_texts(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         found = [pa.record_batch(describe(texts[part])).to_struct_array() for part in parts]
         return pa.concat_arrays(found)
