@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.llm.ragged import Ragged
+from devpulse.llm.tables import broadcast_if_few
+from devpulse.session import materialize
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -51,11 +53,42 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     """``docs`` with a ``block`` of about ``block_bytes`` of text, and the number of blocks.
 
     A block follows from a row's id and text alone. So it is the same in a retried task, and a
-    large source or group of copies is spread over all blocks, as long as their ids differ.
+    large source or group of copies is spread over all blocks. Where the copies have the same id,
+    or none, and would overfill a block, they are dealt over the blocks in turn.
     """
-    size = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    row = F.xxhash64("doc_id", "text")
+    repeats = docs.groupBy(row.alias("row")).agg(
+        F.count("*").alias("copies"), F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    )
+    overfills = (F.col("copies") > 1) & (F.col("bytes") > block_bytes)
+    size, crowds = repeats.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.count_if(overfills)).first()
     count = math.ceil(max(size / block_bytes, min(_SPREAD, _SPREAD * size / block_bytes)))
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count
+
+    docs = docs.withColumn("row", row)
+    if crowds:
+        crowded = broadcast_if_few(materialize(repeats.where(overfills).select("row")), crowds)
+        dealt = _in_turn(docs.join(crowded, "row", "left_semi"), count)
+        docs = docs.join(crowded, "row", "left_anti").unionByName(dealt)
+    return docs.withColumn("block", F.pmod("row", F.lit(count))).drop("row"), count
+
+
+def _in_turn(repeated: DataFrame, blocks: int) -> DataFrame:
+    """The same rows, with the copies of each shared evenly among up to ``blocks`` of ``row``.
+
+    Equal rows cannot be told apart in a way that a retried task would repeat. So they collapse
+    into a count before the shuffle, and are made anew after it.
+    """
+    copies, turn = F.col("copies"), F.col("turn")
+    turns = F.sequence(F.lit(0), F.least(copies, F.lit(blocks)) - 1)
+    return (
+        repeated.groupBy(*repeated.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("turn", F.explode(turns))
+        .withColumn("row", F.pmod("row", F.lit(blocks)) + turn)
+        .repartition(min(blocks, FAN_IN), "row")
+        .withColumn("copy", F.explode(F.sequence(turn, copies - 1, F.lit(blocks))))
+        .select(*repeated.columns)
+    )
 
 
 def with_corpus_counts(

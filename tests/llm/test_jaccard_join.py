@@ -96,3 +96,10 @@ def test_a_similarity_of_zero_is_refused(spark):
 def test_the_sample_matches_its_sql(spark, sample_dir, corpus_sql):
     expected = corpus_sql("near_duplicate_documents")
     assert_same_rows(near_duplicate_documents(spark, sample_dir), expected)
+
+
+def test_repeated_rows_that_fill_many_blocks_are_all_linked(spark):
+    text = " ".join(prose(0, 60))
+    rows = [(5, text)] * 300 + [(3, f"{text} more"), (9, " ".join(prose(1, 60)))]
+    found = jaccard_join(with_ids(spark, rows), block_bytes=10_000)
+    assert values_of(found) == [(3, 57, 3, 300), *[(5, 56, 3, 300)] * 300, (9, 56, 9, 0)]

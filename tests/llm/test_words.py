@@ -16,7 +16,7 @@ from devpulse.llm.ragged import Ragged, slices
 from devpulse.llm.tables import ids_and_texts
 from devpulse.llm.words import bare_words, shingles, split_words
 from tests.compare import values_of
-from tests.llm.texts import documents, lowest_reachable, prose, shingle_set, words_of
+from tests.llm.texts import documents, lowest_reachable, prose, shingle_set, with_ids, words_of
 
 PIECES = ["a", "b", "é", "\x00", " ", "abcdefgh", "x" * 31, " ", " ", "\n", "\x0b"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), max_size=6)
@@ -70,6 +70,19 @@ def test_copies_are_spread_over_all_blocks(spark):
     assert len(sizes) == count > 8 and max(sizes) < 1.5 * min(sizes)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_repeated_very_often_is_spread_and_kept_whole(spark, doc_id):
+    rows = [(doc_id, "the same")] * 2003 + [(number, "another") for number in range(2000)]
+    docs = ids_and_texts(with_ids(spark, rows))
+    blocks, count = in_blocks(docs, 16_000)
+    dealt = Counter(blocks.select("doc_id", "text", "block").collect())
+    assert Counter(row[:2] for row in dealt.elements()) == Counter(rows)
+    sizes = Counter(row["block"] for row in dealt.elements()).values()
+    assert len(sizes) == count and max(sizes) < 1.5 * min(sizes)
+    again, _ = in_blocks(docs.repartition(5), 16_000)
+    assert Counter(again.select("doc_id", "text", "block").collect()) == dealt
+
+
 @pytest.mark.parametrize("fan_in", [FAN_IN, 4])
 @pytest.mark.parametrize("exact", [True, False])
 def test_blocks_learn_the_counts_of_the_whole_corpus(spark, monkeypatch, exact, fan_in):
