@@ -29,7 +29,7 @@ from devpulse.llm.blocks import BLOCK_BYTES, BlockKeys, with_corpus_counts
 from devpulse.llm.ragged import Ragged, offsets_of, ranges, slices
 from devpulse.llm.subwords import Vocabulary
 from devpulse.llm.tables import freeing_shuffles, ids_and_texts, in_fold, read_corpus
-from devpulse.llm.words import SLICE_BYTES, split_words
+from devpulse.llm.words import SLICE_BYTES, numbered_words
 from devpulse.session import materialize_and_measure
 
 ROUNDS = 4
@@ -229,8 +229,11 @@ def model_score(spark: SparkSession, model: LanguageModel, ids: Column) -> Colum
 
 
 def _block_words(block: pa.Table) -> BlockKeys:
-    tokens = split_words(pc.ascii_lower(block["text"])).hashes.ended_by(_END_WORD)
-    return BlockKeys(tokens.values, tokens, np.repeat(~block["held_out"].to_numpy(), tokens.sizes))
+    """The distinct words and the end, counted in training texts; each text as places among them."""
+    hashes, words = numbered_words(pc.ascii_lower(block["text"]))
+    tokens = words.ended_by(len(hashes))
+    trains = np.repeat(~block["held_out"].to_numpy(), tokens.sizes)
+    return BlockKeys(np.append(hashes, _END_WORD), tokens, np.bincount(tokens.values, trains))
 
 
 def _encode_block(
@@ -241,10 +244,10 @@ def _encode_block(
         {name: block[name] for name in ("block", "doc_id", "held_out")}
         | {
             "n_tokens": tokens.sizes,
-            "n_known": tokens.count(counts > 0),
-            "log_counts": tokens.sum(np.log10(counts + SMOOTHING)),
+            "n_known": tokens.count((counts > 0).take(tokens.values)),
+            "log_counts": tokens.sum(np.log10(counts + SMOOTHING).take(tokens.values)),
             # The occurrences of a word add up to one, so the total is the number of distinct words.
-            "distinct_share": tokens.sum(1 / np.maximum(counts, 1)),
+            "distinct_share": tokens.sum((1 / np.maximum(counts, 1)).take(tokens.values)),
             "n_subwords": ids.sizes,
             "ids": ids.to_bytes(),
         }

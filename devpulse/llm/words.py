@@ -103,6 +103,21 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: str = string.whit
     return Words(text, starts, ends, Ragged(hashes, np.searchsorted(starts, text.offsets)))
 
 
+def numbered_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, Ragged]:
+    """The hashes of the distinct words, and each text's words as places among them.
+
+    Words and hashes are those of ``split_words``, but a repeated word is hashed only once.
+    """
+    split = pc.ascii_split_whitespace(contiguous(texts, pa.large_string()))
+    pieces = split.flatten().dictionary_encode()
+    distinct = Ragged.from_bytes(pieces.dictionary, np.uint8)
+    # White space at either end of a text leaves an empty piece.
+    is_word, places = distinct.sizes > 0, pieces.indices.to_numpy()
+    words = Ragged((np.cumsum(is_word) - 1).take(places), split.offsets.to_numpy())
+    hashes = hash_bytes(distinct.values, distinct.starts, distinct.offsets[1:])
+    return hashes[is_word], words.where(is_word.take(places))
+
+
 def bare_words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     """The hashes of each text's words, ignoring case and punctuation."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _TYPOGRAPHY, " ")

@@ -14,7 +14,7 @@ from devpulse.llm.blocks import FAN_IN, BlockKeys, in_blocks, with_corpus_counts
 from devpulse.llm.overlaps import lowest_connected, overlap_matrix
 from devpulse.llm.ragged import Ragged, slices
 from devpulse.llm.tables import ids_and_texts
-from devpulse.llm.words import bare_words, shingles, split_words
+from devpulse.llm.words import bare_words, numbered_words, shingles, split_words
 from tests.compare import values_of
 from tests.llm.texts import documents, lowest_reachable, prose, shingle_set, with_ids, words_of
 
@@ -31,6 +31,16 @@ def test_equal_words_and_only_those_get_equal_hashes(texts):
     assert len(set(words)) == len(set(found)) == len(set(zip(words, found)))
 
 
+@given(st.one_of(TEXTS, st.lists(st.text(st.characters(max_codepoint=0xA0)), max_size=6)))
+@settings(deadline=None, database=None)
+def test_numbered_words_are_the_split_words(texts):
+    column = pa.chunked_array([["cut off", *texts[:2]], texts[2:]], pa.string())[1:]
+    (hashes, places), words = numbered_words(column), split_words(column).hashes
+    assert len(hashes) == len(set(words.values.tolist()))
+    assert hashes[places.values].tolist() == words.values.tolist()
+    assert places.offsets.tolist() == words.offsets.tolist()
+
+
 @given(TEXTS, st.integers(1, 5))
 @settings(deadline=None, database=None)
 def test_shingle_sets_overlap_like_those_of_the_words(texts, width):
