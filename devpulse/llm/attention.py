@@ -30,6 +30,8 @@ _MAX_SCORE = 30
 _MAX_LOG_ODDS = 80
 # A token that is predicted so often in one batch gets a matrix product of its own.
 _FREQUENT = 32
+# Turns natural logarithms into bits, whose exponential is cheaper.
+_BITS = math.log2(math.e)
 
 
 class Weights(NamedTuple):
@@ -121,20 +123,21 @@ def forward(weights: Weights, windows: np.ndarray) -> Activations:
     keys = np.ascontiguousarray(embedded.mT)
     attention = queries @ keys
     np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
-    attention *= np.exp(weights.distance)[_DISTANCE] * _VISIBLE
+    attention *= np.exp(weights.distance).take(_DISTANCE) * _VISIBLE
     totals = attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)
-    attention *= (1 / totals).reshape(-1, STRIDE, 1)
+    attention *= across(1 / totals, attention)
 
     mixed = (attention @ embedded).reshape(-1, WIDTH)
     attended = _times(mixed, weights.value)
     attended += own
     hidden = _times(attended, weights.expand)
-    # Both steps work on whole windows, as NumPy is slow to repeat a scalar or a short row.
-    by_window = hidden.reshape(len(windows), -1)
-    np.maximum(by_window, np.zeros_like(by_window[0]), out=by_window)
+    # Both steps work on long rows, as NumPy is slow to repeat a scalar or a short row.
+    long_rows = hidden.reshape(STRIDE // 4, -1)
+    np.maximum(long_rows, np.zeros(long_rows.shape[1], hidden.dtype), out=long_rows)
     state = _times(hidden, weights.project)
     state += attended
-    state.reshape(len(windows), -1)[:] += np.tile(weights.offset, STRIDE)
+    long_rows = state.reshape(STRIDE // 4, -1)
+    long_rows += weights.offset[None].repeat(4 * len(windows), axis=0).ravel()
     return Activations(embedded, keys, own, queries, attention, mixed, attended, hidden, state)
 
 
@@ -149,7 +152,7 @@ def backward(
     d_mixed = _times(d_attended, weights.value.T).reshape(-1, STRIDE, WIDTH)
 
     d_scores = d_mixed @ seen.keys
-    d_scores -= row_products(d_mixed.reshape(-1, WIDTH), seen.mixed).reshape(-1, STRIDE, 1)
+    d_scores -= across(row_products(d_mixed.reshape(-1, WIDTH), seen.mixed), d_scores)
     d_scores *= seen.attention
     d_queries = (d_scores @ seen.embedded).reshape(-1, WIDTH)
 
@@ -158,43 +161,62 @@ def backward(
     d_own = _times(d_queries, weights.query.T)
     d_own += d_attended
     d_embedded[:, -STRIDE:] += d_own.reshape(-1, STRIDE, WIDTH)
+    d_pairs = np.ones(len(d_scores), d_scores.dtype) @ d_scores.reshape(len(d_scores), -1)
     return d_embedded, {
         "query": _summed_outer(seen.own, d_queries),
         "value": _summed_outer(seen.mixed, d_attended),
-        "distance": np.bincount(_DISTANCE[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE]),
+        "distance": np.bincount(_DISTANCE[_VISIBLE], d_pairs[_VISIBLE.ravel()]),
         "expand": _summed_outer(seen.attended, d_hidden),
         "project": _summed_outer(seen.hidden, d_state),
         "offset": np.ones(len(d_state), d_state.dtype) @ d_state,
     }
 
 
+def across(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each factor repeated along its row of ``rows``, which is faster than broadcasting it."""
+    return factors.repeat(rows.shape[-1]).reshape(rows.shape)
+
+
 def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each pair of rows."""
     return np.einsum("ij,ij->i", left, right)
 
 
 def _surprise(against: np.ndarray) -> np.ndarray:
-    """The negated log-probability of a decision, in place of the log odds ``against`` it."""
-    np.exp(against.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=against), out=against)
+    """The negated log-probability of a decision, in place of the odds ``against`` it in bits."""
+    np.exp2(against.clip(-_MAX_LOG_ODDS * _BITS, _MAX_LOG_ODDS * _BITS, out=against), out=against)
     return np.log1p(against, out=against)
 
 
-def log_probabilities(
-    weights: Weights, paths: Ragged, odds: np.ndarray, state: np.ndarray, targets: np.ndarray
-) -> np.ndarray:
-    """For each state, the natural log of the probability of its target token."""
-    vectors = np.hstack([-weights.nodes, weights.nodes]).reshape(-1, WIDTH)
-    priors = np.column_stack([-odds, odds]).ravel()
-    counts, logs = np.bincount(targets), np.empty(len(targets), state.dtype)
-    places = Ragged(np.argsort(targets, kind="stable"), offsets_of(counts))
-    for token in np.flatnonzero(counts >= _FREQUENT).tolist():
-        path, rows = paths[token], places[token]
-        against = vectors.take(path, axis=0) @ state.take(rows, axis=0).T
-        against += priors[path, None]
-        logs[rows] = -_surprise(against).sum(axis=0)
-
-    rare = np.flatnonzero((counts < _FREQUENT).take(targets))
-    steps = paths.take(targets[rare])
-    against = row_products(state.take(rare[steps.owners], 0), vectors.take(steps.values, 0))
-    logs[rare] = -steps.sum(_surprise(against + priors[steps.values]))
-    return logs
+class Predictor:
+    """The decisions of a trained model, laid out once for all the batches that it scores."""
+
+    def __init__(self, weights: Weights, paths: Ragged, odds: np.ndarray):
+        self._paths = paths
+        self._vectors = np.hstack([-weights.nodes, weights.nodes]).reshape(-1, WIDTH) * _BITS
+        self._priors = np.column_stack([-odds, odds]).ravel() * _BITS
+
+    def log_probabilities(self, state: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """For each state, the natural log of the probability of its target token."""
+        order, logs = np.argsort(targets, kind="stable"), np.empty(len(targets), state.dtype)
+        tokens = np.arange(len(self._paths), dtype=targets.dtype)
+        places = Ragged(order, np.append(targets.take(order).searchsorted(tokens), len(order)))
+        counts = places.sizes
+
+        frequent = np.flatnonzero(counts >= _FREQUENT)
+        steps = self._paths.take(frequent)
+        vectors = steps.like(self._vectors.take(steps.values, axis=0))
+        priors = steps.like(self._priors.take(steps.values)[:, None])
+        minus_ones = steps.like(np.full(len(steps.values), -1, state.dtype))
+        for at, token in enumerate(frequent.tolist()):
+            rows = places[token]
+            against = vectors[at] @ state.take(rows, axis=0).T
+            against += priors[at]
+            logs[rows] = minus_ones[at] @ _surprise(against)
+
+        rare = places.take(np.flatnonzero((counts > 0) & (counts < _FREQUENT))).values
+        steps = self._paths.take(targets[rare])
+        states = state.take(rare, axis=0).repeat(steps.sizes, axis=0)
+        against = row_products(states, self._vectors.take(steps.values, axis=0))
+        logs[rare] = -steps.sum(_surprise(against + self._priors.take(steps.values)))
+        return logs

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import or_zero
 from devpulse.llm import attention
-from devpulse.llm.attention import STRIDE, WIDTH, WINDOW
+from devpulse.llm.attention import STRIDE, WIDTH, WINDOW, across, row_products
 from devpulse.llm.blocks import BLOCK_BYTES, BlockKeys, with_corpus_counts
 from devpulse.llm.ragged import Ragged, offsets_of, ranges, slices
 from devpulse.llm.subwords import Vocabulary
@@ -46,6 +46,10 @@ _SCORED_TOGETHER = 20_000
 # Changes are summed as whole multiples of this, so that the order of the sum cannot matter.
 _UNIT = 2.0**-20
 _END_WORD = 1
+# A row of a table as one value, which NumPy moves at once.
+_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
+# Row n marks the first n predictions of a window.
+_FIRST = np.tri(STRIDE + 1, STRIDE, -1, bool)
 
 
 @dataclass(frozen=True)
@@ -65,20 +69,21 @@ class Windows:
         lead = WINDOW - STRIDE + 1
         offsets = offsets_of(lead + counts * STRIDE)
         padded = np.full(offsets[-1], end_id, ids.values.dtype)
-        padded[ranges(offsets[:-1] + lead, ids.sizes)] = ids.values
+        runs = np.column_stack([np.full(len(ids), lead), ids.sizes, counts * STRIDE - ids.sizes])
+        padded[np.tile([False, True, False], len(ids)).repeat(runs.ravel())] = ids.values
 
         done = ranges(np.zeros_like(counts), counts) * STRIDE
         self.starts = Ragged(np.repeat(offsets[:-1], counts) + done, offsets_of(counts))
-        self._left = np.repeat(ids.sizes, counts) - done
+        self._filled = np.minimum(np.repeat(ids.sizes, counts) - done, STRIDE).astype(np.uint8)
         self._from = sliding_window_view(padded, WINDOW + 1)
 
     def __len__(self) -> int:
-        return len(self._left)
+        return len(self._filled)
 
     def batch(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Those windows' ids, the ids that they predict, and which of these are no padding."""
         ids = self._from[self.starts.values[rows]]
-        real = np.arange(STRIDE) < self._left[rows, None]
+        real = _FIRST.take(self._filled[rows], axis=0)
         return ids[:, :-1], ids[:, -STRIDE:].ravel(), real.ravel()
 
 
@@ -90,6 +95,8 @@ class _Adagrad:
         self._squares = dict.fromkeys(self._weights, 1e-3)
         for name in ("tokens", "nodes"):
             self._squares[name] = np.full(len(self._weights[name]), 1e-3)
+        self._slots = np.empty(len(weights.tokens), np.min_scalar_type(_MAX_BATCH * WINDOW))
+        self._cells = np.arange(_MAX_BATCH * WINDOW * WIDTH // 2).reshape(-1, WIDTH // 2)
 
     def step_layer(self, name: str, gradient: np.ndarray) -> None:
         self._squares[name] += float(np.vdot(gradient, gradient)) / gradient.size
@@ -97,18 +104,24 @@ class _Adagrad:
 
     def step_rows(self, name: str, rows: np.ndarray, gradients: np.ndarray) -> None:
         table, squares = self._weights[name], self._squares[name]
-        used, slots = np.zeros(len(table), bool), np.empty(len(table), np.intp)
-        used[rows] = True
-        touched = np.flatnonzero(used)
-        slots[touched] = np.arange(len(touched))
-        # Read as complex numbers, the gradients are added up two at a time. The view also sheds
-        # the type object of unpickled weights, with which NumPy would leave its fast loop.
-        cells = np.arange(len(touched) * WIDTH // 2).reshape(len(touched), -1).take(slots[rows], 0)
+        # One occurrence stands for each row, which finds the touched ones without a scan of all.
+        slots, places = self._slots, np.arange(len(rows), dtype=self._slots.dtype)
+        slots[rows] = places
+        touched = rows.compress(slots.take(rows) == places)
+        slots[touched] = places[: len(touched)]
+        # Read as complex numbers, the gradients are added up two at a time.
+        cells = self._cells.take(slots.take(rows), axis=0)
         summed = np.zeros((len(touched), WIDTH), np.float32)
         np.add.at(summed.ravel().view("c8"), cells.ravel(), gradients.ravel().view("c8"))
-        squares[touched] += attention.row_products(summed, summed) / WIDTH
-        rates = (self._scale * TABLE_RATE / np.sqrt(squares[touched])).astype(np.float32)
-        table[touched] = table.take(touched, axis=0) - rates[:, None] * summed
+        squares[touched] = so_far = squares.take(touched) + row_products(summed, summed) / WIDTH
+        summed *= across((-self._scale * TABLE_RATE / np.sqrt(so_far)).astype(np.float32), summed)
+        summed += table.take(touched, axis=0)
+        table.view(_ROW).put(touched, summed.view(_ROW))
+
+
+def _native(flat: np.ndarray) -> np.ndarray:
+    """``flat`` without the type object of unpickling, with which NumPy leaves its fast loops."""
+    return flat.view(flat.dtype.type)
 
 
 def descend(ids: Ragged, tree: tuple, start: np.ndarray, scale: float, seed: list) -> np.ndarray:
@@ -118,46 +131,60 @@ def descend(ids: Ragged, tree: tuple, start: np.ndarray, scale: float, seed: lis
     which is the gradient of its whole log-probability on average.
     """
     paths, odds = Ragged(*tree[:2]), tree[2]
-    depths, flat, random = paths.sizes, start.copy(), np.random.default_rng(seed)
+    depths, flat, random = paths.sizes, _native(start).copy(), np.random.default_rng(seed)
     weights, windows = attention.unpack(flat, len(paths)), Windows(ids, len(paths) - 1)
     optimizer, order = _Adagrad(weights, scale), random.permutation(len(windows))
-    size = np.clip(len(windows) // _STEPS, _MIN_BATCH, _MAX_BATCH)
-    for first in range(0, len(windows), size):
-        inputs, targets, real = windows.batch(order[first : first + size])
+
+    def step(rows: np.ndarray) -> None:
+        inputs, targets, real = windows.batch(rows)
         inputs, targets = inputs.astype(np.intp), targets.astype(np.intp)
-        seen = attention.forward(weights, inputs)
-        depth = depths[targets]
-        drawn = paths.starts[targets] + (random.random(len(depth)) * depth).astype(np.intp)
-        decisions = paths.values[drawn].astype(np.intp)
-        nodes, sides = decisions >> 1, decisions & 1
-        vectors = weights.nodes.take(nodes, axis=0)
-        logits = attention.row_products(seen.state, vectors) + odds[nodes]
+        depth = depths.take(targets)
+        drawn = paths.starts.take(targets) + (random.random(len(depth)) * depth).astype(np.intp)
+        decisions = paths.values.take(drawn)
+        nodes, sides = (decisions >> 1).astype(np.intp), (decisions & 1).astype(np.float32)
+        seen, vectors = attention.forward(weights, inputs), weights.nodes.take(nodes, axis=0)
+        logits = row_products(seen.state, vectors) + odds.take(nodes)
         errors = (np.tanh(logits / 2) - 1) / 2 + sides
-        errors = (errors * depth * real).astype(np.float32)[:, None]
+        errors = across(errors * (depth * real).astype(np.float32), vectors)
 
-        d_embedded, layers = attention.backward(weights, seen, errors * vectors)
-        optimizer.step_rows("nodes", nodes, errors * seen.state)
+        d_state = np.multiply(vectors, errors, out=vectors)
+        optimizer.step_rows("nodes", nodes, np.multiply(errors, seen.state, out=errors))
+        d_embedded, layers = attention.backward(weights, seen, d_state)
         optimizer.step_rows("tokens", inputs.ravel(), d_embedded)
         for name, gradient in layers.items():
             optimizer.step_layer(name, gradient)
+
+    size = np.clip(len(windows) // _STEPS, _MIN_BATCH, _MAX_BATCH)
+    for first in range(0, len(windows), size):
+        step(order[first : first + size])
     return flat
 
 
-def log10_probabilities(ids: Ragged, tree: tuple, flat: np.ndarray) -> np.ndarray:
-    """The model's log10 probability of each text's ids."""
-    paths, odds = Ragged(*tree[:2]), tree[2]
-    weights, windows = attention.unpack(flat, len(paths)), Windows(ids, len(paths) - 1)
-    totals = np.zeros(len(windows))
-    for first in range(0, len(windows), _SCORED_TOGETHER):
-        rows = slice(first, first + _SCORED_TOGETHER)
-        inputs, targets, real = windows.batch(rows)
-        state = np.empty((len(targets), WIDTH), flat.dtype)
+class Scorer:
+    """A trained model, made ready once for all the texts of a task."""
+
+    def __init__(self, tree: tuple, flat: np.ndarray):
+        paths, odds = Ragged(*tree[:2]), _native(tree[2])
+        self._weights = attention.unpack(_native(flat), len(paths))
+        self._predictor = attention.Predictor(self._weights, paths, odds)
+
+    def log10_probabilities(self, ids: Ragged) -> np.ndarray:
+        """The model's log10 probability of each text's ids."""
+        windows = Windows(ids, len(self._weights.tokens) - 1)
+        totals = np.zeros(len(windows))
+        for first in range(0, len(windows), _SCORED_TOGETHER):
+            rows = slice(first, first + _SCORED_TOGETHER)
+            inputs, targets, real = windows.batch(rows)
+            logs = self._predictor.log_probabilities(self._states(inputs), targets)
+            totals[rows] = (logs * real).reshape(-1, STRIDE) @ np.ones(STRIDE)
+        return windows.starts.sum(totals) / np.log(10)
+
+    def _states(self, inputs: np.ndarray) -> np.ndarray:
+        state = np.empty((len(inputs) * STRIDE, WIDTH), self._weights.tokens.dtype)
         for at in range(0, len(inputs), _MAX_BATCH):
-            seen = attention.forward(weights, inputs[at : at + _MAX_BATCH])
-            state[at * STRIDE : (at + _MAX_BATCH) * STRIDE] = seen.state
-        logs = attention.log_probabilities(weights, paths, odds, state, targets)
-        totals[rows] = (logs * real).reshape(-1, STRIDE).sum(axis=1, dtype=np.float64)
-    return windows.starts.sum(totals) / np.log(10)
+            rows = slice(at * STRIDE, (at + _MAX_BATCH) * STRIDE)
+            state[rows] = attention.forward(self._weights, inputs[at : at + _MAX_BATCH]).state
+        return state
 
 
 def _sum_by_index(rows: DataFrame, size: int) -> np.ndarray:
@@ -167,7 +194,7 @@ def _sum_by_index(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _nonzero(amounts: np.ndarray) -> dict:
-    index = np.flatnonzero(amounts)
+    index = np.flatnonzero(amounts != 0)
     return {"index": index, "amount": amounts[index].astype(np.int64)}
 
 
@@ -199,8 +226,11 @@ def train_language_model(
             ids = Ragged.from_bytes(block.sort_by("ids")["ids"], dtype)
             own_seed = [seed, block["block"][0].as_py()]
             trained = descend(ids, tree.value, start.value, (1 + number) ** -0.5, own_seed)
+            moved = np.flatnonzero(trained != start.value)
+            units = np.rint((trained[moved] - start.value[moved]) / _UNIT).astype(np.int64)
             # One more entry counts the blocks.
-            return pa.table(_nonzero(np.append(np.rint((trained - start.value) / _UNIT), 1)))
+            index, amount = np.append(moved, len(trained)), np.append(units, 1)
+            return pa.table({"index": index, "amount": amount})
 
         blocks = encoded.where(F.col("block") % rounds == number).select("block", "ids")
         changes = blocks.groupBy("block").applyInArrow(train_block, sums)
@@ -220,10 +250,12 @@ def model_score(spark: SparkSession, model: LanguageModel, ids: Column) -> Colum
     dtype = model.vocabulary.dtype
 
     @F.arrow_udf("double")
-    def score_ids(texts: pa.Array) -> pa.Array:
-        parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-        ids = (Ragged.from_bytes(texts[part], dtype) for part in parts)
-        return pa.array(np.concatenate([log10_probabilities(one, *shared.value) for one in ids]))
+    def score_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = Scorer(*shared.value).log10_probabilities
+        for texts in batches:
+            parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+            scores = [score(Ragged.from_bytes(texts[part], dtype)) for part in parts]
+            yield pa.array(np.concatenate(scores))
 
     return score_ids(ids)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from devpulse.llm import attention
 from devpulse.llm.attention import STRIDE, WINDOW
-from devpulse.llm.lm_scoring import document_likelihoods, log10_probabilities, score_corpus
+from devpulse.llm.lm_scoring import Scorer, document_likelihoods, score_corpus
 from devpulse.llm.ragged import Ragged
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.llm.texts import ODD_TEXTS, documents, lowered, prose, with_ids, words_of
@@ -53,7 +53,7 @@ def test_windows_score_each_token_once_from_its_own_past(flat):
         contexts = (padded[at // STRIDE * STRIDE : lead + at] for at in range(len(text)))
         return sum(math.log10(next_token_chances(flat, c)[t]) for c, t in zip(contexts, text))
 
-    found = log10_probabilities(Ragged.of(texts), (PATHS.values, PATHS.offsets, ODDS), flat)
+    found = Scorer((PATHS.values, PATHS.offsets, ODDS), flat).log10_probabilities(Ragged.of(texts))
     assert found.tolist() == pytest.approx([plain(text) for text in texts])
 
 
