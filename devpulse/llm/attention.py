@@ -48,7 +48,7 @@ class Weights(NamedTuple):
 
 
 class Activations(NamedTuple):
-    """What a forward pass computes. ``state`` has a row for each prediction."""
+    """What a forward pass computes. ``queries`` score in bits; ``state`` is per prediction."""
 
     embedded: np.ndarray
     keys: np.ndarray
@@ -118,11 +118,11 @@ def forward(weights: Weights, windows: np.ndarray) -> Activations:
     """Run the model on a matrix of token ids with ``WINDOW`` columns."""
     embedded = weights.tokens.take(windows, axis=0)
     own = embedded[:, -STRIDE:].reshape(-1, WIDTH)
-    queries = _times(own, weights.query).reshape(-1, STRIDE, WIDTH)
+    queries = _times(own, weights.query * _BITS).reshape(-1, STRIDE, WIDTH)
 
     keys = np.ascontiguousarray(embedded.mT)
     attention = queries @ keys
-    np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
+    np.exp2(attention.clip(-_MAX_SCORE * _BITS, _MAX_SCORE * _BITS, out=attention), out=attention)
     attention *= np.exp(weights.distance).take(_DISTANCE) * _VISIBLE
     totals = attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)
     attention *= across(1 / totals, attention)
@@ -156,8 +156,9 @@ def backward(
     d_scores *= seen.attention
     d_queries = (d_scores @ seen.embedded).reshape(-1, WIDTH)
 
-    d_embedded = seen.attention.mT @ d_mixed
-    d_embedded += d_scores.mT @ seen.queries
+    d_embedded = d_scores.mT @ seen.queries
+    d_embedded *= 1 / _BITS
+    d_embedded += seen.attention.mT @ d_mixed
     d_own = _times(d_queries, weights.query.T)
     d_own += d_attended
     d_embedded[:, -STRIDE:] += d_own.reshape(-1, STRIDE, WIDTH)

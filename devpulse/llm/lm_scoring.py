@@ -167,6 +167,7 @@ class Scorer:
         paths, odds = Ragged(*tree[:2]), _native(tree[2])
         self._weights = attention.unpack(_native(flat), len(paths))
         self._predictor = attention.Predictor(self._weights, paths, odds)
+        self._buffer = np.empty((_SCORED_TOGETHER * STRIDE, WIDTH), flat.dtype.type)
 
     def log10_probabilities(self, ids: Ragged) -> np.ndarray:
         """The model's log10 probability of each text's ids."""
@@ -180,7 +181,7 @@ class Scorer:
         return windows.starts.sum(totals) / np.log(10)
 
     def _states(self, inputs: np.ndarray) -> np.ndarray:
-        state = np.empty((len(inputs) * STRIDE, WIDTH), self._weights.tokens.dtype)
+        state = self._buffer[: len(inputs) * STRIDE]
         for at in range(0, len(inputs), _MAX_BATCH):
             rows = slice(at * STRIDE, (at + _MAX_BATCH) * STRIDE)
             state[rows] = attention.forward(self._weights, inputs[at : at + _MAX_BATCH]).state
