@@ -2,5 +2,6 @@
 
 A row counts however late it comes, and a row that lands twice counts once, so a stream has to
 remember what it has seen. That memory is a few bytes per row in Spark's state store, which a batch
-looks up by key, so its cost follows its own rows and not the history.
+looks up by key, so its cost follows its own rows and not the history. Where keys share an entry of
+the store, a batch also pays for the other keys in the entries that it touches.
 """

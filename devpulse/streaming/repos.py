@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from devpulse import schemas
 from devpulse.functions.columns import one_if, or_zero
@@ -21,7 +17,7 @@ from devpulse.sources.extracts import DETAIL_FIELDS, popular_items, repo_details
 from devpulse.sources.responses import ITEM_ORDER, RESPONSE_ORDER, accepted, rejected
 from devpulse.sources.versions import Load
 from devpulse.streaming.runner import Pace, StatefulStream, Stream
-from devpulse.streaming.state import MergedTable, thinned
+from devpulse.streaming.state import MergedTable, replacements
 
 # Rows keep the place of their response. Stored rows have none, which sorts before any response.
 _RESPONSE_PLACE = record(fetched_at=TIMESTAMP, response_id=BIGINT)
@@ -102,22 +98,9 @@ def _contributions(snapshots: DataFrame) -> DataFrame:
 
 def _changes(contributions: DataFrame) -> DataFrame:
     """For a repository with a newer snapshot: its old contribution negated, and its new one."""
-    order, columns = _CONTRIBUTION.names[:2], _TOTALS.names
-
-    def replace(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        rows = (row for batch in batches for row in batch.to_numpy(object, na_value=None).tolist())
-        *latest, _ = max(rows, key=lambda row: row[:2])
-        changes = [latest[2:]]
-        if state.exists:
-            micros, snapshot_id, language, *amounts = state.get
-            if latest[:2] <= [micros, snapshot_id]:
-                return
-            changes.append([language, *(-amount for amount in amounts)])
-        state.update(tuple(latest))
-        yield pd.DataFrame(changes, columns=columns)
-
-    repos = thinned(contributions, ["repository"], order).groupBy("repository")
-    return repos.applyInPandasWithState(replace, _TOTALS, _CONTRIBUTION, "append", "NoTimeout")
+    changed = replacements(contributions, ["repository"], _CONTRIBUTION.names[:2])
+    amounts = [(F.col("sign") * F.col(name)).alias(name) for name in _TOTALS.names[1:]]
+    return changed.select("language", *amounts)
 
 
 def _add_totals(rows: DataFrame) -> DataFrame:

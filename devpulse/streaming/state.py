@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import BinaryType
 
+from devpulse.schemas import BIGINT, record, subset
 from devpulse.sources.tables import Table
 from devpulse.sources.versions import Load
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# ``replacements`` hashes its keys into so many state entries. Checkpoints depend on it.
+BUCKETS = 2**14
+
+# The last row of each key in a bucket, as an Arrow stream.
+_BUCKET_STATE = record(rows=BinaryType())
+
 
 def thinned(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Within each Arrow batch of each task, only the last row by ``order`` for each ``key``.
@@ -36,6 +48,52 @@ def once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return thinned(rows, key).dropDuplicates(list(key))
 
 
+def replacements(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """How each batch of a stream changes the last row by ``order`` for each ``key``.
+
+    Gives the other columns of every new last row with ``sign`` 1, and of the row that it replaces
+    with -1. A late or repeated row gives nothing. All columns must be numbers or text.
+
+    Spark spends milliseconds on each state entry that it hands to Python, however small. So keys
+    share entries, and a batch makes one call for each bucket that it touches, not for each key.
+    """
+    schema = rows.schema.toNullable()
+    columns = to_arrow_schema(schema)
+    values = [name for name in schema.names if name not in (*key, *order)]
+
+    def is_last(table: pa.Table) -> np.ndarray:
+        places = np.arange(len(table))
+        placed = table.select([*key, *order]).append_column("row", [places])
+        ordered = placed.sort_by([(name, "ascending") for name in order])
+        last = ordered.group_by(key, use_threads=False).aggregate([("row", "last")])
+        return np.isin(places, last["row_last"].to_numpy())
+
+    def replace(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        added = replaced = pa.Table.from_batches([], columns)
+        kept = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else added
+        for batch in batches:
+            arrived = pa.table([batch[name] for name in columns.names], schema=columns)
+            new = pa.concat_tables([arrived, added])
+            # The sort is stable, so a stored row wins against its copies by coming after them.
+            enters, stays = np.split(is_last(pa.concat_tables([new, kept])), [len(new)])
+            replaced = pa.concat_tables([replaced, kept.filter(~stays)])
+            added, kept = new.filter(enters), kept.filter(stays)
+        if not len(added):
+            return
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, columns) as writer:
+            writer.write_table(pa.concat_tables([kept, added]).combine_chunks())
+        state.update((packed.getvalue().to_pybytes(),))
+        signs = np.repeat([1, -1], [len(added), len(replaced)])
+        changes = pa.concat_tables([added, replaced]).select(values).append_column("sign", [signs])
+        yield changes.to_pandas(use_threads=False)
+
+    bucket = F.pmod(F.xxhash64(*key), BUCKETS)
+    buckets = thinned(rows, key, order).withColumn("bucket", bucket).groupBy("bucket")
+    signed = record(subset(schema, *values), sign=BIGINT)
+    return buckets.applyInPandasWithState(replace, signed, _BUCKET_STATE, "append", "NoTimeout")
+
+
 class MergedTable:
     """A table that is upserted by appending, and whose rows ``merge`` reduces to one per key.
 

@@ -149,6 +149,45 @@ def test_a_batch_reads_none_of_the_history(spark, tmp_path, out_dir, monkeypatch
     assert_matches_sql(stream.result(), data_dir, f"stream_{kind.name}")
 
 
+def test_many_repositories_share_state_entries(spark, tmp_path, out_dir):
+    seen = [snapshot(number, at(), repository=f"a/{number}") for number in range(20_000)]
+    stream = LanguageTotals(spark, write_inputs(tmp_path, repo_snapshots=seen), out_dir)
+    query = stream.start()
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated <= 2**14
+    assert values_of(stream.result()) == [(None, 20_000, 0, None, 0)]
+
+
+def test_repositories_in_one_state_entry_are_replaced_apart(
+    spark, tmp_path, out_dir, monkeypatch, set_conf
+):
+    def seen(number: int, hour: int, name: str, language: str | None, stars: int | None) -> dict:
+        figures = {"language": language, "stars": stars, "open_issues": number}
+        # Ids this large are all equal as doubles.
+        return snapshot(2**60 + number, at(hours=hour), repository=name, **figures)
+
+    def totals_after(*snapshots: dict) -> list[tuple]:
+        land(tmp_path, "repo_snapshots", list(snapshots))
+        return values_of(LanguageTotals(spark, str(tmp_path), out_dir).run())
+
+    monkeypatch.setattr("devpulse.streaming.state.BUCKETS", 1)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    first = [seen(1, 5, "a/b", "Go", 2000), seen(2, 5, "a/B", "Go", 10), seen(3, 5, "a/c", "C", 1)]
+    assert totals_after(*first) == [("c", 1, 0, 1, 3), ("go", 2, 1, 1005, 3)]
+
+    late, same_time = seen(4, 4, "a/b", "C", 7), seen(5, 5, "a/c", None, None)
+    newer, newest = seen(7, 6, "a/B", "C", 20), seen(6, 7, "a/B", "Rust", 30)
+    moved = [(None, 1, 0, None, 5), ("go", 2, 1, 1002, 9), ("rust", 1, 0, 30, 6)]
+    assert totals_after(newer, late, same_time, seen(8, 1, "a/d", "Go", 4), newest) == moved
+    assert totals_after(*first, newest) == moved
+    assert totals_after(seen(9, 8, "a/b", "Rust", 50), seen(10, 8, "a/c", "Go", None)) == [
+        ("go", 2, 0, 4, 18),
+        ("rust", 2, 0, 40, 15),
+    ]
+
+
 def test_a_burst_of_one_repository_is_joined_in_several_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
