Stop stream_activity_scores from reserving disk for its stores

Symptom: The stream took about 0.3 GB of executor disk for 1,449 responses.
Evidence: RocksDB reserves 4 MB for each store's manifest, and the stream has six stores in every state partition, 72 with 12 partitions.
Fix: The stream turns off RocksDB's preallocation. Results and checkpoints stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 625 s, shuffle 0.42 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1682 -> 1334 s, shuffle 2.43 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 651 -> 672 s, shuffle 0.42 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,11 @@ MAX_GAP = timedelta(minutes=15)
 # Each side of a repository's half hour is split into so many parts. Checkpoints depend on it.
 SALTS = 3
 
+_SETTINGS = {
+    # RocksDB would reserve 4 MB of disk for each store, and this stream has six per partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 _SCORES = record(
     detail_id=BIGINT,
     commit_id=BIGINT,
@@ -78,6 +83,9 @@ class ActivityScores(StatefulStream):
 
     name = "activity_scores"
 
+    def settings(self) -> dict[str, str]:
+        return super().settings() | _SETTINGS
+
     def _figures(self, responses: DataFrame, *fields: str) -> DataFrame:
         figures = accepted(responses).select("repository", *RESPONSE_ORDER, *fields)
         return once_each(figures, ["response_id", "fetched_at"])

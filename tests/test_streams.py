@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -201,6 +204,17 @@ def test_a_burst_of_one_repository_is_joined_in_several_tasks(spark, set_conf):
     assert sum(sizes) == 60 * 60 and max(sizes) < 60 * 20
 
 
+def test_the_state_stores_of_the_scores_reserve_no_disk(spark, tmp_path, out_dir):
+    def manifests() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*/*/MANIFEST-*"))
+
+    detail = response(0, repo_document("a/b"), repository="a/b")
+    earlier = manifests()
+    ActivityScores(spark, write_inputs(tmp_path, detail_responses=[detail]), out_dir).run()
+    reserved = [path.stat().st_blocks * 512 for path in manifests() - earlier]
+    assert reserved and max(reserved) < 2**20
+
+
 def test_inbox_files_land_once_and_feed_the_streams(spark, tmp_path, out_dir):
     def line(number: int, body: object, **changes: object) -> str:
         envelope = response(number, None, on=number, repository=f"a/{number}", **changes)
