Salt only the bursts in stream_activity_scores

Symptom: The stream took 1,359 CPU seconds per GB, more than half of them in its join.
Evidence: Every response was salted in case of a burst, so 125,872 responses became 579,084 rows in the join's state store. That stage took 11 s of JVM CPU.
Fix: The pass that thins out copies now marks the responses of a crowded repository and half hour. Only those are spread over the nine salted parts, and the others are stored twice. The pairs are the same however responses are marked. Spark refuses this stream's earlier checkpoints: start it in a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 625 s, shuffle 0.42 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1682 -> 1334 s, shuffle 2.43 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 651 -> 672 s, shuffle 0.42 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,12 +20,19 @@ from devpulse.streaming.state import once_each
 # A detail and a commit response belong together if they were fetched at most this far apart.
 MAX_GAP = timedelta(minutes=15)
 
-# Each side of a repository's half hour is split into so many parts. Checkpoints depend on it.
+# Each side of a burst is split so many ways, which gives a grid of parts. Checkpoints depend on it.
 SALTS = 3
 
+# Two more parts serve the quiet responses, those outside bursts. In the first, quiet details meet
+# all commit responses. In the second, quiet commit responses meet the details of bursts.
+_QUIET_DETAILS, _QUIET_COMMITS = -1, -2
+
 _SETTINGS = {
     # RocksDB would reserve 4 MB of disk for each store, and this stream has six per partition.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A task that is run again may find other bursts. Spark must not mix the two attempts' output.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
 _SCORES = record(
@@ -43,26 +50,39 @@ def _slot(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / (2 * MAX_GAP.total_seconds()))
 
 
-def _salted(responses: DataFrame, own: str, other: str) -> DataFrame:
-    """Each response in one part of its ``own`` side, copied for every part of the ``other``."""
-    salted = responses.withColumn(own, F.pmod(F.xxhash64("response_id"), SALTS).cast("int"))
-    return salted.withColumn(other, F.explode(F.lit(list(range(SALTS)))))
+def _salted(
+    details: DataFrame, commits: DataFrame, in_burst: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, copied so that any detail and any commit response share exactly one ``part``."""
+    salt = F.pmod(F.xxhash64("response_id"), SALTS).cast("int")
+    grid_row = [salt * SALTS + other for other in range(SALTS)]
+    grid_column = [other * SALTS + salt for other in range(SALTS)]
+    quiet_details, quiet_commits = F.lit(_QUIET_DETAILS), F.lit(_QUIET_COMMITS)
+
+    def parts(burst: list[Column], quiet: list[Column]) -> Column:
+        return F.explode(F.when(in_burst, F.array(*burst)).otherwise(F.array(*quiet)))
 
+    detail_parts = parts(burst=[quiet_commits, *grid_row], quiet=[quiet_details])
+    commit_parts = parts(burst=[quiet_details, *grid_column], quiet=[quiet_details, quiet_commits])
+    return details.withColumn("part", detail_parts), commits.withColumn("part", commit_parts)
 
-def score_pairs(details: DataFrame, commits: DataFrame) -> DataFrame:
+
+def score_pairs(
+    details: DataFrame, commits: DataFrame, in_burst: Column | bool = True
+) -> DataFrame:
     """Score each detail response with every commit response fetched close to it.
 
     Responses meet by repository and half hour, so one is never compared with those of other runs.
-    Each pair of parts of the two sides meets apart, which spreads a burst over several tasks.
+    Those ``in_burst`` are spread over several tasks, at the price of more copies in the join. The
+    pairs are the same whichever responses that holds for.
     """
-    salts = ("detail_salt", "commit_salt")
-    details, commits = _salted(details, *salts), _salted(commits, *reversed(salts))
+    details, commits = _salted(details, commits, F.lit(in_burst))
     first_slot = _slot(F.col("fetched_at") - MAX_GAP)
     details = details.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
     commits = commits.withColumn("slot", _slot(F.col("fetched_at")))
     detail_at, commits_at = F.col("detail.fetched_at"), F.col("commits.fetched_at")
     belong_together = [
-        *(F.col(f"detail.{n}") == F.col(f"commits.{n}") for n in ("repository", "slot", *salts)),
+        *(F.col(f"detail.{n}") == F.col(f"commits.{n}") for n in ("repository", "slot", "part")),
         commits_at.between(detail_at - MAX_GAP, detail_at + MAX_GAP),
     ]
     pairs = details.alias("detail").join(commits.alias("commits"), belong_together)
@@ -88,7 +108,8 @@ class ActivityScores(StatefulStream):
 
     def _figures(self, responses: DataFrame, *fields: str) -> DataFrame:
         figures = accepted(responses).select("repository", *RESPONSE_ORDER, *fields)
-        return once_each(figures, ["response_id", "fetched_at"])
+        half_hour = ["repository", _slot(F.col("fetched_at"))]
+        return once_each(figures, ["response_id", "fetched_at"], bursts_of=half_hour)
 
     def writer(self) -> DataStreamWriter:
         details = repo_details(self.documents("detail_responses"))
@@ -96,6 +117,7 @@ class ActivityScores(StatefulStream):
         scores = score_pairs(
             self._figures(details, "stars", "open_issues"),
             self._figures(commits, "total_commits", "week_count"),
+            F.col("in_burst"),
         )
         return scores.writeStream.format("parquet").option("path", f"{self.folder}/scores")
 

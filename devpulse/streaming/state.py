@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import BinaryType
 
-from devpulse.schemas import BIGINT, record, subset
+from devpulse.functions.columns import ColumnOrName
+from devpulse.schemas import BIGINT, BOOLEAN, record, subset
 from devpulse.sources.tables import Table
 from devpulse.sources.versions import Load
 
@@ -22,30 +23,54 @@ Merge = Callable[[DataFrame], DataFrame]
 # ``replacements`` hashes its keys into so many state entries. Checkpoints depend on it.
 BUCKETS = 2**14
 
+# More rows of one group than this in a single Arrow batch are a burst.
+BURST_ROWS = 16
+
 # The last row of each key in a bucket, as an Arrow stream.
 _BUCKET_STATE = record(rows=BinaryType())
 
 
-def thinned(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def thinned(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str] = (),
+    bursts_of: Sequence[ColumnOrName] = (),
+) -> DataFrame:
     """Within each Arrow batch of each task, only the last row by ``order`` for each ``key``.
 
     Unlike an aggregate, Spark's other operators with state shuffle every row. This keeps a hot key
     or a flood of copies from reaching one task.
+
+    ``bursts_of`` adds ``in_burst``: whether many rows left in the Arrow batch share those columns
+    with this one. It depends on how rows fall into batches, so it may steer work but no result.
     """
+    marks_bursts = bool(bursts_of)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
             keys = pa.table(ordered.select(key)).append_column("row", [np.arange(len(batch))])
             last = keys.group_by(key, use_threads=False).aggregate([("row", "max")])
-            yield ordered.take(last["row_max"].to_numpy())
+            kept = ordered.take(last["row_max"].to_numpy())
+            if marks_bursts:
+                _, group, sizes = np.unique(kept["group"], return_inverse=True, return_counts=True)
+                kept = kept.append_column("in_burst", pa.array(sizes[group] > BURST_ROWS))
+            yield kept
 
-    return rows.mapInArrow(thin, rows.schema.toNullable())
+    if not marks_bursts:
+        return rows.mapInArrow(thin, rows.schema.toNullable())
+    rows = rows.withColumn("group", F.xxhash64(*bursts_of))
+    return rows.mapInArrow(thin, record(rows.schema.toNullable(), in_burst=BOOLEAN)).drop("group")
 
 
-def once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of a stream for each ``key``, however late another comes."""
-    return thinned(rows, key).dropDuplicates(list(key))
+def once_each(
+    rows: DataFrame, key: Sequence[str], bursts_of: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """The first row of a stream for each ``key``, however late another comes.
+
+    ``bursts_of`` adds ``in_burst``, as in ``thinned``.
+    """
+    return thinned(rows, key, bursts_of=bursts_of).dropDuplicates(list(key))
 
 
 def replacements(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -204,6 +205,35 @@ def test_a_burst_of_one_repository_is_joined_in_several_tasks(spark, set_conf):
     assert sum(sizes) == 60 * 60 and max(sizes) < 60 * 20
 
 
+def test_only_responses_in_a_burst_are_copied_for_all_salts(spark, tmp_path, out_dir):
+    def state_rows(repository: str, numbers: range) -> int:
+        for table, body in ("detail_responses", {}), ("commit_responses", []):
+            land(tmp_path, table, [response(n, body, repository=repository) for n in numbers])
+        query = ActivityScores(spark, str(tmp_path), out_dir).start()
+        query.awaitTermination()
+        states = {state.operatorName: state for state in query.lastProgress.stateOperators}
+        return states["symmetricHashJoin"].numRowsUpdated
+
+    assert state_rows("a/quiet", range(5)) == 5 * (2 + 2)
+    assert state_rows("a/busy", range(100, 160)) == 60 * (8 + 4)
+
+
+def test_responses_in_and_outside_bursts_pair_up_once(spark, tmp_path, out_dir):
+    def scores_after(numbers: list[int | None], **columns: object) -> list[tuple]:
+        for table, body in ("detail_responses", {}), ("commit_responses", commit_weeks(1, None)):
+            same = response(0, body, repository="a/b") | columns
+            land(tmp_path, table, [same | {"response_id": number} for number in numbers])
+        scores = ActivityScores(spark, str(tmp_path), out_dir).run()
+        return values_of(scores.fillna(-1), "detail_id", "commit_id")
+
+    assert scores_after(list(range(100, 140)), repository=None) == []
+    assert scores_after(list(range(200, 240)), fetched_at=None) == []
+    assert scores_after([300], body=None) == []
+    assert scores_after([None, None, 0, 0]) == list(product(range(-1, 1), repeat=2))
+    assert scores_after([*range(40), 7]) == list(product(range(-1, 40), repeat=2))
+    assert scores_after([7, 40]) == list(product(range(-1, 41), repeat=2))
+
+
 def test_the_state_stores_of_the_scores_reserve_no_disk(spark, tmp_path, out_dir):
     def manifests() -> set[Path]:
         return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*/*/MANIFEST-*"))
