Shuffle snapshots once in archive_snapshots_by_day

Symptom: Archiving 0.05 GB of snapshots wrote and read 242 MB of shuffle.
Evidence: Whole rows were shuffled twice: 117 MB to drop copies, then 119 MB to gather the days.
Fix: One shuffle puts the rows into even ranges of fetch time, and the sort that the writer needs anyway also finds the copies. A large day still takes several tasks. Ids with a flood of copies are found by a count and reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 352 -> 364 s, shuffle 2.46 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.25 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 151 MB; at 6 GB of input CPU 1125 -> 1062 s, shuffle 14.79 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 7.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 304 -> 309 s, shuffle 2.44 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.24 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import ColumnOrName
+from devpulse.operators.skew import split_hot_keys
 
 
 def _one_per_key(
@@ -45,6 +46,20 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def distinct_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each different row once, in tasks that hold even, sorted ranges of ``order``.
+
+    Copies fall into the same range, so one shuffle does the work of ``distinct`` and of a sort.
+    ``order`` should end with an id. Ids with a flood of copies are reduced before that shuffle.
+    """
+    flooded, others = split_hot_keys(rows, order[-1])
+    ranges = others.unionByName(flooded.distinct()).repartitionByRange(*order)
+    rest = [name for name in rows.columns if name not in order]
+    copies = Window.partitionBy(*order, *rest).orderBy(*order)
+    marked = ranges.withColumn("is_repeat", F.lag(F.lit(True), default=False).over(copies))
+    return marked.where(~F.col("is_repeat")).drop("is_repeat")
+
+
 def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows, with their ``place`` from 1. Only those rows are numbered."""
     best = rows.orderBy(*order).limit(count)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.functions.dates import landed_late, on_utc_days, utc_date
+from devpulse.operators.selection import distinct_in_order
 from devpulse.plans.run import Run
 from devpulse.sources.csv_files import CsvFolder
 from devpulse.sources.extracts import repo_columns
 from devpulse.sources.json_files import SearchFiles
 from devpulse.sources.responses import parse_bodies
+from devpulse.sources.snapshots import SNAPSHOT_ORDER
 from devpulse.sources.tables import read_table
 
 
@@ -69,7 +71,8 @@ def archive_snapshots_by_day(
     fetch_date = utc_date("fetched_at").alias("fetch_date")
     snapshots = read_table(spark, data_dir, "question_snapshots").select("*", fetch_date)
     chosen = snapshots if days is None else snapshots.where(on_utc_days("fetched_at", days))
-    archive.replace_partitions(chosen.distinct(), "fetch_date")
+    by_day = distinct_in_order(chosen, ["fetch_date", *SNAPSHOT_ORDER])
+    archive.replace_partitions(by_day, "fetch_date", rebalance=False)
 
     read = snapshots.groupBy("fetch_date").agg(F.count("*").alias("rows_read"))
     written = archive.read().groupBy(fetch_date)

@@ -152,14 +152,17 @@ class Table(VersionedFolder):
         """
         self._write(rows, [], loads)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+    def replace_partitions(self, rows: DataFrame, column: str, rebalance: bool = True) -> None:
         """Write one folder per value of ``column``, in place of the folders for those values.
 
         ``column`` only names the folders, and is not part of the table. Large values are spread
-        over several tasks and files, and small ones share a task.
+        over several tasks and files, and small ones share a task. Turn ``rebalance`` off to save
+        that shuffle for rows whose tasks already hold even ranges of ``column``.
         """
         folder = self.new_folder()
-        rows = rows.to(StructType([*self.schema, rows.schema[column]])).hint("rebalance", column)
+        rows = rows.to(StructType([*self.schema, rows.schema[column]]))
+        if rebalance:
+            rows = rows.hint("rebalance", column)
         rows.write.partitionBy(column).parquet(folder)
         names = files.list_names(self.spark, folder)
         kept = [stored for stored in self.version.folders if stored.split("/")[-1] not in names]

@@ -7,13 +7,13 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from devpulse.catalog import QUERIES
 from devpulse.session import CHECKPOINT_SETTING, build_session
 from devpulse.sources.versions import VersionedFolder
 from tests.builders import Stopped, write_inputs
-from tests.compare import values_of
+from tests.compare import plan_of, values_of
 from tests.messy import messy_tables
 
 
@@ -71,6 +71,19 @@ def report(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
     return run
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the plans of all rows that are written as Parquet during one test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings for one test."""

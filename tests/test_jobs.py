@@ -257,3 +257,18 @@ def test_archiving_one_day_again_leaves_the_other_folders(spark, start):
     rewritten = pq.read_table(folders()["fetch_date=2025-01-06"], partitioning=None)
     assert rewritten.column_names == schemas.QUESTION_SNAPSHOTS.names
     assert sorted(rewritten["snapshot_id"].to_pylist()) == [2, 3]
+
+
+def test_the_archive_drops_only_rows_that_are_equal_in_all_columns(spark, start):
+    # These faulty snapshots are made up for the test.
+    first = snapshot(1, at(), question_id=1)
+    changes = [{}, {"title": ""}, {"tags": []}, {"tags": [None]}]
+    changes += [{name: None} for name in first]
+    different = [first | change for change in changes]
+    run = start(question_snapshots=different * 2)
+    audit = exports.archive_snapshots_by_day(spark, run.data_dir, run.out_dir)
+
+    assert values_of(audit) == [(day(0), 14, 7, 1, 0)]
+    archived = run.output("question_archive", schemas.QUESTION_SNAPSHOTS).read()
+    assert archived.count() == len(different)
+    assert read_table(spark, run.data_dir, "question_snapshots").subtract(archived).isEmpty()

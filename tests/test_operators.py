@@ -10,7 +10,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from devpulse.operators import joins, languages, merge, ranking, selection, sequences
+from devpulse.operators import joins, languages, merge, ranking, selection, sequences, skew
 from devpulse.operators.itemsets import frequent_itemsets, item_pairs
 from devpulse.sources.tables import Table
 from tests.builders import at, frame
@@ -36,6 +36,24 @@ def test_latest_and_earliest_keep_the_nulls_of_the_chosen_row(spark):
     assert values_of(earliest) == [(None, 1, 7), (1, 1, 5)]
 
 
+def test_hot_keys_are_split_off_whole(spark):
+    key = "CASE id % 5 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id DIV 5 END AS key"
+    sides = skew.split_hot_keys(spark.range(10_000).selectExpr(key), "key")
+    hot, others = (Counter(key for (key,) in values_of(side)) for side in sides)
+    assert hot[-1] == hot[None] == 2000 and hot.total() < 4200
+    assert hot.total() + others.total() == 10_000 and not hot.keys() & others.keys()
+
+
+def test_distinct_rows_are_spread_evenly_despite_a_large_day_and_a_flood_of_copies(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(12_000).selectExpr("if(id < 4000, id % 9, 9) day", "least(id, 7999) id")
+    distinct = selection.distinct_in_order(rows, ["day", "id"])
+    placed = distinct.select("*", F.spark_partition_id()).collect()
+    assert [row[:2] for row in placed] == values_of(rows.distinct())
+    sizes = Counter(row[2] for row in placed)
+    assert len(sizes) == 8 and max(sizes.values()) < 1400
+
+
 def test_previous_values_carry_across_hours(spark):
     history = random_history(1, 300)
     expected = []

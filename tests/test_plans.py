@@ -25,6 +25,10 @@ def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", row)) for row in re.findall("ReadSchema: (.*)", plan)]
 
 
+def shuffles_and_sorts(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) (Exchange|Sort)$", plan, re.MULTILINE)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -120,6 +124,11 @@ def test_field_drift_parses_the_bodies_only_for_its_stored_shapes(spark, sample_
     assert not any("body" in columns for columns in scans)
 
 
+def test_archived_rows_are_shuffled_once(spark, sample_dir, written_plans):
+    QUERIES["archive_snapshots_by_day"](spark, sample_dir)
+    assert list(map(shuffles_and_sorts, written_plans)) == [["Exchange", "Sort"]]
+
+
 def test_chosen_days_reach_the_scan_as_ranges(spark, sample_dir):
     snapshots = read_table(spark, sample_dir, "question_snapshots")
     plan = plan_of(snapshots.where(on_utc_days("fetched_at", [day(1), day(2), day(9)])))
