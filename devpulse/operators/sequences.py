Shuffle most snapshots once in repo_history_versions

Symptom: Building the history from 0.03 GB of snapshots wrote and read 99 MB of shuffle.
Evidence: Nearly every row crossed three shuffles (38, 34 and 27 MB): by instant, by hour, and to join the hours. Only a hot repository gains from that split.
Fix: A count by hash bucket finds the hot repositories, which are still split by the hour. All others are shuffled once, by repository. Periods are merged inside the sort and not in hash tables, so the joined steps need no more memory.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 280 -> 239 s, shuffle 1.02 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.56 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 84 MB; at 6 GB of input CPU 771 -> 583 s, shuffle 6.20 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 3.36 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 671 -> 168 MB; with hot keys, at 1 GB of input CPU 256 -> 264 s, shuffle 0.96 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.53 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 319 -> 117 MB.

@@ -73,38 +73,56 @@ def with_state_as_of(
 
 
 def _merge_periods(periods: DataFrame, key: str) -> DataFrame:
-    """Within each key and span, close open periods at the next one, merging equal neighbours."""
+    """Within each key and span, close open periods at the next one, merging equal neighbours.
+
+    The last of equal neighbours stands for them all, so a task holds nothing beside its one sort.
+    """
     ordered = Window.partitionBy(key, "span").orderBy("valid_from")
     continues = F.lag("state").over(ordered).eqNullSafe(F.col("state"))
     continues &= F.lag("valid_to").over(ordered).isNull()
+    # A sighting without a time is counted in its period, but does not date it.
+    has_start = continues & F.lag("valid_from").over(ordered).isNotNull()
+    goes_on = F.lead("state").over(ordered).eqNullSafe(F.col("state")) & F.isnull("valid_to")
     marked = periods.withColumns(
         {
-            "starts": one_if(~continues),
+            "start": F.when(~has_start, F.col("valid_from")),
+            "is_last": ~goes_on,
             "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(ordered)),
+            "seen": F.sum("sightings").over(ordered),
         }
-    ).withColumn("number", F.sum("starts").over(ordered))
-    return marked.groupBy(key, "span", "number", "state").agg(
-        F.min("valid_from").alias("valid_from"),
-        F.when(F.count("valid_to") == F.count("*"), F.max("valid_to")).alias("valid_to"),
-        F.sum("sightings").alias("sightings"),
+    ).withColumn("start", F.max("start").over(ordered))
+    return marked.where("is_last").select(
+        key,
+        "span",
+        F.row_number().over(ordered).alias("number"),
+        "state",
+        F.col("start").alias("valid_from"),
+        "valid_to",
+        (F.col("seen") - F.lag("seen", default=0).over(ordered)).alias("sightings"),
     )
 
 
-def constant_periods(rows: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
+def constant_periods(
+    rows: DataFrame, key: str, time: str, values: Sequence[str], by_hour: bool = True
+) -> DataFrame:
     """One row for each period in which a key's ``values`` stayed the same.
 
     ``rows`` must be unique in key and time. Returns the key, ``valid_from``, ``valid_to`` (null
     for the current period), the values, and the number of ``sightings`` in the period.
+
+    Turn ``by_hour`` off if no key is hot. Each history is then a single span, which needs no
+    shuffle if ``rows`` are already partitioned by the key.
     """
     sightings = rows.select(
         key,
-        epoch_hour(time).alias("span"),
+        (epoch_hour(time) if by_hour else F.lit(0)).alias("span"),
         F.struct(*values).alias("state"),
         F.col(time).alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(1).alias("sightings"),
     )
-    in_spans = _merge_periods(sightings, key)
-    at_edge = (F.col("number") == 1) | F.isnull("valid_to")
-    periods = _merge_periods(in_spans.withColumn("span", _zone(at_edge)), key)
+    periods = _merge_periods(sightings, key)
+    if by_hour:
+        at_edge = (F.col("number") == 1) | F.isnull("valid_to")
+        periods = _merge_periods(periods.withColumn("span", _zone(at_edge)), key)
     return periods.select(key, "valid_from", "valid_to", "state.*", "sightings")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from devpulse.operators.ranking import highest_id, with_serial_ids
 from devpulse.operators.selection import latest_per_key
 from devpulse.operators.sequences import constant_periods
+from devpulse.operators.skew import split_hot_keys
 from devpulse.plans.run import Run
 from devpulse.schemas import BIGINT, REPO_SNAPSHOTS, TEXT, TIMESTAMP, record, subset
 from devpulse.session import materialize
@@ -21,6 +22,15 @@ _HISTORY = record(
 )
 
 
+def _versions(snapshots: DataFrame, by_hour: bool) -> DataFrame:
+    # In this order, the sort that picks the sightings also serves their periods.
+    instant = ["repository", "fetched_at"]
+    sightings = latest_per_key(
+        snapshots.select(*instant, "snapshot_id", *_TRACKED), instant, ["snapshot_id"]
+    )
+    return constant_periods(sightings, "repository", "fetched_at", _TRACKED, by_hour)
+
+
 def repo_history_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -29,12 +39,11 @@ def repo_history_versions(
     Of several snapshots from the same instant, the one with the highest id counts.
     """
     snapshots = read_table(spark, data_dir, "repo_snapshots")
-    instant = ["fetched_at", "repository"]
-    sightings = latest_per_key(
-        snapshots.select(*instant, "snapshot_id", *_TRACKED), instant, ["snapshot_id"]
-    )
+    hot, others = split_hot_keys(snapshots, "repository")
+    # Only hot repositories are worth the two further shuffles that split a history by the hour.
+    versions = _versions(others.repartition("repository"), by_hour=False)
     history = Run.start(spark, data_dir, out_dir).output("repo_history", _HISTORY)
-    history.replace(constant_periods(sightings, "repository", "fetched_at", _TRACKED))
+    history.replace(versions.unionByName(_versions(hot, by_hour=True)))
     return history.read()
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from devpulse import schemas
 from devpulse.plans import correlation, dashboard, exports, popular_repos, questions, repo_activity
+from devpulse.plans.repo_history import repo_history_versions
 from devpulse.plans.run import Outcome, Run
 from devpulse.sources.tables import TableNotReady, read_table
 from tests.builders import (
@@ -231,6 +232,31 @@ def test_merging_the_same_snapshots_again_changes_no_question(spark, messy_dir,
     assert set(values_of(second, "action")) == {("kept",), ("unchanged",)}
 
 
+@pytest.mark.parametrize("hot_share", [0, 100], ids=["all hot", "none hot"])
+def test_the_history_keeps_snapshots_with_nulls_and_counts_copies_once(
+    spark, tmp_path, monkeypatch, hot_share
+):
+    def seen(number: int | None, hour: int | None, name: str | None, stars: int | None) -> dict:
+        return snapshot(number, hour and at(hours=hour), repository=name, stars=stars)
+
+    # These faulty snapshots are made up for the test.
+    snapshots = [
+        *(seen(1, 1, None, 5), seen(2, 2, None, 5), seen(3, 3, None, None)),
+        *(seen(4, None, "a/b", None), seen(5, 1, "a/b", None), seen(None, 1, "a/b", 9)),
+        *(seen(6, None, "a/c", 1), seen(7, 1, "a/c", 2), seen(7, 2, "a/c", 1)),
+    ]
+    monkeypatch.setattr("devpulse.operators.skew._HOT_SHARE", hot_share)
+    history = repo_history_versions(spark, write_inputs(tmp_path, repo_snapshots=snapshots * 2))
+    assert values_of(history, "repository", "valid_from", "valid_to", "stars", "sightings") == [
+        (None, at(hours=1), at(hours=3), 5, 2),
+        (None, at(hours=3), None, None, 1),
+        ("a/b", at(hours=1), None, None, 2),
+        ("a/c", None, at(hours=1), 1, 1),
+        ("a/c", at(hours=1), at(hours=2), 2, 1),
+        ("a/c", at(hours=2), None, 1, 1),
+    ]
+
+
 def test_a_new_export_takes_the_place_of_the_old_one(spark, messy_dir, tmp_path, out_dir):
     exports.question_csv_export(spark, messy_dir, out_dir)
     data_dir = write_inputs(tmp_path, stored_questions=tagged_questions("NA", ""))

@@ -78,7 +78,8 @@ def test_state_as_of_is_the_last_one_not_after_the_row(spark):
     }
 
 
-def test_constant_periods_merge_across_hours(spark):
+@pytest.mark.parametrize("by_hour", [True, False])
+def test_constant_periods_merge_across_hours(spark, by_hour):
     history = random_history(4, 300)
     sightings = sorted({(key, time): value for key, time, _, value in history}.items())
     runs = [list(run) for _, run in groupby(sightings, key=lambda row: (row[0][0], row[1]))]
@@ -87,7 +88,8 @@ def test_constant_periods_merge_across_hours(spark):
         ((key, start), value), ((next_key, end), _) = run[0], following[0]
         expected.append((key, start, end if next_key == key else None, value, len(run)))
     rows = frame(spark, "key string, time timestamp, value int", [(*k, v) for k, v in sightings])
-    assert values_of(sequences.constant_periods(rows, "key", "time", ["value"])) == expected
+    periods = sequences.constant_periods(rows, "key", "time", ["value"], by_hour)
+    assert values_of(periods) == expected
 
 
 def test_ranks_and_medians_across_buckets(spark):

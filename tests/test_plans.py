@@ -15,7 +15,7 @@ from devpulse.plans.run import Run
 from devpulse.sources.extracts import popular_items
 from devpulse.sources.responses import accepted
 from devpulse.sources.tables import read_table
-from tests.builders import day
+from tests.builders import at, day, snapshot, write_inputs
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 ALL_PAIRS = re.compile("CartesianProduct|NestedLoopJoin")
@@ -129,6 +129,17 @@ def test_archived_rows_are_shuffled_once(spark, sample_dir, written_plans):
     assert list(map(shuffles_and_sorts, written_plans)) == [["Exchange", "Sort"]]
 
 
+@pytest.mark.parametrize("hot_rows, shuffles", [(0, 1), (500, 1 + 3)])
+def test_only_a_hot_history_is_shuffled_more_than_once(
+    spark, tmp_path, written_plans, hot_rows, shuffles
+):
+    names = [f"a/{number % 1000}" for number in range(2000)] + ["a/hot"] * hot_rows
+    seen = [snapshot(n, at(minutes=n), repository=name) for n, name in enumerate(names)]
+    QUERIES["repo_history_versions"](spark, write_inputs(tmp_path, repo_snapshots=seen))
+    (plan,) = written_plans
+    assert shuffles_and_sorts(plan).count("Exchange") == shuffles
+
+
 def test_chosen_days_reach_the_scan_as_ranges(spark, sample_dir):
     snapshots = read_table(spark, sample_dir, "question_snapshots")
     plan = plan_of(snapshots.where(on_utc_days("fetched_at", [day(1), day(2), day(9)])))
